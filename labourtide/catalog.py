@@ -1,0 +1,27 @@
+"""The jobs by name, for the command line."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+from labourtide import jobs, streaming
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in ``jobs`` and ``streaming`` that is called with a session and a source."""
+    found = {}
+    for package in (jobs, streaming):
+        for entry in iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in vars(import_module(entry.name)).items():
+                is_own = inspect.isfunction(function) and function.__module__ == entry.name
+                if is_own and not name.startswith("_") and parameters(function)[:2] == ["spark", "source"]:
+                    found[name] = function
+    return found
+
+
+def parameters(job: Callable) -> list[str]:
+    """The names of a job's parameters."""
+    return list(inspect.signature(job).parameters)
