@@ -1,6 +1,6 @@
 """Years, region names and categories, read from the text of a statistical export."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,32 +14,37 @@ UNICODE_SPACE = (
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 
 
-def parse_year(text: Column) -> Column:
+def parse_year(text: str) -> Column:
     """The integer in a text such as ``' 2019'``; null for ``'2019p'``, ``'2019.0'`` and the like."""
-    year = text.try_cast("int")
+    year = f"try_cast({text} AS int)"
     # The cast alone would also skip control characters. Four plain digits need no pattern match.
-    four_digits = (F.octet_length(text) == 4) & (year >= 1000)
-    return F.when(four_digits | text.rlike(INTEGER_PATTERN), year)
+    four_digits = f"octet_length({text}) = 4 AND {year} >= 1000"
+    return F.expr(f"if({four_digits} OR {text} RLIKE r'{INTEGER_PATTERN}', {year}, NULL)")
 
 
-def year_start(year: Column) -> Column:
+def year_among(years: Iterable[int]) -> Column:
+    """Whether column ``year`` is one of some years."""
+    return F.expr(f"year IN ({', '.join(str(int(year)) for year in years)})")
+
+
+def year_start(year: str) -> Column:
     """1 January of a year, the date that stands for a yearly figure."""
-    return F.make_date(year, F.lit(1), F.lit(1))
+    return F.expr(f"make_date({year}, 1, 1)")
 
 
-def region_name(label: Column) -> Column:
+def region_name(label: str) -> Column:
     """The name in ``'Name <CODE>'``, without outer spaces; tabs and no-break spaces stay."""
-    return F.trim(F.substring_index(label, "<", 1))
+    return F.expr(f"trim(substring_index({label}, '<', 1))")
 
 
-def stripped_region_name(label: Column) -> Column:
+def stripped_region_name(label: str) -> Column:
     """The name in ``'Name <CODE>'``, without outer white space of any kind."""
-    return F.btrim(F.substring_index(label, "<", 1), F.lit(UNICODE_SPACE))
+    return F.btrim(region_name(label), F.lit(UNICODE_SPACE))
 
 
-def region_code(label: Column) -> Column:
+def region_code(label: str) -> Column:
     """The code in ``'Name <CODE>'``, untrimmed; null if it is empty or either mark is missing."""
-    return F.nullif(F.regexp_extract(label, "^[^<]*<([^>]*)>", 1), F.lit(""))
+    return F.expr(f"nullif(regexp_extract({label}, '^[^<]*<([^>]*)>', 1), '')")
 
 
 @dataclass(frozen=True)

@@ -3,69 +3,79 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Below this size, a count times 20,000 fits in 64 bits.
 _SMALL_COUNT = 10**14
 
 
-def parse_figure(text: Column) -> Column:
+def parse_figure(text: str) -> Column:
     """The number in a CSV field; null for placeholders such as ``-``, ``(x)`` and ``NaN``."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.expr(f"if({text} RLIKE r'{DECIMAL_PATTERN}', try_cast({text} AS double), NULL)")
 
 
-def truncate_whole(value: Column) -> Column:
+def truncate_whole(value: str) -> Column:
     """A double cut toward zero; null if it is NaN or too large for 64 bits."""
-    return F.when(F.abs(value) < 2.0**63, value.try_cast("long"))
+    return F.expr(f"if(abs({value}) < power(2, 63), try_cast({value} AS bigint), NULL)")
 
 
-def round_whole(value: Column) -> Column:
+def round_whole(value: str) -> Column:
     """A double rounded to the nearest integer, ties to even; null if it is NaN or too large for 64 bits."""
-    return truncate_whole(F.rint(value))
+    return truncate_whole(f"rint({value})")
 
 
-def nulls_lowest(count: Column) -> Column:
+def nulls_lowest(count: str) -> Column:
     """A count as a sort key that is never null. Unlike a struct, it keeps ``max_by`` a hash aggregate."""
     return F.coalesce(count, F.lit(-(2**63)))
 
 
-def difference(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` for counts, in a type wide enough that it cannot overflow."""
-    return later.cast("decimal(19,0)") - earlier.cast("decimal(19,0)")
+def difference(later: str, earlier: str) -> str:
+    """SQL for ``later - earlier``, in a type so wide that counts cannot overflow it."""
+    return f"({_wide(later)} - {_wide(earlier)})"
 
 
-def exact_percent(part: Column, whole: Column) -> Column:
+def exact_percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, rounded exactly to two decimals, ties away from zero.
 
     23 of 160 gives 14.38. Ordinary counts take 64-bit arithmetic, and only huge ones the slower decimals.
     """
-    top, bottom = _nudged_hundredths(part.cast("long"), whole.cast("long"))
-    narrow = F.call_function("div", top, bottom)
-    top, bottom = _nudged_hundredths(part.cast("decimal(20,0)"), whole.cast("decimal(20,0)"))
-    wide = ((top - top % bottom) / bottom).cast("double")
-    is_small = (F.abs(part) < _SMALL_COUNT) & (F.abs(whole) < _SMALL_COUNT)
-    return F.when(whole != 0, F.when(is_small, narrow).otherwise(wide) / 100)
+    top, bottom = _nudged_hundredths(f"bigint({part})", f"bigint({whole})")
+    wide_top, wide_bottom = _nudged_hundredths(_wide(part), _wide(whole))
+    return F.expr(
+        f"""CASE
+            WHEN ({whole}) = 0 THEN NULL
+            WHEN abs({part}) < {_SMALL_COUNT} AND abs({whole}) < {_SMALL_COUNT} THEN {top} DIV {bottom}
+            ELSE double(({wide_top} - {wide_top} % {wide_bottom}) / {wide_bottom})
+        END / 100"""
+    )
 
 
-def _nudged_hundredths(part: Column, whole: Column) -> tuple[Column, Column]:
+def _wide(count: str) -> str:
+    return f"CAST({count} AS decimal(20, 0))"
+
+
+def _nudged_hundredths(part: str, whole: str) -> tuple[str, str]:
     """``10000 * part / whole`` moved half a unit away from zero, as a fraction to be cut toward zero."""
-    half = F.abs(whole)
-    return part * 20000 + F.when(part < 0, -half).otherwise(half), whole * 2
+    return f"({part} * 20000 + if({part} < 0, -1, 1) * abs({whole}))", f"({whole} * 2)"
 
 
-def float_percent(part: Column, whole: Column) -> Column:
+def float_percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, rounded to two decimals in binary floating point.
 
     23 of 160 gives 14.37, because the quotient lands just below the tie.
     """
-    rounded = F.rint(F.try_divide(part.cast("double"), whole.cast("double")) * 100 * 100) / 100
     # Adding zero turns -0.0 into 0.0.
-    return rounded + 0.0
+    return F.expr(f"rint(try_divide(double({part}), double({whole})) * 100 * 100) / 100 + 0")
 
 
-def mean_percent(percent: Column) -> Column:
+def mean_percent(percent: str) -> Column:
     """Aggregate: the mean of two-decimal percentages, rounded to two decimals, ties away from zero.
 
     Whole hundredths add up without error, so the result doesn't depend on the order of rows.
     """
-    return F.round(F.avg(F.rint(percent * 100))) / 100
+    return F.expr(f"round(avg(rint(({percent}) * 100))) / 100")
+
+
+def uniform_hash(*values: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values, so a retried task repeats it."""
+    return F.expr(f"xxhash64({', '.join(values)}) / power(2, 64) + 0.5")

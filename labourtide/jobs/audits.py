@@ -50,6 +50,11 @@ def region_coverage(spark: SparkSession, source: str, settings: Settings = DEFAU
     return audits.region_coverage(unique_panel(spark, source, settings), known, settings)
 
 
+def suspect_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Totals so far from the rest of their region's series that a slipped decimal point is likely."""
+    return audits.suspect_totals(unique_panel(spark, source, settings))
+
+
 def approx_feed_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate of how many regions each raw feed covers, per year and overall."""
     return audits.feed_coverage(Warehouse(spark, source).feeds(), settings)

@@ -26,6 +26,10 @@ def _panel(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
     return panel.labour_panel(Warehouse(spark, source).feeds(), settings)
 
 
+def _stored_totals(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    return materialize(unique_panel(spark, source, settings).select(*CELL, "total_employed"))
+
+
 def employment_forecast(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -66,6 +70,11 @@ def forecast_backtest(spark: SparkSession, source: str, settings: Settings = DEF
     return forecasts.accuracy(forecasts.straight_hindcasts(_panel(spark, source, settings), settings), settings)
 
 
+def forecast_model_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The published changepoint model against the straight line, by their errors and coverage in past years."""
+    return forecasts.compare_models(_stored_totals(spark, source, settings), settings)
+
+
 def ageing_outlook(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's projected working-age and older population, and so its old-age dependency."""
     return forecasts.ageing_outlook(unique_panel(spark, source, settings), settings)
@@ -73,5 +82,4 @@ def ageing_outlook(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 def pooled_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One growth model for all regions, in which short series borrow from the rest, on held-out years."""
-    totals = materialize(unique_panel(spark, source, settings).select(*CELL, "total_employed"))
-    return growth.pooled_forecast(totals, settings)
+    return growth.pooled_forecast(_stored_totals(spark, source, settings), settings)

@@ -10,7 +10,7 @@ from labourtide.session import materialize, run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive, delimited
 from labourtide.sources.delimited import DUMP, EXPORT, Layout
-from labourtide.sources.schemas import EXPORT_FILES, FEEDS, TABLE_DUMPS
+from labourtide.sources.schemas import EXPORT_FILES, FEEDS, TABLE_DUMPS, Feed
 from labourtide.sources.warehouse import Warehouse, Written
 
 REJECTED_LINES = "export_line_quarantine"
@@ -20,9 +20,11 @@ SAMPLE_FRACTION = 0.1
 
 def land_files(folder: str, layout: Layout, warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[Written]:
     """Step: replace the three raw tables with the files in ``<folder>/feed=<name>/``."""
-    return warehouse.replace_all(
-        {feed.table: delimited.read_feed(warehouse.spark, folder, feed, layout, settings) for feed in FEEDS}
-    )
+
+    def land(feed: Feed) -> Written:
+        return warehouse.replace(feed.table, delimited.read_feed(warehouse.spark, folder, feed, layout, settings))
+
+    return run_together(warehouse.spark, [partial(land, feed) for feed in FEEDS])
 
 
 def ingest_exports(
@@ -32,7 +34,8 @@ def ingest_exports(
     exports = archive.of_known_feeds(Warehouse(spark, source).read(EXPORT_FILES))
     newest = exports.where(F.col("release_date").isin(archive.release_dates(exports)[-1:]))
     warehouse = Warehouse(spark, target)
-    land_files(archive.unpack(newest, "file_id", ["feed"]), EXPORT, warehouse, settings)
+    with archive.unpacked(newest, "file_id", ["feed"]) as folder:
+        land_files(folder, EXPORT, warehouse, settings)
     return deliveries.stack_feeds(warehouse.feeds())
 
 
@@ -42,7 +45,8 @@ def ingest_table_dumps(
     """Load plain CSV dumps into the raw tables, every row as it is."""
     dumps = archive.of_known_feeds(Warehouse(spark, source).read(TABLE_DUMPS))
     warehouse = Warehouse(spark, target)
-    land_files(archive.unpack(dumps, "dump_id", ["feed"]), DUMP, warehouse, settings)
+    with archive.unpacked(dumps, "dump_id", ["feed"]) as folder:
+        land_files(folder, DUMP, warehouse, settings)
     return deliveries.stack_feeds(warehouse.feeds())
 
 

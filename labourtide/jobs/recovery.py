@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labourtide.jobs.marts import unique_panel
-from labourtide.plans import growth, panel, profile, scores
+from labourtide.plans import audits, growth, panel, profile, scores
 from labourtide.plans.staging import CELL
 from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
@@ -27,6 +27,12 @@ def score_definitions_compared(spark: SparkSession, source: str, settings: Setti
     return scores.compare_definitions(rebound_scores(spark, source, settings), settings)
 
 
+def lineage_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The recovery scores with renamed regions joined up, so that a new name doesn't cost a region its score."""
+    feeds = Warehouse(spark, source).feeds()
+    return scores.lineage_scores(panel.labour_panel(feeds, settings), audits.lineages(feeds.total), settings)
+
+
 def milestone_sweep(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shock and recovery scored from every possible baseline, to set the shock against ordinary years."""
     return scores.milestone_sweep(unique_panel(spark, source, settings), settings)

@@ -85,4 +85,5 @@ def monthly_refresh(
     exports, warehouse = Warehouse(spark, source).read(EXPORT_FILES), Warehouse(spark, target)
     if last := last_refresh(warehouse):
         exports = exports.where(F.col("release_date") > last.release_date)
-    return refresh_releases(archive.unpack(exports, "file_id", ["release_date", "feed"]), warehouse, settings)
+    with archive.unpacked(exports, "file_id", ["release_date", "feed"]) as folder:
+        return refresh_releases(folder, warehouse, settings)

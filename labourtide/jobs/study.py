@@ -1,8 +1,8 @@
 """The study of whether ageing and sector mix explain recovery, whole and in parts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from labourtide.functions.labels import year_among
 from labourtide.jobs.marts import publish_panel, unique_panel
 from labourtide.jobs.recovery import rebound_scores
 from labourtide.plans import panel, profile, robustness, scores, segments, study
@@ -49,7 +49,7 @@ def recovery_study(
 
 
 def _typed_rebounds(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    rows = unique_panel(spark, source, settings).where(F.col("year").isin(list(settings.milestones)))
+    rows = unique_panel(spark, source, settings).where(year_among(settings.milestones))
     milestones = materialize(rows.select("year", "region", "total_employed", *panel.RATIOS))
     medians = study.baseline_medians(milestones, settings)
     return study.with_sector_type(scores.rebound_scores(milestones, settings), medians)
@@ -122,6 +122,16 @@ def recovery_regression(spark: SparkSession, source: str, settings: Settings = D
     return robustness.recovery_regression(rebound_scores(spark, source, settings))
 
 
+def recovery_correlations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How strongly ageing and each sector's share go with the rebound, by value and by rank."""
+    return robustness.correlations(rebound_scores(spark, source, settings))
+
+
+def shift_share(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each region's change since the baseline is overall growth, its sector mix, or its own."""
+    return study.shift_share(unique_panel(spark, source, settings), settings)
+
+
 def non_recovery_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's risk of not passing its baseline, learned from what was known in the shock year."""
     return segments.non_recovery_risk(rebound_scores(spark, source, settings), settings)

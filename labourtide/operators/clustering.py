@@ -1,29 +1,34 @@
-"""K-means that starts from a given grouping."""
+"""K-means that starts from a given grouping and needs few passes over the data."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, list[float]]
 
+# Most cells per group in the grid that summarises the points.
+_GRID_CELLS = 40_000
+_GRID_STEPS_PER_DEVIATION = 4
+
 
 def refine_groups(
-    points: DataFrame, features: Sequence[str], group: str, tolerance: float = 0.005, max_passes: int = 300
+    points: DataFrame, features: Sequence[str], group: str, tolerance: float = 0.01, max_passes: int = 300
 ) -> DataFrame:
     """Improve the few numbered groups in column ``group`` by Lloyd's algorithm on standardised features.
 
-    No pass can raise the sum of squared distances, so the result is at least as tight as the start, which
-    ``pyspark.ml`` cannot be given. The passes end once at most a ``tolerance`` share of the points is nearer
-    to another group's mean. Each is one aggregation of ``points``, which should be materialized.
+    No step can raise the sum of squared distances, so the result is at least as tight as the start, which
+    ``pyspark.ml`` cannot be given. The many early steps move whole cells of a bounded grid. Passes over
+    ``points``, which should be materialized, then go on until at most a ``tolerance`` share of them is
+    nearer to another group's mean.
     """
-    spreads = points.agg(*(F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features)).first()
-    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(features, spreads)]
-
-    current = F.col(group)
-    centres, _ = _regroup(points, scaled, current, current)
+    scaled = _standardised(points, features)
+    centres = _centres_on_grid(points, scaled, group, max_passes)
     if not centres:
         return points
+    current = _nearest(scaled, centres)
+    centres, _ = _regroup(points, scaled, current, current)
     for _ in range(max_passes):
         proposed = _nearest(scaled, centres)
         centres, moved_share = _regroup(points, scaled, current, proposed)
@@ -33,26 +38,53 @@ def refine_groups(
     raise RuntimeError(f"The groups did not settle in {max_passes} passes")
 
 
-def _nearest(scaled: Sequence[Column], centres: Centres) -> Column:
-    distances = [
-        F.struct(
-            sum((value - middle) * (value - middle) for value, middle in zip(scaled, centre)).alias("square"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in centres.items()
+def _standardised(points: DataFrame, features: Sequence[str]) -> list[str]:
+    """SQL for each feature with mean 0 and deviation 1; a constant one becomes 0."""
+    scales = (F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))) for name in features)
+    return [
+        f"(({name} - {scale[0]}D) / {scale[1]}D)" if scale else "0D"
+        for name, scale in zip(features, points.agg(*scales).first())
+    ]
+
+
+def _centres_on_grid(points: DataFrame, scaled: Sequence[str], group: str, max_steps: int) -> Centres:
+    """The group means after Lloyd's algorithm has run on grid cells, which widen away from the middle."""
+    edge = (int(_GRID_CELLS ** (1 / len(scaled))) - 1) // 2
+    cell = [
+        F.expr(f"greatest(-{edge}, least(rint(asinh({value}) * {_GRID_STEPS_PER_DEVIATION}), {edge}))")
+        for value in scaled
     ]
-    return F.array_min(F.array(*distances)).number
+    cells = sorted(points.groupBy(group, *cell).agg(_mean(scaled), F.count("*").alias("n_points")).collect())
+    if not cells:
+        return {}
+    labels, means, sizes = (np.array([row[name] for row in cells]) for name in (group, "mean", "n_points"))
+    for _ in range(max_steps):
+        numbers = np.unique(labels)
+        centres = np.array([np.average(means[labels == n], 0, sizes[labels == n]) for n in numbers])
+        nearest = numbers[((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
+        if (nearest == labels).all():
+            break
+        labels = nearest
+    return dict(zip(numbers.tolist(), centres.tolist()))
+
+
+def _mean(scaled: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"avg({value})") for value in scaled)).alias("mean")
+
+
+def _nearest(scaled: Sequence[str], centres: Centres) -> Column:
+    def square(centre: Sequence[float]) -> str:
+        return " + ".join(f"({value} - {middle}D) * ({value} - {middle}D)" for value, middle in zip(scaled, centre))
+
+    choices = (f"struct({square(centre)} AS square, {number} AS number)" for number, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(choices)})).number")
 
 
-def _regroup(
-    points: DataFrame, scaled: Sequence[Column], current: Column, proposed: Column
-) -> tuple[Centres, float]:
+def _regroup(points: DataFrame, scaled: Sequence[str], current: Column, proposed: Column) -> tuple[Centres, float]:
     """The means of the proposed groups, and the share of points that the proposal moves."""
     groups = points.groupBy(proposed.alias("number")).agg(
-        F.array(*(F.avg(value) for value in scaled)).alias("centre"),
-        F.count("*").alias("n_points"),
-        F.count_if(current != proposed).alias("n_moved"),
+        _mean(scaled), F.count("*").alias("n_points"), F.count_if(current != proposed).alias("n_moved")
     )
     rows = sorted(groups.collect())
-    moved_share = sum(row.n_moved for row in rows) / max(sum(row.n_points for row in rows), 1)
-    return {row.number: row.centre for row in rows}, moved_share
+    moved_share = sum(row.n_moved for row in rows) / sum(row.n_points for row in rows)
+    return {row.number: row["mean"] for row in rows}, moved_share

@@ -7,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourtide.functions.numbers import uniform_hash
+
 # P(K <= k) for a Poisson count with mean 1. The tail beyond the last entry is below 1e-9.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
@@ -24,6 +26,12 @@ def line_fit(x: Column, y: Column) -> list[Column]:
     ]
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's correlation of two columns without nulls; null if either is constant."""
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return F.expr(f"if({both_vary}, covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})), NULL)")
+
+
 def fit_each(frame: DataFrame, predictors: Sequence[str], outcome: str) -> DataFrame:
     """A separate line per predictor, all in one pass, with ``n_points`` and the predictor's range."""
     x, y = F.col("x"), F.col(outcome)
@@ -104,9 +112,8 @@ def bootstrap_slopes(
         (F.col(outcome) - F.rint(y0)).alias("y"),
         F.xxhash64(F.lit(seed), key).alias("point"),
     ).withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    uniform = F.xxhash64("point", "replicate") / 2.0**64 + 0.5
-    times = sum((F.col("uniform") > step).cast("double") for step in _POISSON_CDF)
-    weighted = draws.withColumn("uniform", uniform).withColumn("times", times)
+    times = F.expr(" + ".join(f"double(draw > {step}D)" for step in _POISSON_CDF))
+    weighted = draws.withColumn("draw", uniform_hash("point", "replicate")).withColumn("times", times)
 
     x, y, w = F.col("x"), F.col("y"), F.col("times")
     drawn = F.when(w > 0, x)

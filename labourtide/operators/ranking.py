@@ -5,7 +5,7 @@ each slice of the sorted data, and then add what came before the slice. Those of
 per slice, which is why they can be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,13 +89,15 @@ def value_counts(frame: DataFrame, columns: Sequence[str], order: Column | str =
     return running_total(counts, ["measure"], [order], F.col("n"), "n_through")
 
 
-def rank_descending(frame: DataFrame, ranks: dict[str, str]) -> DataFrame:
-    """For each ``column: name`` pair, add 1 plus the number of rows with a strictly higher value."""
-    counts = value_counts(frame, list(ranks), F.desc("value"))
+def rank_descending(frame: DataFrame, ranks: Mapping[str, str], average_ties: bool = False) -> DataFrame:
+    """For each ``column: name`` pair, add 1 plus the number of rows with a strictly higher value.
+
+    With ``average_ties``, equal values get the mean of the places that they fill. ``frame`` is read twice.
+    """
+    counts = materialize(value_counts(frame, list(ranks), F.desc("value")))
+    rank = F.expr("n_through - (n - 1) / 2" if average_ties else "n_through - (n - 1)")
     for column, name in ranks.items():
-        lookup = counts.where(F.col("measure") == column).select(
-            F.col("value").alias(column), (F.col("n_through") - F.col("n") + 1).alias(name)
-        )
+        lookup = counts.where(F.col("measure") == column).select(F.col("value").alias(column), rank.alias(name))
         frame = join_lookup(frame, lookup, [column], "left")
     return frame
 

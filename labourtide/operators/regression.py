@@ -1,6 +1,5 @@
 """Regressions that Spark's aggregates and ``pyspark.ml`` don't offer in the form needed."""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,11 +10,10 @@ from pyspark.sql import functions as F
 
 from labourtide.operators.lines import line_fit
 
-log = logging.getLogger(__name__)
-
 # How much of the outliers' weight a step keeps: 0 is Newton's method, 1 is reweighted least squares.
 _DAMPINGS = (0.0, 1e-6, 1e-4, 1e-3, 1e-2, 0.1, 0.3, 1.0)
-_RANK_TOLERANCE = 1e-12
+# Relative differences below this are put down to floating-point error.
+_ROUNDING = 1e-12
 
 
 def least_squares(points: DataFrame, terms: Sequence[Column], outcome: Column) -> tuple[int, list | None]:
@@ -44,7 +42,7 @@ def least_squares(points: DataFrame, terms: Sequence[Column], outcome: Column) -
     factor = np.linalg.qr(np.reshape([part.factor for part in parts], (-1, width)), mode="r")
     triangle, projected = factor[:-1, :-1], factor[:-1, -1]
     lengths = np.linalg.norm(triangle, axis=0)
-    if not lengths.all() or np.linalg.matrix_rank(triangle / lengths, tol=_RANK_TOLERANCE) < len(terms):
+    if not lengths.all() or np.linalg.matrix_rank(triangle / lengths, tol=_ROUNDING) < len(terms):
         return n_points, None
     return n_points, np.linalg.solve(triangle, projected).tolist()
 
@@ -106,10 +104,13 @@ def _best_probe(points: DataFrame, lines: Sequence[np.ndarray], threshold: float
         .groupBy("number")
         .agg(
             F.sum(clipped * (residual - clipped / 2)).alias("loss"),
-            F.array(F.sum(clipped), F.sum(clipped * x)),
+            F.array(F.sum(clipped), F.sum(clipped * x)).alias("pull"),
             *(F.array(F.sum(w), F.sum(w * x), F.sum(w * x), F.sum(w * x * x)) for w in weights),
         )
     )
-    number, loss, pull, *curvatures = min(sums.collect(), key=lambda row: (row.loss, row.number))
-    log.debug("Huber loss %.12g", loss)
+    rows = sorted(sums.collect())
+    # Near the optimum the losses differ only by rounding, but their gradients still tell the lines apart.
+    lowest = min(row.loss for row in rows) * (1 + _ROUNDING)
+    tied = (row for row in rows if row.loss <= lowest)
+    number, loss, pull, *curvatures = min(tied, key=lambda row: np.linalg.norm(row.pull))
     return _Probe(loss, lines[number], np.array(pull), *(np.reshape(part, (2, 2)) for part in curvatures))

@@ -94,6 +94,26 @@ def region_coverage(rows: DataFrame, known_regions: DataFrame, settings: Setting
     )
 
 
+def suspect_totals(unique: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Positive totals that are ``factor`` times off the median of their region's, if it has three or more.
+
+    A slipped decimal point passes every row rule, yet decides the region's scores and bends its forecast.
+    """
+    total, typical = F.col("total_employed"), F.col("typical_employed")
+    # A unique panel has one row per year in each group.
+    regions = (
+        unique.where(total > 0)
+        .groupBy("region")
+        .agg(F.median(total).alias("typical_employed"), F.collect_list(F.struct("year", total)).alias("totals"))
+    )
+    return (
+        regions.where(F.size("totals") >= 3)
+        .select("region", F.inline("totals"), typical)
+        .where((total >= typical * factor) | (total * factor <= typical))
+        .withColumn("ratio", total / typical)
+    )
+
+
 def feed_coverage(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed's rows and estimated distinct regions per year, and with a null year over all years."""
     # Sketches skip empty text, but the empty name is a region, so they are given hashes.
@@ -116,8 +136,8 @@ def feed_coverage(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
 
 def lineages(raw: DataFrame) -> DataFrame:
     """Each region name with the first of all names to which chains of shared codes link it."""
-    label = F.col("region_label")
-    named = raw.select(label).distinct().select(region_name(label).alias("region"), region_code(label).alias("code"))
+    labels = raw.select("region_label").distinct()
+    named = labels.select(region_name("region_label").alias("region"), region_code("region_label").alias("code"))
     uses = materialize(named.where(F.col("region") != ""))
 
     # Linking each name to its code's first name connects the same names as all pairs would.

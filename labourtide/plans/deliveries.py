@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import region_name
+from labourtide.functions.numbers import uniform_hash
 from labourtide.plans import staging
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive, delimited
@@ -34,7 +35,7 @@ def _with_category(rows: DataFrame) -> DataFrame:
 def landed_rows(chunks: DataFrame, feed: Feed, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw rows in one feed's export chunks, each with its file and release."""
     lines = archive.chunk_lines(chunks.where(F.col("feed") == feed.name))
-    parsed = delimited.parse_lines(lines.where(F.col("line_no") > EXPORT.heading_lines), feed)
+    parsed = delimited.parse_lines(lines.where(F.col("line_no") > EXPORT.heading_lines), [feed])
     return parsed.where(EXPORT.is_data(settings)).select(*FILE, *feed.columns)
 
 
@@ -46,7 +47,7 @@ def screened_lines(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         .when(EXPORT.is_data(settings), "landed")
         .when(F.col("line").isNotNull(), "rejected")
     )
-    return delimited.parse_mixed_lines(archive.chunk_lines(chunks)).withColumn("verdict", verdict)
+    return delimited.parse_lines(archive.chunk_lines(chunks), FEEDS).withColumn("verdict", verdict)
 
 
 def line_ledger(lines: DataFrame) -> DataFrame:
@@ -111,12 +112,12 @@ def sample_regions(feeds: RawFeeds, fraction: float, seed: int) -> RawFeeds:
 
     The choice is a hash of the name, so the feeds agree on it without a join, whatever their row order.
     """
-    region = region_name(F.col("region_label"))
-    chosen = region.isNotNull() & (F.xxhash64(F.lit(seed), region) / 2.0**64 + 0.5 < fraction)
-    return RawFeeds(*(raw.where(chosen) for raw in feeds))
+    chosen = F.col("region").isNotNull() & (uniform_hash(str(seed), "region") < fraction)
+    named = (raw.withColumn("region", region_name("region_label")) for raw in feeds)
+    return RawFeeds(*(rows.where(chosen).drop("region") for rows in named))
 
 
 def rows_per_region(feeds: RawFeeds) -> DataFrame:
     """How many raw rows each region has in each feed."""
     counts = [F.count_if(F.col("feed") == feed.name).alias(f"{feed.name}_rows") for feed in FEEDS]
-    return stack_feeds(feeds).groupBy(region_name(F.col("region_label")).alias("region")).agg(*counts)
+    return stack_feeds(feeds).groupBy(region_name("region_label").alias("region")).agg(*counts)

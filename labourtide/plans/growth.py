@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourtide.functions.numbers import round_whole
-from labourtide.plans import scores
+from labourtide.plans.scores import percent_change
 from labourtide.settings import DEFAULTS, Settings
 
 # A larger change of the logarithm within a year is a slipped decimal point or a new boundary, not growth.
@@ -120,23 +120,23 @@ def estimate_break(totals: DataFrame, settings: Settings = DEFAULTS) -> SeriesBr
 
 def comparable_totals(totals: DataFrame, found: SeriesBreak | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``level_shift``, in percent, and ``adjusted_employed``: the total by the old questionnaire."""
-    factor = F.exp(F.lit(found and found.shift).cast("double"))
-    total = F.col("total_employed")
-    adjusted = F.when(F.col("year") < settings.break_year, total).otherwise(round_whole(total / factor))
-    return totals.withColumns({"level_shift": (factor - 1) * 100, "adjusted_employed": adjusted})
+    shift = F.expm1(F.lit(found and found.shift).cast("double")) * 100
+    unshifted = round_whole("total_employed / (1 + level_shift / 100)")
+    adjusted = F.when(F.col("year") < settings.break_year, F.col("total_employed")).otherwise(unshifted)
+    return totals.withColumn("level_shift", shift).withColumn("adjusted_employed", adjusted)
 
 
 def rescore_across_break(comparable: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's recovery as published and without the break, and whether that changes its verdict."""
-
-    def score(column: str):
-        baseline, recovery = (
-            F.max(F.when(F.col("year") == year, F.col(column)))
-            for year in (settings.baseline_year, settings.recovery_year)
-        )
-        return scores.percent_change(recovery, baseline, baseline)
-
-    regions = comparable.groupBy("region", "level_shift").agg(
-        score("total_employed").alias("recovery_score"), score("adjusted_employed").alias("adjusted_score")
-    )
-    return regions.withColumn("verdict_changed", (F.col("recovery_score") > 0) != (F.col("adjusted_score") > 0))
+    milestones = [
+        F.max(F.when(F.col("year") == year, F.col(f"{kind}_employed"))).alias(f"{kind}_{name}")
+        for kind in ("total", "adjusted")
+        for name, year in (("baseline", settings.baseline_year), ("recovery", settings.recovery_year))
+    ]
+    regions = comparable.groupBy("region", "level_shift").agg(*milestones)
+    return regions.select(
+        "region",
+        "level_shift",
+        percent_change("total_recovery", "total_baseline", "total_baseline").alias("recovery_score"),
+        percent_change("adjusted_recovery", "adjusted_baseline", "adjusted_baseline").alias("adjusted_score"),
+    ).withColumn("verdict_changed", (F.col("recovery_score") > 0) != (F.col("adjusted_score") > 0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.numbers import nulls_lowest
@@ -21,15 +21,16 @@ COUNTS = ["total_employed", *SECTOR_COUNTS.values(), *AGE_COUNTS.values()]
 MEASURES = ["total_employed", *SECTOR_COUNTS.values(), *SHARES, *AGE_COUNTS.values(), DEPENDENCY]
 COLUMNS = [*CELL, *MEASURES]
 
+_HAS_BREAKDOWNS = "in_sector AND in_age AND region IS NOT NULL"
+
 
 def with_ratios(counts: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
     """Add both sector shares, and the older population per hundred of working age."""
-    total = F.col("total_employed")
     return counts.withColumns(
         {
-            "manufacturing_share": rules.percent(F.col("manufacturing_employed"), total),
-            "healthcare_share": rules.percent(F.col("healthcare_employed"), total),
-            DEPENDENCY: rules.percent(F.col("pop_over_65"), F.col("pop_working_age")),
+            "manufacturing_share": rules.percent("manufacturing_employed", "total_employed"),
+            "healthcare_share": rules.percent("healthcare_employed", "total_employed"),
+            DEPENDENCY: rules.percent("pop_over_65", "pop_working_age"),
         }
     )
 
@@ -39,7 +40,7 @@ def breakdowns(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SC
     cells = staging.tally(
         staging.sector_parts(feeds.sector, settings, rules), staging.age_parts(feeds.age, settings, rules)
     )
-    return cells.where(_has_breakdowns()).drop("in_sector", "in_age")
+    return cells.where(_HAS_BREAKDOWNS).drop("in_sector", "in_age")
 
 
 def assemble(totals: DataFrame, breakdown: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
@@ -67,23 +68,19 @@ def unique_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules =
 
     Equal to ``deduplicate(labour_panel(...))``, in a single shuffle.
     """
-    cells = all_cells(feeds, settings, rules).where(_has_breakdowns() & F.col("n_copies").isNotNull())
+    cells = all_cells(feeds, settings, rules).where(f"{_HAS_BREAKDOWNS} AND n_copies > 0")
     return with_ratios(cells, rules).select(*COLUMNS, "n_copies")
 
 
-def _has_breakdowns() -> Column:
-    return F.col("in_sector") & F.col("in_age") & F.col("region").isNotNull()
-
-
 def deduplicate(panel: DataFrame) -> DataFrame:
     """Reduce a stored panel to the row with the largest total of each region-year, with ``n_copies``."""
-    size = nulls_lowest(F.col("total_employed"))
+    size = nulls_lowest("total_employed")
     return panel.groupBy(*CELL).agg(
         *(F.max_by(name, size).alias(name) for name in MEASURES), F.count("*").alias("n_copies")
     )
 
 
-def snapshot(panel: DataFrame, year: int, measures: Sequence[str | Column]) -> DataFrame:
+def snapshot(panel: DataFrame, year: int, measures: Sequence[str]) -> DataFrame:
     """One year's cross-section of some measures."""
     return panel.where(F.col("year") == year).select("region", *measures)
 

@@ -84,14 +84,14 @@ def revised_scores(totals: DataFrame, breakdown: DataFrame, settings: Settings =
 
 def revised_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The straight forecast from the stored totals, for regions with two observations or more."""
-    year, sums = F.col("year"), F.col("sums")
+    sums = F.col("sums")
     return (
         in_force(totals)
         .groupBy("region")
-        .agg(trend_sums(year, F.col("total_employed")).alias("sums"))
+        .agg(trend_sums("total_employed").alias("sums"))
         .where(sums.n >= 2)
         .withColumn("year", F.explode(F.lit(settings.forecast_years)))
-        .select("region", "year", sums.n.cast("int").alias("n_observations"), *prediction(sums, year))
+        .select("region", "year", sums.n.cast("int").alias("n_observations"), *prediction("sums"))
     )
 
 

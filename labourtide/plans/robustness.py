@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.operators.lines import bootstrap_slopes, leave_one_out
+from labourtide.operators.lines import bootstrap_slopes, correlation, leave_one_out
+from labourtide.operators.ranking import rank_descending
 from labourtide.operators.regression import huber_line, least_squares
 from labourtide.plans.panel import DEPENDENCY, RATIOS
 from labourtide.plans.study import ageing_fit, ageing_points
-from labourtide.session import materialize, small_frame
+from labourtide.session import materialize, small_frame, spread
 from labourtide.settings import DEFAULTS, Settings
 
 
@@ -39,11 +40,9 @@ def ageing_slope_interval(
 ) -> DataFrame:
     """One row: the slope of the ageing line with its 95% percentile bootstrap interval."""
     points = _stored_points(rebounds)
-    hundredths = points.withColumns({name: F.rint(F.col(name) * 100) for name in points.columns[1:]})
-    # Each point costs a thousand draws, so even few points are worth spreading over all cores.
-    cores = rebounds.sparkSession.sparkContext.defaultParallelism
-    spread = hundredths.repartition(cores, "region")
-    slopes = bootstrap_slopes(spread, "region", DEPENDENCY, "recovery_score", replicates, settings.seed)
+    hundredths = {name: F.rint(F.col(name) * 100) for name in (DEPENDENCY, "recovery_score")}
+    whole = spread(points, "region").withColumns(hundredths)
+    slopes = bootstrap_slopes(whole, "region", DEPENDENCY, "recovery_score", replicates, settings.seed)
     interval = slopes.agg(F.percentile("slope", [0.025, 0.975])).scalar()
     return (
         ageing_fit(points)
@@ -72,3 +71,23 @@ def recovery_regression(rebounds: DataFrame) -> DataFrame:
     n_regions, coefficients = least_squares(points, list(terms.values()), F.col("recovery_score"))
     rows = [(term, coefficients and coefficients[index], n_regions) for index, term in enumerate(terms)]
     return small_frame(rebounds.sparkSession, rows, "term string, coefficient double, n_regions bigint")
+
+
+def correlations(rebounds: DataFrame) -> DataFrame:
+    """Pearson's and Spearman's correlation of each ratio with the score, over regions that have all four.
+
+    A few wild figures can hide a link from the first but not from the second, which only sees ranks.
+    """
+    columns = [*RATIOS, "recovery_score"]
+    points = materialize(rebounds.select(*columns).dropna())
+    ranked = rank_descending(points, {name: f"{name}_rank" for name in columns}, average_ties=True)
+    figures = [
+        F.struct(
+            F.lit(ratio).alias("predictor"),
+            F.count("*").alias("n_regions"),
+            correlation(ratio, "recovery_score").alias("pearson"),
+            correlation(f"{ratio}_rank", "recovery_score_rank").alias("spearman"),
+        )
+        for ratio in RATIOS
+    ]
+    return ranked.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -27,9 +27,9 @@ class Rules:
         covered_years_only: Whether years outside the panel's range are dropped.
     """
 
-    region: Callable[[Column], Column]
-    whole: Callable[[Column], Column]
-    percent: Callable[[Column, Column], Column]
+    region: Callable[[str], Column]
+    whole: Callable[[str], Column]
+    percent: Callable[[str, str], Column]
     sectors: Classifier
     ages: Classifier
     covered_years_only: bool

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labourtide.functions.labels import year_among
 from labourtide.functions.numbers import difference, mean_percent, nulls_lowest
+from labourtide.operators.joins import join_lookup
 from labourtide.operators.ranking import rank_descending
 from labourtide.plans.panel import RATIOS
 from labourtide.plans.rules import SCHEDULED, Rules
@@ -11,19 +13,19 @@ from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
 
 
-def percent_change(later: Column, earlier: Column, base: Column, rules: Rules = SCHEDULED) -> Column:
+def percent_change(later: str, earlier: str, base: str, rules: Rules = SCHEDULED) -> Column:
     """The change between two counts as a two-decimal percentage of a third."""
     return rules.percent(difference(later, earlier), base)
 
 
 def level_score(settings: Settings = DEFAULTS) -> Column:
     """From the milestone columns: employment in the recovery year against the baseline, in percent."""
-    baseline, _, recovery = map(F.col, settings.milestones.values())
+    baseline, _, recovery = settings.milestones.values()
     return percent_change(recovery, baseline, baseline)
 
 
 def _total_in(year: int) -> Column:
-    return F.max(F.when(F.col("year") == year, F.col("total_employed")))
+    return F.expr(f"max(if(year = {year}, total_employed, NULL))")
 
 
 def _milestone_totals(settings: Settings) -> list[Column]:
@@ -37,9 +39,9 @@ def recovery_scores(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     means over all years. A missing milestone gives a null score, and the region stays.
     """
     regions = panel.groupBy("region").agg(
-        *_milestone_totals(settings), *(mean_percent(F.col(name)).alias(name) for name in RATIOS)
+        *_milestone_totals(settings), *(mean_percent(name).alias(name) for name in RATIOS)
     )
-    baseline, shock, _ = map(F.col, settings.milestones.values())
+    baseline, shock, _ = settings.milestones.values()
     return regions.withColumns(
         {"shock_magnitude": percent_change(shock, baseline, baseline), "recovery_score": level_score(settings)}
     )
@@ -52,9 +54,9 @@ def rebound_scores(panel: DataFrame, settings: Settings = DEFAULTS, rules: Rules
     Only regions with a row for all three milestones are scored; of repeated rows the largest total counts.
     """
     year = F.col("year")
-    baseline_size = F.when(year == settings.baseline_year, nulls_lowest(F.col("total_employed")))
+    baseline_size = F.when(year == settings.baseline_year, nulls_lowest("total_employed"))
     regions = (
-        panel.where(year.isin(list(settings.milestones)))
+        panel.where(year_among(settings.milestones))
         .groupBy("region")
         .agg(
             *_milestone_totals(settings),
@@ -62,7 +64,7 @@ def rebound_scores(panel: DataFrame, settings: Settings = DEFAULTS, rules: Rules
             F.least(*(F.bool_or(year == milestone) for milestone in settings.milestones)).alias("complete"),
         )
     )
-    baseline, shock, recovery = map(F.col, settings.milestones.values())
+    baseline, shock, recovery = settings.milestones.values()
     scores = {
         "shock_magnitude": percent_change(shock, baseline, baseline, rules),
         "recovery_score": percent_change(recovery, shock, baseline, rules),
@@ -96,22 +98,18 @@ def milestone_sweep(unique: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """Both scores from every possible baseline year, with the milestones as far apart as in the settings."""
     to_shock = settings.shock_year - settings.baseline_year
     to_recovery = settings.recovery_year - settings.baseline_year
-    total = F.col("total_employed")
     # A unique panel has one row per year in each window.
     years = Window.partitionBy("region").orderBy("year")
-
-    def change_after(gap: int) -> Column:
-        return percent_change(F.col(f"after_{gap}"), total, total)
-
-    later = {f"after_{gap}": F.max(total).over(years.rangeBetween(gap, gap)) for gap in (to_shock, to_recovery)}
+    gaps = {"baseline": 0, "shock": to_shock, "recovery": to_recovery}
+    totals = {name: F.max("total_employed").over(years.rangeBetween(gap, gap)) for name, gap in gaps.items()}
     return (
-        unique.withColumns(later)
+        unique.withColumns(totals)
         .where(F.col("year") <= settings.last_year - to_recovery)
         .select(
             "region",
             F.col("year").alias("baseline_year"),
-            change_after(to_shock).alias("shock_magnitude"),
-            change_after(to_recovery).alias("recovery_score"),
+            percent_change("shock", "baseline", "baseline").alias("shock_magnitude"),
+            percent_change("recovery", "baseline", "baseline").alias("recovery_score"),
         )
     )
 
@@ -145,3 +143,10 @@ def recovery_speed(unique: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             (recovered - settings.shock_year).alias("years_needed"),
         )
     )
+
+
+def lineage_scores(panel: DataFrame, lineages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The recovery scores with each renamed region's series joined up under the first of its names."""
+    renamed = lineages.where(F.col("n_names") > 1).select("region", "lineage")
+    joined = join_lookup(panel, renamed, ["region"], "left")
+    return recovery_scores(joined.withColumn("region", F.coalesce("lineage", "region")), settings)

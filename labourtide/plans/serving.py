@@ -8,11 +8,13 @@ from labourtide.operators.ranking import first_rows, number_rows
 from labourtide.plans import forecasts
 from labourtide.plans.panel import RATIOS
 
+# The status codes and the error text that callers expect.
 FOUND = 200
 NOT_FOUND = 404
+NOT_FOUND_DETAIL = "Region '%s' not found."
 
 
-def as_json(*columns: str) -> Column:
+def as_json(*columns: Column | str) -> Column:
     """Some columns as a JSON object, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
@@ -28,6 +30,11 @@ def _with_name_key(frame: DataFrame, name: str) -> DataFrame:
     return frame.withColumn("name_key", F.lower(name))
 
 
+def rows_named(table: DataFrame, name: str) -> DataFrame:
+    """The rows of one region in any table, matched as a request's name would be."""
+    return table.where(F.lower("region") == F.lower(F.lit(name)))
+
+
 def _answer(requests: DataFrame, endpoint: str, answers: DataFrame) -> DataFrame:
     asked = _with_name_key(requests.where(F.col("endpoint") == endpoint), "region_name")
     status = F.when(F.col("region").isNull(), NOT_FOUND).otherwise(FOUND)
@@ -56,20 +63,32 @@ def forecast_answers(requests: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def documents(scores: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Every region's two JSON documents: its score record, and its forecast split into past and future."""
+def _sections(forecast: DataFrame) -> DataFrame:
+    """Each region's forecast rows in two lists by year. One row per region and year bounds the lists."""
 
     def rows_where(wanted: Column) -> Column:
-        # A forecast has one row per region and year, which bounds the list.
         return F.sort_array(F.collect_list(F.when(wanted, F.struct(*forecasts.COLUMNS))))
 
     is_forecast = F.col("is_forecast")
-    series = (
+    return (
         forecasts.in_whole_persons(forecast)
         .groupBy("region")
         .agg(rows_where(~is_forecast).alias("historical"), rows_where(is_forecast).alias("forecast"))
     )
-    return scores.join(series, "region").select(
+
+
+def forecast_responses(requests: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each forecast request with a JSON ``body`` per region that it names, in the caller's own spelling."""
+    answered = _answer(requests, "forecast", _with_name_key(_sections(forecast), "region"))
+    found = as_json(F.col("region_name").alias("region"), "historical", "forecast")
+    missing = as_json(F.format_string(NOT_FOUND_DETAIL, "region_name").alias("detail"))
+    body = F.when(F.col("status_code") == FOUND, found).otherwise(missing)
+    return answered.select("request_id", "status_code", "region", body.alias("body"))
+
+
+def documents(scores: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Every region's two JSON documents: its score record, and its forecast split into past and future."""
+    return scores.join(_sections(forecast), "region").select(
         "region",
         F.size("historical").alias("n_historical"),
         F.size("forecast").alias("n_forecast"),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.functions.labels import parse_year
+from labourtide.functions.labels import parse_year, year_among
 from labourtide.plans.rules import SCHEDULED, Rules
 from labourtide.settings import DEFAULTS, Settings
 
@@ -16,26 +16,24 @@ SECTOR_COUNTS = {"manufacturing": "manufacturing_employed", "healthcare": "healt
 AGE_COUNTS = {"under_15": "pop_under_15", "working_age": "pop_working_age", "over_65": "pop_over_65"}
 
 # How `tally` merges the rows of a cell. Every other column is summed.
-_MERGES = {"total_employed": F.max, "in_sector": F.bool_or, "in_age": F.bool_or}
+_MERGES = {"total_employed": "max", "in_sector": "bool_or", "in_age": "bool_or"}
 
 
 def identify(raw: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
     """Add ``year``, ``region`` and ``persons`` to raw rows; each is null where it can't be read."""
     return raw.withColumns(
         {
-            "year": parse_year(F.col("year_text")),
-            "region": rules.region(F.col("region_label")),
-            "persons": rules.whole(F.col("thousands") * 1000),
+            "year": parse_year("year_text"),
+            "region": rules.region("region_label"),
+            "persons": rules.whole("thousands * 1000"),
         }
     )
 
 
 def conform(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
     """The identified rows that have a usable year."""
-    year = F.col("year")
-    return identify(raw, rules).where(
-        year.isin(settings.years) if rules.covered_years_only else year.isNotNull()
-    )
+    is_usable = year_among(settings.years) if rules.covered_years_only else F.col("year").isNotNull()
+    return identify(raw, rules).where(is_usable)
 
 
 def stage_total(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
@@ -71,9 +69,8 @@ def age_parts(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHE
 
 
 def _spread(rows: DataFrame, counts: dict[str, str], marker: str) -> DataFrame:
-    category, persons = F.col("category"), F.col("persons")
-    parts = (F.when(category == name, persons).alias(column) for name, column in counts.items())
-    return rows.select(*CELL, *parts, F.lit(True).alias(marker))
+    parts = (f"if(category = '{name}', persons, NULL) AS {column}" for name, column in counts.items())
+    return rows.selectExpr(*CELL, *parts, f"true AS {marker}")
 
 
 def tally(*parts: DataFrame) -> DataFrame:
@@ -83,8 +80,8 @@ def tally(*parts: DataFrame) -> DataFrame:
     region to a row per year before anything is sent.
     """
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    merged = (_MERGES.get(name, F.sum)(name).alias(name) for name in rows.columns if name not in CELL)
-    return rows.groupBy(*CELL).agg(*merged)
+    merged = (f"{_MERGES.get(name, 'sum')}({name}) AS {name}" for name in rows.columns if name not in CELL)
+    return rows.groupBy(*CELL).agg(*map(F.expr, merged))
 
 
 def sector_classes(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:

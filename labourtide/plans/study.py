@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labourtide.functions.labels import year_among
 from labourtide.operators.lines import fit_each, line_fit, trace_lines
 from labourtide.operators.quantiles import medians
 from labourtide.operators.ranking import first_rows, number_rows
 from labourtide.plans.panel import DEPENDENCY, RATIOS, SHARES, snapshot
+from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
 
 SECTOR_TYPES = ["neither", "manufacturing-heavy", "healthcare-heavy", "both"]
@@ -154,3 +156,34 @@ def findings(rebounds: DataFrame, share_medians: Medians, settings: Settings = D
     return overall.unpivot([], None, "finding", "figure").unionByName(
         contrast.unpivot([], ["top_mean", "bottom_mean", "gap", "gap_without"], "finding", "figure")
     )
+
+
+def shift_share(unique: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each region's change in employment, from the baseline to the recovery year, into three parts.
+
+    ``overall_effect`` is the change had it grown like all regions together. ``mix_effect`` is what it gains
+    or loses on top because its sectors grew faster or slower everywhere. ``own_effect`` is the rest. Regions
+    need all three employment counts in both years; a sector in which nobody worked is taken not to grow.
+    """
+    sectors = {
+        "manufacturing": "manufacturing_employed",
+        "healthcare": "healthcare_employed",
+        "rest": "total_employed - manufacturing_employed - healthcare_employed",
+        "total": "total_employed",
+    }
+    years = {"before": settings.baseline_year, "after": settings.recovery_year}
+    counts = [
+        F.expr(f"max(if(year = {year}, {count}, NULL)) AS {sector}_{moment}")
+        for sector, count in sectors.items()
+        for moment, year in years.items()
+    ]
+    regions = materialize(unique.where(year_among(years.values())).groupBy("region").agg(*counts).dropna())
+    rates = (f"coalesce(try_divide(sum({name}_after), sum({name}_before)) - 1, 0) AS {name}" for name in sectors)
+    by_sector = " + ".join(f"{name}_before * growth.{name}" for name in sectors if name != "total")
+    return regions.withColumn("growth", regions.agg(F.struct(*map(F.expr, rates))).scalar()).selectExpr(
+        "region",
+        "total_after - total_before AS change",
+        "total_before * growth.total AS overall_effect",
+        f"{by_sector} - total_before * growth.total AS mix_effect",
+        f"total_after - total_before - ({by_sector}) AS own_effect",
+    )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds compress so well that their file sizes would otherwise talk Spark into large broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
@@ -31,6 +34,19 @@ def create_session(name: str = "labourtide", config: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
 
 
+@contextmanager
+def default_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, supply the settings that the user has left open."""
+    unset = [key for key in config if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, config[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -63,6 +79,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """A materialized frame in at least one partition per core, for work that costs far more than its bytes.
+
+    Spark sizes partitions by bytes alone. A frame that has enough of them is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, or of none, whose size the optimizer knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,18 +1,22 @@
 """Archives of delivered files: tables with one row per delivery and the file's bytes in ``content``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.session import new_run_folder
-from labourtide.sources import delimited
+from labourtide.session import default_config
+from labourtide.sources import delimited, files
 from labourtide.sources.schemas import FEEDS
 
 CHUNK_KEY = ("file_id", "feed", "release_date", "lines_before")
 CHUNK_LINES = 20_000
 
+# Creating a file costs far more than its compressed bytes suggest, so even a small partition is worth a task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def of_known_feeds(archive: DataFrame) -> DataFrame:
     """The deliveries that belong to one of the three feeds."""
@@ -24,17 +28,20 @@ def release_dates(exports: DataFrame) -> list[date]:
     return sorted(row.release_date for row in exports.select("release_date").distinct().collect())
 
 
-def unpack(archive: DataFrame, file_key: str, folders: Sequence[str]) -> str:
-    """Restore each distinct file into a new shared folder, with a level of subfolders per column named.
+@contextmanager
+def unpacked(archive: DataFrame, file_key: str, folders: Sequence[str]) -> Iterator[str]:
+    """A shared scratch folder that holds each distinct file, under a level of subfolders per column named.
 
     The bytes pass through Spark's text writer undecoded, so the files are committed like any other output,
     on any file system. The only change is a line feed at the end of a file that had none.
     """
-    target = new_run_folder(archive.sparkSession)
+    spark = archive.sparkSession
     text = delimited.without_final_newline(F.col("content")).cast("string")
     distinct = archive.dropDuplicates([file_key]).select(*folders, text.alias("text"))
-    distinct.write.option("maxRecordsPerFile", 1).partitionBy(*folders).text(target)
-    return target
+    with files.scratch_folder(spark) as folder:
+        with default_config(spark, _SMALL_TASKS):
+            distinct.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
+        yield folder
 
 
 def export_chunks(exports: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:

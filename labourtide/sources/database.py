@@ -1,5 +1,6 @@
 """Tables in the relational database that serves the read requests."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,7 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from labourtide.session import runs_in_one_process
-from labourtide.sources.warehouse import Written, overwrite
+from labourtide.sources.warehouse import Written
+
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.labourtide.jdbc.url"
 
@@ -43,10 +46,25 @@ class Database:
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         return cls(f"jdbc:derby:memory:labourtide-{uuid.uuid4().hex};create=true")
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
-        """Replace a table's rows and schema, in batched inserts over parallel connections."""
+    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> Written:
+        """Replace a table's rows and schema with stored ``rows``, in batched inserts over parallel connections.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice. The table
+        is therefore counted afterwards, and replaced anew if it holds other than the rows sent.
+        """
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        return overwrite(table, rows, lambda writer: writer.jdbc(self.url, table, properties=options))
+        written = Written(table, rows.count(), len(rows.columns))
+        for _ in range(attempts):
+            rows.write.jdbc(self.url, table, "overwrite", options)
+            if self.count(rows.sparkSession, table) == written.n_rows:
+                log.info("Replaced database table %s: %d rows, %d columns", *written)
+                return written
+        raise RuntimeError(f"Table {table} does not hold the rows written to it, after {attempts} attempts")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """A table's number of rows, counted by the database."""
+        query = f"(SELECT CAST(COUNT(*) AS DECIMAL(19)) AS n_rows FROM {table}) counted"
+        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
 
     def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
         """A table's rows, shared among parallel connections by the whole-number column ``split_on``."""

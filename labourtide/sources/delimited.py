@@ -1,6 +1,7 @@
 """The two CSV layouts of the feeds: the statistics office's exports and plain table dumps."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from labourtide.functions.numbers import parse_figure
 from labourtide.session import small_frame
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import files
-from labourtide.sources.schemas import FEEDS, Feed
+from labourtide.sources.schemas import Feed
 from labourtide.sources.warehouse import Written, overwrite
 
 # A doubled quote is one quote, and no field is trimmed.
@@ -67,7 +68,7 @@ def read_feed(
     if not files.exists(spark, feed_folder(folder, feed)):
         return small_frame(spark, [], feed.schema)
     lines = read_lines(spark, feed_folder(folder, feed), layout)
-    return parse_lines(lines, feed).where(layout.is_data(settings)).select(*feed.columns)
+    return parse_lines(lines, [feed]).where(layout.is_data(settings)).select(*feed.columns)
 
 
 def read_lines(
@@ -112,31 +113,24 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add a feed's fields, read from column ``line``. Empty and missing ones are null."""
-    return _with_fields(lines, _fields(feed))
+def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the fields of some feeds, read from column ``line``. Empty and missing fields are null.
 
-
-def parse_mixed_lines(lines: DataFrame) -> DataFrame:
-    """Add the fields of all feeds, for lines that name theirs in column ``feed``; the others' are null."""
-    widest = max(FEEDS, key=lambda feed: len(feed.columns))
-    parsed = lines.withColumn("_fields", _fields(widest))
-    fields: dict[str, Column] = {}
-    for feed in FEEDS:
-        is_feed = F.col("feed") == feed.name
-        for name, position in zip(feed.columns, widest.columns):
-            fields[name] = F.when(is_feed, F.col("_fields")[position]).otherwise(fields.get(name))
-    return _with_fields(parsed, F.struct(*(field.alias(name) for name, field in fields.items()))).drop("_fields")
-
-
-def _fields(feed: Feed) -> Column:
-    return F.from_csv("line", ", ".join(f"{name} string" for name in feed.columns), CSV_OPTIONS)
-
-
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    With more than one feed, column ``feed`` names that of each line, and the others' fields are null.
+    """
+    width = max(len(feed.columns) for feed in feeds)
+    split = F.from_csv("line", ", ".join(f"_{position} string" for position in range(width)), CSV_OPTIONS)
+    choices = defaultdict(str)
+    for feed in feeds:
+        is_feed = f"feed = '{feed.name}'" if len(feeds) > 1 else "true"
+        for position, name in enumerate(feed.columns):
+            choices[name] += f" WHEN {is_feed} THEN _{position}"
     # Behind a generator, a later filter on a field can't make Spark parse each line a second time.
-    parsed = lines.select("*", F.inline(F.array(fields)))
-    return parsed.withColumn("thousands", parse_figure(F.col("thousands")))
+    return (
+        lines.select("*", F.inline(F.array(split)))
+        .selectExpr(*lines.columns, *(f"CASE{choice} END AS {name}" for name, choice in choices.items()))
+        .withColumn("thousands", parse_figure("thousands"))
+    )
 
 
 def write_dump(rows: DataFrame, folder: str, feed: Feed) -> Written:

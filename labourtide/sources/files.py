@@ -1,7 +1,12 @@
-"""Read-only look-ups in whichever file system a path belongs to."""
+"""Folders in whichever file system a path belongs to."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from labourtide.session import new_run_folder
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,3 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, which must exist."""
     file_system, location = _resolve(spark, folder)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named shared folder, and remove just that folder at the end of the block."""
+    folder = new_run_folder(spark)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -89,4 +89,5 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         versions = self._versions()
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{number:010d}-{kind}")
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{number:010d}-{kind}")

@@ -1,11 +1,10 @@
 """Running a stream into tables, so that it can be stopped and resumed at any point."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from labourtide.session import small_frame
+from labourtide.session import default_config, small_frame
 from labourtide.settings import Settings
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.warehouse import Warehouse
@@ -44,7 +43,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_CONFIG):
+    with default_config(spark, STATE_CONFIG):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -59,16 +58,3 @@ def upsert_stream(
     table = KeyedTable(warehouse, name, keys, stream.schema)
     run_stream(stream, warehouse, name, lambda changed, _: table.merge(changed), settings)
     return table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the user has left open; a stream copies them as it starts."""
-    unset = [key for key in config if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, config[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

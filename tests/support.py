@@ -2,7 +2,9 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -84,3 +86,22 @@ def executed_plan(frame):
     """Run a frame and return the plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands in for a lost application."""
+
+
+@contextmanager
+def stopping(owner, name, after_calls=1):
+    """Raise ``Stopped`` once a function of a module or class has finished its work that many times."""
+    original, calls = getattr(owner, name), count(1)
+
+    def finish_then_stop(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == after_calls:
+            raise Stopped
+        return result
+
+    with mock.patch.object(owner, name, finish_then_stop):
+        yield
