@@ -30,7 +30,8 @@ def score_definitions_compared(spark: SparkSession, source: str, settings: Setti
 def lineage_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recovery scores with renamed regions joined up, so that a new name doesn't cost a region its score."""
     feeds = Warehouse(spark, source).feeds()
-    return scores.lineage_scores(panel.labour_panel(feeds, settings), audits.lineages(feeds.total), settings)
+    stored = materialize(panel.labour_panel(feeds, settings).select(*CELL, "total_employed", *panel.RATIOS))
+    return scores.lineage_scores(stored, audits.lineages(feeds.total), settings)
 
 
 def milestone_sweep(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
 
     Roots themselves get no row. Alternating large-star and small-star steps (Kiveris et al., 2014) flatten
     a chain in a logarithmic number of passes and never add edges. A hub's neighbours are reduced by a
-    partial aggregate and reached through a skew-safe join, not gathered.
+    partial aggregate and reached through a salted join, not gathered.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
         links = materialize(links.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
     raise RuntimeError(f"The components did not settle in {max_passes} passes")
 
 

@@ -1,28 +1,50 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+Adaptive execution alone is not enough for that. It goes by compressed bytes, so it overlooks a key whose rows
+are copies, and it cannot split a join with a side that was just aggregated by the same keys.
+"""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with about this many rows is hot. Only the hottest are salted; the rest, below 1% of the rows each,
+# are joined as usual and left to adaptive execution.
+HOT_ROWS = 5000
+_HOTTEST = 100
+_SAMPLE_FRACTION = 0.01
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, where a key can be hot, to ``lookup``, which has few rows per key.
+    """An inner or left join of ``facts``, where a key can be hot, to ``lookup``, with few rows per key.
 
-    Adaptive execution splits an oversized partition over many tasks, but only if both sides reach the join
-    straight from a shuffle. A lookup that was just aggregated by the same keys doesn't, and the hot key
-    would land in one task. Null-safe equality partitions by other expressions than the aggregate did,
-    which restores that shuffle. Null keys still match nothing.
+    The facts of a hot key are dealt out over all tasks, and only its lookup rows are copied to each. Without
+    hot keys this is a plain join. ``facts`` must come from stored rows with no shuffle in between: it is read
+    twice, and a retried task must deal its rows out the same way.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    renamed = lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases)
-    matches = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return facts.join(renamed, matches, how).drop(*aliases.values())
+    return join_lookups(facts, [(lookup, keys)], how)
+
+
+def join_lookups(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str) -> DataFrame:
+    """``join_lookup`` for several pairs of a lookup and its keys, one after another."""
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    hot_hashes = [_hot_hashes(facts, keys) for _, keys in lookups]
+    joined = facts
+    if any(hot_hashes):
+        joined = facts.withColumn("_deal", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts)))
+    for (lookup, keys), hashes in zip(lookups, hot_hashes):
+        if hashes:
+            is_hot = F.xxhash64(*keys).isin(hashes)
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            joined = joined.withColumn("_salt", F.when(is_hot, F.col("_deal")).otherwise(0))
+            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"]
+        joined = joined.join(lookup, list(keys), how).drop("_salt")
+    return joined.drop("_deal")
 
 
-def flag_matches(facts: DataFrame, members: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
-    """Add a column that says whether a row's key occurs in ``members``."""
-    present = members.select(*keys).distinct().withColumn(into, F.lit(True))
-    return join_lookup(facts, present, keys, "left").withColumn(into, F.col(into).isNotNull())
+def _hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the hot keys, from a sample. It only steers the plan; no row of the result depends on it."""
+    counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_FRACTION).orderBy(F.desc("count"))
+    return [row[0] for row in hottest.limit(_HOTTEST).collect()]

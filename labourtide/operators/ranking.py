@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourtide.operators.joins import join_lookup
+from labourtide.operators.joins import join_lookups
 from labourtide.session import materialize, small_frame
 
 Order = Sequence[Column | str]
@@ -92,14 +92,15 @@ def value_counts(frame: DataFrame, columns: Sequence[str], order: Column | str =
 def rank_descending(frame: DataFrame, ranks: Mapping[str, str], average_ties: bool = False) -> DataFrame:
     """For each ``column: name`` pair, add 1 plus the number of rows with a strictly higher value.
 
-    With ``average_ties``, equal values get the mean of the places that they fill. ``frame`` is read twice.
+    With ``average_ties``, equal values get the mean of the places that they fill. ``frame`` must be stored.
     """
     counts = materialize(value_counts(frame, list(ranks), F.desc("value")))
     rank = F.expr("n_through - (n - 1) / 2" if average_ties else "n_through - (n - 1)")
-    for column, name in ranks.items():
-        lookup = counts.where(F.col("measure") == column).select(F.col("value").alias(column), rank.alias(name))
-        frame = join_lookup(frame, lookup, [column], "left")
-    return frame
+    lookups = [
+        (counts.where(F.col("measure") == column).select(F.col("value").alias(column), rank.alias(name)), [column])
+        for column, name in ranks.items()
+    ]
+    return join_lookups(frame, lookups, "left").select(*frame.columns, *ranks.values())
 
 
 def first_rows(frame: DataFrame, order: Order, count: int, within: Sequence[str] = ()) -> DataFrame:

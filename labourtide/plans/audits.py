@@ -9,6 +9,7 @@ from labourtide.functions.labels import region_code, region_name
 from labourtide.operators.components import connected_components
 from labourtide.operators.joins import join_lookup
 from labourtide.plans import panel, staging
+from labourtide.plans.quality import listed
 from labourtide.plans.rules import SCHEDULED, SCRIPT
 from labourtide.plans.staging import CELL
 from labourtide.session import materialize
@@ -83,8 +84,7 @@ def region_coverage(rows: DataFrame, known_regions: DataFrame, settings: Setting
         F.when(F.col("years").isNull(), "absent").when(F.col("is_listed"), "listed").otherwise("unknown")
     )
     missing = F.array_except(F.lit(settings.years), years).cast("array<string>")
-    listed = known_regions.select("region", F.lit(True).alias("is_listed"))
-    return reported.join(listed, "region", "full").select(
+    return reported.join(listed(known_regions), "region", "full").select(
         "region",
         standing.alias("standing"),
         F.array_min(years).alias("first_year"),
@@ -136,18 +136,19 @@ def feed_coverage(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
 
 def lineages(raw: DataFrame) -> DataFrame:
     """Each region name with the first of all names to which chains of shared codes link it."""
-    labels = raw.select("region_label").distinct()
-    named = labels.select(region_name("region_label").alias("region"), region_code("region_label").alias("code"))
-    uses = materialize(named.where(F.col("region") != ""))
+    named = raw.select(region_name("region_label").alias("region"), region_code("region_label").alias("code"))
+    uses = materialize(named.where(F.col("region") != "").distinct())
 
-    # Linking each name to its code's first name connects the same names as all pairs would.
+    # Linking each name to its code's first name connects the same names as all pairs would. Every code has
+    # one such owner, so a lineage has as many codes as its names own.
     owners = uses.dropna().groupBy("code").agg(F.min("region").alias("owner"))
-    links = connected_components(join_lookup(uses, owners, ["code"]).select("region", "owner"))
-
-    members = join_lookup(uses, links.withColumnRenamed("node", "region"), ["region"], "left").select(
-        "region", F.coalesce("root", "region").alias("lineage"), "code"
-    )
-    sizes = members.groupBy("lineage").agg(
-        F.count_distinct("region").alias("n_names"), F.count_distinct("code").alias("n_codes")
+    owned = materialize(join_lookup(uses, owners, ["code"], "left").select("region", "owner"))
+    roots = connected_components(owned).withColumnRenamed("node", "region")
+    names = materialize(
+        owned.groupBy("region")
+        .agg(F.count_if(F.col("region") == F.col("owner")).alias("n_owned"))
+        .join(roots, "region", "left")
+        .withColumn("lineage", F.coalesce("root", "region"))
     )
-    return join_lookup(members.drop("code").distinct(), sizes, ["lineage"])
+    sizes = names.groupBy("lineage").agg(F.count("*").alias("n_names"), F.sum("n_owned").alias("n_codes"))
+    return join_lookup(names, sizes, ["lineage"]).select("region", "lineage", "n_names", "n_codes")

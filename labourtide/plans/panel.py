@@ -43,15 +43,10 @@ def breakdowns(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SC
     return cells.where(_HAS_BREAKDOWNS).drop("in_sector", "in_age")
 
 
-def assemble(totals: DataFrame, breakdown: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
-    """One panel row per row of ``totals`` whose region-year has a breakdown."""
-    return with_ratios(join_lookup(totals, breakdown, CELL), rules).select(*COLUMNS)
-
-
 def labour_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
     """The panel of the region-years that all three feeds cover. One with several totals stays repeated."""
     totals = staging.stage_total(feeds.total, settings, rules)
-    return assemble(totals, breakdowns(feeds, settings, rules), rules)
+    return with_ratios(join_lookup(totals, breakdowns(feeds, settings, rules), CELL), rules).select(*COLUMNS)
 
 
 def all_cells(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:

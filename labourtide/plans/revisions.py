@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.operators.joins import flag_matches, join_lookup
+from labourtide.operators.joins import join_lookups
 from labourtide.operators.ranking import running_total
 from labourtide.operators.straight_trend import prediction, trend_sums
 from labourtide.plans import panel, scores, staging
+from labourtide.plans.quality import listed
 from labourtide.plans.staging import CELL, SECTOR_COUNTS
 from labourtide.settings import DEFAULTS, Settings
 
@@ -77,7 +78,7 @@ def in_force(totals: DataFrame) -> DataFrame:
 
 def revised_scores(totals: DataFrame, breakdown: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The recovery scores of the stored totals, with whether any of a region's cells has been ``revised``."""
-    scored = scores.recovery_scores(panel.assemble(in_force(totals), breakdown), settings)
+    scored = scores.recovery_scores(panel.with_ratios(in_force(totals).join(breakdown, CELL)), settings)
     touched = totals.groupBy("region").agg((F.count("revision_id") > 0).alias("revised"))
     return scored.join(touched, "region")
 
@@ -118,16 +119,15 @@ def sector_floors(sector: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def alerts(identified: DataFrame, known_regions: DataFrame, floors: DataFrame) -> DataFrame:
-    """The new totals that break a rule of the panel, each with the first ``reason`` that applies."""
+    """The stored new totals that break a rule of the panel, each with the first ``reason`` that applies."""
     total = F.col("total_employed")
     reason = (
         F.when(~_names_a_cell(), "bad_key")
-        .when(~F.col("is_listed"), "unknown_region")
+        .when(F.col("is_listed").isNull(), "unknown_region")
         .when(total.isNull() | (total <= 0), "not_positive")
         .when(total < F.col("sector_floor"), "below_sector")
     )
-    flagged = flag_matches(identified, known_regions, ["region"], "is_listed")
-    checked = join_lookup(flagged, floors, CELL, "left")
+    checked = join_lookups(identified, [(listed(known_regions), ["region"]), (floors, CELL)], "left")
     return checked.select("revision_id", *CELL, total, reason.alias("reason")).dropna(subset=["reason"])
 
 

@@ -146,7 +146,7 @@ def recovery_speed(unique: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def lineage_scores(panel: DataFrame, lineages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The recovery scores with each renamed region's series joined up under the first of its names."""
+    """A stored panel's recovery scores, each renamed region being joined up under the first of its names."""
     renamed = lineages.where(F.col("n_names") > 1).select("region", "lineage")
     joined = join_lookup(panel, renamed, ["region"], "left")
     return recovery_scores(joined.withColumn("region", F.coalesce("lineage", "region")), settings)

@@ -11,6 +11,10 @@ from labourtide.streaming.runner import run_stream
 
 RECOVERY_INDEX = "recovery_index"
 ANSWERS = "recovery_answers"
+_ANSWER_SCHEMA = (
+    "request_id bigint, requested_at timestamp, region_name string, status_code int, region string, "
+    "shock_magnitude double, recovery_score double"
+)
 
 
 def stream_recovery_lookups(
@@ -26,4 +30,4 @@ def stream_recovery_lookups(
 
     requests = inputs.stream(REQUESTS, settings.files_per_batch)
     run_stream(requests, warehouse, ANSWERS, answer, settings)
-    return warehouse.read_appended(ANSWERS, serving.recovery_answers(requests, index).schema)
+    return warehouse.read_appended(ANSWERS, _ANSWER_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labourtide.jobs.revisions import RegionTable, open_forecast, open_scores
 from labourtide.plans import revisions
 from labourtide.plans.staging import CELL
+from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.schemas import KNOWN_REGIONS, REVISIONS, SECTOR
 from labourtide.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def stream_revision_alerts(
     floors = warehouse.store(SECTOR_FLOORS, revisions.sector_floors(inputs.read(SECTOR.table), settings))
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        warehouse.append_once(ALERTS, revisions.alerts(batch, known, floors), number)
+        warehouse.append_once(ALERTS, revisions.alerts(materialize(batch), known, floors), number)
 
     new_totals = revisions.identify(_arrivals(inputs, settings).where(~F.col("withdrawn")), settings)
     unseen = new_totals.select("revision_id", *CELL, "total_employed").dropDuplicates(["revision_id"])

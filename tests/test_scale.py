@@ -14,15 +14,13 @@ from labourtide.session import materialize, new_run_folder
 from labourtide.sources import delimited
 from labourtide.sources.schemas import TOTAL, RawFeeds
 from tests.sample_tables import export_content
-from tests.support import configured, executed_plan, many_slices
+from tests.support import configured, executed_plan
 
-# Makes a few megabytes behave as terabytes would: nothing is small enough to broadcast, and skew shows.
+# Nothing is small enough to broadcast, and adaptive execution gives no help with skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
@@ -36,14 +34,15 @@ def shuffles(plan):
     return len(re.findall(r"(?<![A-Za-z])Exchange ", plan))
 
 
-def test_panel_splits_a_cell_that_holds_a_third_of_the_totals(spark):
-    raw = spark.range(0, 150_000, numPartitions=16).selectExpr(
+def test_panel_splits_copies_that_make_up_a_third_of_the_totals(spark):
+    one_file = spark.range(0, 150_000, numPartitions=1).selectExpr(
         "'2019' AS year_text",
         "if(id % 3 = 0, 'Capital', string(id)) AS region_label",
-        "double(hash(id)) AS thousands",
+        "12.5D AS thousands",
         "'Health' AS sector_label",
         "'Under 15 years' AS age_label",
     )
+    raw = Warehouse(spark).store("raw", one_file)
     with configured(spark, AS_IF_LARGE):
         rows = panel.labour_panel(RawFeeds(raw, raw, raw))
         assert rows.count() == 150_000
@@ -52,7 +51,7 @@ def test_panel_splits_a_cell_that_holds_a_third_of_the_totals(spark):
 
 def test_rankings_split_a_run_of_equal_rows_and_a_hot_group(spark):
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr("if(id % 3 > 0, -1, id) AS key", "id")
-    with many_slices(spark), configured(spark, {"spark.sql.shuffle.partitions": "64"}):
+    with configured(spark, AS_IF_LARGE):
         assert largest_share(number_rows(rows.select("key"), ["key"], "place")) < 0.1
         assert largest_share(running_total(rows, ["key"], ["id"], F.lit(1), "number")) < 0.1
 
