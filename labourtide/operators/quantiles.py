@@ -1,8 +1,12 @@
-"""Exact order statistics that never gather a column's values in one place."""
+"""Exact order statistics that never gather a column's values in one place.
+
+Spark's own ``percentile`` merges all distinct values in a single task. Here they are counted, sorted across
+the cluster, and each quantile is picked by its position.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from labourtide.operators.ranking import value_counts
@@ -10,41 +14,39 @@ from labourtide.session import small_frame
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column: count, mean, sample deviation, extremes and exact quartiles.
-
-    Spark's own ``percentile`` merges all distinct values in a single task. Here they are counted, sorted
-    across the cluster, and each quartile is picked by its position.
-    """
-    counts = value_counts(frame, columns)
-    n, value = F.col("n"), F.col("value")
-    totals = counts.groupBy("measure").agg(
-        F.sum(n).alias("n_values"), (F.sum(n * value) / F.sum(n)).alias("mean_value")
-    )
-    squares = F.sum(n * (value - F.col("mean_value")) ** 2)
-    # `totals` has one row per column asked for.
-    statistics = (
-        counts.join(F.broadcast(totals), "measure")
-        .groupBy("measure", "n_values", "mean_value")
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("n_values") - 1)).alias("std_dev"),
-            F.min(value).alias("min_value"),
-            *(_quantile(percent / 100).alias(f"q{percent}") for percent in (25, 50, 75)),
-            F.max(value).alias("max_value"),
-        )
+    """One row per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
+    statistics = _by_column(frame, columns).agg(
+        F.expr("sqrt(try_divide(sum(n * power(value - mean_value, 2)), n_values - 1)) AS std_dev"),
+        F.min("value").alias("min_value"),
+        *(_quantile(percent / 100).alias(f"q{percent}") for percent in (25, 50, 75)),
+        F.max("value").alias("max_value"),
     )
     measures = small_frame(frame.sparkSession, [(name,) for name in columns], "measure string")
     return measures.join(statistics, "measure", "left").fillna(0, ["n_values"])
 
 
-def _quantile(fraction: float) -> Column:
-    """Aggregate: the value at position ``fraction * (n_values - 1)``, interpolated between neighbours."""
-    position = (F.col("n_values") - 1) * fraction
-    first_position = F.col("n_through") - F.col("n")
-    below = F.max(F.when(first_position <= F.floor(position), F.col("value")))
-    above = F.max(F.when(first_position <= F.ceil(position), F.col("value")))
-    return below + (above - below) * (position - F.floor(position))
+def quantiles(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
+    """The exact quantiles of each column that has any values."""
+    found = _by_column(frame, columns).agg(F.array(*map(_quantile, fractions)).alias("quantiles"))
+    return dict(found.select("measure", "quantiles").collect())
 
 
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; ``None`` for one without values."""
-    return dict(describe(frame, columns).select("measure", "q50").collect())
+    found = quantiles(frame, columns, [0.5])
+    return {name: found[name][0] if name in found else None for name in columns}
+
+
+def _by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """The rows of ``value_counts``, grouped by ``measure`` with its ``n_values`` and ``mean_value``."""
+    counts = value_counts(frame, columns)
+    totals = counts.groupBy("measure").agg(F.sum("n").alias("n_values"), F.expr("sum(n * value) / sum(n) AS mean_value"))
+    # `totals` has one row per column asked for.
+    return counts.join(F.broadcast(totals), "measure").groupBy(*totals.columns)
+
+
+def _quantile(fraction: float) -> Column:
+    """Aggregate: the value at position ``fraction * (n_values - 1)``, interpolated between neighbours."""
+    position = f"(n_values - 1) * {fraction}D"
+    below, above = (f"max(if(n_through - n <= {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.operators.clustering import refine_groups
+from labourtide.operators.quantiles import quantiles
 from labourtide.plans.panel import RATIOS
 from labourtide.plans.scores import level_score
 from labourtide.plans.study import SECTOR_TYPES
@@ -27,7 +28,7 @@ def clusters(typed: DataFrame) -> DataFrame:
 
 
 def non_recovery_risk(rebounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each region's probability of not passing its baseline, judged by what was known in the shock year.
+    """Each region's probability of not passing its baseline, from what was known in the shock year.
 
     A fifth of the regions, chosen by a checksum of the name, is held out from training to test it on.
     """
@@ -45,17 +46,13 @@ def non_recovery_risk(rebounds: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def _learn_risk(training: DataFrame) -> Column:
     """Fit a logistic regression and return it as a native expression."""
-    n_cases, n_positive, *limits = training.agg(
-        F.count("*"), F.count_if("not_recovered"), *(F.percentile_approx(name, _CLIP_AT) for name in RISK_FEATURES)
-    ).first()
+    n_cases, n_positive = training.agg(F.count("*"), F.count_if("not_recovered")).first()
     if n_positive in (0, n_cases):
         # One class alone teaches nothing but a smoothed base rate.
         return F.lit((n_positive + 1) / (n_cases + 2))
 
-    features = [
-        F.greatest(F.lit(low), F.least(F.col(name), F.lit(high)))
-        for name, (low, high) in zip(RISK_FEATURES, limits)
-    ]
+    limits = sorted(quantiles(training, RISK_FEATURES, _CLIP_AT).items())
+    features = [F.greatest(F.lit(low), F.least(F.col(name), F.lit(high))) for name, (low, high) in limits]
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"), F.col("not_recovered").cast("double").alias("label")
     )

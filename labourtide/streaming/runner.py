@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from labourtide.session import default_config, small_frame
+from labourtide.session import default_config, runs_in_one_process, small_frame
 from labourtide.settings import Settings
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.warehouse import Warehouse
@@ -18,6 +18,13 @@ STATE_CONFIG = {
 }
 
 
+def _state_config(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so one machine gets a store per core rather than Spark's 200."""
+    if not runs_in_one_process(spark):
+        return STATE_CONFIG
+    return {**STATE_CONFIG, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -43,7 +50,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with default_config(spark, STATE_CONFIG):
+    with default_config(spark, _state_config(spark)):
         query = writer.start()
     try:
         query.awaitTermination()

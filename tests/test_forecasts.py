@@ -159,7 +159,7 @@ def test_pooled_forecast_beats_standing_still(spark, data_dir):
     rows = jobs.pooled_forecast(spark, data_dir).toPandas()
     assert np.isfinite(rows.yhat).all()
     tested = rows[rows.actual > 0]
-    model, still = (((tested[name] - tested.actual).abs() / tested.actual).median() for name in ("yhat", "employed_2022"))
+    model, still = ((guess / tested.actual - 1).abs().median() for guess in (tested.yhat, tested.employed_2022))
     assert model < 0.6 * still
 
 

@@ -220,4 +220,5 @@ def test_unusable_revisions_are_quarantined_once(spark, odd_dir, tmp_path):
         revisions.merge_revisions(spark, odd_dir, tmp_path)
     schema = unusable(Warehouse(spark, odd_dir).read(REVISIONS)).schema
     quarantine = KeyedTable(Warehouse(spark, tmp_path), revisions.UNUSABLE, ["revision_id"], schema).read()
-    assert rows_of(quarantine.select("revision_id", "reason")) == [(15, "bad_year"), (16, "bad_year"), (17, "no_region")]
+    reasons = rows_of(quarantine.select("revision_id", "reason"))
+    assert reasons == [(15, "bad_year"), (16, "bad_year"), (17, "no_region")]
