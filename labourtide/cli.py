@@ -74,6 +74,13 @@ def _publish(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     serving.copy_to_database(Warehouse(spark, args.warehouse), Database.of_session(spark), args.tables)
 
 
+def _answer(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Answer the requests in SOURCE from the stored scores and forecast."""
+    inputs, warehouse = Warehouse(spark, args.source), Warehouse(spark, args.warehouse)
+    warehouse.replace("recovery_lookups", serving.answer_recovery_requests(inputs, warehouse))
+    warehouse.replace("forecast_lookups", serving.answer_forecast_requests(inputs, warehouse))
+
+
 def _lookup(spark: SparkSession, args: Namespace, settings: Settings) -> bool:
     """Print one region's stored scores or forecast as JSON lines."""
     rows = rows_named(Warehouse(spark, args.warehouse).read(args.table), args.region)
@@ -119,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, "files", "warehouse")
     add(_study, "warehouse")
     add(_publish, "warehouse").add_argument("--tables", nargs="+", default=[PANEL, SCORES, FORECAST])
+    add(_answer, "source", "warehouse")
     lookup = add(_lookup, "warehouse")
     lookup.add_argument("table", choices=[SCORES, FORECAST])
     lookup.add_argument("region")

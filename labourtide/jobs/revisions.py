@@ -1,13 +1,18 @@
-"""Applying revised totals to stored tables, in place of a full reload."""
+"""Applying revised totals to stored tables, in place of a full reload.
+
+The first run with a target stores the figures of the raw tables there, and later runs only apply revisions.
+After the next full reload, start again with a new target.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labourtide.operators.joins import narrowed_to
 from labourtide.plans import panel, revisions
 from labourtide.plans.staging import CELL
-from labourtide.session import materialize, run_together
+from labourtide.session import run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import REVISIONS, TOTAL
@@ -21,12 +26,15 @@ REVISED_FORECAST = "revised_forecast"
 HISTORY = "revision_history"
 
 
+def _open_cells(warehouse: Warehouse, name: str, first_rows: DataFrame) -> KeyedTable:
+    table = KeyedTable(warehouse, name, CELL, first_rows.schema)
+    table.create(first_rows)
+    return table
+
+
 def open_totals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> KeyedTable:
     """The stored totals, which start as those of the raw feed in ``inputs``."""
-    base = revisions.base_totals(inputs.read(TOTAL.table), settings)
-    totals = KeyedTable(warehouse, TOTALS, CELL, base.schema)
-    totals.create(base)
-    return totals
+    return _open_cells(warehouse, TOTALS, revisions.base_totals(inputs.read(TOTAL.table), settings))
 
 
 def apply_winners(totals: KeyedTable, winners: DataFrame) -> None:
@@ -35,17 +43,22 @@ def apply_winners(totals: KeyedTable, winners: DataFrame) -> None:
 
 
 class RegionTable:
-    """A stored table in which a region's rows follow from that region's stored totals alone."""
+    """A stored table in which a region's rows follow from that region's rows in other stored tables.
+
+    ``derive`` takes the rows of ``totals``, then those of each of the ``others``.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, totals: KeyedTable, derive: Callable[[DataFrame], DataFrame]
+        self, warehouse: Warehouse, name: str, derive: Callable[..., DataFrame], totals: KeyedTable, *others: KeyedTable
     ) -> None:
+        self.warehouse = warehouse
         self.name = name
-        self.totals = totals
-        self.derive = derive
-        rows = derive(totals.read())
-        self.table = KeyedTable(warehouse, name, ["region"], rows.schema)
-        self.table.create(rows)
+        self._derive = derive
+        self._totals = totals
+        self._sources = (totals, *others)
+        rows = derive(*(source.read() for source in self._sources))
+        self._table = KeyedTable(warehouse, name, ["region"], rows.schema)
+        self._table.create(rows)
 
     def revise(self, winners: DataFrame) -> None:
         """Apply winning revisions to the totals, and derive the rows of their regions anew.
@@ -53,33 +66,33 @@ class RegionTable:
         All their regions are redone, not only those whose totals change now: a run may have stopped between
         the two merges.
         """
-        winners = materialize(winners)
-        apply_winners(self.totals, winners)
-        regions = winners.select("region").distinct()
-        self.table.merge(self.derive(self.totals.read().join(regions, "region", "left_semi")), scope=regions)
+        batch = self.warehouse.store(f"{self.name}_batch", winners)
+        apply_winners(self._totals, batch)
+        affected = (narrowed_to(source.read(), batch, ["region"]) for source in self._sources)
+        self._table.merge(self._derive(*affected), scope=batch.select("region").distinct())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read()
+        return self._table.read()
 
 
 def open_scores(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> RegionTable:
-    """The recovery scores of the stored totals. Sector and age counts are stored once, for all batches."""
+    """The recovery scores of the stored totals. The sector and age feeds are summed on the first run only."""
     totals, breakdown = run_together(
         warehouse.spark,
         [
             lambda: open_totals(inputs, warehouse, settings),
-            lambda: warehouse.store(BREAKDOWNS, panel.breakdowns(inputs.feeds(), settings)),
+            lambda: _open_cells(warehouse, BREAKDOWNS, panel.breakdowns(inputs.feeds(), settings)),
         ],
     )
-    derive = partial(revisions.revised_scores, breakdown=breakdown, settings=settings)
-    return RegionTable(warehouse, REVISED_SCORES, totals, derive)
+    derive = partial(revisions.revised_scores, settings=settings)
+    return RegionTable(warehouse, REVISED_SCORES, derive, totals, breakdown)
 
 
 def open_forecast(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> RegionTable:
     """The straight forecast of the stored totals."""
     derive = partial(revisions.revised_forecast, settings=settings)
-    return RegionTable(warehouse, REVISED_FORECAST, open_totals(inputs, warehouse, settings), derive)
+    return RegionTable(warehouse, REVISED_FORECAST, derive, open_totals(inputs, warehouse, settings))
 
 
 def merge_revisions(

@@ -43,6 +43,15 @@ def join_lookups(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[s
     return joined.drop("_deal")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    If the batch is read from files, Spark knows its size. It then broadcasts the keys of a small one, which
+    spares the table its shuffle, and joins a large one as usual.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def _hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, from a sample. It only steers the plan; no row of the result depends on it."""
     counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()

@@ -40,7 +40,8 @@ def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
 def _by_column(frame: DataFrame, columns: Sequence[str]) -> GroupedData:
     """The rows of ``value_counts``, grouped by ``measure`` with its ``n_values`` and ``mean_value``."""
     counts = value_counts(frame, columns)
-    totals = counts.groupBy("measure").agg(F.sum("n").alias("n_values"), F.expr("sum(n * value) / sum(n) AS mean_value"))
+    mean = F.expr("sum(n * value) / sum(n)")
+    totals = counts.groupBy("measure").agg(F.sum("n").alias("n_values"), mean.alias("mean_value"))
     # `totals` has one row per column asked for.
     return counts.join(F.broadcast(totals), "measure").groupBy(*totals.columns)
 

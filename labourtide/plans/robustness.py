@@ -8,7 +8,7 @@ from labourtide.operators.ranking import rank_descending
 from labourtide.operators.regression import huber_line, least_squares
 from labourtide.plans.panel import DEPENDENCY, RATIOS
 from labourtide.plans.study import ageing_fit, ageing_points
-from labourtide.session import materialize, small_frame, spread
+from labourtide.session import materialize, small_frame
 from labourtide.settings import DEFAULTS, Settings
 
 
@@ -40,9 +40,8 @@ def ageing_slope_interval(
 ) -> DataFrame:
     """One row: the slope of the ageing line with its 95% percentile bootstrap interval."""
     points = _stored_points(rebounds)
-    hundredths = {name: F.rint(F.col(name) * 100) for name in (DEPENDENCY, "recovery_score")}
-    whole = spread(points, "region").withColumns(hundredths)
-    slopes = bootstrap_slopes(whole, "region", DEPENDENCY, "recovery_score", replicates, settings.seed)
+    hundredths = points.withColumns({name: F.rint(F.col(name) * 100) for name in (DEPENDENCY, "recovery_score")})
+    slopes = bootstrap_slopes(hundredths, "region", DEPENDENCY, "recovery_score", replicates, settings.seed)
     interval = slopes.agg(F.percentile("slope", [0.025, 0.975])).scalar()
     return (
         ageing_fit(points)

@@ -25,7 +25,7 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     return number_rows(listed, [F.desc_nulls_first("recovery_score"), "region"], "place")
 
 
-def _with_name_key(frame: DataFrame, name: str) -> DataFrame:
+def with_name_key(frame: DataFrame, name: str) -> DataFrame:
     """Names match without regard to case. Nothing is trimmed, and accents matter."""
     return frame.withColumn("name_key", F.lower(name))
 
@@ -36,14 +36,14 @@ def rows_named(table: DataFrame, name: str) -> DataFrame:
 
 
 def _answer(requests: DataFrame, endpoint: str, answers: DataFrame) -> DataFrame:
-    asked = _with_name_key(requests.where(F.col("endpoint") == endpoint), "region_name")
+    asked = with_name_key(requests.where(F.col("endpoint") == endpoint), "region_name")
     status = F.when(F.col("region").isNull(), NOT_FOUND).otherwise(FOUND)
     return join_lookup(asked, answers, ["name_key"], "left").withColumn("status_code", status)
 
 
 def recovery_index(scores: DataFrame) -> DataFrame:
     """One score record per ``name_key``. Of names that differ only in case, the first in order answers."""
-    return first_rows(_with_name_key(scores, "region"), ["region"], 1, ["name_key"])
+    return first_rows(with_name_key(scores, "region"), ["region"], 1, ["name_key"])
 
 
 def recovery_answers(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def recovery_answers(requests: DataFrame, index: DataFrame) -> DataFrame:
 def forecast_answers(requests: DataFrame, forecast: DataFrame) -> DataFrame:
     """Each forecast request with all the rows of the regions that it names, or one empty row."""
     section = F.when(F.col("is_forecast"), "forecast").otherwise("historical")
-    rows = _with_name_key(forecast, "region").withColumn("section", section)
+    rows = with_name_key(forecast, "region").withColumn("section", section)
     return _answer(requests, "forecast", rows).select(
         "request_id", "region_name", "status_code", "section", "region", "year", *forecasts.PREDICTED
     )
@@ -79,7 +79,7 @@ def _sections(forecast: DataFrame) -> DataFrame:
 
 def forecast_responses(requests: DataFrame, forecast: DataFrame) -> DataFrame:
     """Each forecast request with a JSON ``body`` per region that it names, in the caller's own spelling."""
-    answered = _answer(requests, "forecast", _with_name_key(_sections(forecast), "region"))
+    answered = _answer(requests, "forecast", with_name_key(_sections(forecast), "region"))
     found = as_json(F.col("region_name").alias("region"), "historical", "forecast")
     missing = as_json(F.format_string(NOT_FOUND_DETAIL, "region_name").alias("detail"))
     body = F.when(F.col("status_code") == FOUND, found).otherwise(missing)

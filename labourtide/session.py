@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -79,13 +79,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
-    """A materialized frame in at least one partition per core, for work that costs far more than its bytes.
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block a shuffle keeps a partition per core, however few bytes it has.
 
-    Spark sizes partitions by bytes alone. A frame that has enough of them is not shuffled.
+    Spark sizes tasks by bytes alone, which leaves cores idle where each row is a lot of work.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
+    return default_config(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

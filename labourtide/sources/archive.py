@@ -7,16 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.session import default_config
+from labourtide.session import small_tasks
 from labourtide.sources import delimited, files
 from labourtide.sources.schemas import FEEDS
 
 CHUNK_KEY = ("file_id", "feed", "release_date", "lines_before")
 CHUNK_LINES = 20_000
 
-# Creating a file costs far more than its compressed bytes suggest, so even a small partition is worth a task.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 
 def of_known_feeds(archive: DataFrame) -> DataFrame:
     """The deliveries that belong to one of the three feeds."""
@@ -39,7 +36,7 @@ def unpacked(archive: DataFrame, file_key: str, folders: Sequence[str]) -> Itera
     text = delimited.without_final_newline(F.col("content")).cast("string")
     distinct = archive.dropDuplicates([file_key]).select(*folders, text.alias("text"))
     with files.scratch_folder(spark) as folder:
-        with default_config(spark, _SMALL_TASKS):
+        with small_tasks(spark):
             distinct.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
         yield folder
 

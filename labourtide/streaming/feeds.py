@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourtide.plans import deliveries, panel, staging
 from labourtide.plans.deliveries import FILE
-from labourtide.session import materialize, run_together
+from labourtide.session import run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive
 from labourtide.sources.schemas import EXPORT_FILES, FEEDS, Feed, RawFeeds
@@ -31,7 +31,7 @@ def stream_export_landing(
     warehouse = Warehouse(spark, target)
 
     def land(batch: DataFrame, number: int) -> None:
-        chunks = materialize(batch)
+        chunks = warehouse.store(f"{LANDED_FILES}_batch", batch)
         tables = {landed_table(feed): deliveries.landed_rows(chunks, feed, settings) for feed in FEEDS}
         tables[LANDED_FILES] = chunks.where(F.col("lines_before") == 0).select(*FILE)
         run_together(spark, [partial(warehouse.append_once, *table, number) for table in tables.items()])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labourtide.jobs.marts import publish_marts
+from labourtide.operators.joins import narrowed_to
 from labourtide.plans import serving
 from labourtide.settings import DEFAULTS, Settings
-from labourtide.sources.schemas import REQUESTS
+from labourtide.sources.schemas import REQUESTS, SCORES
 from labourtide.sources.warehouse import Warehouse
 from labourtide.streaming.runner import run_stream
 
@@ -17,17 +18,24 @@ _ANSWER_SCHEMA = (
 )
 
 
-def stream_recovery_lookups(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Answer each recovery request once, from the stored scores, as it arrives."""
-    inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
-    scores = publish_marts(inputs, warehouse, settings).select("region", "shock_magnitude", "recovery_score")
+def answer_arrivals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Step: answer the recovery requests that arrive in ``inputs`` from the stored scores."""
+    scores = warehouse.read(SCORES).select("region", "shock_magnitude", "recovery_score")
     index = warehouse.store(RECOVERY_INDEX, serving.recovery_index(scores))
 
     def answer(batch: DataFrame, number: int) -> None:
-        warehouse.append_once(ANSWERS, serving.recovery_answers(batch, index), number)
+        stored = warehouse.store(f"{ANSWERS}_batch", batch)
+        asked_for = narrowed_to(index, serving.with_name_key(stored, "region_name"), ["name_key"])
+        warehouse.append_once(ANSWERS, serving.recovery_answers(stored, asked_for), number)
 
-    requests = inputs.stream(REQUESTS, settings.files_per_batch)
-    run_stream(requests, warehouse, ANSWERS, answer, settings)
+    run_stream(inputs.stream(REQUESTS, settings.files_per_batch), warehouse, ANSWERS, answer, settings)
     return warehouse.read_appended(ANSWERS, _ANSWER_SCHEMA)
+
+
+def stream_recovery_lookups(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the marts, and answer each recovery request from the scores as it arrives, once."""
+    inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
+    publish_marts(inputs, warehouse, settings)
+    return answer_arrivals(inputs, warehouse, settings)

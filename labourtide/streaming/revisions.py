@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourtide.jobs.revisions import RegionTable, open_forecast, open_scores
+from labourtide.operators.joins import narrowed_to
 from labourtide.plans import revisions
 from labourtide.plans.staging import CELL
-from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.schemas import KNOWN_REGIONS, REVISIONS, SECTOR
 from labourtide.sources.warehouse import Warehouse
@@ -23,9 +23,9 @@ def _arrivals(inputs: Warehouse, settings: Settings) -> DataFrame:
     return inputs.stream(REVISIONS, settings.files_per_batch)
 
 
-def _keep_revised(table: RegionTable, inputs: Warehouse, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def _keep_revised(table: RegionTable, inputs: Warehouse, settings: Settings) -> DataFrame:
     winners = revisions.winners(_arrivals(inputs, settings), settings)
-    run_stream(winners, warehouse, table.name, lambda changed, _: table.revise(changed), settings)
+    run_stream(winners, table.warehouse, table.name, lambda changed, _: table.revise(changed), settings)
     return table.read()
 
 
@@ -42,7 +42,7 @@ def stream_recovery_scores(
 ) -> DataFrame:
     """Keep every region's shock and recovery scores current as revised totals arrive."""
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
-    scores = _keep_revised(open_scores(inputs, warehouse, settings), inputs, warehouse, settings)
+    scores = _keep_revised(open_scores(inputs, warehouse, settings), inputs, settings)
     return scores.select("region", *settings.milestones.values(), "shock_magnitude", "recovery_score")
 
 
@@ -51,7 +51,7 @@ def stream_forecast_refresh(
 ) -> DataFrame:
     """Refit a region's straight forecast whenever one of its totals is revised."""
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
-    return _keep_revised(open_forecast(inputs, warehouse, settings), inputs, warehouse, settings)
+    return _keep_revised(open_forecast(inputs, warehouse, settings), inputs, settings)
 
 
 def stream_revision_alerts(
@@ -63,7 +63,9 @@ def stream_revision_alerts(
     floors = warehouse.store(SECTOR_FLOORS, revisions.sector_floors(inputs.read(SECTOR.table), settings))
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        warehouse.append_once(ALERTS, revisions.alerts(materialize(batch), known, floors), number)
+        stored = warehouse.store(f"{ALERTS}_batch", batch)
+        alerts = revisions.alerts(stored, narrowed_to(known, stored, ["region"]), narrowed_to(floors, stored, CELL))
+        warehouse.append_once(ALERTS, alerts, number)
 
     new_totals = revisions.identify(_arrivals(inputs, settings).where(~F.col("withdrawn")), settings)
     unseen = new_totals.select("revision_id", *CELL, "total_employed").dropDuplicates(["revision_id"])

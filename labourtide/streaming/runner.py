@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labourtide.session import default_config, runs_in_one_process, small_frame
+from labourtide.session import default_config, runs_in_one_process
 from labourtide.settings import Settings
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.warehouse import Warehouse
@@ -36,15 +36,15 @@ def run_stream(
 
     After a stop, Spark repeats the unfinished batch with the same rows and number. Every ``write_batch`` here
     has the same effect when repeated, which makes each row count exactly once.
+
+    One that joins should first store its batch in the warehouse. The stream's state is then updated only once,
+    and the join is planned with the batch's size known and adaptive execution, which streams turn off.
     """
     spark = warehouse.spark
-    # Spark turns adaptive execution off in a stateful stream's own session. A union takes on the session of
-    # its left side, so this hands each batch over to ours, where skewed joins are split.
-    nothing = small_frame(spark, [], stream.schema)
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.folder(f"_checkpoints/{name}"))
-        .foreachBatch(lambda batch, number: write_batch(nothing.unionByName(batch), number))
+        .foreachBatch(write_batch)
     )
     if settings.poll_seconds:
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")

@@ -26,7 +26,7 @@ def deliver(folder, month, totals):
     return path.parents[1]
 
 
-def test_steps_one_by_one(spark, command, tmp_path, capsys):
+def test_steps_one_by_one(spark, command, odd_dir, tmp_path, capsys):
     files = deliver(tmp_path, 1, {year: year - 1900.0 for year in YEARS})
     warehouse = ("--warehouse", tmp_path / "warehouse")
     assert command("land", "--files", files, *warehouse) == 0
@@ -38,6 +38,9 @@ def test_steps_one_by_one(spark, command, tmp_path, capsys):
     assert command("lookup", FORECAST, "vALE", *warehouse) == 0
     assert [json.loads(line)["yhat"] for line in capsys.readouterr().out.splitlines()][-2:] == [127000, 128000]
     assert command("lookup", FORECAST, "Nowhere", *warehouse) == 1
+    assert command("answer", "--source", odd_dir, *warehouse) == 0
+    answers = Warehouse(spark, tmp_path / "warehouse").read("forecast_lookups")
+    assert [row.status_code for row in answers.collect()] == [404] * 10
 
     database = Database.of_session(spark)
     with configured(spark, {URL_SETTING: database.url}):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labourtide import Warehouse
 from labourtide.jobs import forecasts, marts, recovery, study
+from labourtide.operators.joins import narrowed_to
 from labourtide.operators.ranking import number_rows, running_total
 from labourtide.plans import panel
 from labourtide.session import materialize, new_run_folder
@@ -56,6 +57,13 @@ def test_rankings_split_a_run_of_equal_rows_and_a_hot_group(spark):
         assert largest_share(running_total(rows, ["key"], ["id"], F.lit(1), "number")) < 0.1
 
 
+def test_small_stored_batch_spares_the_table_its_shuffle(spark):
+    batch = Warehouse(spark).store("batch", spark.range(5))
+    plan = executed_plan(narrowed_to(spark.range(50_000_000), batch, ["id"]))
+    table_side = plan[plan.index("BroadcastHashJoin") : plan.index("BroadcastQueryStage")]
+    assert "Range" in table_side and shuffles(table_side) == 0
+
+
 def test_unique_panel_is_one_shuffle_over_narrow_scans(spark, data_dir):
     plan = executed_plan(marts.unique_panel(spark, data_dir))
     assert shuffles(plan) == 1 and "Join" not in plan and "partial_sum" in plan

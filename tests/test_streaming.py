@@ -50,14 +50,15 @@ def test_days_are_utc_days_in_any_session(spark, odd_dir):
         assert_matches_definition(activity, odd_dir, "stream_revision_activity")
 
 
-def test_batches_run_adaptively_and_the_session_keeps_its_settings(spark, odd_dir, tmp_path):
-    seen = []
+def test_stored_batches_run_adaptively_and_the_session_keeps_its_settings(spark, odd_dir, tmp_path):
+    warehouse, seen = Warehouse(spark, tmp_path), []
 
     def note_setting(batch, _):
-        seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        stored = warehouse.store("batch", batch)
+        seen.append((stored.count(), stored.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
     distinct = Warehouse(spark, odd_dir).stream(REVISIONS, 1).dropDuplicates(["revision_id"])
-    run_stream(distinct, Warehouse(spark, tmp_path), "probe", note_setting, FILE_BY_FILE)
+    run_stream(distinct, warehouse, "probe", note_setting, FILE_BY_FILE)
     assert seen == [(18, "true")]
     assert [spark.conf.get(key, None) for key in STATE_CONFIG] == [None] * len(STATE_CONFIG)
 
