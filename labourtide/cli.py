@@ -16,9 +16,10 @@ from labourtide.jobs import forecasts, ingest, marts, quality, refresh, serving,
 from labourtide.plans.serving import as_json, rows_named
 from labourtide.session import create_session
 from labourtide.settings import Settings
+from labourtide.sources import files
 from labourtide.sources.database import Database
-from labourtide.sources.delimited import DUMP, EXPORT
-from labourtide.sources.schemas import FORECAST, PANEL, SCORES
+from labourtide.sources.delimited import DUMP, EXPORT, feed_folder
+from labourtide.sources.schemas import FEEDS, FORECAST, PANEL, SCORES
 from labourtide.sources.warehouse import Warehouse
 
 LAYOUTS = {"export": EXPORT, "dump": DUMP}
@@ -29,6 +30,8 @@ Command = Callable[[SparkSession, Namespace, Settings], bool | None]
 
 def _land(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Replace the raw tables with the CSV files in FILES/feed=<name>/."""
+    if not any(files.exists(spark, feed_folder(args.files, feed)) for feed in FEEDS):
+        raise FileNotFoundError(f"No feed=<name> folder in {args.files}; the raw tables are left as they are")
     ingest.land_files(args.files, LAYOUTS[args.layout], Warehouse(spark, args.warehouse), settings)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labourtide.jobs.marts import publish_panel, unique_panel
-from labourtide.plans import forecasts, growth, panel
+from labourtide.plans import backtests, forecasts, growth, panel
 from labourtide.plans.staging import CELL
 from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
@@ -67,12 +67,12 @@ def employment_outlook(spark: SparkSession, source: str, settings: Settings = DE
 
 def forecast_backtest(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How accurate the straight forecast and its bounds would have been in past years."""
-    return forecasts.accuracy(forecasts.straight_hindcasts(_panel(spark, source, settings), settings), settings)
+    return backtests.accuracy(backtests.straight_hindcasts(_panel(spark, source, settings), settings), settings)
 
 
 def forecast_model_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published changepoint model against the straight line, by their errors and coverage in past years."""
-    return forecasts.compare_models(_stored_totals(spark, source, settings), settings)
+    return backtests.compare_models(_stored_totals(spark, source, settings), settings)
 
 
 def ageing_outlook(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

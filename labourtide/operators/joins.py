@@ -38,7 +38,8 @@ def join_lookups(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[s
             is_hot = F.xxhash64(*keys).isin(hashes)
             every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
             joined = joined.withColumn("_salt", F.when(is_hot, F.col("_deal")).otherwise(0))
-            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"]
+            # Copies compress so well that Spark might otherwise take the facts for small and broadcast them.
+            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)).hint("merge"), [*keys, "_salt"]
         joined = joined.join(lookup, list(keys), how).drop("_salt")
     return joined.drop("_deal")
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from labourtide.operators.lines import line_fit
 
 # How much of the outliers' weight a step keeps: 0 is Newton's method, 1 is reweighted least squares.
-_DAMPINGS = (0.0, 1e-6, 1e-4, 1e-3, 1e-2, 0.1, 0.3, 1.0)
+_DAMPINGS = (0.0, 1e-6, 1e-4, 1e-2, 1.0)
+# Where nearly every point is an outlier the loss is almost flat, and only longer steps get anywhere.
+_STRETCHES = (1, 4, 32)
 # Relative differences below this are put down to floating-point error.
 _ROUNDING = 1e-12
 
@@ -80,7 +82,8 @@ def huber_line(
         ]
         if np.abs(steps).max() <= 1e-11 * (threshold + np.abs(best.line).max()):
             break
-        probe = _best_probe(scaled, [best.line + step for step in steps], threshold)
+        lines = [best.line + stretch * step for step in steps for stretch in _STRETCHES]
+        probe = _best_probe(scaled, lines, threshold)
         if probe.loss >= best.loss:
             break
         best = probe

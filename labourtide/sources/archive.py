@@ -41,19 +41,19 @@ def unpacked(archive: DataFrame, file_key: str, folders: Sequence[str]) -> Itera
         yield folder
 
 
-def export_chunks(exports: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def export_chunks(exports: DataFrame, size: int = CHUNK_LINES) -> DataFrame:
     """Cut each delivery into chunks of ``lines``; an empty file gives one empty chunk.
 
     Repeated deliveries are then dropped by ``CHUNK_KEY``, and that one shuffle also spreads the parsing of
     a huge file over many tasks.
     """
     lines = delimited.split_lines(F.col("content"), delimited.EXPORT)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(chunk_lines))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(size))
     return (
         of_known_feeds(exports)
         .withColumn("lines", lines)
         .withColumn("lines_before", F.explode(starts))
-        .select(*CHUNK_KEY, F.slice("lines", F.col("lines_before") + 1, chunk_lines).alias("lines"))
+        .select(*CHUNK_KEY, F.slice("lines", F.col("lines_before") + 1, size).alias("lines"))
     )
 
 

@@ -44,6 +44,7 @@ class Database:
             return cls(url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        log.warning("%s is not set; using a throwaway database that ends with this process", URL_SETTING)
         return cls(f"jdbc:derby:memory:labourtide-{uuid.uuid4().hex};create=true")
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> Written:

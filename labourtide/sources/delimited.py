@@ -1,7 +1,7 @@
 """The two CSV layouts of the feeds: the statistics office's exports and plain table dumps."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,25 +33,23 @@ class Layout:
     Attributes:
         encoding: The file's character set.
         heading_lines: Lines to skip at its start, whatever they hold.
-        is_data: Tells the data from the other lines after those, given the text and the fields of a line.
+        has_footer: Whether notes follow the data. Only their lack of a covered year gives them away.
     """
 
     encoding: str
     heading_lines: int
-    is_data: Callable[[Settings], Column]
+    has_footer: bool
 
+    def is_data(self, settings: Settings) -> Column:
+        """Whether a parsed line after the heading is a record."""
+        if self.has_footer:
+            return F.col("year_text").isin([str(year) for year in settings.years])
+        return F.col("line") != ""
 
-def _names_covered_year(settings: Settings) -> Column:
-    return F.col("year_text").isin([str(year) for year in settings.years])
 
-
-def _is_not_blank(settings: Settings) -> Column:
-    return F.col("line") != ""
-
-
-# An export has nine lines of preamble before its header, and footer notes that only the year gives away.
-EXPORT = Layout("ISO-8859-1", 10, _names_covered_year)
-DUMP = Layout("UTF-8", 1, _is_not_blank)
+# An export has nine lines of preamble before its header.
+EXPORT = Layout("ISO-8859-1", heading_lines=10, has_footer=True)
+DUMP = Layout("UTF-8", heading_lines=1, has_footer=False)
 
 
 def feed_folder(folder: str, feed: Feed) -> str:
@@ -71,29 +69,31 @@ def read_feed(
     return parse_lines(lines, [feed]).where(layout.is_data(settings)).select(*feed.columns)
 
 
-def read_lines(
-    spark: SparkSession, folder: str, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The lines after each file's heading, as column ``line``.
 
-    Spark's CSV reader cannot skip a preamble, so the lines are numbered here. An ordinary file is split
-    inside one task, with no shuffle. An oversized one is read in blocks, whose first holds the heading.
+    Spark's CSV reader cannot skip a preamble, so the lines are numbered here. An ordinary file is split inside
+    one task, with no shuffle.
     """
     whole = spark.read.format("binaryFile").load(folder).where(F.col("length") <= whole_file_bytes)
     numbered = whole.select(F.posexplode(split_lines(F.col("content"), layout)).alias("index", "line"))
     ordinary = numbered.where(F.col("index") >= layout.heading_lines).select("line")
-
-    blocks = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
-    blocks = blocks.select(
-        F.decode(F.col("value").cast("binary"), layout.encoding).alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("arrival"),
+    lines = ordinary.unionByName(_read_in_blocks(spark, folder, layout, whole_file_bytes))
+    return lines.select(without_carriage_return(F.col("line")).alias("line"))
+
+
+def _read_in_blocks(spark: SparkSession, folder: str, layout: Layout, above_bytes: int) -> DataFrame:
+    """The same for oversized files, over many tasks. Only a file's first block has to be numbered."""
+    text = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
+    is_first_block = F.col("_metadata.file_block_start") == 0
+    first_blocks = (
+        text.where(is_first_block)
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("arrival"))
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("arrival")))
+        .where(F.col("line_no") > layout.heading_lines)
     )
-    in_block = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("arrival"))
-    is_heading = (F.col("file_block_start") == 0) & (in_block <= layout.heading_lines)
-    oversized = blocks.withColumn("is_heading", is_heading).where(~F.col("is_heading")).select("line")
-    return ordinary.unionByName(oversized).select(without_carriage_return(F.col("line")).alias("line"))
+    undecoded = first_blocks.select("value").unionByName(text.where(~is_first_block))
+    return undecoded.select(F.decode(F.col("value").cast("binary"), layout.encoding).alias("line"))
 
 
 def split_lines(content: Column, layout: Layout) -> Column:

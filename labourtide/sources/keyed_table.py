@@ -24,16 +24,22 @@ class KeyedTable:
     rows. After ``max_changes`` merges the changes are folded into a new snapshot. Folders before the newest
     snapshot are never read again and can be expired by the storage's retention policy.
 
-    A key holds one row or a handful, and the table has one writer at a time.
+    A key holds one row or a handful, and the table has one writer at a time. The schema can be left out
+    once the table has been written.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], schema: StructType, max_changes: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        max_changes: int = 16,
     ) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder(name)
         self.keys = list(keys)
-        self.schema = schema
+        self.schema = schema or self._stored_schema()
         self.max_changes = max_changes
 
     def create(self, rows: DataFrame) -> None:
@@ -83,6 +89,12 @@ class KeyedTable:
                     break
         return versions
 
+    def _stored_schema(self) -> StructType:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"No keyed table at {self.folder}")
+        return self.spark.read.parquet(f"{self.folder}/{versions[-1]}").drop(_DELETED).schema
+
     def _scan(self, version: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{version}")
 

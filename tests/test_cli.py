@@ -56,6 +56,13 @@ def test_refresh_fails_while_the_newest_release_is_blocked(command, tmp_path):
     assert command(*refresh) == 0
 
 
+def test_land_refuses_a_folder_without_feeds(command, tmp_path):
+    deliver(tmp_path / "files", 1, {2019: 1.0})
+    with pytest.raises(FileNotFoundError):
+        command("land", "--files", tmp_path / "files", "--warehouse", tmp_path / "warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_run_saves_a_result_and_reports_failed_checks(spark, command, odd_dir, tmp_path):
     folders = ("--source", odd_dir, "--target", tmp_path)
     assert command("run", "label_audit", "--save-as", "labels", *folders) == 0

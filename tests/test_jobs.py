@@ -10,7 +10,6 @@ from labourtide import Settings, Warehouse
 from labourtide.jobs import forecasts, ingest, marts, quality, refresh, revisions, serving, study
 from labourtide.jobs.recovery import rebound_scores
 from labourtide.plans import panel
-from labourtide.plans.revisions import unusable
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import (
     EXPORT_FILES,
@@ -218,7 +217,6 @@ def test_revisions_in_any_batches_with_stops_and_repeats(spark, odd_dir, tmp_pat
 def test_unusable_revisions_are_quarantined_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         revisions.merge_revisions(spark, odd_dir, tmp_path)
-    schema = unusable(Warehouse(spark, odd_dir).read(REVISIONS)).schema
-    quarantine = KeyedTable(Warehouse(spark, tmp_path), revisions.UNUSABLE, ["revision_id"], schema).read()
+    quarantine = KeyedTable(Warehouse(spark, tmp_path), revisions.UNUSABLE, ["revision_id"]).read()
     reasons = rows_of(quarantine.select("revision_id", "reason"))
     assert reasons == [(15, "bad_year"), (16, "bad_year"), (17, "no_region")]
