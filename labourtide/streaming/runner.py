@@ -1,5 +1,6 @@
 """Running a stream into tables, so that it can be stopped and resumed at any point."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ STATE_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so two must not set and reset them at the same time.
+_STARTING = threading.Lock()
+
 
 def _state_config(spark: SparkSession) -> dict[str, str]:
     """State partitions are never coalesced, so one machine gets a store per core rather than Spark's 200."""
@@ -50,7 +54,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with default_config(spark, _state_config(spark)):
+    with _STARTING, default_config(spark, _state_config(spark)):
         query = writer.start()
     try:
         query.awaitTermination()
