@@ -1,7 +1,7 @@
 """Row numbers, running totals and ranks over groups of any size.
 
 A window puts a whole group into one task. These operators sort across the cluster instead, work within
-each slice of the sorted data, and then add what came before the slice. Those offsets have at most one row
+each slice of the sorted data, and then add what came before the slice. Those offsets have at most two rows
 per slice, which is why they can be broadcast.
 """
 

@@ -1,13 +1,12 @@
 """Where rows are lost, split or read differently on the way from the feeds to the panel."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import region_code, region_name
 from labourtide.operators.components import connected_components
 from labourtide.operators.joins import join_lookup
+from labourtide.operators.reshape import stack
 from labourtide.plans import panel, staging
 from labourtide.plans.quality import listed
 from labourtide.plans.rules import SCHEDULED, SCRIPT
@@ -32,7 +31,7 @@ def label_classes(sector: DataFrame, age: DataFrame) -> DataFrame:
         classified = scheduled.classify(counted, "category_label", "scheduled_class")
         audits.append(script.classify(classified, "category_label", "script_class"))
     agree = F.col("scheduled_class") == F.col("script_class")
-    return reduce(DataFrame.unionByName, audits).withColumn("agree", agree)
+    return stack(audits).withColumn("agree", agree)
 
 
 def join_losses(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,8 +43,7 @@ def join_losses(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
         F.col("in_age").isNotNull().alias("in_age"),
         F.col("total_employed").alias("lost_employed"),
     )
-    in_all = F.col("in_total") & F.col("in_sector") & F.col("in_age")
-    return cells.where(F.col("region").isNotNull() & ~in_all)
+    return cells.where("NOT (in_total AND in_sector AND in_age)")
 
 
 def disagreements(scheduled: DataFrame, script: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def feed_coverage(feeds: RawFeeds, settings: Settings = DEFAULTS) -> DataFrame:
         for feed, raw in zip(FEEDS, feeds)
     ]
     return (
-        reduce(DataFrame.unionByName, yearly)
+        stack(yearly)
         .groupingSets([["feed", "year"], ["feed"]], "feed", "year")
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import region_name
 from labourtide.functions.numbers import uniform_hash
+from labourtide.operators.reshape import stack
 from labourtide.plans import staging
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive, delimited
@@ -21,8 +21,7 @@ _FIGURE_KEY = ["feed", *staging.CELL, "category_label"]
 
 def stack_feeds(feeds: RawFeeds) -> DataFrame:
     """The rows of all three raw tables in one layout, with null for what a feed lacks."""
-    tagged = [raw.withColumn("feed", F.lit(feed.name)) for feed, raw in zip(FEEDS, feeds)]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    rows = stack(raw.withColumn("feed", F.lit(feed.name)) for feed, raw in zip(FEEDS, feeds))
     return _with_category(rows).select(
         "feed", "unit", "year_text", "region_label", "labour_status", "category_label", "thousands", "note"
     )
@@ -39,6 +38,16 @@ def landed_rows(chunks: DataFrame, feed: Feed, settings: Settings = DEFAULTS) ->
     return parsed.where(EXPORT.is_data(settings)).select(*FILE, *feed.columns)
 
 
+def landing_totals(files: DataFrame, landed: Sequence[DataFrame]) -> DataFrame:
+    """Files, rows and persons per release and feed, from a row per file and each feed's ``landed_rows``."""
+    rows = (staging.identify(raw).withColumn("is_row", F.lit(True)) for raw in landed)
+    return (
+        stack([files.withColumn("is_file", F.lit(True)), *rows])
+        .groupBy("release_date", "feed")
+        .agg(F.count("is_file").alias("n_files"), F.count("is_row").alias("n_rows"), F.sum("persons").alias("persons"))
+    )
+
+
 def screened_lines(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every line of some export chunks with its fields and a ``verdict``: heading, blank, landed or rejected."""
     verdict = (
@@ -70,7 +79,7 @@ def rejected_lines(ledger: DataFrame) -> DataFrame:
 def file_audit(ledger: DataFrame) -> DataFrame:
     """One row per file that accounts for all its lines."""
 
-    def total(column: str, verdict: str):
+    def total(column: str, verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col(column)).otherwise(0))
 
     return ledger.groupBy(*FILE, "n_deliveries").agg(

@@ -1,6 +1,7 @@
 """The region-by-year panel of employment, sector shares and old-age dependency."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ COUNTS = ["total_employed", *SECTOR_COUNTS.values(), *AGE_COUNTS.values()]
 MEASURES = ["total_employed", *SECTOR_COUNTS.values(), *SHARES, *AGE_COUNTS.values(), DEPENDENCY]
 COLUMNS = [*CELL, *MEASURES]
 
-_HAS_BREAKDOWNS = "in_sector AND in_age AND region IS NOT NULL"
-
 
 def with_ratios(counts: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
     """Add both sector shares, and the older population per hundred of working age."""
@@ -35,12 +34,22 @@ def with_ratios(counts: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
     )
 
 
+def _named(feeds: RawFeeds, rules: Rules) -> tuple[RawFeeds, Rules]:
+    """The rows that have a region, with rules from which Spark can tell that it is never null.
+
+    The test then reaches the Parquet scan, whereas one on the name would extract each name a second time.
+    """
+    labelled = RawFeeds(*(raw.where("region_label IS NOT NULL") for raw in feeds))
+    return labelled, replace(rules, region=lambda label: rules.region(f"coalesce({label}, '')"))
+
+
 def breakdowns(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
     """Sector and age counts of the region-years that both those feeds cover."""
+    feeds, rules = _named(feeds, rules)
     cells = staging.tally(
         staging.sector_parts(feeds.sector, settings, rules), staging.age_parts(feeds.age, settings, rules)
     )
-    return cells.where(_HAS_BREAKDOWNS).drop("in_sector", "in_age")
+    return cells.where("in_sector AND in_age").drop("in_sector", "in_age")
 
 
 def labour_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
@@ -50,7 +59,8 @@ def labour_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules =
 
 
 def all_cells(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
-    """What the three feeds say about every region-year that any of them covers."""
+    """What the three feeds say about every named region-year that any of them covers."""
+    feeds, rules = _named(feeds, rules)
     return staging.tally(
         staging.total_parts(feeds.total, settings, rules),
         staging.sector_parts(feeds.sector, settings, rules),
@@ -63,7 +73,7 @@ def unique_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules =
 
     Equal to ``deduplicate(labour_panel(...))``, in a single shuffle.
     """
-    cells = all_cells(feeds, settings, rules).where(f"{_HAS_BREAKDOWNS} AND n_copies > 0")
+    cells = all_cells(feeds, settings, rules).where("n_copies > 0 AND in_sector AND in_age")
     return with_ratios(cells, rules).select(*COLUMNS, "n_copies")
 
 

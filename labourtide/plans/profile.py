@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourtide.operators.reshape import aggregate_rows
 from labourtide.plans.panel import COUNTS, DEPENDENCY, MEASURES, RATIOS, with_ratios
 
 
@@ -33,7 +34,7 @@ def trajectories(panel: DataFrame) -> DataFrame:
     return regions.select(
         "region",
         "n_points",
-        series("year").alias("years"),
+        series("year").cast("array<int>").alias("years"),
         series("total_employed").alias("employed"),
         series(DEPENDENCY).alias("dependency"),
     )
@@ -63,7 +64,7 @@ def yearly_quantiles(
     measures = ["total_employed", *RATIOS]
     fractions = [percent / 100 for percent in percents]
     sketches = [
-        F.struct(
+        (
             F.lit(name).alias("measure"),
             F.count(name).alias("n_values"),
             F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias("estimates"),
@@ -71,9 +72,7 @@ def yearly_quantiles(
         for name in measures
     ]
     return (
-        panel.groupBy("year")
-        .agg(F.array(*sketches).alias("sketches"))
-        .select("year", F.inline("sketches"))
+        aggregate_rows(panel, sketches, by=["year"])
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
         .select("year", "measure", F.lit(list(percents))[F.col("index")].alias("pct"), "n_values", "estimate")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labourtide.operators.lines import bootstrap_slopes, correlation, leave_one_out
 from labourtide.operators.ranking import rank_descending
 from labourtide.operators.regression import huber_line, least_squares
+from labourtide.operators.reshape import aggregate_rows
 from labourtide.plans.panel import DEPENDENCY, RATIOS
 from labourtide.plans.study import ageing_fit, ageing_points
 from labourtide.session import materialize, small_frame
@@ -81,7 +82,7 @@ def correlations(rebounds: DataFrame) -> DataFrame:
     points = materialize(rebounds.select(*columns).dropna())
     ranked = rank_descending(points, {name: f"{name}_rank" for name in columns}, average_ties=True)
     figures = [
-        F.struct(
+        (
             F.lit(ratio).alias("predictor"),
             F.count("*").alias("n_regions"),
             correlation(ratio, "recovery_score").alias("pearson"),
@@ -89,4 +90,4 @@ def correlations(rebounds: DataFrame) -> DataFrame:
         )
         for ratio in RATIOS
     ]
-    return ranked.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return aggregate_rows(ranked, figures)

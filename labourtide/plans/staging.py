@@ -1,11 +1,10 @@
 """From raw feed rows to figures per year and region. Everything here also works on streams."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import parse_year, year_among
+from labourtide.operators.reshape import stack
 from labourtide.plans.rules import SCHEDULED, Rules
 from labourtide.settings import DEFAULTS, Settings
 
@@ -33,7 +32,8 @@ def identify(raw: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
 def conform(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
     """The identified rows that have a usable year."""
     is_usable = year_among(settings.years) if rules.covered_years_only else F.col("year").isNotNull()
-    return identify(raw, rules).where(is_usable)
+    # No year is null here. Saying so keeps later joins from parsing it once more just to test that.
+    return identify(raw, rules).where(is_usable).withColumn("year", F.expr("coalesce(year, 0)"))
 
 
 def stage_total(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
@@ -79,7 +79,7 @@ def tally(*parts: DataFrame) -> DataFrame:
     Stacking the feeds lines them up with one shuffle and no join, and the partial aggregate shrinks a hot
     region to a row per year before anything is sent.
     """
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    rows = stack(parts)
     merged = (f"{_MERGES.get(name, 'sum')}({name}) AS {name}" for name in rows.columns if name not in CELL)
     return rows.groupBy(*CELL).agg(*map(F.expr, merged))
 

@@ -9,6 +9,7 @@ from labourtide.functions.labels import year_among
 from labourtide.operators.lines import fit_each, line_fit, trace_lines
 from labourtide.operators.quantiles import medians
 from labourtide.operators.ranking import first_rows, number_rows
+from labourtide.operators.reshape import aggregate_rows
 from labourtide.plans.panel import DEPENDENCY, RATIOS, SHARES, snapshot
 from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
@@ -42,8 +43,7 @@ def ageing_fit(rebounds: DataFrame) -> DataFrame:
 
 def sector_fits(rebounds: DataFrame) -> DataFrame:
     """A separate line of the score on each sector's share."""
-    fits = [F.struct(F.lit(share).alias("predictor"), *_counted_line_on(share)) for share in SHARES]
-    return rebounds.agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
+    return aggregate_rows(rebounds, ([F.lit(share).alias("predictor"), *_counted_line_on(share)] for share in SHARES))
 
 
 def trend_lines(rebounds: DataFrame) -> DataFrame:

@@ -15,35 +15,40 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SESSION_CONFIG = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_STARTUP_CONFIG = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     # The feeds compress so well that their file sizes would otherwise talk Spark into large broadcasts.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def create_session(name: str = "labourtide", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    _set_if_open(spark, _SQL_DEFAULTS)
+    return spark
 
 
-@contextmanager
-def default_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, supply the settings that the user has left open."""
+def _set_if_open(spark: SparkSession, config: Mapping[str, str]) -> list[str]:
     unset = [key for key in config if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, config[key])
+    return unset
+
+
+@contextmanager
+def default_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, supply the settings that the user has left open."""
+    supplied = _set_if_open(spark, config)
     try:
         yield
     finally:
-        for key in unset:
+        for key in supplied:
             spark.conf.unset(key)
 
 

@@ -1,6 +1,6 @@
 """Streams of delivered files and of raw feed rows."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +40,8 @@ def stream_export_landing(
     new_chunks = archive.export_chunks(arrivals).dropDuplicates(archive.CHUNK_KEY)
     run_stream(new_chunks, warehouse, LANDED_FILES, land, settings)
 
-    parts = [warehouse.read_appended(LANDED_FILES, _FILE_SCHEMA).withColumn("is_file", F.lit(True))]
-    for feed in FEEDS:
-        rows = warehouse.read_appended(landed_table(feed), f"{_FILE_SCHEMA}, {feed.schema}")
-        parts.append(staging.identify(rows).select(*FILE, "persons", F.lit(False).alias("is_file")))
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        .groupBy("release_date", "feed")
-        .agg(
-            F.count_if("is_file").alias("n_files"),
-            F.count_if(~F.col("is_file")).alias("n_rows"),
-            F.sum("persons").alias("persons"),
-        )
-    )
+    landed = [warehouse.read_appended(landed_table(feed), f"{_FILE_SCHEMA}, {feed.schema}") for feed in FEEDS]
+    return deliveries.landing_totals(warehouse.read_appended(LANDED_FILES, _FILE_SCHEMA), landed)
 
 
 def stream_labour_panel(

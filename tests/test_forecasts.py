@@ -12,6 +12,7 @@ from labourtide import Settings, Warehouse
 from labourtide.jobs import forecasts as jobs
 from labourtide.jobs.recovery import survey_break_adjustment
 from labourtide.jobs.serving import forecast_responses
+from labourtide.operators.changepoint_trend import student_t_95
 from labourtide.plans import forecasts, growth
 from labourtide.session import small_frame
 from labourtide.sources.schemas import FORECAST
@@ -128,6 +129,20 @@ def test_published_forecast_has_the_calendar_and_fits_as_well_as_a_line(spark, r
             assert curve <= line + 0.5
 
 
+def test_student_quantiles_match_the_printed_table(spark):
+    printed = {1: 12.706, 2: 4.303, 3: 3.182, 5: 2.571, 11: 2.201, 10**9: 1.960}
+    freedom = small_frame(spark, [(n,) for n in printed], "n bigint")
+    assert dict(freedom.select("n", student_t_95(F.col("n"))).collect()) == pytest.approx(printed, rel=2e-3)
+
+
+def test_many_long_series_are_fitted_in_groups(spark):
+    totals = spark.range(0, 700 * 40, numPartitions=1).selectExpr(
+        "int(1980 + id % 40) AS year", "string(id div 40) AS region", "id * 10 AS total_employed"
+    )
+    fitted = forecasts.changepoints(totals).join(totals, ["region", "year"])
+    assert fitted.where("abs(trend - total_employed) < 1e-6").count() == 700 * 40
+
+
 def test_bounds_widen_with_the_horizon_and_add_up(spark, data_dir):
     bounds = jobs.trend_uncertainty_bounds(spark, data_dir).dropna().toPandas().sort_values("year")
     assert np.allclose(bounds.yhat_upper - bounds.yhat, np.hypot(bounds.noise_margin, bounds.bend_margin))
