@@ -63,6 +63,7 @@ def disagreements(scheduled: DataFrame, script: DataFrame) -> DataFrame:
     return (
         packed(scheduled, "scheduled")
         .join(packed(script, "script"), CELL, "full")
+        .where(~left.eqNullSafe(right))
         .select("*", F.posexplode(measures).alias("index", "measure"))
         .where(~in_both | ~left[index].eqNullSafe(right[index]))
         .select(

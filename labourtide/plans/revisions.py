@@ -78,9 +78,13 @@ def in_force(totals: DataFrame) -> DataFrame:
 
 def revised_scores(totals: DataFrame, breakdown: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The recovery scores of the stored totals, with whether any of a region's cells has been ``revised``."""
-    scored = scores.recovery_scores(panel.with_ratios(in_force(totals).join(breakdown, CELL)), settings)
-    touched = totals.groupBy("region").agg((F.count("revision_id") > 0).alias("revised"))
-    return scored.join(touched, "region")
+    cells = totals.join(breakdown.withColumn("has_breakdown", F.lit(True)), CELL, "left")
+    # A cell outside the panel still marks its region as revised, so it stays, with nothing left to score.
+    in_panel = F.col("has_breakdown") & ~F.col("withdrawn")
+    counts = cells.withColumns({name: F.when(in_panel, F.col(name)) for name in panel.COUNTS})
+    flags = [F.bool_or(in_panel).alias("in_panel"), F.count("revision_id").alias("n_revised")]
+    scored = scores.recovery_scores(panel.with_ratios(counts), settings, also=flags).where("in_panel")
+    return scored.withColumn("revised", F.col("n_revised") > 0).drop("in_panel", "n_revised")
 
 
 def revised_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

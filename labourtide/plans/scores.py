@@ -1,5 +1,7 @@
 """How hard each region was hit by the shock, and how far and how fast it recovered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ def _milestone_totals(settings: Settings) -> list[Column]:
     return [_total_in(year).alias(name) for year, name in settings.milestones.items()]
 
 
-def recovery_scores(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def recovery_scores(panel: DataFrame, settings: Settings = DEFAULTS, also: Sequence[Column] = ()) -> DataFrame:
     """Every region's shock and its level in the recovery year, both against the baseline.
 
     A positive ``recovery_score`` means that employment has passed its level before the shock. The ratios are
-    means over all years. A missing milestone gives a null score, and the region stays.
+    means over all years. A missing milestone gives a null score, and the region stays. ``also`` adds further
+    aggregates of each region's rows.
     """
     regions = panel.groupBy("region").agg(
-        *_milestone_totals(settings), *(mean_percent(name).alias(name) for name in RATIOS)
+        *_milestone_totals(settings), *(mean_percent(name).alias(name) for name in RATIOS), *also
     )
     baseline, shock, _ = settings.milestones.values()
     return regions.withColumns(

@@ -1,4 +1,6 @@
-"""From raw feed rows to figures per year and region. Everything here also works on streams."""
+"""From raw feed rows to figures per year and region. All but ``sector_classes`` also work on streams."""
+
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from labourtide.functions.labels import parse_year, year_among
 from labourtide.operators.reshape import stack
 from labourtide.plans.rules import SCHEDULED, Rules
+from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
 
 CELL = ["year", "region"]
@@ -85,8 +88,14 @@ def tally(*parts: DataFrame) -> DataFrame:
 
 
 def sector_classes(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
-    """Employment per year and named region, with a column for each sector class that the data holds."""
+    """Employment per year and named region, with a column for each sector class that the data holds.
+
+    ``pivot`` would read the feed a second time just to find the classes, so the sums note which they saw.
+    """
+    classes = rules.sectors.classes
     rows = rules.sectors.classify(conform(raw, settings, rules), "sector_label", "category")
-    named = rows.where(F.col("region").isNotNull())
-    wide = named.groupBy(*CELL).pivot("category").sum("persons")
-    return wide.withColumnsRenamed({name: f"{name}_employed" for name in wide.columns if name not in CELL})
+    sums = (f"sum(if(category = '{name}', persons, NULL)) AS {name}_employed" for name in classes)
+    sightings = (f"bool_or(category = '{name}') AS {name}" for name in classes)
+    wide = materialize(rows.where("region_label IS NOT NULL").groupBy(*CELL).agg(*map(F.expr, [*sums, *sightings])))
+    seen = wide.agg(*map(F.bool_or, classes)).first()
+    return wide.select(*CELL, *(f"{name}_employed" for name in compress(classes, seen)))

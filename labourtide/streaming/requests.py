@@ -19,7 +19,7 @@ _ANSWER_SCHEMA = (
 
 
 def answer_arrivals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: answer the recovery requests that arrive in ``inputs`` from the stored scores."""
+    """Step: answer the recovery requests that arrive in ``inputs`` from the scores as stored at the start."""
     scores = warehouse.read(SCORES).select("region", "shock_magnitude", "recovery_score")
     index = warehouse.store(RECOVERY_INDEX, serving.recovery_index(scores))
 
