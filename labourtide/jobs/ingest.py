@@ -59,7 +59,8 @@ def export_file_audit(
 ) -> DataFrame:
     """Account for every line of every export, and quarantine the lines that loading drops."""
     exports = Warehouse(spark, source).read(EXPORT_FILES)
-    ledger = materialize(deliveries.line_ledger(_archived_lines(exports, settings)))
+    with archive.large_rows(spark):
+        ledger = materialize(deliveries.line_ledger(_archived_lines(exports, settings)))
     Warehouse(spark, target).replace(REJECTED_LINES, deliveries.rejected_lines(ledger))
     return deliveries.file_audit(ledger)
 
@@ -67,7 +68,9 @@ def export_file_audit(
 def release_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The figures that each monthly release added, removed or revised."""
     exports = Warehouse(spark, source).read(EXPORT_FILES)
-    return deliveries.release_changes(_archived_lines(exports, settings), archive.release_dates(exports), settings)
+    changes = deliveries.release_changes(_archived_lines(exports, settings), archive.release_dates(exports), settings)
+    with archive.large_rows(spark):
+        return materialize(changes)
 
 
 def sample_feeds_by_region(

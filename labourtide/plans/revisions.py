@@ -135,20 +135,22 @@ def alerts(identified: DataFrame, known_regions: DataFrame, floors: DataFrame) -
     return checked.select("revision_id", *CELL, total, reason.alias("reason")).dropna(subset=["reason"])
 
 
-def daily_activity(revisions: DataFrame) -> DataFrame:
-    """Distinct revisions per UTC day of publication, and how many were withdrawals or arrived late."""
-    published, received = F.unix_micros("published_at"), F.unix_micros("received_at")
-    micros_per_hour = 3600 * 10**6
-    # Counting days from the epoch keeps the session's time zone out of it.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / (24 * 3600)).cast("int"))
-    is_late = received - published > LATE_AFTER_HOURS * micros_per_hour
-    return (
-        revisions.select("revision_id", day.alias("published_on"), "withdrawn", is_late.alias("is_late"))
-        .dropDuplicates(["revision_id"])
-        .groupBy("published_on")
-        .agg(
-            F.count("*").alias("n_revisions"),
-            F.count_if("withdrawn").alias("n_withdrawn"),
-            F.count_if("is_late").alias("n_late"),
-        )
+def activity(revisions: DataFrame) -> DataFrame:
+    """Each delivery's id, its UTC day of publication, and whether it is a withdrawal or arrived late."""
+    delay = "unix_micros(received_at) - unix_micros(published_at)"
+    return revisions.selectExpr(
+        "revision_id",
+        # Counting days from the epoch keeps the session's time zone out of it.
+        "date_from_unix_date(int(floor(unix_seconds(published_at) / (24 * 3600)))) AS published_on",
+        "withdrawn",
+        f"{delay} > {LATE_AFTER_HOURS * 3600 * 10**6} AS is_late",
+    )
+
+
+def daily_counts(distinct_activity: DataFrame) -> DataFrame:
+    """Revisions, withdrawals and late arrivals per day of publication."""
+    return distinct_activity.groupBy("published_on").agg(
+        F.count("*").alias("n_revisions"),
+        F.count_if("withdrawn").alias("n_withdrawn"),
+        F.count_if("is_late").alias("n_late"),
     )

@@ -4,15 +4,22 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourtide.session import small_tasks
+from labourtide.session import default_config, small_tasks
 from labourtide.sources import delimited, files
 from labourtide.sources.schemas import FEEDS
 
-CHUNK_KEY = ("file_id", "feed", "release_date", "lines_before")
-CHUNK_LINES = 20_000
+CHUNK_KEY = ["file_id", "feed", "release_date", "lines_before"]
+CHUNK_LINES = 5000
+
+
+@contextmanager
+def large_rows(spark: SparkSession) -> Iterator[None]:
+    """Settings for actions on rows that are whole files; Spark would decode thousands at once in each task."""
+    with small_tasks(spark), default_config(spark, {"spark.sql.parquet.columnarReaderBatchSize": "32"}):
+        yield
 
 
 def of_known_feeds(archive: DataFrame) -> DataFrame:
@@ -36,7 +43,7 @@ def unpacked(archive: DataFrame, file_key: str, folders: Sequence[str]) -> Itera
     text = delimited.without_final_newline(F.col("content")).cast("string")
     distinct = archive.dropDuplicates([file_key]).select(*folders, text.alias("text"))
     with files.scratch_folder(spark) as folder:
-        with small_tasks(spark):
+        with large_rows(spark):
             distinct.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
         yield folder
 

@@ -100,11 +100,12 @@ class Warehouse:
         """Add a batch of rows to a table. A batch that is written again replaces its earlier attempt."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
 
-    def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows that ``append_once`` has added; none before the first batch."""
-        if not files.exists(self.spark, self.path(table)):
+    def read_appended(self, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+        """The rows that ``append_once`` has added, if any: all of them, or those ``before`` a batch."""
+        if before == 0 or not files.exists(self.spark, self.path(table)):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table)).drop("batch")
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return (rows.where(F.col("batch") < before) if before else rows).drop("batch")
 
     def _overwrite(self, table: str, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> Written:
         self.written[table] = overwrite(table, rows, save)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourtide.plans import deliveries, panel, staging
-from labourtide.plans.deliveries import FILE
 from labourtide.session import run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive
@@ -14,9 +13,10 @@ from labourtide.sources.schemas import EXPORT_FILES, FEEDS, Feed, RawFeeds
 from labourtide.sources.warehouse import Warehouse
 from labourtide.streaming.runner import run_stream, upsert_stream
 
-LANDED_FILES = "landed_files"
+LANDED_CHUNKS = "landed_chunks"
 LIVE_PANEL = "live_panel"
 _FILE_SCHEMA = "file_id bigint, feed string, release_date date"
+_CHUNK_SCHEMA = f"{_FILE_SCHEMA}, lines_before int"
 
 
 def landed_table(feed: Feed) -> str:
@@ -31,17 +31,20 @@ def stream_export_landing(
     warehouse = Warehouse(spark, target)
 
     def land(batch: DataFrame, number: int) -> None:
-        chunks = warehouse.store(f"{LANDED_FILES}_batch", batch)
-        tables = {landed_table(feed): deliveries.landed_rows(chunks, feed, settings) for feed in FEEDS}
-        tables[LANDED_FILES] = chunks.where(F.col("lines_before") == 0).select(*FILE)
+        # The list of landed chunks is the stream's only memory. A repeated batch must not find itself in it.
+        earlier = warehouse.read_appended(LANDED_CHUNKS, _CHUNK_SCHEMA, before=number)
+        delivered = archive.distinct_chunks(archive.export_chunks(batch))
+        new = warehouse.store(f"{LANDED_CHUNKS}_batch", delivered.join(earlier, archive.CHUNK_KEY, "left_anti"))
+        tables = {landed_table(feed): deliveries.landed_rows(new, feed, settings) for feed in FEEDS}
+        tables[LANDED_CHUNKS] = new.select(*archive.CHUNK_KEY)
         run_together(spark, [partial(warehouse.append_once, *table, number) for table in tables.items()])
 
     arrivals = Warehouse(spark, source).stream(EXPORT_FILES, settings.files_per_batch)
-    new_chunks = archive.export_chunks(arrivals).dropDuplicates(archive.CHUNK_KEY)
-    run_stream(new_chunks, warehouse, LANDED_FILES, land, settings)
-
+    with archive.large_rows(spark):
+        run_stream(arrivals, warehouse, LANDED_CHUNKS, land, settings)
+    files = warehouse.read_appended(LANDED_CHUNKS, _CHUNK_SCHEMA).where(F.col("lines_before") == 0)
     landed = [warehouse.read_appended(landed_table(feed), f"{_FILE_SCHEMA}, {feed.schema}") for feed in FEEDS]
-    return deliveries.landing_totals(warehouse.read_appended(LANDED_FILES, _FILE_SCHEMA), landed)
+    return deliveries.landing_totals(files, landed)
 
 
 def stream_labour_panel(

@@ -8,12 +8,14 @@ from labourtide.operators.joins import narrowed_to
 from labourtide.plans import revisions
 from labourtide.plans.staging import CELL
 from labourtide.settings import DEFAULTS, Settings
+from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import KNOWN_REGIONS, REVISIONS, SECTOR
 from labourtide.sources.warehouse import Warehouse
-from labourtide.streaming.runner import run_stream, upsert_stream
+from labourtide.streaming.runner import first_deliveries, run_stream, upsert_stream
 
 LATEST_REVISIONS = "latest_revisions"
 ACTIVITY = "revision_activity"
+ACTIVITY_BY_BATCH = "revision_activity_parts"
 ALERTS = "revision_alerts"
 SECTOR_FLOORS = "sector_floors"
 _ALERT_SCHEMA = "revision_id bigint, year int, region string, total_employed bigint, reason string"
@@ -68,7 +70,7 @@ def stream_revision_alerts(
         warehouse.append_once(ALERTS, alerts, number)
 
     new_totals = revisions.identify(_arrivals(inputs, settings).where(~F.col("withdrawn")), settings)
-    unseen = new_totals.select("revision_id", *CELL, "total_employed").dropDuplicates(["revision_id"])
+    unseen = first_deliveries(new_totals.select("revision_id", *CELL, "total_employed"))
     run_stream(unseen, warehouse, ALERTS, raise_alerts, settings)
     return warehouse.read_appended(ALERTS, _ALERT_SCHEMA)
 
@@ -77,5 +79,15 @@ def stream_revision_activity(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a count of revisions per day of publication, with how many were withdrawals or arrived late."""
-    days = revisions.daily_activity(_arrivals(Warehouse(spark, source), settings))
-    return upsert_stream(days, Warehouse(spark, target), ACTIVITY, ["published_on"], settings)
+    warehouse = Warehouse(spark, target)
+    unseen = first_deliveries(revisions.activity(_arrivals(Warehouse(spark, source), settings)))
+    days = KeyedTable(warehouse, ACTIVITY, ["published_on"], revisions.daily_counts(unseen).schema)
+
+    def count(batch: DataFrame, number: int) -> None:
+        # Adding to the table would count a repeated batch twice, so each batch's counts are kept and summed.
+        warehouse.append_once(ACTIVITY_BY_BATCH, revisions.daily_counts(batch), number)
+        parts = warehouse.read_appended(ACTIVITY_BY_BATCH, days.schema)
+        days.merge(parts.groupBy("published_on").sum().toDF(*parts.columns))
+
+    run_stream(unseen, warehouse, ACTIVITY, count, settings)
+    return days.read()

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labourtide.session import default_config, runs_in_one_process
 from labourtide.settings import Settings
@@ -62,6 +63,16 @@ def run_stream(
         query.stop()
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregation merges copies
+    before the shuffle. A micro-batch keeps its time when it is repeated, so the time can stand for the batch.
+    """
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def upsert_stream(
     stream: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], settings: Settings
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from labourtide import Settings, Warehouse
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import EXPORT_FILES, FEEDS, REQUESTS, REVISIONS
 from labourtide.streaming import feeds, requests, revisions
-from labourtide.streaming.runner import STATE_CONFIG, run_stream
+from labourtide.streaming.runner import STATE_CONFIG, first_deliveries, run_stream
 from tests.sample_tables import add_file, odd_tables, write_tables
 from tests.support import assert_matches_definition, configured, stopping
 
@@ -44,6 +44,16 @@ def test_shuffled_batches_and_a_stop_between_write_and_commit(spark, tmp_path, j
         assert_matches_definition(job(spark, source, tmp_path / "out", FILE_BY_FILE), source, job.__name__)
 
 
+def test_landing_repeats_a_later_batch_without_taking_its_files_for_landed(spark, tmp_path):
+    files = odd_tables()[EXPORT_FILES]
+    source = write_tables(tmp_path / "in", {EXPORT_FILES: files[:8]})
+    add_file(source, EXPORT_FILES, files[5:])
+    with stopping(feeds, "run_together", after_calls=2), pytest.raises(StreamingQueryException, match="Stopped"):
+        feeds.stream_export_landing(spark, source, tmp_path / "out", FILE_BY_FILE)
+    landed = feeds.stream_export_landing(spark, source, tmp_path / "out", FILE_BY_FILE)
+    assert_matches_definition(landed, source, "stream_export_landing")
+
+
 def test_days_are_utc_days_in_any_session(spark, odd_dir):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         activity = revisions.stream_revision_activity(spark, odd_dir)
@@ -57,7 +67,7 @@ def test_stored_batches_run_adaptively_and_the_session_keeps_its_settings(spark,
         stored = warehouse.store("batch", batch)
         seen.append((stored.count(), stored.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
-    distinct = Warehouse(spark, odd_dir).stream(REVISIONS, 1).dropDuplicates(["revision_id"])
+    distinct = first_deliveries(Warehouse(spark, odd_dir).stream(REVISIONS, 1))
     run_stream(distinct, warehouse, "probe", note_setting, FILE_BY_FILE)
     assert seen == [(18, "true")]
     assert [spark.conf.get(key, None) for key in STATE_CONFIG] == [None] * len(STATE_CONFIG)
