@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from labourtide.catalog import all_jobs, parameters
 from labourtide.jobs import forecasts, ingest, marts, quality, refresh, serving, study
 from labourtide.plans.serving import as_json, rows_named
+from labourtide.registry import all_jobs, parameters
 from labourtide.session import create_session
 from labourtide.settings import Settings
 from labourtide.sources import files

@@ -46,7 +46,7 @@ class Refresh(NamedTuple):
 def last_refresh(warehouse: Warehouse) -> Refresh | None:
     """The newest refresh that ran to its end."""
     newest = warehouse.read_appended(REFRESH_LOG, LOG_SCHEMA).orderBy(F.desc("release_date")).first()
-    return newest and Refresh(*newest)
+    return Refresh(*newest) if newest else None
 
 
 def refresh_releases(folder: str, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:

@@ -37,9 +37,9 @@ def open_totals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DE
     return _open_cells(warehouse, TOTALS, revisions.base_totals(inputs.read(TOTAL.table), settings))
 
 
-def apply_winners(totals: KeyedTable, winners: DataFrame) -> None:
-    """Step: merge in the revisions that are newer than the stored ones, so order and repeats don't matter."""
-    totals.merge(revisions.superseding(winners, totals.read()))
+def apply_winners(totals: KeyedTable, batch: DataFrame) -> None:
+    """Step: of a stored batch of winners, merge in those newer than the totals, so order and repeats don't matter."""
+    totals.merge(revisions.superseding(batch, narrowed_to(totals.read(), batch, CELL)))
 
 
 class RegionTable:
@@ -101,10 +101,16 @@ def merge_revisions(
     """Upsert revised totals into the stored ones, delete the withdrawn, and quarantine unusable revisions."""
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     delivered = inputs.read(REVISIONS)
-    totals = open_totals(inputs, warehouse, settings)
-    apply_winners(totals, revisions.winners(delivered, settings))
     unusable = revisions.unusable(delivered, settings)
-    KeyedTable(warehouse, UNUSABLE, ["revision_id"], unusable.schema).merge(unusable)
+    totals, batch, _ = run_together(
+        spark,
+        [
+            lambda: open_totals(inputs, warehouse, settings),
+            lambda: warehouse.store(f"{TOTALS}_batch", revisions.winners(delivered, settings)),
+            lambda: KeyedTable(warehouse, UNUSABLE, ["revision_id"], unusable.schema).merge(unusable),
+        ],
+    )
+    apply_winners(totals, batch)
     return revisions.in_force(totals.read())
 
 

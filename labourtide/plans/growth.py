@@ -71,8 +71,9 @@ def pooled_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def _prior_years(drifts: DataFrame) -> float:
     """Noise variance over the variance of true drifts, both by the method of moments."""
     n = F.col("n")
-    noise = F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1))
-    noise, spread = drifts.agg(noise, F.avg(F.col("drift") ** 2) - noise * F.avg(1 / n)).first()
+    within = F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1))
+    between = F.avg(F.col("drift") ** 2) - within * F.avg(1 / n)
+    noise, spread = drifts.agg(within, between).first()
     if noise is None:
         return _DEFAULT_PRIOR_YEARS
     return noise / spread if spread > 0 else float("inf")
@@ -103,7 +104,7 @@ def estimate_break(totals: DataFrame, settings: Settings = DEFAULTS) -> SeriesBr
     excess = F.col("growth") - F.avg(before).over(Window.partitionBy("region"))
     changes = yearly_growth(totals).withColumn("excess", excess)
     means = _yearly_means(changes.where(F.col("year") >= settings.shock_year), "excess")
-    if len({settings.shock_year, settings.break_year} & set(means)) < 2 or len(means) < 4:
+    if settings.shock_year not in means or settings.break_year not in means or len(means) < 4:
         return None
 
     years, observed = (np.array(values) for values in zip(*sorted(means.items())))
@@ -120,7 +121,7 @@ def estimate_break(totals: DataFrame, settings: Settings = DEFAULTS) -> SeriesBr
 
 def comparable_totals(totals: DataFrame, found: SeriesBreak | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``level_shift``, in percent, and ``adjusted_employed``: the total by the old questionnaire."""
-    shift = F.expm1(F.lit(found and found.shift).cast("double")) * 100
+    shift = F.expm1(F.lit(found.shift if found else None).cast("double")) * 100
     unshifted = round_whole("total_employed / (1 + level_shift / 100)")
     adjusted = F.when(F.col("year") < settings.break_year, F.col("total_employed")).otherwise(unshifted)
     return totals.withColumn("level_shift", shift).withColumn("adjusted_employed", adjusted)

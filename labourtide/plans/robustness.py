@@ -69,7 +69,7 @@ def recovery_regression(rebounds: DataFrame) -> DataFrame:
     }
     points = rebounds.dropna(subset=[*RATIOS, "recovery_score"])
     n_regions, coefficients = least_squares(points, list(terms.values()), F.col("recovery_score"))
-    rows = [(term, coefficients and coefficients[index], n_regions) for index, term in enumerate(terms)]
+    rows = [(term, value, n_regions) for term, value in zip(terms, coefficients or [None] * len(terms))]
     return small_frame(rebounds.sparkSession, rows, "term string, coefficient double, n_regions bigint")
 
 

@@ -109,10 +109,10 @@ def export_content(lines, line_end="\n", ends_last_line=True):
 
 def release_files(month, rows):
     """One export file for each feed of ``rows``, as the release of a month."""
+    contents = [export_content(map(csv_line, raw)) for raw in rows.tables().values()]
     return [
-        (month * 10 + index, f"{feed.name}.csv", feed.name, date(2026, month, 1), NEW_YEAR, export_content(lines))
-        for index, (feed, raw) in enumerate(zip(FEEDS, rows.tables().values()))
-        for lines in [map(csv_line, raw)]
+        (month * 10 + index, f"{feed.name}.csv", feed.name, date(2026, month, 1), NEW_YEAR, contents[index])
+        for index, feed in enumerate(FEEDS)
     ]
 
 

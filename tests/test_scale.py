@@ -1,6 +1,7 @@
 """Plans keep the shape that lets them grow: few shuffles, narrow scans, and no hot key in a single task."""
 
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -35,7 +36,9 @@ def shuffles(plan):
     return len(re.findall(r"(?<![A-Za-z])Exchange ", plan))
 
 
-def test_panel_splits_copies_that_make_up_a_third_of_the_totals(spark):
+@pytest.fixture(scope="module")
+def skewed_feeds(spark):
+    """Feeds of 150,000 rows in a single file, a third of them copies of one row."""
     one_file = spark.range(0, 150_000, numPartitions=1).selectExpr(
         "'2019' AS year_text",
         "if(id % 3 = 0, 'Capital', string(id)) AS region_label",
@@ -43,13 +46,28 @@ def test_panel_splits_copies_that_make_up_a_third_of_the_totals(spark):
         "'Health' AS sector_label",
         "'Under 15 years' AS age_label",
     )
-    raw = Warehouse(spark).store("raw", one_file)
+    return RawFeeds(*[Warehouse(spark).store("raw", one_file)] * 3)
+
+
+def test_panel_splits_copies_that_make_up_a_third_of_the_totals(spark, skewed_feeds):
     with configured(spark, AS_IF_LARGE):
-        rows = panel.labour_panel(RawFeeds(raw, raw, raw))
+        rows = panel.labour_panel(skewed_feeds)
         assert rows.count() == 150_000
         assert largest_share(rows) < 0.1
 
 
+def test_salted_join_survives_losing_its_shuffle_half_way(spark, skewed_feeds):
+    context = spark.sparkContext
+    environment = context._jsc.sc().env()
+    with configured(spark, AS_IF_LARGE):
+        tasks = panel.labour_panel(skewed_feeds).select("region").rdd
+        rows = context.runJob(tasks, list, range(32))
+        # This is what Spark does on losing an executor, and makes it run the map tasks again.
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        rows += context.runJob(tasks, list, range(32, 64))
+    assert Counter(Counter(rows).values()) == {50_000: 1, 1: 100_000}
+
+
 def test_rankings_split_a_run_of_equal_rows_and_a_hot_group(spark):
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr("if(id % 3 > 0, -1, id) AS key", "id")
     with configured(spark, AS_IF_LARGE):
