@@ -1,19 +1,21 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the size of the change."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labourtide.operators.reshape import stack
 from labourtide.session import small_frame
 from labourtide.sources import files
 from labourtide.sources.warehouse import Warehouse
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLDED = "folded"
 _DELETED = "_deleted"
+_SNAPSHOT_AT_SHARE = 0.1
 
 
 class KeyedTable:
@@ -21,8 +23,8 @@ class KeyedTable:
 
     Every write goes to a new numbered folder, which counts only once Spark has marked it complete. A job
     that stops half way therefore leaves the table as it was, and one that repeats a merge gets the same
-    rows. After ``max_changes`` merges the changes are folded into a new snapshot. Folders before the newest
-    snapshot are never read again and can be expired by the storage's retention policy.
+    rows. Once there are ``max_changes`` batches they are folded into one, or into a new snapshot if they have
+    grown to a tenth of the table. Folders before the newest snapshot can be expired by a retention policy.
 
     A key holds one row or a handful, and the table has one writer at a time. The schema can be left out
     once the table has been written.
@@ -51,24 +53,34 @@ class KeyedTable:
         """Replace all stored rows of the keys in ``rows``, and delete the other keys in ``scope``."""
         changes = rows.select(*self.schema.names).withColumn(_DELETED, F.lit(False))
         if scope is not None:
-            markers = scope.select(*self.keys).withColumn(_DELETED, F.lit(True))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
+            changes = stack([changes, scope.select(*self.keys).withColumn(_DELETED, F.lit(True))])
         self._write(changes, _CHANGES)
-        if sum(version.endswith(_CHANGES) for version in self._versions()) >= self.max_changes:
-            self._write(self.read(), _SNAPSHOT)
+        if sum(not version.endswith(_SNAPSHOT) for version in self._versions()) >= self.max_changes:
+            self._fold()
 
     def read(self) -> DataFrame:
         """The current rows. Later merges don't affect the returned frame."""
+        snapshot, changes = self._parts()
+        if changes is None:
+            return snapshot
+        untouched = snapshot.join(changes, self.keys, "left_anti").select(*self.schema.names)
+        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*self.schema.names))
+
+    def _fold(self) -> None:
+        snapshot, changes = self._parts()
+        if changes.count() >= snapshot.count() * _SNAPSHOT_AT_SHARE:
+            self._write(self.read(), _SNAPSHOT)
+        else:
+            self._write(changes.select(*self.schema.names, _DELETED), _FOLDED)
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot's rows, and each key's newest change since then, if there has been a merge."""
         versions = self._versions()
         if versions and versions[0].endswith(_SNAPSHOT):
             snapshot = self._scan(versions.pop(0), self.schema)
         else:
             snapshot = small_frame(self.spark, [], self.schema)
-        if not versions:
-            return snapshot
-        changes = self._newest_changes(versions)
-        untouched = snapshot.join(changes, self.keys, "left_anti").select(*self.schema.names)
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*self.schema.names))
+        return snapshot, self._newest_changes(versions) if versions else None
 
     def _newest_changes(self, versions: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(_DELETED, "boolean")
@@ -76,17 +88,19 @@ class KeyedTable:
         if len(batches) == 1:
             return batches[0]
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return reduce(DataFrame.unionByName, batches).withColumn("_age", age).where(F.col("_age") == 1)
+        return stack(batches).withColumn("_age", age).where(F.col("_age") == 1)
 
     def _versions(self) -> list[str]:
-        """The complete folders from the newest snapshot on, oldest first."""
+        """The complete folders that no later one has absorbed, oldest first."""
         names = files.list_names(self.spark, self.folder) if files.exists(self.spark, self.folder) else []
-        versions = []
+        versions, needed = [], (_SNAPSHOT, _FOLDED, _CHANGES)
         for name in reversed(names):
-            if files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if name.endswith(needed) and files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 versions.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
+                if name.endswith(_FOLDED):
+                    needed = (_SNAPSHOT,)
         return versions
 
     def _stored_schema(self) -> StructType:

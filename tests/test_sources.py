@@ -1,5 +1,6 @@
 """Reading CSV files, and writing tables to folders and to a database."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,24 @@ def test_keyed_table_upserts_and_deletes(spark, tmp_path, max_changes):
     assert rows_of(first) == [(1, "a"), (2, "b"), (3, "b"), (4, "c")]
 
 
+def test_keyed_table_is_rewritten_only_once_its_changes_are_large(spark, tmp_path):
+    def rows(pairs):
+        return small_frame(spark, pairs, "key int, value int")
+
+    chance, expected = random.Random(1), dict.fromkeys(range(100), 0)
+    table = KeyedTable(Warehouse(spark, tmp_path), "t", ["key"], rows([]).schema, max_changes=3)
+    table.create(rows(expected.items()))
+    for step in range(1, 9):
+        changed, deleted = chance.sample(range(4), 2)
+        updates = dict.fromkeys([changed, *(range(90, 120) if step == 6 else [])], step)
+        table.merge(rows(updates.items()), scope=rows([(deleted, 0)]))
+        expected.update(updates)
+        expected.pop(deleted, None)
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    kinds = [path.name.partition("-")[2] for path in sorted((tmp_path / "t").iterdir())]
+    assert [kind for kind in kinds if kind != "changes"] == ["snapshot", "folded", "folded", "snapshot"]
+
+
 def test_failed_merge_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(Warehouse(spark, tmp_path), "t", ["id"], spark.range(1).schema)
     table.create(spark.range(2))
