@@ -66,7 +66,7 @@ class RegionTable:
         All their regions are redone, not only those whose totals change now: a run may have stopped between
         the two merges.
         """
-        batch = self.warehouse.store(f"{self.name}_batch", winners)
+        batch = self.warehouse.hold_batch(self.name, winners)
         apply_winners(self._totals, batch)
         affected = (narrowed_to(source.read(), batch, ["region"]) for source in self._sources)
         self._table.merge(self._derive(*affected), scope=batch.select("region").distinct())
@@ -106,7 +106,7 @@ def merge_revisions(
         spark,
         [
             lambda: open_totals(inputs, warehouse, settings),
-            lambda: warehouse.store(f"{TOTALS}_batch", revisions.winners(delivered, settings)),
+            lambda: warehouse.hold_batch(TOTALS, revisions.winners(delivered, settings)),
             lambda: KeyedTable(warehouse, UNUSABLE, ["revision_id"], unusable.schema).merge(unusable),
         ],
     )

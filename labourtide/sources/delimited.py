@@ -12,7 +12,6 @@ from labourtide.session import small_frame
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import files
 from labourtide.sources.schemas import Feed
-from labourtide.sources.warehouse import Written, overwrite
 
 # A doubled quote is one quote, and no field is trimmed.
 CSV_OPTIONS = {
@@ -133,13 +132,10 @@ def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def write_dump(rows: DataFrame, folder: str, feed: Feed) -> Written:
+def write_dump(rows: DataFrame, folder: str, feed: Feed) -> None:
     """Replace a feed's dump files. The layout has one record per line, so line breaks become spaces."""
     fields = [
         F.col(name) if name == "thousands" else F.translate(name, "\r\n", "  ").alias(name)
         for name in feed.columns
     ]
-    path = feed_folder(folder, feed)
-    return overwrite(
-        feed.table, rows.select(*fields), lambda writer: writer.options(**CSV_OPTIONS).csv(path, header=True)
-    )
+    rows.select(*fields).write.mode("overwrite").options(**CSV_OPTIONS).csv(feed_folder(folder, feed), header=True)

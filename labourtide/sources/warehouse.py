@@ -1,12 +1,12 @@
 """A folder of named Parquet tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,15 +25,6 @@ class Written(NamedTuple):
     n_columns: int
 
 
-def overwrite(table: str, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> Written:
-    """Replace a table through ``save``, counting the rows as they pass rather than in a second scan."""
-    counter = Observation()
-    save(rows.observe(counter, F.count("*").alias("n_rows")).write.mode("overwrite"))
-    written = Written(table, counter.get["n_rows"], len(rows.columns))
-    log.info("Replaced %s: %d rows, %d columns", *written)
-    return written
-
-
 class Warehouse:
     """Tables at ``<root>/<name>.parquet``, each a single file or a folder of files.
 
@@ -75,17 +66,17 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a table's rows and schema."""
-        return self._overwrite(table, rows, lambda writer: writer.parquet(self.path(table)))
+        rows.write.mode("overwrite").parquet(self.path(table))
+        return self._report(table, rows.schema)
 
     def replace_in_catalog(self, table: str, rows: DataFrame) -> Written:
         """Replace a table and enter it in the session's catalog, so that SQL can query it by name."""
-        return self._overwrite(
-            table, rows, lambda writer: writer.saveAsTable(table, "parquet", path=self.path(table))
-        )
+        rows.write.mode("overwrite").saveAsTable(table, "parquet", path=self.path(table))
+        return self._report(table, rows.schema)
 
-    def replace_lines(self, name: str, lines: DataFrame) -> Written:
+    def replace_lines(self, name: str, lines: DataFrame) -> None:
         """Replace a folder of text files, with a line for each row of a one-column frame."""
-        return self._overwrite(name, lines, lambda writer: writer.text(self.folder(name)))
+        lines.write.mode("overwrite").text(self.folder(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[Written]:
         """Replace several independent tables at once."""
@@ -96,6 +87,15 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def hold_batch(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a batch as ``<name>_batch`` until the next one, and return the stored rows.
+
+        The batch is then computed only once, and whatever is joined to it is planned with its size known.
+        """
+        path = self.path(f"{name}_batch")
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def append_once(self, table: str, rows: DataFrame, batch: int | date) -> None:
         """Add a batch of rows to a table. A batch that is written again replaces its earlier attempt."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
@@ -107,7 +107,9 @@ class Warehouse:
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         return (rows.where(F.col("batch") < before) if before else rows).drop("batch")
 
-    def _overwrite(self, table: str, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> Written:
-        self.written[table] = overwrite(table, rows, save)
-        self._schemas[table] = rows.schema
+    def _report(self, table: str, schema: StructType) -> Written:
+        """Note a new table's shape. Counting its rows reads only the Parquet footers."""
+        self._schemas[table] = schema
+        self.written[table] = Written(table, self.read(table).count(), len(schema))
+        log.info("Replaced %s: %d rows, %d columns", *self.written[table])
         return self.written[table]

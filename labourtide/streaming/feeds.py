@@ -34,7 +34,7 @@ def stream_export_landing(
         # The list of landed chunks is the stream's only memory. A repeated batch must not find itself in it.
         earlier = warehouse.read_appended(LANDED_CHUNKS, _CHUNK_SCHEMA, before=number)
         delivered = archive.distinct_chunks(archive.export_chunks(batch))
-        new = warehouse.store(f"{LANDED_CHUNKS}_batch", delivered.join(earlier, archive.CHUNK_KEY, "left_anti"))
+        new = warehouse.hold_batch(LANDED_CHUNKS, delivered.join(earlier, archive.CHUNK_KEY, "left_anti"))
         tables = {landed_table(feed): deliveries.landed_rows(new, feed, settings) for feed in FEEDS}
         tables[LANDED_CHUNKS] = new.select(*archive.CHUNK_KEY)
         run_together(spark, [partial(warehouse.append_once, *table, number) for table in tables.items()])

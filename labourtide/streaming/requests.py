@@ -24,7 +24,7 @@ def answer_arrivals(inputs: Warehouse, warehouse: Warehouse, settings: Settings
     index = warehouse.store(RECOVERY_INDEX, serving.recovery_index(scores))
 
     def answer(batch: DataFrame, number: int) -> None:
-        stored = warehouse.store(f"{ANSWERS}_batch", batch)
+        stored = warehouse.hold_batch(ANSWERS, batch)
         asked_for = narrowed_to(index, serving.with_name_key(stored, "region_name"), ["name_key"])
         warehouse.append_once(ANSWERS, serving.recovery_answers(stored, asked_for), number)
 

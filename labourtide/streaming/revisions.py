@@ -65,7 +65,7 @@ def stream_revision_alerts(
     floors = warehouse.store(SECTOR_FLOORS, revisions.sector_floors(inputs.read(SECTOR.table), settings))
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        stored = warehouse.store(f"{ALERTS}_batch", batch)
+        stored = warehouse.hold_batch(ALERTS, batch)
         alerts = revisions.alerts(stored, narrowed_to(known, stored, ["region"]), narrowed_to(floors, stored, CELL))
         warehouse.append_once(ALERTS, alerts, number)
 

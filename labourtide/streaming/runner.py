@@ -42,8 +42,8 @@ def run_stream(
     After a stop, Spark repeats the unfinished batch with the same rows and number. Every ``write_batch`` here
     has the same effect when repeated, which makes each row count exactly once.
 
-    One that joins should first store its batch in the warehouse. The stream's state is then updated only once,
-    and the join is planned with the batch's size known and adaptive execution, which streams turn off.
+    One that joins should first pass its batch through ``Warehouse.hold_batch``. That also brings it back to
+    the caller's session; in that of a stateful stream, adaptive execution is turned off.
     """
     spark = warehouse.spark
     writer = (

@@ -1,5 +1,7 @@
 """Jobs whose results SQL cannot state: fitted models, sketches and samples."""
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -70,6 +72,7 @@ def test_risk_labels_follow_the_published_scores(spark, folder):
     found = study.non_recovery_risk(spark, folder).collect()
     assert {row.region: row.not_recovered for row in found} == (published[complete] <= 0).to_dict()
     assert all(0 <= row.risk <= 1 for row in found)
+    assert all(row.held_out == (zlib.crc32(row.region.encode()) % 5 == 0) for row in found)
 
 
 def test_risk_beats_ageing_alone_without_seeing_held_out_outcomes(spark, data_dir):

@@ -76,7 +76,7 @@ def test_rankings_split_a_run_of_equal_rows_and_a_hot_group(spark):
 
 
 def test_small_stored_batch_spares_the_table_its_shuffle(spark):
-    batch = Warehouse(spark).store("batch", spark.range(5))
+    batch = Warehouse(spark).hold_batch("probe", spark.range(5))
     plan = executed_plan(narrowed_to(spark.range(50_000_000), batch, ["id"]))
     table_side = plan[plan.index("BroadcastHashJoin") : plan.index("BroadcastQueryStage")]
     assert "Range" in table_side and shuffles(table_side) == 0

@@ -64,7 +64,7 @@ def test_stored_batches_run_adaptively_and_the_session_keeps_its_settings(spark,
     warehouse, seen = Warehouse(spark, tmp_path), []
 
     def note_setting(batch, _):
-        stored = warehouse.store("batch", batch)
+        stored = warehouse.hold_batch("probe", batch)
         seen.append((stored.count(), stored.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
     distinct = first_deliveries(Warehouse(spark, odd_dir).stream(REVISIONS, 1))
