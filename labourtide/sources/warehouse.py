@@ -60,6 +60,8 @@ class Warehouse:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""
+        if not files.exists(self.spark, self.path(table)):
+            raise FileNotFoundError(f"No table at {self.path(table)}")
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         # The file source takes a single file only through a pattern, hence the braces.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path("{" + table + "}"))

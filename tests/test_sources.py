@@ -31,6 +31,18 @@ def test_export_loses_its_heading_and_footer_and_nothing_else(spark, tmp_path):
     ]
 
 
+def test_damaged_line_does_not_spill_into_the_next(spark, tmp_path):
+    # Made-up lines: cut off inside quotes, with a stray quote, and with a note of three megabytes.
+    note = "x" * 3_000_000
+    damaged = ['"u","2013","Cut, off', '"u","2015","Stray"quote","",1.0,,', f'"u","2017","Long",,1.0,"{note}",']
+    lines = [line for bad in damaged for line in (bad, '"u","2024","Sound","In work",2.5,,')]
+    write_export(tmp_path, export_content(lines))
+    rows = delimited.read_feed(spark, str(tmp_path), TOTAL, delimited.EXPORT).collect()
+    assert [row.year_text for row in rows] == ["2013", "2024", "2015", "2024", "2017", "2024"]
+    assert rows[1::2] == [("u", "2024", "Sound", "In work", 2.5, None, None)] * 3
+    assert (rows[0].region_label, len(rows[4].note)) == ("Cut, off", 3_000_000)
+
+
 def test_feed_without_files_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
     assert delimited.read_feed(spark, str(tmp_path), AGE, delimited.EXPORT).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -54,6 +54,20 @@ def test_landing_repeats_a_later_batch_without_taking_its_files_for_landed(spark
     assert_matches_definition(landed, source, "stream_export_landing")
 
 
+@pytest.mark.parametrize(
+    "job", [feeds.stream_export_landing, revisions.stream_latest_revisions, revisions.stream_revision_activity]
+)
+def test_stream_before_its_first_file_has_an_empty_table(spark, tmp_path, job):
+    for table in (EXPORT_FILES, REVISIONS):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        revisions.stream_latest_revisions(spark, str(tmp_path))
+
+
 def test_days_are_utc_days_in_any_session(spark, odd_dir):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         activity = revisions.stream_revision_activity(spark, odd_dir)
