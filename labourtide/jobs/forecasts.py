@@ -33,7 +33,11 @@ def _stored_totals(spark: SparkSession, source: str, settings: Settings) -> Data
 def employment_forecast(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the panel, then every region's changepoint trend and forecast with 95% bounds."""
+    """Publish the panel, then every region's changepoint trend and forecast with 95% bounds.
+
+    The result holds fitted values for a region's panel years as well as the years after its last, in whole persons.
+    A region with fewer than two observed years gets nulls instead of failing the run.
+    """
     warehouse = Warehouse(spark, target)
     publish_panel(Warehouse(spark, source), warehouse, settings)
     return publish_forecast(warehouse, settings)
@@ -56,7 +60,10 @@ def forecast_calendar(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def linear_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every region's straight employment trend and forecast with 95% bounds."""
+    """Every region's straight employment trend and forecast with 95% bounds.
+
+    It has the rows of ``employment_forecast``, unrounded, and serves as the simple model to compare that with.
+    """
     return forecasts.linear_forecast(_panel(spark, source, settings), settings)
 
 

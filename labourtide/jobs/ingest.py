@@ -30,7 +30,11 @@ def land_files(folder: str, layout: Layout, warehouse: Warehouse, settings: Sett
 def ingest_exports(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the newest release of exports into the raw tables, without preamble and footer lines."""
+    """Load the newest release of exports into the raw tables, without preamble and footer lines.
+
+    Each release is complete, so the tables are replaced rather than added to. A file delivered twice counts once.
+    The result is the landed rows of all three feeds, untrimmed, with a null figure for placeholders such as ``-``.
+    """
     exports = archive.of_known_feeds(Warehouse(spark, source).read(EXPORT_FILES))
     newest = exports.where(F.col("release_date").isin(archive.release_dates(exports)[-1:]))
     warehouse = Warehouse(spark, target)
@@ -42,7 +46,11 @@ def ingest_exports(
 def ingest_table_dumps(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load plain CSV dumps into the raw tables, every row as it is."""
+    """Load plain CSV dumps into the raw tables, every row as it is.
+
+    A dump is a copy of a raw table, so rows with bad years stay; staging decides what is usable. The result is the
+    landed rows of all three feeds.
+    """
     dumps = archive.of_known_feeds(Warehouse(spark, source).read(TABLE_DUMPS))
     warehouse = Warehouse(spark, target)
     with archive.unpacked(dumps, "dump_id", ["feed"]) as folder:
@@ -57,7 +65,11 @@ def _archived_lines(exports: DataFrame, settings: Settings) -> DataFrame:
 def export_file_audit(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Account for every line of every export, and quarantine the lines that loading drops."""
+    """Account for every line of every export, and quarantine the lines that loading drops.
+
+    Loading drops lines silently. The result has a row per file, in which the heading and the blank, landed and
+    rejected lines add up to all its lines.
+    """
     exports = Warehouse(spark, source).read(EXPORT_FILES)
     with archive.large_rows(spark):
         ledger = materialize(deliveries.line_ledger(_archived_lines(exports, settings)))
@@ -66,7 +78,10 @@ def export_file_audit(
 
 
 def release_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The figures that each monthly release added, removed or revised."""
+    """The figures that each monthly release added, removed or revised.
+
+    A full reload overwrites the old figures, so this is where to look when a published score has moved.
+    """
     exports = Warehouse(spark, source).read(EXPORT_FILES)
     changes = deliveries.release_changes(_archived_lines(exports, settings), archive.release_dates(exports), settings)
     with archive.large_rows(spark):
@@ -76,7 +91,10 @@ def release_changes(spark: SparkSession, source: str, settings: Settings = DEFAU
 def sample_feeds_by_region(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write all raw rows of a random tenth of the regions as CSV dumps, and count them per region."""
+    """Write all raw rows of a random tenth of the regions as CSV dumps, and count them per region.
+
+    Sampling rows would leave no region with all its years and feeds. The same seed chooses the same regions.
+    """
     sample = deliveries.sample_regions(Warehouse(spark, source).feeds(), SAMPLE_FRACTION, settings.seed)
     folder = Warehouse(spark, target).folder(SAMPLE_FOLDER)
     run_together(spark, [partial(delimited.write_dump, rows, folder, feed) for feed, rows in zip(FEEDS, sample)])

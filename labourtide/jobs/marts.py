@@ -47,28 +47,43 @@ def stage_age(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
 def labour_panel(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the region-by-year panel of employment, sector shares and old-age dependency."""
+    """Publish the region-by-year panel of employment, sector shares and old-age dependency.
+
+    Only region-years that all three feeds cover get in; ``join_losses`` lists the others. Nearly every other result
+    is built on this table.
+    """
     return publish_panel(Warehouse(spark, source), Warehouse(spark, target), settings)
 
 
 def recovery_scores(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the panel, and how hard each region was hit and where it stands against its baseline."""
+    """Publish the panel, and how hard each region was hit and where it stands against its baseline.
+
+    The result is the scores table, with a row per region. A region that lacks a milestone year keeps its row with a
+    null score, so that the schema tests notice it.
+    """
     return publish_marts(Warehouse(spark, source), Warehouse(spark, target), settings)
 
 
 def script_panel(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the panel by the manual transformation's rules for trimming, labels and rounding."""
+    """Publish the panel by the manual transformation's rules for trimming, labels and rounding.
+
+    Use it to reproduce figures that were made by hand. It replaces the same table as ``labour_panel``.
+    """
     return publish_panel(Warehouse(spark, source), Warehouse(spark, target), settings, SCRIPT)
 
 
 def script_scores(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the manual transformation: publish its panel, then each region's rebound from the shock year."""
+    """Run the manual transformation: publish its panel, then each region's rebound from the shock year.
+
+    It replaces the same tables as ``recovery_scores`` but measures recovery differently, so give it a target of its
+    own unless that is what readers should see.
+    """
     warehouse = Warehouse(spark, target)
     stored = publish_panel(Warehouse(spark, source), warehouse, settings, SCRIPT)
     return warehouse.store(SCORES, scores.rebound_scores(stored, settings, SCRIPT))
@@ -82,7 +97,10 @@ def unique_panel(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 def build_layers(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Make every layer queryable by name: staging and the join as views, the two marts as catalog tables."""
+    """Make every layer queryable by name: staging and the join as views, the two marts as catalog tables.
+
+    The views last as long as the session. The result has each relation's kind and size, as read back by name.
+    """
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     for feed in FEEDS:
         inputs.read(feed.table).createOrReplaceTempView(feed.table)

@@ -81,7 +81,11 @@ def _refresh(folder: str, release: date, last: Refresh | None, warehouse: Wareho
 def monthly_refresh(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Reload from each archived release not yet seen, publishing a forecast only if the schema tests pass."""
+    """Reload from each archived release not yet seen, publishing a forecast only if the schema tests pass.
+
+    A release that fails still replaces the raw tables and the marts, so that its fault can be looked at, and
+    doesn't hold up later ones. The result is the refresh log, with a row per release.
+    """
     exports, warehouse = Warehouse(spark, source).read(EXPORT_FILES), Warehouse(spark, target)
     if last := last_refresh(warehouse):
         exports = exports.where(F.col("release_date") > last.release_date)

@@ -98,7 +98,11 @@ def open_forecast(inputs: Warehouse, warehouse: Warehouse, settings: Settings =
 def merge_revisions(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert revised totals into the stored ones, delete the withdrawn, and quarantine unusable revisions."""
+    """Upsert revised totals into the stored ones, delete the withdrawn, and quarantine unusable revisions.
+
+    Of a cell's revisions the one published last holds, however they are ordered, repeated or split over runs. The
+    result is the totals in force, each with the id of the revision that set it, if any.
+    """
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     delivered = inputs.read(REVISIONS)
     unusable = revisions.unusable(delivered, settings)
@@ -117,7 +121,10 @@ def merge_revisions(
 def rescore_after_revisions(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring the stored scores up to date, recomputing only the regions whose totals were revised."""
+    """Bring the stored scores up to date, recomputing only the regions whose totals were revised.
+
+    The result equals a full rebuild from the revised totals. A region left without panel rows is deleted.
+    """
     inputs = Warehouse(spark, source)
     scores = open_scores(inputs, Warehouse(spark, target), settings)
     scores.revise(revisions.winners(inputs.read(REVISIONS), settings))

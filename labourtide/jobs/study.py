@@ -42,7 +42,11 @@ def publish_study(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFr
 def recovery_study(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the panel and run the whole study on it, from the chart data to the table of findings."""
+    """Publish the panel and run the whole study on it, from the chart data to the table of findings.
+
+    The study asks whether older regions recovered more slowly, and whether sector mix explains the rest. It rests
+    on the rebound scores, not on the published ones. The result has a row per finding.
+    """
     warehouse = Warehouse(spark, target)
     publish_panel(Warehouse(spark, source), warehouse, settings)
     return publish_study(warehouse, settings)

@@ -59,7 +59,10 @@ def stream_forecast_refresh(
 def stream_revision_alerts(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check each revised total against the panel's rules on arrival, and raise one alert for a bad one."""
+    """Check each revised total against the panel's rules on arrival, and raise one alert for a bad one.
+
+    A revision is reported even if a later one has replaced it, since it may have been served in between.
+    """
     inputs, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     known = inputs.read(KNOWN_REGIONS)
     floors = warehouse.store(SECTOR_FLOORS, revisions.sector_floors(inputs.read(SECTOR.table), settings))
