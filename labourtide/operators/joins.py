@@ -9,39 +9,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with about this many rows is hot. Only the hottest are salted; the rest, below 1% of the rows each,
-# are joined as usual and left to adaptive execution.
-HOT_ROWS = 5000
-_HOTTEST = 100
-_SAMPLE_FRACTION = 0.01
+from labourtide.session import small_frame
+
+_SAMPLE_FRACTION = 0.02
+# A key is hot if it would fill more than this part of an average partition, and is cut into pieces of that size.
+_PIECE_SHARE = 0.5
+# Fewer sampled rows than this say nothing about a key.
+_LEAST_SAMPLED = 5
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of ``facts``, where a key can be hot, to ``lookup``, with few rows per key.
 
-    The facts of a hot key are dealt out over all tasks, and only its lookup rows are copied to each. Without
-    hot keys this is a plain join. ``facts`` must come from stored rows with no shuffle in between: it is read
-    twice, and a retried task must deal its rows out the same way.
+    A lookup whose size is known to be within Spark's broadcast threshold is broadcast. Otherwise the facts of a
+    hot key are dealt out over as many tasks as their number calls for, and only its lookup rows are copied to
+    each. Without hot keys this is a plain join. ``facts`` must come from stored rows with no shuffle in between:
+    it is read twice, and a retried task must deal its rows out the same way.
     """
     return join_lookups(facts, [(lookup, keys)], how)
 
 
 def join_lookups(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str) -> DataFrame:
     """``join_lookup`` for several pairs of a lookup and its keys, one after another."""
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    hot_hashes = [_hot_hashes(facts, keys) for _, keys in lookups]
-    joined = facts
-    if any(hot_hashes):
-        joined = facts.withColumn("_deal", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts)))
-    for (lookup, keys), hashes in zip(lookups, hot_hashes):
-        if hashes:
-            is_hot = F.xxhash64(*keys).isin(hashes)
-            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            joined = joined.withColumn("_salt", F.when(is_hot, F.col("_deal")).otherwise(0))
+    frames = [facts, *(lookup for lookup, _ in lookups)]
+    deal, salt, hot_key, pieces = (unused_name(name, *frames) for name in ("deal", "salt", "hot_key", "pieces"))
+    joined = facts.withColumn(deal, F.hash(F.monotonically_increasing_id()))
+    hot_keys = [None if _is_small(lookup) else _hot_keys(facts, keys) for lookup, keys in lookups]
+    if not any(hot_keys):
+        joined = facts
+    for (lookup, keys), hot in zip(lookups, hot_keys):
+        if hot is None:
+            lookup = F.broadcast(lookup)
+        elif hot:
+            sizes = F.broadcast(small_frame(facts.sparkSession, hot, f"{hot_key} bigint, {pieces} int"))
+            is_hot, n_pieces = F.xxhash64(*keys) == F.col(hot_key), F.coalesce(pieces, F.lit(1))
+            joined = joined.join(sizes, is_hot, "left").withColumn(salt, F.pmod(deal, n_pieces))
+            lookup = lookup.join(sizes, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
             # Copies compress so well that Spark might otherwise take the facts for small and broadcast them.
-            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)).hint("merge"), [*keys, "_salt"]
-        joined = joined.join(lookup, list(keys), how).drop("_salt")
-    return joined.drop("_deal")
+            joined, lookup = joined.drop(hot_key, pieces), lookup.drop(hot_key, pieces).hint("merge")
+            keys = [*keys, salt]
+        joined = joined.join(lookup, list(keys), how).drop(salt)
+    return joined.drop(deal)
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,8 +61,28 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def _hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, from a sample. It only steers the plan; no row of the result depends on it."""
-    counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [row[0] for row in hottest.limit(_HOTTEST).collect()]
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{name}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _is_small(frame: DataFrame) -> bool:
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each hot key and the number of pieces to cut it into.
+
+    Each holds over half a partition's rows, so there are at most twice as many as partitions. The sample only
+    steers the plan; no row of the result depends on it.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    piece = counts.agg(F.greatest(F.sum("count") * _PIECE_SHARE / partitions, F.lit(_LEAST_SAMPLED))).scalar()
+    sized = counts.select("key", F.ceil(F.col("count") / piece).alias("pieces"))
+    return [tuple(row) for row in sized.where("pieces > 1").collect()]
