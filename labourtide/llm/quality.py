@@ -18,6 +18,8 @@ from labourtide.llm.line_features import PRIOR_WEIGHTS, TEXT_COUNTS, measure_lin
 
 UNTRAINED = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
+# Labels of whole documents are weak evidence about single lines, so training stays near the prior.
+_PRIOR_SPREAD = 0.3
 _RUNS_PER_SEQUENCE = 4
 _LABELLED = ", ".join(f"{name} bigint" for name in (*TEXT_COUNTS, "content_chars")) + ", boilerplate_lines array<int>"
 
@@ -90,7 +92,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20
     runs = [np.reshape(row.run, (-1, len(PRIOR_WEIGHTS))) for row in rows]
     marks = [np.full(len(lines), row.quality) for lines, row in zip(runs, rows)]
     spliced = [slice(first, first + _RUNS_PER_SEQUENCE) for first in range(0, len(rows), _RUNS_PER_SEQUENCE)]
-    return fit_chain([(np.concatenate(runs[part]), np.concatenate(marks[part])) for part in spliced], UNTRAINED)
+    sequences = [(np.concatenate(runs[part]), np.concatenate(marks[part])) for part in spliced]
+    return fit_chain(sequences, UNTRAINED, _PRIOR_SPREAD)
 
 
 def _middle(rows: np.ndarray, count: int) -> np.ndarray:
