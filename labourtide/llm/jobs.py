@@ -7,11 +7,12 @@ import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourtide.llm import bpe, quality, token_counts
-from labourtide.llm.batches import batch_function
+from labourtide.llm import bpe, jaccard, mixing, personal_data, quality, repeats, token_counts
+from labourtide.llm.batches import batch_function, utf8
+from labourtide.llm.identifier_rules import RULES
 from labourtide.llm.line_features import TEXT_COUNTS
 from labourtide.llm.vocabularies import read_piece_scores, read_ranks, tokenizer_file
 from labourtide.sources.warehouse import Warehouse
@@ -19,6 +20,16 @@ from labourtide.sources.warehouse import Warehouse
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+# Curated sources and the smaller languages get more weight than they have in the corpus.
+TRAINING_MIX = mixing.Recipe(
+    weights={
+        "domain": {"web": 5, "books": 3, "encyclopedia": 2},
+        "lang": {"en": 10, "de": 4, "fr": 4, "es": 3},
+    },
+    domains={f"src{number}": "books" if number < 16 else "encyclopedia" for number in range(10, 20)},
+    max_epochs=3,
+)
+
 
 def document_token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The words and unigram tokens of each document, for sizing a training run."""
@@ -27,6 +38,47 @@ def document_token_counts(spark: SparkSession, source: str, tokenizers: str | No
     return counted.select("doc_id", "n_words", "n_tokens")
 
 
+def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's counts of personal data by kind, a digest of the rules' spans, and a list of all spans."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"] == kind)
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    ruled = F.filter("pii_spans", lambda span: span["kind"] != personal_data.DISCOVERED)
+    return personal_data.find_personal_data(Warehouse(spark, source).read("documents")).select(
+        "doc_id",
+        *(F.size(of_kind(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(ruled), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
+    return repeats.remove_repeats(Warehouse(spark, source).read("documents"), length=200).select(
+        "doc_id",
+        F.length(utf8()).cast("long").alias("n_bytes"),
+        (F.length(utf8()) - F.length("kept_bytes")).cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def training_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """A row for each use of a document in a mixture as large as the corpus, weighted by ``TRAINING_MIX``."""
+    docs = Warehouse(spark, source).read("documents").withColumn("n_tokens", mixing.word_count().cast("long"))
+    return mixing.mix(docs, TRAINING_MIX, F.col("n_tokens")).select("doc_id", "epoch", *mixing.LEVELS, "n_tokens")
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = Warehouse(spark, source).read("documents")
+    return jaccard.similarity_classes(docs, jaccard.Similarity(width=4, percent=85))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, by a line model fitted to ``labels``."""
     tables = Warehouse(spark, source)
@@ -39,18 +91,12 @@ def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizers))
     docs = Warehouse(spark, source).read("documents").select("doc_id", "text")
-    return round_trip_report(bpe.decode(bpe.encode(docs, ranks), ranks))
-
-
-def round_trip_report(decoded: DataFrame, *further: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the digests of ``token_ids`` and of ``decoded``, and any further columns."""
-    ids_digest = batch_function(decoded.sparkSession, lambda: _digest_ids, "string")
-    return decoded.select(
+    ids_digest = batch_function(spark, lambda: _digest_ids, "string")
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        *further,
     )
 
 
