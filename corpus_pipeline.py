@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourtide.llm import bpe, jaccard, mixing, personal_data, quality
-from labourtide.llm.jobs import BYTE_VOCABULARY, TRAINING_MIX
+from labourtide.llm.batches import utf8
+from labourtide.llm.byte_pairs import BytePairs
+from labourtide.llm.jobs import TRAINING_MIX, byte_ranks
 from labourtide.llm.storage import scratch_tables, store
-from labourtide.llm.vocabularies import read_ranks, tokenizer_file
 from labourtide.sources.warehouse import Warehouse
 
 # One pass over most of the corpus, so that no document comes back twice after duplicates have gone.
@@ -45,11 +46,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text again."""
-    ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+    vocabulary = BytePairs(byte_ranks())
+    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == utf8()).alias("round_trip"),
+    )
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T", bound=Sized)
+Convert = Callable[[pa.Array], pa.Array]
 
 # Work on this many bytes of text at a time fits a processor's cache.
 BLOCK_BYTES = 1 << 19
@@ -32,10 +33,15 @@ def utf8(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 
 
-def batch_function(
-    spark: SparkSession, start_task: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str
-) -> Callable[[Column], Column]:
-    """A column function. Each task calls ``start_task`` once, and what that returns for every batch."""
+def batch_function(spark: SparkSession, convert: Convert, return_type: str) -> Callable[[Column | str], Column]:
+    """A column function that converts the column's values batch by batch."""
+    return task_function(spark, lambda: convert, return_type)
+
+
+def task_function(
+    spark: SparkSession, start_task: Callable[[], Convert], return_type: str
+) -> Callable[[Column | str], Column]:
+    """A ``batch_function`` with state: each task gets its own conversion from ``start_task``."""
 
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(start_task(), batches)

@@ -6,34 +6,28 @@ boundary that a chunk shares with its predecessor, it agrees with a split of the
 stitched there, and then their pieces are encoded.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import batch_function, text_of
-from labourtide.llm.byte_pairs import SPLIT_PATTERN, PieceEncoder, id_lists, token_table
+from labourtide.llm.byte_pairs import BytePairs, concatenate
 from labourtide.llm.storage import store
 from labourtide.operators.joins import unused_name
 
 # A boundary this near a chunk's end might move if the text went on.
 _LOOKAHEAD = 4
+_SPLIT = "sizes array<int>, head array<int>, tail array<int>"
 
 
-def encode(
-    docs: DataFrame,
-    ranks: Mapping[bytes, int],
-    pattern: str = SPLIT_PATTERN,
-    chunk_chars: int = 32_768,
-    overlap: int = 256,
-) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
     """Add ``token_ids``: every whole ``text`` encoded as tiktoken's ``encode_ordinary`` would.
 
-    The matches of ``pattern`` must cover any text, and it must not look back. A text that fills only one chunk
+    The split pattern's matches must cover any text, and it must not look back. A text that fills only one chunk
     has nothing to stitch and is encoded where it lies. The chunks of longer texts are spread over the cluster.
     If two chunks share no boundary, because a pre-token is longer than ``overlap``, the rest of that text is
     split in one go. Neither size changes a result.
@@ -44,11 +38,8 @@ def encode(
     if not _LOOKAHEAD < overlap <= chunk_chars:
         raise ValueError(f"overlap must be over {_LOOKAHEAD} and at most chunk_chars")
     spark, text = docs.sparkSession, F.make_valid_utf8(text_of())
-    vocabulary = spark.sparkContext.broadcast(dict(ranks))
-    encode_pieces = batch_function(spark, lambda: _piece_encoder(vocabulary.value, pattern), "array<int>")
-    split_chunks = batch_function(
-        spark, lambda: _splitter(pattern, chunk_chars, overlap), "sizes array<int>, head array<int>, tail array<int>"
-    )
+    encode_pieces = batch_function(spark, partial(_encode_segments, vocabulary), "array<int>")
+    split_chunks = batch_function(spark, partial(_split, vocabulary.pattern.findall, chunk_chars, overlap), _SPLIT)
 
     whole = F.struct(text.alias("text"), F.lit(None).cast("array<int>").alias("sizes"))
     short = docs.where(F.length(text) <= chunk_chars).withColumn("token_ids", encode_pieces(whole))
@@ -62,19 +53,13 @@ def encode(
     return short.unionByName(long.join(joined_up, row).withColumn("token_ids", F.col(ids)).drop(row, ids))
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """Add ``decoded``: the raw bytes of the tokens in ``token_ids``, end to end.
 
     They stay bytes, since a run of tokens may end inside a character. A null list, or a null in it, gives null.
     An id beyond the vocabulary is an error. Other columns pass through; an earlier ``decoded`` is replaced.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
-
-    def concatenate(ids: pa.ListArray) -> pa.Array:
-        pieces = pa.ListArray.from_arrays(ids.offsets, tokens.value.take(ids.values), mask=ids.is_null())
-        return pc.binary_join(pieces, b"")
-
-    to_bytes = batch_function(encoded.sparkSession, lambda: concatenate, "binary")
+    to_bytes = batch_function(encoded.sparkSession, partial(concatenate, tokens=vocabulary.tokens), "binary")
     return encoded.withColumn("decoded", to_bytes("token_ids"))
 
 
@@ -94,21 +79,20 @@ def _in_chunk_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
 
 
-def _splitter(pattern: str, chunk_chars: int, overlap: int) -> Callable[[pa.Array], pa.Array]:
-    """Gives each chunk the ``sizes`` of its pre-tokens, and their boundaries within its two overlaps.
+def _split(pre_tokens: Callable[[str], list[str]], chunk_chars: int, overlap: int, chunks: pa.Array) -> pa.Array:
+    """For each chunk, the ``sizes`` of its pre-tokens, and their boundaries within its two overlaps.
 
     ``head`` has the first boundaries. ``tail`` has the last ones, counted from where the next chunk starts.
     """
-    find_pieces = regex.compile(pattern).findall
 
     def split(text: str) -> tuple[list[int], list[int], list[int]]:
-        sizes = list(map(len, find_pieces(text)))
+        sizes = list(map(len, pre_tokens(text)))
         bounds = [0, *accumulate(sizes)]
         head = [bound for bound in bounds[:overlap] if bound <= overlap - _LOOKAHEAD]
         return sizes, head, [bound - chunk_chars for bound in bounds[-overlap - 1 :] if bound >= chunk_chars]
 
     kind = pa.struct({name: pa.list_(pa.int32()) for name in ("sizes", "head", "tail")})
-    return lambda texts: pa.array(map(split, texts.to_pylist()), kind)
+    return pa.array(map(split, chunks.to_pylist()), kind)
 
 
 def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
@@ -146,13 +130,12 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
     return fused.withColumnRenamed("segment", "chunk")
 
 
-def _piece_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
-    """Encodes segments that have a ``text`` and, if it has been split already, the ``sizes`` of its pre-tokens."""
-    encoder = PieceEncoder(ranks, pattern)
+def _encode_segments(vocabulary: BytePairs, segments: pa.StructArray) -> pa.Array:
+    """The ids of segments that have a ``text`` and, if it has been split already, the ``sizes`` of its pre-tokens."""
 
-    def pieces(text: str, sizes: list[int] | None) -> list[str]:
+    def pre_tokens(text: str, sizes: list[int] | None) -> list[str]:
         if sizes is None:
-            return encoder.split(text)
+            return vocabulary.pattern.findall(text)
         return [text[start:end] for start, end in pairwise([0, *accumulate(sizes)])]
 
-    return lambda segments: id_lists([encoder.encode(pieces(**segment.as_py())) for segment in segments])
+    return vocabulary.encode(pre_tokens(**segment.as_py()) for segment in segments)

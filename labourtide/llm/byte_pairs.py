@@ -1,29 +1,99 @@
 """A byte-level BPE vocabulary as tasks use it: splitting into pre-tokens, merging their bytes, and the way back."""
 
 import heapq
-from array import array
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from labourtide.llm.batches import bounds_of, lists
+from labourtide.llm.batches import bounds_of, flat_bytes, lists
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED = 64
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a pre-token: neighbours are merged by lowest rank, leftmost first, until none has a rank.
-
-    The waiting merges lie in a heap, so a pre-token of a million bytes takes no quadratic time.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
+_NO_MERGE = np.iinfo(np.int32).max
+_SHORT_PIECE = 48
+
+
+class BytePairs:
+    """Tokens by rank, which is also their id. ``specials`` get the next ids, and are never the result of a merge."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, specials: Sequence[str] = ()) -> None:
+        self.pattern = regex.compile(pattern)
+        self._ranks = dict(ranks)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([*map(by_id.get, range(max(by_id) + 1)), *map(str.encode, specials)], pa.binary())
+        merges = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._merged = np.array([*merges, (-1, _NO_MERGE)]).T.copy()
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._byte_merges = self._merge_of(self._byte_ids[:, None], self._byte_ids)
+
+    def encode(self, pre_tokens: Iterable[list[str]]) -> pa.ListArray:
+        """The ids of one or more texts, each given as its pre-tokens. Every distinct pre-token is merged once."""
+        texts = [pa.array(pieces, pa.string()) for pieces in pre_tokens]
+        pieces = pa.concat_arrays(texts).cast(pa.binary()).dictionary_encode()
+        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, texts)))])
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        data, bounds = flat_bytes(pieces)
+        as_token = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
+        lengths = np.diff(bounds) * (as_token < 0)
+        done = [(np.flatnonzero(as_token >= 0), as_token[as_token >= 0, None]), *self._merge_short(data, bounds, lengths)]
+        for place in np.flatnonzero(lengths > _SHORT_PIECE):
+            done.append(([place], np.array([_merge_long(pieces[place].as_py(), self._ranks)], np.int32)))
+        places, tables = zip(*done)
+        sizes = np.concatenate([np.full(*table.shape) for table in tables])
+        ids = lists(np.concatenate([table.ravel() for table in tables]), bounds_of(sizes))
+        return ids.take(np.argsort(np.concatenate(places)))
+
+    def _merge_short(self, data: np.ndarray, bounds: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Merge all short pieces at once, and yield the places and the ids of those that are finished.
+
+        Pieces with equally many parts are rows of one table. Each step merges every row's pair of lowest rank,
+        the leftmost of equals, after which the pieces that are one byte shorter join the table.
+        """
+        longest = min(lengths.max(initial=1), _SHORT_PIECE)
+        places, parts, merges = np.empty(0, int), np.empty((0, longest), np.int32), np.empty((0, longest - 1), np.int32)
+        for width in range(longest, 1, -1):
+            joining = np.flatnonzero(lengths == width)
+            raw = data[bounds[joining, None] + np.arange(width)]
+            places, parts = np.append(places, joining), np.vstack([parts, self._byte_ids[raw]])
+            merges = np.vstack([merges, self._byte_merges[raw[:, :-1], raw[:, 1:]]])
+
+            rows, at = np.arange(len(places)), merges.argmin(axis=1)
+            best = merges[rows, at]
+            going = best != _NO_MERGE
+            yield places[~going], parts[~going]
+            parts[rows, at + 1] = best
+            stays = going[:, None] & (np.arange(width) != at[:, None])
+            places, at, rows = places[going], at[going], rows[: going.sum()]
+            parts, merges = parts[stays].reshape(-1, width - 1), merges[stays[:, :-1]].reshape(len(rows), width - 2)
+            for pair in (at - 1, at):
+                row = rows[(pair >= 0) & (pair < width - 2)]
+                merges[row, pair[row]] = self._merge_of(parts[row, pair[row]], parts[row, pair[row] + 1])
+        yield places, parts
+
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self._pairs[:-1], pairs)
+        return np.where(self._pairs[places] == pairs, self._merged[places], _NO_MERGE).astype(np.int32)
+
+
+def concatenate(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """For each list of ids, the bytes of its tokens end to end."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=ids.is_null()), b"")
+
+
+def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The same merges for one piece. They wait in a heap, so a million bytes take no quadratic time."""
     size, rank_of = len(piece), ranks.get
     part_end, part_before = list(range(1, size + 2)), list(range(-1, size))
     waiting = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
@@ -39,35 +109,3 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         if end < size and (rank := rank_of(piece[start : part_end[end]])) is not None:
             heapq.heappush(waiting, (rank, start, part_end[end]))
     return [ranks[piece[start:end]] for start, end in enumerate(part_end[:size]) if end]
-
-
-class PieceEncoder(dict):
-    """Maps pre-tokens to their ids, packed as 32-bit numbers, and remembers a bounded number of them."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        super().__init__()
-        self._ranks = ranks
-        self.split = regex.compile(pattern).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_pairs(piece.encode(), self._ranks)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = packed
-        return packed
-
-    def encode(self, pieces: Iterable[str]) -> bytes:
-        """The packed ids of consecutive pre-tokens."""
-        return b"".join(map(self.__getitem__, pieces))
-
-
-def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
-    """Packed ids as an Arrow column with a list for each."""
-    return lists(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
-
-
-def token_table(ranks: Mapping[bytes, int]) -> pa.Array:
-    """The bytes of each token, at the place of its id. An id without a token has none."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from labourtide.llm import bpe, jaccard, mixing, personal_data, quality, repeats, token_counts
 from labourtide.llm.batches import batch_function, utf8
+from labourtide.llm.byte_pairs import BytePairs
 from labourtide.llm.identifier_rules import RULES
 from labourtide.llm.line_features import TEXT_COUNTS
+from labourtide.llm.neighbours import PermutationIndex
 from labourtide.llm.vocabularies import read_piece_scores, read_ranks, tokenizer_file
 from labourtide.sources.warehouse import Warehouse
 
@@ -31,6 +33,11 @@ TRAINING_MIX = mixing.Recipe(
 )
 
 
+def byte_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
+    """The byte-level vocabulary that we train with, from the given folder or from ``TOKENIZER_DIR``."""
+    return read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizers))
+
+
 def document_token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The words and unigram tokens of each document, for sizing a training run."""
     scores = read_piece_scores(tokenizer_file(PIECE_VOCABULARY, tokenizers))
@@ -89,10 +96,10 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
-    ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizers))
+    vocabulary = BytePairs(byte_ranks(tokenizers))
     docs = Warehouse(spark, source).read("documents").select("doc_id", "text")
-    ids_digest = batch_function(spark, lambda: _digest_ids, "string")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    ids_digest = batch_function(spark, _digest_ids, "string")
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
@@ -100,6 +107,12 @@ def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
     )
 
 
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest neighbours among all ``embeddings`` of every hundredth one, as a probe of the embedding."""
+    vectors = Warehouse(spark, source).read("embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def _digest_ids(ids: pa.ListArray) -> pa.Array:
     values = ids.values.to_numpy().astype("<u4")
     digests = [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(ids.offsets.to_pylist())]

@@ -50,7 +50,7 @@ def judge_documents(docs: DataFrame, model: ChainModel = UNTRAINED, rules: Quali
     def label_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_label_lines(texts[block], model) for block in text_blocks(texts)])
 
-    found = batch_function(docs.sparkSession, lambda: label_batch, _LABELLED)(utf8())
+    found = batch_function(docs.sparkSession, label_batch, _LABELLED)(utf8())
     n_words = found["n_words"]
     base_failed = (n_words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_percent * n_words)
     content_share = found["content_chars"] / F.greatest(found["word_chars"], F.lit(1))
@@ -85,7 +85,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20
         runs = [_middle(lines.features[start:end], max_lines).ravel() for start, end in pairwise(lines.bounds)]
         return pa.array(runs, pa.list_(pa.float64()))
 
-    run = batch_function(docs.sparkSession, lambda: line_runs, "array<double>")(utf8())
+    run = batch_function(docs.sparkSession, line_runs, "array<double>")(utf8())
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select(F.xxhash64("doc_id").alias("place"), run.alias("run"), "quality")
     rows = [row for row in sample.orderBy("place", "run").limit(max_documents).collect() if row.run]

@@ -69,7 +69,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     result = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
     given = F.struct(utf8().alias("text"), F.col("removed_spans").alias("spans"))
-    done = batch_function(docs.sparkSession, lambda: cut_batch, result)(given)
+    done = batch_function(docs.sparkSession, cut_batch, result)(given)
     return attach(docs, spans, "removed_spans").withColumns({field.name: done[field.name] for field in _CUT})
 
 

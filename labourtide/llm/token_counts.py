@@ -5,14 +5,14 @@ distinct words into a trie, and works out the forward score of a node once for a
 """
 
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from labourtide.llm.batches import batch_function, sums_between, text_of
+from labourtide.llm.batches import Convert, sums_between, task_function, text_of
 
 WORD_START = "▁"
 # Costs are whole millionths of a nat, so that equal sums tie exactly.
@@ -98,9 +98,9 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], max_nodes: int =
     """
     endings = docs.sparkSession.sparkContext.broadcast(ending_costs(scores))
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def start_task() -> Convert:
         trie = PrefixTrie(endings.value, max_nodes)
         return lambda texts: _count_batch(texts, trie)
 
-    counts = batch_function(docs.sparkSession, start_task, "n_words bigint, n_tokens bigint")(text_of())
+    counts = task_function(docs.sparkSession, start_task, "n_words bigint, n_tokens bigint")(text_of())
     return docs.withColumns({"n_words": counts["n_words"], "n_tokens": counts["n_tokens"]})

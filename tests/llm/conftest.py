@@ -3,13 +3,12 @@ import pytest
 import tiktoken
 
 from labourtide.llm.byte_pairs import SPLIT_PATTERN
-from labourtide.llm.jobs import BYTE_VOCABULARY
-from labourtide.llm.vocabularies import read_ranks, tokenizer_file
+from labourtide.llm.jobs import byte_ranks
 
 
 @pytest.fixture(scope="session")
 def ranks():
-    return read_ranks(tokenizer_file(BYTE_VOCABULARY))
+    return byte_ranks()
 
 
 @pytest.fixture(scope="session")

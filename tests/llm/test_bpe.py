@@ -6,42 +6,52 @@ import pytest
 from pyspark.sql import functions as F
 
 from labourtide.llm import bpe, jobs
-from labourtide.llm.byte_pairs import PieceEncoder, id_lists
+from labourtide.llm.byte_pairs import BytePairs
 from labourtide.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents
 
 AWKWARD = ["'s", "'ll", "'", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "!", "12", "é", "梦", "🙂", "the"]
 
 
-def test_pieces_merge_as_in_tiktoken(ranks, library_encoder):
-    rng, encoder = random.Random(0), PieceEncoder(ranks)
+@pytest.fixture(scope="module")
+def vocabulary(ranks):
+    return BytePairs(ranks)
+
+
+def test_pieces_merge_as_in_tiktoken(vocabulary, library_encoder):
+    rng = random.Random(0)
     texts = ["".join(rng.choices([*AWKWARD, "a", "aa", "ing"], k=size % 40)) for size in range(3000)]
-    found = id_lists([encoder.encode(encoder.split(text)) for text in texts])
+    texts += ["".join(rng.choices("aeinst", k=size)) for size in range(200)] + ["=" * size for size in range(200)]
+    found = vocabulary.encode(map(vocabulary.pattern.findall, texts))
     assert found.to_pylist() == list(map(library_encoder.encode_ordinary, texts))
 
 
 @pytest.mark.parametrize("chunk_chars, overlap", [(8, 6), (40, 24), (32_768, 256)])
-def test_any_chunking_gives_the_ids_of_the_whole_text(spark, ranks, library_encoder, chunk_chars, overlap):
+def test_any_chunking_gives_the_ids_of_the_whole_text(spark, vocabulary, library_encoder, chunk_chars, overlap):
     rng = random.Random(chunk_chars)
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 12_000), f"{prose(2, 30)}{' ' * 300}{prose(3, 30)}", "z" * 70_000]
     texts += ["".join(rng.choices(AWKWARD, k=size)) for size in range(150)]
-    encoded = bpe.encode(documents(spark, texts), ranks, chunk_chars=chunk_chars, overlap=overlap)
+    encoded = bpe.encode(documents(spark, texts), vocabulary, chunk_chars=chunk_chars, overlap=overlap)
     expected = [(library_encoder.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
-    assert by_id(bpe.decode(encoded, ranks), "token_ids", "decoded") == expected
+    assert by_id(bpe.decode(encoded, vocabulary), "token_ids", "decoded") == expected
+
+
+def test_a_batch_of_empty_texts(vocabulary):
+    assert vocabulary.encode([[], []]).to_pylist() == [[], []]
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark, ranks, library_encoder):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, vocabulary, library_encoder):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40))]
     extra = {name: F.lit("mine") for name in ("token_ids", "_row", "row", "chunk", "_ids")}
-    encoded = bpe.encode(rows_as_documents(spark, rows).withColumns(extra), ranks, chunk_chars=64, overlap=32)
+    encoded = bpe.encode(rows_as_documents(spark, rows).withColumns(extra), vocabulary, chunk_chars=64, overlap=32)
     expected = [(library_encoder.encode_ordinary(text), "mine", "mine") for _, text in rows]
     assert by_id(encoded, "token_ids", "_row", "chunk") == expected
-    assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
+    assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_decoding_keeps_raw_bytes_and_nulls(spark, ranks):
+def test_decoding_keeps_raw_bytes_and_nulls(spark, ranks, vocabulary):
     rows = enumerate([[ranks[b"\xc3"]], None, [], [ranks[b"a"], None]])
-    decoded = bpe.decode(small_frame(spark, rows, "doc_id bigint, token_ids array<int>"), ranks)
+    decoded = bpe.decode(small_frame(spark, rows, "doc_id bigint, token_ids array<int>"), vocabulary)
     assert by_id(decoded, "decoded") == [b"\xc3", None, b"", None]
 
 
