@@ -46,7 +46,8 @@ class BytePairs:
         data, bounds = flat_bytes(pieces)
         as_token = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
         lengths = np.diff(bounds) * (as_token < 0)
-        done = [(np.flatnonzero(as_token >= 0), as_token[as_token >= 0, None]), *self._merge_short(data, bounds, lengths)]
+        whole = np.flatnonzero(as_token >= 0)
+        done = [(whole, as_token[whole, None]), *self._merge_short(data, bounds, lengths)]
         for place in np.flatnonzero(lengths > _SHORT_PIECE):
             done.append(([place], np.array([_merge_long(pieces[place].as_py(), self._ranks)], np.int32)))
         places, tables = zip(*done)

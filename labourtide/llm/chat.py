@@ -62,7 +62,8 @@ def format_conversations(
     and texts are empty, and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
     number = F.col("turn").cast("long")
-    turn = F.struct(number.isNull(), number, *(F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text")))
+    said = (F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text"))
+    turn = F.struct(number.isNull(), number, *said)
     part = F.coalesce(F.floor(number / part_turns), F.lit(_LAST_PART))
     gathered = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     render = partial(_format_batch, BytePairs(ranks, specials=MARKERS), frozenset(trained))
@@ -110,8 +111,8 @@ def _format_batch(vocabulary: BytePairs, trained: Collection[str], conversations
     edge_tokens = np.searchsorted(offsets, loss_edges)
     mask = np.cumsum(np.bincount(edge_tokens, minlength=len(offsets)))[:-1] % 2 == 1
     ends = (offsets[1:] - np.repeat(offsets[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-    fields = {"text": pa.array(texts), "token_ids": ids, "token_ends": lists(ends, bounds), "loss_mask": lists(mask, bounds)}
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    fields = [pa.array(texts), ids, lists(ends, bounds), lists(mask, bounds)]
+    return pa.StructArray.from_arrays(fields, ["text", "token_ids", "token_ends", "loss_mask"])
 
 
 def _pre_tokens(text: str, vocabulary: BytePairs) -> list[str]:

@@ -20,4 +20,5 @@ def document_key() -> Column:
 def attach(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
     """Add a column from ``findings``, which has a document key and a value per row. It is null where none is."""
     key = unused_name("document", docs)
-    return join_lookup(docs.drop(into).withColumn(key, document_key()), findings.toDF(key, into), [key], "left").drop(key)
+    keyed = docs.drop(into).withColumn(key, document_key())
+    return join_lookup(keyed, findings.toDF(key, into), [key], "left").drop(key)

@@ -67,14 +67,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat both id and text, the one with the smallest other values stays.
     """
     fates = _classify(docs, similarity).groupBy("key", "root").count().where("key != root or count > 1")
-    stays = unused_name("stays", docs)
-    marked = attach(docs, store(fates.select("key", F.expr("key = root").alias("stays"))), stays)
+    fates, stays = store(fates.selectExpr("key", "key = root AS stays")), unused_name("stays", docs)
+    marked = attach(docs, fates, stays)
     single = marked.where(F.col(stays).isNull()).drop(stays)
-    if fates.where("key = root").isEmpty():
+    if fates.where("stays").isEmpty():
         return single
-    row = F.struct(*(docs[index] for index in range(len(docs.columns))))
-    repeated = marked.where(stays).groupBy(document_key()).agg(F.min_by(row, F.to_json(row)).alias("row"))
-    return single.union(repeated.select("row.*"))
+    repeated = marked.where(stays).drop(stays).select(document_key().alias("key"), F.struct("*").alias("row"))
+    return single.union(repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:

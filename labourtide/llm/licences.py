@@ -65,12 +65,13 @@ def _scan(files: DataFrame) -> DataFrame:
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_licence_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
     title = F.split(F.regexp_replace(text_of(), r"\A\s+", ""), r"\n[ \t\r]*\n", 2)[0]
+    headers = let(F.lower(text_of()), _headers)
     return files.select(
         F.monotonically_increasing_id().alias("file"),
-        F.struct(*(files[place] for place, name in enumerate(files.columns) if name not in ("text", *OUTPUTS))).alias("row"),
+        F.struct("*").dropFields("text", *OUTPUTS).alias("row"),
         F.when(F.size(steps) > 0, F.array_join(F.slice(steps, 1, F.size(steps) - 1), "/")).alias("directory"),
         is_licence_file.alias("is_licence_file"),
-        F.when(is_licence_file, F.array(text_of(), title)).otherwise(let(F.lower(text_of()), _headers)).alias("notices"),
+        F.when(is_licence_file, F.array(text_of(), title)).otherwise(headers).alias("notices"),
     )
 
 

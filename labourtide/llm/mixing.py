@@ -114,7 +114,8 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = leaves.where("capacity > 0").groupBy(path).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", total.cast("long"))
         parents = _share_among_siblings(nodes.withColumn("weight", weights[level]), above, level)
-    return leaves.join(parents, LEVELS, "left").select("leaf", "n_docs", "n_tokens", F.zeroifnull("budget").alias("budget"))
+    budgeted = leaves.join(parents, LEVELS, "left")
+    return budgeted.select("leaf", "n_docs", "n_tokens", F.zeroifnull("budget").alias("budget"))
 
 
 def _share_among_siblings(nodes: DataFrame, above: list[str], level: str) -> DataFrame:
@@ -147,7 +148,7 @@ def _prefix_ends(sizes: DataFrame, budgets: DataFrame, recipe: Recipe, keep: Kee
     quotas = quotas.select("leaf", epochs.alias("epochs"), remainder.alias("remainder"), shift.alias("shift"))
     placed = join_lookup(sizes, quotas.where("remainder > 0"), ["leaf"])
     placed = placed.withColumn("place", _place(F.col("identity"), F.col("epochs"), recipe))
-    placed = keep(placed.select("leaf", "remainder", "size", "place", F.expr("shiftright(place, shift)").alias("range")))
+    placed = keep(placed.selectExpr("leaf", "remainder", "size", "place", "shiftright(place, shift) AS range"))
     last_ranges = _where_budget_ends(placed, "range")
     last_places = _where_budget_ends(placed.drop("remainder").join(last_ranges, ["leaf", "range"]), "place")
     return quotas.join(last_places, "leaf", "left").select("leaf", "epochs", F.col("place").alias("cutoff"))

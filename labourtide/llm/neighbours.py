@@ -46,7 +46,12 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, folder: str | None = None, n_pivots: int = 1024, posted: int = 64, shard_size: int = 8192
+        cls,
+        vectors: DataFrame,
+        folder: str | None = None,
+        n_pivots: int = 1024,
+        posted: int = 64,
+        shard_size: int = 8192,
     ) -> "PermutationIndex":
         """Index every row under its ``posted`` nearest pivots, in a new folder.
 
@@ -75,7 +80,12 @@ class PermutationIndex:
         return cls(np.array(pivots, ndmin=2), spark.read.schema(_SHARD).parquet(f"{folder}/shards"))
 
     def search(
-        self, queries: DataFrame, k: int = 10, probed: int = 128, rerank_share: float = 0.15, block_bytes: int = 32 << 20
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        probed: int = 128,
+        rerank_share: float = 0.15,
+        block_bytes: int = 32 << 20,
     ) -> DataFrame:
         """Each query's ``k`` nearest other items found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -110,7 +120,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     not_zero = F.exists("embedding", lambda component: component != 0)
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite & not_zero)
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite & not_zero)
 
 
 def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
@@ -123,7 +133,8 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.n
     pivots = pivots - centre
     halved_squares = (pivots**2).sum(axis=1) / 2
     blocks = np.array_split(vectors, len(vectors) // 512 + 1)
-    return np.vstack([np.argsort(halved_squares - (block - centre) @ pivots.T)[:, :count].astype(np.int32) for block in blocks])
+    orders = (np.argsort(halved_squares - (block - centre) @ pivots.T) for block in blocks)
+    return np.vstack([order[:, :count].astype(np.int32) for order in orders])
 
 
 def _inverted_files(pivots: np.ndarray, posted: int, rows: pa.Table) -> pa.Table:

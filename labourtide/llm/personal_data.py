@@ -115,19 +115,20 @@ def _mentions(docs: DataFrame) -> DataFrame:
     def tokens(context: str) -> Column:
         return F.regexp_extract_all(F.lower(context), F.lit(rf"[{_LETTER}]++|\S"), 0)
 
-    candidates = F.when(F.col("text").rlike(_CANDIDATE_SIGN), F.transform(find_matches(text_of(), _CANDIDATE), describe))
+    candidates = F.when(text_of().rlike(_CANDIDATE_SIGN), F.transform(find_matches(text_of(), _CANDIDATE), describe))
     mentions = docs.select(document_key().alias("key"), "text").select("key", F.inline(candidates))
     mentions = mentions.where(F.length("value") >= _SHORTEST_VALUE).withColumns(
         {"before": tokens("before"), "after": tokens("after"), "kind": kind_of(F.col("value"))}
     )
-    far, near, following = F.try_element_at("before", F.lit(-2)), F.try_element_at("before", F.lit(-1)), F.get("after", 0)
-    slot = F.lit(" _")
+    far, near = (F.try_element_at("before", F.lit(-back)) for back in (2, 1))
+    slot, following = F.lit(" _"), F.get("after", 0)
     patterns = F.array(
         F.when(near.rlike(r"\p{L}"), F.concat(near, slot)),
         F.concat(far, F.lit(" "), near, slot),
         F.concat(near, slot, F.lit(" "), following),
     )
-    return mentions.select("key", "start", "end", "value", "kind", F.explode(F.array_compact(patterns)).alias("pattern"))
+    pattern = F.explode(F.array_compact(patterns))
+    return mentions.select("key", "start", "end", "value", "kind", pattern.alias("pattern"))
 
 
 def _trusted_patterns(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap, keep: Keep) -> DataFrame:

@@ -19,7 +19,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def double(totals: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda own, at: F.when(at < stride, own).otherwise(combine(own, totals[at - stride])))
+        return F.transform(
+            totals, lambda own, at: F.when(at < stride, own).otherwise(combine(own, totals[at - stride]))
+        )
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, double)
@@ -61,7 +63,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
     def rewrite(spans: Column, wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            units = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), units), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))

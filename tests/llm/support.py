@@ -5,7 +5,7 @@ import re
 
 from labourtide.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "one", "naïve 梦 🙂  x y\x1cz\x00", "a\n\n\nb\n", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "one", "naïve 梦 🙂 \xa0x\u2028y\x1cz\x00", "a\n\n\nb\n", "x" * 5000]
 
 
 def words_of(text):

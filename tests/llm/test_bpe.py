@@ -10,7 +10,7 @@ from labourtide.llm.byte_pairs import BytePairs
 from labourtide.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents
 
-AWKWARD = ["'s", "'ll", "'", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "!", "12", "é", "梦", "🙂", "the"]
+AWKWARD = ["'s", "'ll", "'", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "!", "12", "é", "梦", "🙂", "the"]
 
 
 @pytest.fixture(scope="module")

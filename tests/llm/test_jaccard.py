@@ -27,7 +27,8 @@ def classes_by_all_pairs(texts, width, percent):
     roots = list(range(len(sets)))
     for one, other in combinations(range(len(sets)), 2):
         smaller, larger = sorted((len(sets[one]), len(sets[other])))
-        if roots[one] != roots[other] and 100 * smaller >= percent * larger and are_similar(sets[one], sets[other], percent):
+        is_open = roots[one] != roots[other] and 100 * smaller >= percent * larger
+        if is_open and are_similar(sets[one], sets[other], percent):
             low, high = sorted((roots[one], roots[other]))
             roots = [low if root == high else root for root in roots]
     return list(zip(map(len, sets), roots))
@@ -65,7 +66,8 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     monkeypatch.setattr(shingles, "_LANE_SIZE", 5000)
     rng = random.Random(similarity.width)
-    texts = [*ODD_TEXTS, "ONE", "É", "é", "a b", "b a", "x" * 4999 + "y", prose(0, 30_000), edited(rng, prose(0, 30_000), 99)]
+    texts = [*ODD_TEXTS, "ONE", "É", "é", "a b", "b a", "x" * 4999 + "y"]
+    texts += [prose(0, 30_000), edited(rng, prose(0, 30_000), 99)]
     texts += [edited(rng, prose(1, 120), rng.randint(1, 4)) for _ in range(400)]
     texts += [" ".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(100)]
     for seed in range(2, 30):
@@ -80,7 +82,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
-    rows = [(5, first), (3, first + " more"), (None, first), (3, second), (3, second), (None, third), (7, None), (8, "")]
+    rows = [(5, first), (3, first + " more"), (None, first), *[(3, second)] * 2, (None, third), (7, None), (8, "")]
     docs = rows_as_documents(spark, rows).withColumns({name: F.lit(1) for name in ("key", "_stays", "row", "a.b")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

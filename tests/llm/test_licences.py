@@ -22,7 +22,8 @@ int main() { return 0; }"""
 
 
 def files(spark, rows):
-    return small_frame(spark, [(number, *row[:2]) for number, row in enumerate(rows)], "doc_id int, path string, text string")
+    numbered = [(number, *row[:2]) for number, row in enumerate(rows)]
+    return small_frame(spark, numbered, "doc_id int, path string, text string")
 
 
 def test_headers_are_recognised_wherever_they_stand(spark):
@@ -41,9 +42,10 @@ def test_headers_are_recognised_wherever_they_stand(spark):
 
 def test_files_inherit_from_the_nearest_ancestor(spark):
     mit, apache = "a/LICENSE", "a/vendor/lib/COPYING.txt"
+    titled = f"\n  Apache License\n  Version 2.0, January 2004\n\n{prose(1, 900)}"
     rows = [
         (mit, f"Copyright (c) Example\n\n{TEMPLATES['MIT'][-1]}", "MIT", "licence_file", mit),
-        (apache, f"\n  Apache License\n  Version 2.0, January 2004\n\n{prose(1, 900)}", "Apache-2.0", "licence_file", apache),
+        (apache, titled, "Apache-2.0", "licence_file", apache),
         ("a/odd/LICENSE", None, "unknown", "licence_file", "a/odd/LICENSE"),
         ("a/main.c", "", "MIT", "inherited", mit),
         ("a/main.c", "", "MIT", "inherited", mit),

@@ -56,8 +56,8 @@ def discoveries(frame):
 
 def test_rules_and_redaction_equal_plain_regular_expressions(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "🙂", "﻿", "\n", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+49 (30) 1234"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "00000000000000000001.2.3.4", "1.2.3." + "9" * 30]
+    parts = [*"_@.- 🙂\ufeff\n0", "a@b.c", "1.2.3.4", "256", "4111 1111 1111 1111", "+49 (30) 1234"]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 19 + "1.2.3.4", "1.2.3." + "9" * 30]
     texts += ["+4111111111119", "1 " * 50_000, "a@b" + ".c" * 50_000, "é me@example.org " * 5000]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(500)]
     found = find_personal_data(documents(spark, texts), settings=Bootstrap(min_confidence=1))
@@ -69,7 +69,8 @@ def test_rules_and_redaction_equal_plain_regular_expressions(spark):
 def test_trust_spreads_from_seeds_to_unseen_identifiers(spark):
     texts = [f"Please write to user{n}@example.org today." for n in range(600)]
     texts += [f"Write to fox_{n} now. My handle is fox_{n} there." for n in range(40)]
-    texts += ["🙂 Write to ann [at] example [dot] org!", "My handle is owl_77 here.", "We fly a B737-800 and write to all."]
+    texts += ["🙂 Write to ann [at] example [dot] org!", "My handle is owl_77 here."]
+    texts += ["We fly a B737-800 and write to all."]
     texts += [f"Order no {n}0042 is late." for n in range(30)] + ["Order no 10.0.0.1 is late."] * 100
     docs = documents(spark, texts)
     first_hand = {f"fox_{n}" for n in range(40)} | {"ann [at] example [dot] org"}
@@ -79,15 +80,16 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers(spark):
 
 def test_given_seeds_teach_a_kind_without_a_rule(spark):
     docs = documents(spark, [f"Patient code: PX-{n:04}" for n in range(32)])
-    seeds = small_frame(spark, [(f"PX-{n:04}", "patient") for n in range(27)] + [(None, None)], "value string, kind string")
-    assert list(map(tuple, trusted_patterns(docs, seeds, Bootstrap(rounds=1)).collect())) == [("code : _", "patient", 0.75)]
+    known = [(f"PX-{n:04}", "patient") for n in range(27)]
+    seeds = small_frame(spark, [*known, (None, None)], "value string, kind string")
+    assert trusted_patterns(docs, seeds, Bootstrap(rounds=1)).collect() == [("code : _", "patient", 0.75)]
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     docs = rows_as_documents(spark, [(1, "a@b.c"), (1, "a@b.c"), (None, "at 1.2.3.4")])
     found = find_personal_data(docs.withColumns({name: F.lit(7) for name in ("pii_spans", "key", "value", "start")}))
     expected = [[("email", 0, 5)], [("email", 0, 5)], [("ip", 3, 10)]]
-    assert [(list(map(tuple, spans)), key) for spans, key in by_id(found, "pii_spans", "key")] == [(e, 7) for e in expected]
+    assert by_id(found, "pii_spans", "key") == [(spans, 7) for spans in expected]
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
@@ -95,7 +97,8 @@ def test_job_reports_every_document_natively(spark, data_dir, shared_texts):
     def line(text):
         spans = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return *(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES), sha256(listed.encode()).hexdigest(), listed
+        counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
+        return *counts, sha256(listed.encode()).hexdigest(), listed
 
     report = jobs.personal_data_report(spark, data_dir)
     assert by_id(report, *report.columns[1:]) == [line(text) for _, text in sorted(shared_texts.items())]

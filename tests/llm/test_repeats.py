@@ -69,7 +69,7 @@ def test_index_grows_across_runs_and_merges_equal_levels(spark, tmp_path):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (3, prose(3, 80)), (None, prose(3, 80) + " end")]
-    docs = rows_as_documents(spark, rows).withColumns({name: F.lit(7) for name in ("key", "removed_spans", "_document")})
+    docs = rows_as_documents(spark, rows).withColumns(dict.fromkeys(["key", "removed_spans", "_document"], F.lit(7)))
     cleaned = repeats.remove_repeats(docs, batches=1)
     assert cuts(cleaned) == cut_by_counting_windows([text for _, text in rows], 200)
     assert by_id(cleaned, "key", "_document") == [(7, 7)] * 5
