@@ -24,7 +24,8 @@ def land_files(folder: str, layout: Layout, warehouse: Warehouse, settings: Sett
     def land(feed: Feed) -> Written:
         return warehouse.replace(feed.table, delimited.read_feed(warehouse.spark, folder, feed, layout, settings))
 
-    return run_together(warehouse.spark, [partial(land, feed) for feed in FEEDS])
+    with delimited.fixed_splits(warehouse.spark):
+        return run_together(warehouse.spark, [partial(land, feed) for feed in FEEDS])
 
 
 def ingest_exports(
@@ -53,7 +54,7 @@ def ingest_table_dumps(
     """
     dumps = archive.of_known_feeds(Warehouse(spark, source).read(TABLE_DUMPS))
     warehouse = Warehouse(spark, target)
-    with archive.unpacked(dumps, "dump_id", ["feed"]) as folder:
+    with archive.unpacked(dumps, None, ["feed"]) as folder:
         land_files(folder, DUMP, warehouse, settings)
     return deliveries.stack_feeds(warehouse.feeds())
 

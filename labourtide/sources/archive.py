@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labourtide.session import default_config, small_tasks
 from labourtide.sources import delimited, files
 from labourtide.sources.schemas import FEEDS
+from labourtide.sources.warehouse import Warehouse
 
 CHUNK_KEY = ["file_id", "feed", "release_date", "lines_before"]
 CHUNK_LINES = 5000
@@ -33,21 +34,30 @@ def release_dates(exports: DataFrame) -> list[date]:
 
 
 @contextmanager
-def unpacked(archive: DataFrame, file_key: str, folders: Sequence[str]) -> Iterator[str]:
+def unpacked(archive: DataFrame, file_key: str | None, folders: Sequence[str]) -> Iterator[str]:
     """A shared scratch folder that holds each distinct file, under a level of subfolders per column named.
 
     The bytes pass through Spark's text writer undecoded, so the files are committed like any other output,
-    on any file system. The only change is a line feed at the end of a file that had none.
+    on any file system. The only change is a line feed at the end of a file that had none. ``file_key`` names the
+    column by which a delivery can repeat an earlier one, if it can.
     """
     spark = archive.sparkSession
     text = delimited.without_final_newline(F.col("content")).cast("string")
-    distinct = archive.dropDuplicates([file_key]).select(*folders, text.alias("text"))
     with files.scratch_folder(spark) as folder:
-        with large_rows(spark):
-            distinct.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
+        with files.scratch_folder(spark) as notes, large_rows(spark):
+            distinct = each_file_once(archive, file_key, Warehouse(spark, notes)) if file_key else archive
+            writer = distinct.select(*folders, text.alias("text")).write.mode("append")
+            writer.option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
         yield folder
 
 
+def each_file_once(archive: DataFrame, file_key: str, scratch: Warehouse) -> DataFrame:
+    """Drop repeated deliveries. They are found from the ids alone, and while they are few only they are shuffled."""
+    repeated = scratch.hold_batch("repeated", archive.groupBy(file_key).count().where("count > 1").select(file_key))
+    copies = archive.join(repeated, file_key, "left_semi")
+    return archive.join(repeated, file_key, "left_anti").unionByName(copies.dropDuplicates([file_key]))
+
+
 def export_chunks(exports: DataFrame, size: int = CHUNK_LINES) -> DataFrame:
     """Cut each delivery into chunks of ``lines``; an empty file gives one empty chunk.
 

@@ -2,13 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labourtide.functions.numbers import parse_figure
-from labourtide.session import small_frame
+from labourtide.session import default_config, small_frame
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import files
 from labourtide.sources.schemas import Feed
@@ -21,9 +22,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A larger file is read in blocks by many tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -68,31 +66,39 @@ def read_feed(
     return parse_lines(lines, [feed]).where(layout.is_data(settings)).select(*feed.columns)
 
 
-def read_lines(spark: SparkSession, folder: str, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The lines after each file's heading, as column ``line``.
+def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The lines after each file's heading, as column ``line``. Files may be of any size, and compressed.
 
-    Spark's CSV reader cannot skip a preamble, so the lines are numbered here. An ordinary file is split inside
-    one task, with no shuffle.
+    Spark's CSV reader cannot skip a preamble. A first scan therefore counts the lines of every block, which tells
+    where in which block each heading ends, and a second drops the lines up to there. No line is shuffled. The
+    broadcast has a row per block, like Spark's own plan of the scan. Both scans must cut the files alike, which
+    ``fixed_splits`` ensures while executors come and go; otherwise the read fails.
     """
-    whole = spark.read.format("binaryFile").load(folder).where(F.col("length") <= whole_file_bytes)
-    numbered = whole.select(F.posexplode(split_lines(F.col("content"), layout)).alias("index", "line"))
-    ordinary = numbered.where(F.col("index") >= layout.heading_lines).select("line")
-    lines = ordinary.unionByName(_read_in_blocks(spark, folder, layout, whole_file_bytes))
-    return lines.select(without_carriage_return(F.col("line")).alias("line"))
-
-
-def _read_in_blocks(spark: SparkSession, folder: str, layout: Layout, above_bytes: int) -> DataFrame:
-    """The same for oversized files, over many tasks. Only a file's first block has to be numbered."""
-    text = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
-    is_first_block = F.col("_metadata.file_block_start") == 0
-    first_blocks = (
-        text.where(is_first_block)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("arrival"))
-        .withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("arrival")))
-        .where(F.col("line_no") > layout.heading_lines)
+    start = F.col("_metadata.file_block_start")
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        start.alias("start"),
+        F.xxhash64("_metadata.file_path", start).alias("block"),
+        F.monotonically_increasing_id().alias("arrival"),
+    )
+    blocks = lines.groupBy("file", "start").agg(F.min("arrival").alias("first"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("file").orderBy("start")) - F.col("size")
+    heading = (layout.heading_lines - lines_before).alias("heading")
+    blocks = blocks.select(F.xxhash64("file", "start").alias("block"), "first", "size", heading)
+
+    index = F.col("arrival") - F.col("first")
+    is_data = F.when(index.between(0, F.col("size") - 1), index >= F.col("heading"))
+    data = lines.join(F.broadcast(blocks), "block", "left").where(
+        is_data.otherwise(F.raise_error(f"The files in {folder} changed, or were cut differently, between two scans"))
     )
-    undecoded = first_blocks.select("value").unionByName(text.where(~is_first_block))
-    return undecoded.select(F.decode(F.col("value").cast("binary"), layout.encoding).alias("line"))
+    decoded = data.select(F.decode(F.col("value").cast("binary"), layout.encoding).alias("line"))
+    return decoded.select(without_carriage_return(F.col("line")).alias("line"))
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, how files are cut into tasks doesn't follow the number of live executors."""
+    return default_config(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
 
 
 def split_lines(content: Column, layout: Layout) -> Column:
@@ -132,6 +138,20 @@ def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def header_fields(content: Column, layout: Layout) -> Column:
+    """All fields of a file's header, however many it has. A file that ends before its header has none."""
+    heading = F.substring_index(content.cast("string"), "\n", layout.heading_lines).cast("binary")
+    line = F.try_element_at(F.split(F.decode(heading, layout.encoding), "\n"), F.lit(layout.heading_lines))
+    quoted = r'"((?:[^"]++|"")*+)"?'
+    fields = F.regexp_extract_all(without_carriage_return(line), F.lit(rf"\G({quoted}|[^,]*+)(?:,|\z)"))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{quoted}\z"), inner).otherwise(field)
+
+    return F.coalesce(F.transform(fields, unquoted), F.array())
+
+
 def write_dump(rows: DataFrame, folder: str, feed: Feed) -> None:
     """Replace a feed's dump files. The layout has one record per line, so line breaks become spaces."""
     fields = [

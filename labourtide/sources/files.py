@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and any that are missing above it."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new, uniquely named shared folder, and remove just that folder at the end of the block."""
