@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.session import small_frame
+from labourtide.session import estimated_bytes, small_frame
 
 _SAMPLE_FRACTION = 0.02
 # A key is hot if it would fill more than this part of an average partition, and is cut into pieces of that size.
@@ -72,7 +72,7 @@ def unused_name(name: str, *frames: DataFrame) -> str:
 
 def _is_small(frame: DataFrame) -> bool:
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:

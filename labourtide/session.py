@@ -84,6 +84,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size. It is that of the files for stored rows, and huge where unknown."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block a shuffle keeps a partition per core, however few bytes it has.
 

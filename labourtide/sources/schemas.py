@@ -5,6 +5,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+# What the statistics office calls each column in a file's header.
+_HEADER_NAMES = {
+    "unit": "Values",
+    "year_text": "Year",
+    "region_label": "Region (level 2) <all>",
+    "labour_status": "Work status <3>",
+    "sector_label": "Tätigkeitsfeld (grob)",
+    "age_label": "Altersstufe jünger/älter",
+    "thousands": "Number",
+    "note": "Annotations",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,6 +39,11 @@ class Feed:
         """The columns in file order. ``spare`` is the empty field after a line's last comma."""
         return ("unit", "year_text", "region_label", *self.labels, "thousands", "note", "spare")
 
+    @property
+    def header(self) -> list[str]:
+        """The names that a file's header should give, in order."""
+        return [_HEADER_NAMES[name] for name in self.columns if name in _HEADER_NAMES]
+
     @property
     def schema(self) -> str:
         """The raw table's schema: text as delivered, except for the figure."""
@@ -57,6 +74,14 @@ PANEL = "transformed_labour"
 SCORES = "recovery_scores"
 FORECAST = "model_output"
 
+PANEL_SCHEMA = (
+    "year int, region string, total_employed bigint, manufacturing_employed bigint, healthcare_employed bigint, "
+    "manufacturing_share double, healthcare_share double, pop_under_15 bigint, pop_working_age bigint, "
+    "pop_over_65 bigint, old_age_dependency_ratio double"
+)
+# Tables that have a folder for each value of a column, so that readers of a few values skip the rest.
+PARTITIONED_BY = {PANEL: "year"}
+
 INPUT_SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
     EXPORT_FILES: (

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from labourtide.session import new_run_folder, run_together, small_frame
 from labourtide.sources import files
-from labourtide.sources.schemas import FEEDS, INPUT_SCHEMAS, RawFeeds
+from labourtide.sources.schemas import FEEDS, INPUT_SCHEMAS, PANEL, PANEL_SCHEMA, PARTITIONED_BY, RawFeeds
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
         self.written: dict[str, Written] = {}
-        self._schemas: dict[str, StructType | str] = dict(INPUT_SCHEMAS)
+        self._schemas: dict[str, StructType | str] = {**INPUT_SCHEMAS, PANEL: PANEL_SCHEMA}
 
     def folder(self, name: str) -> str:
         """Where an output other than a plain Parquet table lies."""
@@ -49,10 +49,19 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A table's rows. The schema is inferred only if it is neither declared nor known from writing."""
-        reader = self.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(self.path(table))
+        if table not in self._schemas:
+            return self.spark.read.parquet(self.path(table))
+        schema = self._schemas[table]
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        if table in PARTITIONED_BY:
+            # Spark puts the column that names the folders last.
+            rows = rows.select((StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
+        return rows
+
+    def fingerprint(self, *tables: str) -> str:
+        """A digest of the names, sizes and times of some tables' files. No file is opened."""
+        listing = self.spark.read.load([self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True)
+        return listing.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
     def feeds(self) -> RawFeeds:
         """The three raw tables."""
@@ -68,7 +77,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a table's rows and schema."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        rows.write.parquet(self.path(table), "overwrite", PARTITIONED_BY.get(table))
         return self._report(table, rows.schema)
 
     def replace_in_catalog(self, table: str, rows: DataFrame) -> Written:
@@ -102,12 +111,12 @@ class Warehouse:
         """Add a batch of rows to a table. A batch that is written again replaces its earlier attempt."""
         rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
 
-    def read_appended(self, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """The rows that ``append_once`` has added, if any: all of them, or those ``before`` a batch."""
-        if before == 0 or not files.exists(self.spark, self.path(table)):
+    def read_appended(self, table: str, schema: StructType | str, batch: int | None = None) -> DataFrame:
+        """The rows that ``append_once`` has added, if any: all of them, or those of one ``batch``."""
+        path = self.path(table) if batch is None else f"{self.path(table)}/batch={batch}"
+        if not files.exists(self.spark, path):
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        return (rows.where(F.col("batch") < before) if before else rows).drop("batch")
+        return self.spark.read.schema(schema).parquet(path).drop("batch")
 
     def _report(self, table: str, schema: StructType) -> Written:
         """Note a new table's shape. Counting its rows reads only the Parquet footers."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from labourtide import Warehouse
 from labourtide.jobs import forecasts, marts, recovery, study
-from labourtide.operators.joins import narrowed_to
+from labourtide.operators import joins
+from labourtide.operators.joins import join_lookup, narrowed_to
 from labourtide.operators.ranking import number_rows, running_total
-from labourtide.plans import panel
+from labourtide.plans import panel, quality, scores
 from labourtide.session import materialize, new_run_folder
-from labourtide.sources import delimited
-from labourtide.sources.schemas import TOTAL, RawFeeds
+from labourtide.sources import archive, delimited
+from labourtide.sources.schemas import EXPORT_FILES, KNOWN_REGIONS, TOTAL, RawFeeds
 from tests.sample_tables import export_content
 from tests.support import configured, executed_plan
 
@@ -68,6 +69,20 @@ def test_salted_join_survives_losing_its_shuffle_half_way(spark, skewed_feeds):
     assert Counter(Counter(rows).values()) == {50_000: 1, 1: 100_000}
 
 
+def test_even_keys_are_not_salted_and_a_small_lookup_is_broadcast(spark):
+    facts, lookup = spark.range(1_000_000).selectExpr("id % 100 AS key"), spark.range(100).toDF("key")
+    assert "BroadcastHashJoin" in executed_plan(join_lookup(facts, lookup, ["key"]).groupBy().count())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "_salt" not in executed_plan(join_lookup(facts, lookup, ["key"]).groupBy().count())
+
+
+def test_every_hot_key_is_cut_into_pieces_by_its_size(spark):
+    facts = spark.range(3_000_000).selectExpr("if(id % 2 = 0, -1, id % 300) AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        *others, hottest = sorted(pieces for _, pieces in joins._hot_keys(facts, ["key"]))
+    assert len(others) == 150 and max(others) <= 5 and 450 < hottest < 550
+
+
 def test_rankings_split_a_run_of_equal_rows_and_a_hot_group(spark):
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr("if(id % 3 > 0, -1, id) AS key", "id")
     with configured(spark, AS_IF_LARGE):
@@ -116,11 +131,27 @@ def test_native_plans_without_products_or_global_windows(spark, odd_dir, job):
     assert not re.search(r"Window .*\n(.*\n){1,3}.*Exchange SinglePartition", plan)
 
 
-def test_ordinary_exports_are_parsed_once_and_not_shuffled(spark, tmp_path):
+def test_exports_are_parsed_once_and_only_their_line_counts_are_shuffled(spark, tmp_path):
     (tmp_path / "feed=total").mkdir()
     (tmp_path / "feed=total" / "export.csv").write_bytes(export_content(['"u","2019","Vale"']))
     plan = executed_plan(delimited.read_feed(spark, str(tmp_path), TOTAL, delimited.EXPORT))
-    assert shuffles(plan) == 0 and plan.count("from_csv") == 1
+    lines, _, counts = plan.partition("BroadcastQueryStage")
+    assert "FileScan text" in lines and shuffles(lines) == 0 and plan.count("from_csv") == 1
+    assert "value#" not in counts
+
+
+def test_only_repeated_deliveries_have_their_content_shuffled(spark, odd_dir):
+    distinct = archive.each_file_once(Warehouse(spark, odd_dir).read(EXPORT_FILES), "file_id", Warehouse(spark))
+    plan = executed_plan(distinct)
+    assert shuffles(plan) == 1 and plan.index("LeftAnti") < plan.index(" Exchange ") < plan.index("LeftSemi")
+
+
+def test_stored_panel_is_pruned_by_year_and_checked_in_two_scans(spark, odd_dir):
+    stored = marts.labour_panel(spark, odd_dir)
+    assert re.search(r"PartitionFilters: \[year#\d+ IN \(2019,2020,2023", executed_plan(scores.rebound_scores(stored)))
+    report = quality.panel_report(stored, Warehouse(spark, odd_dir).read(KNOWN_REGIONS))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[region#\d+,total_employed", plan)) == 2
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
