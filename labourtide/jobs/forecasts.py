@@ -79,7 +79,8 @@ def forecast_backtest(spark: SparkSession, source: str, settings: Settings = DEF
 
 def forecast_model_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published changepoint model against the straight line, by their errors and coverage in past years."""
-    return backtests.compare_models(_stored_totals(spark, source, settings), settings)
+    totals = materialize(_panel(spark, source, settings).select(*CELL, "total_employed"))
+    return backtests.compare_models(totals, settings)
 
 
 def ageing_outlook(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.operators.changepoint_trend import as_known_at, bend_margin, fit_trends, noise_margin, yearly_series
-from labourtide.operators.straight_trend import prediction, trend_sums, with_bounds
+from labourtide.operators.straight_trend import fit_line, prediction, with_bounds, yearly_points
 from labourtide.session import materialize, small_frame, small_tasks
 from labourtide.settings import DEFAULTS, Settings
 
@@ -19,32 +19,19 @@ def cutoff_years(settings: Settings = DEFAULTS) -> list[int]:
 
 def straight_hindcasts(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the straight forecast would have said at each cutoff and ``horizon``, beside the ``actual``."""
-    year, total, cutoffs = F.col("year"), F.col("total_employed"), cutoff_years(settings)
-    fits = [
-        F.struct(
-            F.lit(cutoff).alias("cutoff_year"), trend_sums("total_employed", f"year <= {cutoff}").alias("sums")
-        )
-        for cutoff in cutoffs
-    ]
-    actuals = [F.max(F.when(year == later, total)) for later in range(cutoffs[0] + 1, settings.last_year + 1)]
+    actual = F.expr("get(filter(points, point -> point.year = cutoff_year + horizon), 0).largest")
     return (
-        panel.groupBy("region")
-        .agg(F.array(*fits).alias("fits"), F.array(*actuals).alias("actuals"))
-        .select("region", "actuals", F.inline("fits"))
+        yearly_points(panel, "region", "total_employed")
+        .withColumn("cutoff_year", F.explode(F.lit(cutoff_years(settings))))
+        .withColumn("line", fit_line("filter(points, point -> point.year <= cutoff_year)"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(settings.horizon))))
-        .withColumn("year", F.col("cutoff_year") + F.col("horizon"))
-        .select(
-            "region",
-            "cutoff_year",
-            "horizon",
-            *prediction("sums"),
-            F.element_at("actuals", year - cutoffs[0]).alias("actual"),
-        )
+        .withColumn("actual", actual)
+        .select("region", "cutoff_year", "horizon", *prediction("line", "cutoff_year + horizon"), "actual")
     )
 
 
 def changepoint_hindcasts(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """As ``straight_hindcasts`` for the changepoint model, from a materialized total per region and year."""
+    """As ``straight_hindcasts`` for the changepoint model, from a materialized panel's totals, repeats included."""
     with small_tasks(totals.sparkSession):
         series = materialize(yearly_series(totals, "region", "total_employed"))
     trials = series.withColumn("cutoff_year", F.explode(F.lit(cutoff_years(settings)))).select(
@@ -56,12 +43,12 @@ def changepoint_hindcasts(totals: DataFrame, settings: Settings = DEFAULTS) -> D
         (F.col("year") - F.col("trial.cutoff_year")).alias("horizon"),
         *with_bounds(F.col("trend"), F.hypot(noise_margin(), bend_margin())),
     )
-    actuals = totals.withColumnRenamed("total_employed", "actual")
+    actuals = totals.groupBy("region", "year").agg(F.max("total_employed").alias("actual"))
     return fitted.where(F.col("horizon") > 0).join(actuals, ["region", "year"])
 
 
 def compare_models(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``accuracy`` of both models on the same cases, from a materialized total per region and year."""
+    """The ``accuracy`` of both models on the same cases, from a materialized panel's totals, repeats included."""
     straight, changepoint = (
         accuracy(hindcasts(totals, settings), settings).select(F.lit(model).alias("model"), "*")
         for model, hindcasts in (("straight", straight_hindcasts), ("changepoint", changepoint_hindcasts))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labourtide.operators.joins import join_lookups
 from labourtide.operators.ranking import running_total
-from labourtide.operators.straight_trend import prediction, trend_sums
+from labourtide.operators.straight_trend import fit_line, prediction, single_points
 from labourtide.plans import panel, scores, staging
 from labourtide.plans.quality import listed
 from labourtide.plans.staging import CELL, SECTOR_COUNTS
@@ -89,14 +89,14 @@ def revised_scores(totals: DataFrame, breakdown: DataFrame, settings: Settings =
 
 def revised_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The straight forecast from the stored totals, for regions with two observations or more."""
-    sums = F.col("sums")
+    n = F.col("line.n")
     return (
         in_force(totals)
         .groupBy("region")
-        .agg(trend_sums("total_employed").alias("sums"))
-        .where(sums.n >= 2)
+        .agg(fit_line(single_points("total_employed")).alias("line"))
+        .where(n >= 2)
         .withColumn("year", F.explode(F.lit(settings.forecast_years)))
-        .select("region", "year", sums.n.cast("int").alias("n_observations"), *prediction("sums"))
+        .select("region", "year", n.cast("int").alias("n_observations"), *prediction("line"))
     )
 
 
