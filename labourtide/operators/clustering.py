@@ -1,17 +1,12 @@
-"""K-means that starts from a given grouping and needs few passes over the data."""
+"""K-means that starts from a given grouping."""
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, list[float]]
 
-# Most cells per group in the grid that summarises the points.
-_GRID_CELLS = 40_000
-_GRID_STEPS_PER_DEVIATION = 4
-
 
 def refine_groups(
     points: DataFrame, features: Sequence[str], group: str, tolerance: float = 0.01, max_passes: int = 300
@@ -19,12 +14,11 @@ def refine_groups(
     """Improve the few numbered groups in column ``group`` by Lloyd's algorithm on standardised features.
 
     No step can raise the sum of squared distances, so the result is at least as tight as the start, which
-    ``pyspark.ml`` cannot be given. The many early steps move whole cells of a bounded grid. Passes over
-    ``points``, which should be materialized, then go on until at most a ``tolerance`` share of them is
-    nearer to another group's mean.
+    ``pyspark.ml`` cannot be given. Each step is one pass over ``points``, which should be materialized, and
+    collects only the centres. It stops once at most a ``tolerance`` share is nearer to another group's mean.
     """
     scaled = _standardised(points, features)
-    centres = _centres_on_grid(points, scaled, group, max_passes)
+    centres, _ = _regroup(points, scaled, F.col(group), F.col(group))
     if not centres:
         return points
     current = _nearest(scaled, centres)
@@ -47,27 +41,6 @@ def _standardised(points: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def _centres_on_grid(points: DataFrame, scaled: Sequence[str], group: str, max_steps: int) -> Centres:
-    """The group means after Lloyd's algorithm has run on grid cells, which widen away from the middle."""
-    edge = (int(_GRID_CELLS ** (1 / len(scaled))) - 1) // 2
-    cell = [
-        F.expr(f"greatest(-{edge}, least(rint(asinh({value}) * {_GRID_STEPS_PER_DEVIATION}), {edge}))")
-        for value in scaled
-    ]
-    cells = sorted(points.groupBy(group, *cell).agg(_mean(scaled), F.count("*").alias("n_points")).collect())
-    if not cells:
-        return {}
-    labels, means, sizes = (np.array([row[name] for row in cells]) for name in (group, "mean", "n_points"))
-    for _ in range(max_steps):
-        numbers = np.unique(labels)
-        centres = np.array([np.average(means[labels == n], 0, sizes[labels == n]) for n in numbers])
-        nearest = numbers[((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
-        if (nearest == labels).all():
-            break
-        labels = nearest
-    return dict(zip(numbers.tolist(), centres.tolist()))
-
-
 def _mean(scaled: Sequence[str]) -> Column:
     return F.array(*(F.expr(f"avg({value})") for value in scaled)).alias("mean")
 
@@ -86,5 +59,5 @@ def _regroup(points: DataFrame, scaled: Sequence[str], current: Column, proposed
         _mean(scaled), F.count("*").alias("n_points"), F.count_if(current != proposed).alias("n_moved")
     )
     rows = sorted(groups.collect())
-    moved_share = sum(row.n_moved for row in rows) / sum(row.n_points for row in rows)
+    moved_share = sum(row.n_moved for row in rows) / max(sum(row.n_points for row in rows), 1)
     return {row.number: row["mean"] for row in rows}, moved_share

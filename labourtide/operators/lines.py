@@ -11,7 +11,6 @@ from labourtide.functions.numbers import uniform_hash
 
 # P(K <= k) for a Poisson count with mean 1. The tail beyond the last entry is below 1e-9.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
-_BOOTSTRAP_BUCKETS = 2**15
 
 
 def line_fit(x: Column, y: Column) -> list[Column]:
@@ -102,24 +101,19 @@ def bootstrap_slopes(
 ) -> DataFrame:
     """The ``slope`` of each bootstrap ``replicate`` that has two distinct predictor values.
 
-    Points are summed into random buckets by their unique ``key``, and each bucket takes part in each replicate
-    a Poisson number of times (Hanley and MacGibbon, 2006). With this many buckets the slopes spread as if
-    single points were resampled, to within about 1%, but the cost of the replicates stops growing with the
-    data. Whole-number columns add up without rounding, so that the order of rows has no effect.
+    Each point takes part in each replicate a Poisson number of times (Hanley and MacGibbon, 2006), drawn from a
+    hash of its unique ``key``. A task reduces its points to one row of sums per replicate before any shuffle.
+    Whole-number columns add up without rounding, so that the order of rows has no effect.
     """
     x0, y0 = (F.lit(mean).cast("double") for mean in points.agg(F.avg(predictor), F.avg(outcome)).first())
-    x, y = F.col(predictor) - F.rint(x0), F.col(outcome) - F.rint(y0)
-    sums = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    buckets = points.groupBy(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_BOOTSTRAP_BUCKETS)).alias("bucket")).agg(
-        *(F.sum(term).alias(name) for name, term in sums.items()), F.min(x).alias("low"), F.max(x).alias("high")
-    )
-    covariance = "sum(times * n) * sum(times * xy) - sum(times * x) * sum(times * y)"
-    variance = "sum(times * n) * sum(times * xx) - sum(times * x) * sum(times * x)"
-    has_spread = "min(if(times > 0, low, NULL)) < max(if(times > 0, high, NULL))"
+    centred = points.select(key, (F.col(predictor) - F.rint(x0)).alias("x"), (F.col(outcome) - F.rint(y0)).alias("y"))
+    covariance = "sum(times) * sum(times * x * y) - sum(times * x) * sum(times * y)"
+    variance = "sum(times) * sum(times * x * x) - sum(times * x) * sum(times * x)"
+    has_spread = "min(if(times > 0, x, NULL)) < max(if(times > 0, x, NULL))"
     return (
-        buckets.repartition(points.sparkSession.sparkContext.defaultParallelism, "bucket")
+        centred.repartition(points.sparkSession.sparkContext.defaultParallelism, key)
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", uniform_hash(str(seed), "bucket", "replicate"))
+        .withColumn("draw", uniform_hash(str(seed), key, "replicate"))
         .withColumn("times", F.expr(" + ".join(f"double(draw > {step}D)" for step in _POISSON_CDF)))
         .groupBy("replicate")
         .agg(F.expr(f"if({has_spread}, try_divide({covariance}, {variance}), NULL) AS slope"))
