@@ -11,21 +11,31 @@ from labourtide.functions.numbers import round_whole
 from labourtide.plans.scores import percent_change
 from labourtide.settings import DEFAULTS, Settings
 
-# A larger change of the logarithm within a year is a slipped decimal point or a new boundary, not growth.
-PLAUSIBLE_GROWTH = 0.25
-
 # Weight of the common growth, in years of a region's own, where the data can't tell.
 _DEFAULT_PRIOR_YEARS = 1.0
-_PERSISTENCE_GRID = np.linspace(0, 0.95, 951)
+_PERSISTENCE_GRID = np.linspace(0.2, 1, 801)
+# A fit is poor if it misses the yearly means by this many standard errors, and by more than rounding could.
+_POOR_FIT_ERRORS = 3
+_NEGLIGIBLE_MISFIT = 1e-4
+
 
+def yearly_growth(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each region's logarithmic ``growth`` since the year before, from one total per region and year.
 
-def yearly_growth(totals: DataFrame) -> DataFrame:
-    """Each region's logarithmic ``growth`` since the year before, from one total per region and year."""
+    A year far from its region's median is likelier a slipped decimal point than growth, so the further it lies
+    beyond ``plausible_growth``, the less of its departure counts. A region that always grows fast keeps its
+    history. The median includes two years without growth, or one slip would be all that a short series knows.
+    """
     years = Window.partitionBy("region").orderBy("year")
     level = F.log("total_employed")
     growth = F.when(F.lag("year").over(years) == F.col("year") - 1, level - F.lag(level).over(years))
     changes = totals.where(F.col("total_employed") > 0).select("region", "year", growth.alias("growth"))
-    return changes.where(F.abs("growth") < PLAUSIBLE_GROWTH)
+    ordered = F.sort_array(F.concat(F.collect_list("growth").over(Window.partitionBy("region")), F.lit([0.0, 0.0])))
+    usual = F.expr("(ordered[size(ordered) div 2] + ordered[(size(ordered) - 1) div 2]) / 2")
+    departure = F.col("growth") - usual
+    weight = F.least(F.try_divide(F.lit(settings.plausible_growth), departure) ** 2, F.lit(1.0))
+    changes = changes.dropna(subset=["growth"]).withColumn("ordered", ordered)
+    return changes.select("region", "year", (usual + departure * weight).alias("growth"))
 
 
 def _yearly_means(changes: DataFrame, column: str) -> dict[int, float]:
@@ -42,7 +52,7 @@ def pooled_forecast(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     origin = settings.last_year - settings.horizon
     year, total = F.col("year"), F.col("total_employed")
-    changes = yearly_growth(totals.where(year <= origin))
+    changes = yearly_growth(totals.where(year <= origin), settings)
     year_effects = _yearly_means(changes, "growth")
     effects = F.lit([year_effects.get(each, 0.0) for each in settings.years])
     excess = F.col("growth") - F.get(effects, year - settings.first_year)
@@ -84,39 +94,46 @@ class SeriesBreak(NamedTuple):
 
     Attributes:
         shock: The gap to the trend that opens in the shock year.
-        persistence: The share of that gap left after each further year.
+        persistence: Each year's recovery as a share of that of the year before.
         shift: The lasting step in the break year.
+        misfit: The root mean square by which the model misses the yearly means.
+        poor_fit: Whether that is more than their sampling error explains, so that the step is not to be trusted.
     """
 
     shock: float
     persistence: float
     shift: float
+    misfit: float = 0.0
+    poor_fit: bool = False
 
 
 def estimate_break(totals: DataFrame, settings: Settings = DEFAULTS) -> SeriesBreak | None:
     """Tell the step that the new questionnaire caused from the recovery that came in the same year.
 
-    A recovery closes the gap to the old trend a bit more every year, whereas the step happens once. Each
-    region's growth is set against its own mean before the shock, and both parts are fitted to the yearly
-    means of that excess. ``None`` without the shock year, the break year and two further years.
+    A recovery adds a little every year, at a steady or evenly slowing pace, whereas the step happens once. The
+    recovery's size is not tied to the shock's, so any part of the loss may last. Each region's growth is set against
+    its own mean before the shock, and all three parts are fitted to the yearly means of that excess. ``None``
+    without the shock year, the break year and three further years.
     """
     before = F.when(F.col("year") < settings.shock_year, F.col("growth"))
     excess = F.col("growth") - F.avg(before).over(Window.partitionBy("region"))
-    changes = yearly_growth(totals).withColumn("excess", excess)
-    means = _yearly_means(changes.where(F.col("year") >= settings.shock_year), "excess")
-    if settings.shock_year not in means or settings.break_year not in means or len(means) < 4:
+    changes = yearly_growth(totals, settings).withColumn("excess", excess).dropna(subset=["excess"])
+    yearly = changes.where(F.col("year") >= settings.shock_year).groupBy("year")
+    rows = sorted(yearly.agg(F.avg("excess"), F.var_pop("excess") / F.count("*")).collect())
+    if len(rows) < 5 or not {settings.shock_year, settings.break_year} <= {row.year for row in rows}:
         return None
 
-    years, observed = (np.array(values) for values in zip(*sorted(means.items())))
+    years, observed, variances = map(np.array, zip(*rows))
     since = years - settings.shock_year
+    tolerated = max(_POOR_FIT_ERRORS * float(np.sqrt(np.median(variances))), _NEGLIGIBLE_MISFIT)
 
-    def fit(persistence: float) -> tuple[float, SeriesBreak]:
-        closing = np.where(since == 0, 1.0, (persistence - 1) * persistence ** np.maximum(since - 1, 0))
-        design = np.column_stack([closing, years == settings.break_year])
-        shock, shift = np.linalg.lstsq(design, observed)[0].tolist()
-        return np.sum((observed - design @ (shock, shift)) ** 2), SeriesBreak(shock, persistence, shift)
+    def fit(persistence: float) -> SeriesBreak:
+        design = np.column_stack([since == 0, (since > 0) * persistence**since, years == settings.break_year])
+        shock, _, shift = weights = np.linalg.lstsq(design, observed)[0].tolist()
+        misfit = float(np.sqrt(np.sum((observed - design @ weights) ** 2) / (len(years) - 4)))
+        return SeriesBreak(shock, persistence, shift, misfit, misfit > tolerated)
 
-    return min(map(fit, _PERSISTENCE_GRID.tolist()))[1]
+    return min(map(fit, _PERSISTENCE_GRID.tolist()), key=lambda found: found.misfit)
 
 
 def comparable_totals(totals: DataFrame, found: SeriesBreak | None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,3 +158,9 @@ def rescore_across_break(comparable: DataFrame, settings: Settings = DEFAULTS) -
         percent_change("total_recovery", "total_baseline", "total_baseline").alias("recovery_score"),
         percent_change("adjusted_recovery", "adjusted_baseline", "adjusted_baseline").alias("adjusted_score"),
     ).withColumn("verdict_changed", (F.col("recovery_score") > 0) != (F.col("adjusted_score") > 0))
+
+
+def with_fit(rescored: DataFrame, found: SeriesBreak | None) -> DataFrame:
+    """Add how well the model behind the shift fits: its ``misfit``, in percent, and ``poor_fit``."""
+    misfit, poor_fit = (found.misfit * 100, found.poor_fit) if found else (None, None)
+    return rescored.withColumns({"misfit": F.lit(misfit).cast("double"), "poor_fit": F.lit(poor_fit).cast("boolean")})

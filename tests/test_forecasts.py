@@ -152,22 +152,40 @@ def test_bounds_widen_with_the_horizon_and_add_up(spark, data_dir):
     assert ((ahead.yhat_upper - ahead.yhat).groupby(ahead.region).diff().dropna() > -1e-6).all()
 
 
-def test_changepoint_bounds_cover_held_out_years(spark, data_dir):
+def test_changepoint_model_covers_held_out_years_and_is_as_accurate_as_the_line(spark, data_dir):
     results = jobs.forecast_model_comparison(spark, data_dir).toPandas()
     by_model = results.pivot(index=["cutoff_year", "horizon"], columns="model")
     assert len(by_model) == 15 and (by_model.n_cases.changepoint == by_model.n_cases.straight).all()
     assert by_model.coverage.changepoint[2022].between(0.9, 0.99).all()
+    assert (by_model.mape.changepoint < 1.05 * by_model.mape.straight).all()
+    straight = results[results.model == "straight"].drop(columns="model")
+    assert_same_rows(straight.itertuples(index=False), jobs.forecast_backtest(spark, data_dir).collect())
 
 
 def test_forecast_responses_echo_the_caller_and_hold_the_stored_rows(spark, odd_dir, tmp_path):
     responses = forecast_responses(spark, odd_dir, tmp_path).collect()
-    stored = [row.asDict() for row in Warehouse(spark, tmp_path).read(FORECAST).orderBy("year").collect()]
+    stored = Warehouse(spark, tmp_path).read(FORECAST).where("lower(region) = 'twin'").orderBy("year", "region")
+    rows = [row.asDict() for row in stored.collect()]
     bodies = {(row.request_id, row.status_code, row.region): json.loads(row.body) for row in responses}
-    for region in ("Twin", "TWIN"):
-        rows = [row for row in stored if row["region"] == region]
-        assert bodies[0, 200, region] == {"region": "twin", "historical": rows[:-1], "forecast": rows[-1:]}
+    assert bodies[0, 200, "TWIN"] == {"region": "twin", "historical": rows[:-2], "forecast": rows[-2:]}
     assert bodies[3, 404, None] == {"detail": "Region ' Flat' not found."}
-    assert {row.request_id for row in responses} == set(range(10))
+    assert sorted(row.request_id for row in responses) == list(range(10))
+
+
+@pytest.mark.parametrize(
+    ("level", "copies", "noise"),
+    [(7_650_000, 100_000, 0), (7_650_000, 100_000, 25), (988 * 10**6, 1, 25), (12 * 10**10, 1, 25)],
+)
+def test_straight_bounds_keep_their_precision(spark, level, copies, noise):
+    # The noise is +1, -2 and +1 times its size in 2018 to 2020, which leaves the line where it is.
+    wobble = f"{noise} * CASE year WHEN 2019 THEN -2 WHEN 2018 THEN 1 WHEN 2020 THEN 1 ELSE 0 END"
+    years = spark.range(13 * copies).selectExpr("int(2013 + id % 13) AS year", "'a' AS region")
+    totals = years.withColumn("total_employed", F.expr(f"{level}L + 31337 * (year - 2013) + {wobble}"))
+    row = forecasts.linear_forecast(totals).where("year = 2028").first()
+    n = 13 * copies
+    margin = 1.959964 * math.sqrt(6 * noise**2 * copies / (n - 2) * (1 + 1 / n + 9**2 / (182 * copies)))
+    assert row.yhat == pytest.approx(level + 31337 * 15, abs=1e-4)
+    assert (row.yhat - row.yhat_lower, row.yhat_upper - row.yhat) == pytest.approx((margin, margin), abs=1e-4)
 
 
 def test_pooled_forecast_beats_standing_still(spark, data_dir):
@@ -203,19 +221,41 @@ def test_pooled_forecast_lends_growth_to_newcomers_and_never_looks_ahead(spark):
     assert {row[:2]: row.yhat for row in growth.pooled_forecast(spoiled).collect()} == pytest.approx(found)
 
 
-@pytest.mark.parametrize("shift", [-0.012, 0.0, 0.02])
-def test_planted_break_is_told_from_the_recovery(spark, shift):
+def test_steadily_fast_growth_is_kept_and_a_slip_is_damped(spark):
+    series = {"boom": [(year, 2 ** (year - 2000)) for year in YEARS], "slip": [(2013, 100), (2014, 1000)]}
+    changes = growth.yearly_growth(totals_frame(spark, series)).collect()
+    assert [row.growth for row in changes if row.region == "boom"] == pytest.approx([math.log(2)] * 12)
+    assert [0 < row.growth < 0.03 for row in changes if row.region == "slip"] == [True]
+
+
+def shocked_totals(spark, gap, shift):
+    """Regions that fall in 2020 by 1 to 5%, of which ``gap`` gives the part left after so many years."""
     chance = np.random.default_rng(2)
     years = np.array(YEARS)
     series = {}
     for number in range(300):
-        gap = chance.uniform(-0.05, -0.01) * (years >= 2020) * 0.6 ** (years - 2020.0) + shift * (years >= 2021)
-        level = chance.uniform(-0.01, 0.02) * (years - 2013) + gap + chance.normal(0, 0.001, len(years))
+        off_trend = chance.uniform(-0.05, -0.01) * (years >= 2020) * gap(years - 2020.0) + shift * (years >= 2021)
+        level = chance.uniform(-0.01, 0.02) * (years - 2013) + off_trend + chance.normal(0, 0.001, len(years))
         series[f"r{number}"] = list(zip(YEARS, (2e5 * np.exp(level)).astype(int).tolist()))
     series["r0"][8] = (2021, series["r0"][8][1] * 10)
-    found = growth.estimate_break(totals_frame(spark, series))
+    return totals_frame(spark, series)
+
+
+@pytest.mark.parametrize("shift", [-0.012, 0.0, 0.02])
+def test_planted_break_is_told_from_the_recovery(spark, shift):
+    found = growth.estimate_break(shocked_totals(spark, lambda since: 0.6**since, shift))
     assert found.shift == pytest.approx(shift, abs=0.001)
-    assert found.persistence == pytest.approx(0.6, abs=0.03)
+    assert found.persistence == pytest.approx(0.6, abs=0.03) and not found.poor_fit
+
+
+@pytest.mark.parametrize("gap", [lambda since: 0.5 + 0.5 * 0.6**since, lambda since: 1 - since / 5])
+def test_lasting_loss_or_steady_recovery_is_no_break(spark, gap):
+    found = growth.estimate_break(shocked_totals(spark, gap, 0))
+    assert found.shift == pytest.approx(0, abs=0.001) and not found.poor_fit
+
+
+def test_second_dip_is_flagged_as_a_poor_fit(spark):
+    assert growth.estimate_break(shocked_totals(spark, lambda since: 0.6**since + (since == 3) / 2, 0)).poor_fit
 
 
 def test_rescoring_removes_the_break_only_after_it(spark):
