@@ -7,6 +7,7 @@ from labourtide.plans import audits, growth, panel, profile, scores
 from labourtide.plans.staging import CELL
 from labourtide.session import materialize
 from labourtide.settings import DEFAULTS, Settings
+from labourtide.sources.schemas import KNOWN_REGIONS
 from labourtide.sources.warehouse import Warehouse
 
 COMPARABLE_TOTALS = "comparable_totals"
@@ -29,9 +30,10 @@ def score_definitions_compared(spark: SparkSession, source: str, settings: Setti
 
 def lineage_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recovery scores with renamed regions joined up, so that a new name doesn't cost a region its score."""
-    feeds = Warehouse(spark, source).feeds()
+    inputs = Warehouse(spark, source)
+    feeds = inputs.feeds()
     stored = materialize(panel.labour_panel(feeds, settings).select(*CELL, "total_employed", *panel.RATIOS))
-    return scores.lineage_scores(stored, audits.lineages(feeds.total), settings)
+    return scores.lineage_scores(stored, audits.lineages(feeds.total), inputs.read(KNOWN_REGIONS), settings)
 
 
 def milestone_sweep(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,5 +56,6 @@ def survey_break_adjustment(
 ) -> DataFrame:
     """Estimate the level shift from the changed questionnaire, publish totals without it, and rescore."""
     totals = materialize(unique_panel(spark, source, settings).select(*CELL, "total_employed"))
-    comparable = growth.comparable_totals(totals, growth.estimate_break(totals, settings), settings)
-    return growth.rescore_across_break(Warehouse(spark, target).store(COMPARABLE_TOTALS, comparable), settings)
+    found = growth.estimate_break(totals, settings)
+    comparable = Warehouse(spark, target).store(COMPARABLE_TOTALS, growth.comparable_totals(totals, found, settings))
+    return growth.with_fit(growth.rescore_across_break(comparable, settings), found)

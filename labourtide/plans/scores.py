@@ -148,8 +148,22 @@ def recovery_speed(unique: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def lineage_scores(panel: DataFrame, lineages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A stored panel's recovery scores, each renamed region being joined up under the first of its names."""
-    renamed = lineages.where(F.col("n_names") > 1).select("region", "lineage")
-    joined = join_lookup(panel, renamed, ["region"], "left")
-    return recovery_scores(joined.withColumn("region", F.coalesce("lineage", "region")), settings)
+def lineage_scores(
+    panel: DataFrame, lineages: DataFrame, known_regions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A stored panel's recovery scores with renamed regions joined up, each with its ``lineage``.
+
+    The score goes to every name of a lineage that is still listed. If none is, it goes to the one used last.
+    """
+    renamed = materialize(lineages.where(F.col("n_names") > 1).select("region", "lineage"))
+    joined = join_lookup(panel, renamed, ["region"], "left").withColumn("region", F.coalesce("lineage", "region"))
+    scored = recovery_scores(joined, settings)
+
+    last_years = panel.groupBy("region").agg(F.max("year").alias("last"))
+    listed = known_regions.select("region", F.lit(True).alias("is_listed"))
+    names = renamed.join(last_years, "region", "left").join(listed, "region", "left")
+    latest = F.min_by("region", F.struct(F.isnull("last"), -F.col("last"), "region"))
+    unlisted = names.groupBy("lineage").agg(F.when(F.count("is_listed") == 0, latest).alias("name")).dropna()
+    labels = unlisted.union(names.where("is_listed").select("lineage", "region"))
+    labelled = scored.withColumn("lineage", F.col("region")).join(labels, "lineage", "left")
+    return labelled.withColumn("region", F.coalesce("name", "region")).select(*scored.columns, "lineage")
