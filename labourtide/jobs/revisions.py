@@ -1,21 +1,22 @@
 """Applying revised totals to stored tables, in place of a full reload.
 
 The first run with a target stores the figures of the raw tables there, and later runs only apply revisions.
-After the next full reload, start again with a new target.
+When the raw tables' files have changed, as after a reload, their figures are stored anew under the revisions
+already applied, and whatever was derived from them is rebuilt.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labourtide.operators.joins import narrowed_to
 from labourtide.plans import panel, revisions
 from labourtide.plans.staging import CELL
 from labourtide.session import run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.keyed_table import KeyedTable
-from labourtide.sources.schemas import REVISIONS, TOTAL
+from labourtide.sources.schemas import AGE, REVISIONS, SECTOR, TOTAL
 from labourtide.sources.warehouse import Warehouse
 
 TOTALS = "revised_totals"
@@ -26,20 +27,28 @@ REVISED_FORECAST = "revised_forecast"
 HISTORY = "revision_history"
 
 
-def _open_cells(warehouse: Warehouse, name: str, first_rows: DataFrame) -> KeyedTable:
-    table = KeyedTable(warehouse, name, CELL, first_rows.schema)
-    table.create(first_rows)
+def _open_cells(
+    warehouse: Warehouse, name: str, rows: DataFrame, origin: str, settings: Settings, keeping: Column | None = None
+) -> KeyedTable:
+    table = KeyedTable(warehouse, name, CELL, rows.schema, buckets=settings.region_buckets)
+    table.create(rows, origin, keeping)
     return table
 
 
 def open_totals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> KeyedTable:
-    """The stored totals, which start as those of the raw feed in ``inputs``."""
-    return _open_cells(warehouse, TOTALS, revisions.base_totals(inputs.read(TOTAL.table), settings))
+    """The stored totals: those of the raw feed now in ``inputs``, wherever no revision has been applied."""
+    base = revisions.base_totals(inputs.read(TOTAL.table), settings)
+    return _open_cells(warehouse, TOTALS, base, inputs.fingerprint(TOTAL.table), settings, F.isnotnull("revision_id"))
+
+
+def _open_breakdowns(inputs: Warehouse, warehouse: Warehouse, settings: Settings) -> KeyedTable:
+    origin = inputs.fingerprint(SECTOR.table, AGE.table)
+    return _open_cells(warehouse, BREAKDOWNS, panel.breakdowns(inputs.feeds(), settings), origin, settings)
 
 
 def apply_winners(totals: KeyedTable, batch: DataFrame) -> None:
     """Step: of a stored batch of winners, merge in those newer than the totals, so order and repeats don't matter."""
-    totals.merge(revisions.superseding(batch, narrowed_to(totals.read(), batch, CELL)))
+    totals.merge(revisions.superseding(batch, totals.read_for(batch, CELL)))
 
 
 class RegionTable:
@@ -58,7 +67,7 @@ class RegionTable:
         self._sources = (totals, *others)
         rows = derive(*(source.read() for source in self._sources))
         self._table = KeyedTable(warehouse, name, ["region"], rows.schema)
-        self._table.create(rows)
+        self._table.create(rows, "-".join(source.origin for source in self._sources))
 
     def revise(self, winners: DataFrame) -> None:
         """Apply winning revisions to the totals, and derive the rows of their regions anew.
@@ -68,7 +77,7 @@ class RegionTable:
         """
         batch = self.warehouse.hold_batch(self.name, winners)
         apply_winners(self._totals, batch)
-        affected = (narrowed_to(source.read(), batch, ["region"]) for source in self._sources)
+        affected = (source.read_for(batch, ["region"]) for source in self._sources)
         self._table.merge(self._derive(*affected), scope=batch.select("region").distinct())
 
     def read(self) -> DataFrame:
@@ -77,12 +86,12 @@ class RegionTable:
 
 
 def open_scores(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> RegionTable:
-    """The recovery scores of the stored totals. The sector and age feeds are summed on the first run only."""
+    """The recovery scores of the stored totals. The sector and age feeds are summed only when they change."""
     totals, breakdown = run_together(
         warehouse.spark,
         [
             lambda: open_totals(inputs, warehouse, settings),
-            lambda: _open_cells(warehouse, BREAKDOWNS, panel.breakdowns(inputs.feeds(), settings)),
+            lambda: _open_breakdowns(inputs, warehouse, settings),
         ],
     )
     derive = partial(revisions.revised_scores, settings=settings)

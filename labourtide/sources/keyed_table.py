@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labourtide.operators.joins import narrowed_to
 from labourtide.operators.reshape import stack
 from labourtide.session import small_frame
 from labourtide.sources import files
@@ -15,6 +16,8 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _FOLDED = "folded"
 _DELETED = "_deleted"
+_BUCKET = "bucket_of_"
+_ORIGINS = "_origins"
 _SNAPSHOT_AT_SHARE = 0.1
 
 
@@ -27,7 +30,8 @@ class KeyedTable:
     grown to a tenth of the table. Folders before the newest snapshot can be expired by a retention policy.
 
     A key holds one row or a handful, and the table has one writer at a time. The schema can be left out
-    once the table has been written.
+    once the table has been written. With several ``buckets``, snapshots and folds have a subfolder for each hash
+    bucket of the last key column, and ``read_for`` opens only those that a batch touches.
     """
 
     def __init__(
@@ -37,17 +41,36 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         max_changes: int = 16,
+        buckets: int = 1,
     ) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder(name)
         self.keys = list(keys)
         self.schema = schema or self._stored_schema()
         self.max_changes = max_changes
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first rows, unless an earlier run has."""
-        if not self._versions():
-            self._write(rows, _SNAPSHOT)
+        self.buckets = buckets
+
+    @property
+    def origin(self) -> str:
+        """What the table was last created from."""
+        notes = self._names_in(f"{self.folder}/{_ORIGINS}")
+        return notes[-1].partition("-")[2] if notes else ""
+
+    def create(self, rows: DataFrame, origin: str = "", keeping: Column | None = None) -> None:
+        """Store the table's first rows, unless an earlier run has stored those of the same ``origin``.
+
+        Rows of another origin replace the table, except for the stored rows for which ``keeping`` holds.
+        """
+        if self._versions():
+            if self.origin == origin:
+                return
+            self._note_origin("unfinished")
+            if keeping is not None:
+                kept = self.read().where(keeping)
+                rows = kept.unionByName(rows.join(kept, self.keys, "left_anti"))
+        self._write(rows, _SNAPSHOT)
+        if self.origin != origin:
+            self._note_origin(origin)
 
     def merge(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``, and delete the other keys in ``scope``."""
@@ -60,7 +83,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later merges don't affect the returned frame."""
-        snapshot, changes = self._parts()
+        return self._overlay(*self._parts())
+
+    def read_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows whose ``keys``, among them the table's last key column, occur in a stored batch."""
+        return narrowed_to(self._overlay(*self._parts(batch)), batch, keys)
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
         if changes is None:
             return snapshot
         untouched = snapshot.join(changes, self.keys, "left_anti").select(*self.schema.names)
@@ -73,18 +102,18 @@ class KeyedTable:
         else:
             self._write(changes.select(*self.schema.names, _DELETED), _FOLDED)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+    def _parts(self, batch: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The snapshot's rows, and each key's newest change since then, if there has been a merge."""
         versions = self._versions()
         if versions and versions[0].endswith(_SNAPSHOT):
-            snapshot = self._scan(versions.pop(0), self.schema)
+            snapshot = self._scan(versions.pop(0), self.schema, batch)
         else:
             snapshot = small_frame(self.spark, [], self.schema)
-        return snapshot, self._newest_changes(versions) if versions else None
+        return snapshot, self._newest_changes(versions, batch) if versions else None
 
-    def _newest_changes(self, versions: Sequence[str]) -> DataFrame:
+    def _newest_changes(self, versions: Sequence[str], batch: DataFrame | None) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(_DELETED, "boolean")
-        batches = [self._scan(version, schema).withColumn("_version", F.lit(version)) for version in versions]
+        batches = [self._scan(version, schema, batch).withColumn("_version", F.lit(version)) for version in versions]
         if len(batches) == 1:
             return batches[0]
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -92,9 +121,8 @@ class KeyedTable:
 
     def _versions(self) -> list[str]:
         """The complete folders that no later one has absorbed, oldest first."""
-        names = files.list_names(self.spark, self.folder) if files.exists(self.spark, self.folder) else []
         versions, needed = [], (_SNAPSHOT, _FOLDED, _CHANGES)
-        for name in reversed(names):
+        for name in reversed(self._names_in(self.folder)):
             if name.endswith(needed) and files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 versions.insert(0, name)
                 if name.endswith(_SNAPSHOT):
@@ -107,13 +135,42 @@ class KeyedTable:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"No keyed table at {self.folder}")
-        return self.spark.read.parquet(f"{self.folder}/{versions[-1]}").drop(_DELETED).schema
-
-    def _scan(self, version: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{version}")
+        return self.spark.read.parquet(f"{self.folder}/{versions[-1]}", recursiveFileLookup=True).drop(_DELETED).schema
+
+    def _names_in(self, folder: str) -> list[str]:
+        return files.list_names(self.spark, folder) if files.exists(self.spark, folder) else []
+
+    def _note_origin(self, origin: str) -> None:
+        notes = f"{self.folder}/{_ORIGINS}"
+        files.make_folder(self.spark, f"{notes}/{len(self._names_in(notes)):010d}-{origin}")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[-1]), F.lit(buckets))
+
+    def _scan(self, version: str, schema: StructType, batch: DataFrame | None) -> DataFrame:
+        """A folder's rows, or just those in a batch's buckets. Its subfolders say how many buckets it was cut into."""
+        paths = [f"{self.folder}/{version}"]
+        stored = [] if batch is None else [name for name in self._names_in(paths[0]) if name.startswith(_BUCKET)]
+        if stored:
+            column = stored[0].partition("=")[0]
+            touched = batch.select(self._bucket(int(column.removeprefix(_BUCKET)))).distinct().collect()
+            paths = [f"{paths[0]}/{name}" for name in {f"{column}={bucket}" for (bucket,) in touched} & set(stored)]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         versions = self._versions()
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number:010d}-{kind}")
+        path, column = f"{self.folder}/{number:010d}-{kind}", f"{_BUCKET}{self.buckets}"
+        if self.buckets == 1 or kind == _CHANGES:
+            _save(rows, path)
+            return
+        _save(rows.withColumn(column, self._bucket(self.buckets)).repartition(self.buckets, column), path, column)
+        if not any(name.startswith(_BUCKET) for name in self._names_in(path)):
+            # Without rows Spark has written no file, not even one that holds the schema.
+            _save(rows.limit(0), path)
+
+
+def _save(rows: DataFrame, path: str, folders: str | None = None) -> None:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, "overwrite", folders)

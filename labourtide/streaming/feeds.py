@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labourtide.plans import deliveries, panel, staging
 from labourtide.session import run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive
+from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import EXPORT_FILES, FEEDS, Feed, RawFeeds
 from labourtide.sources.warehouse import Warehouse
 from labourtide.streaming.runner import run_stream, upsert_stream
@@ -16,7 +18,7 @@ from labourtide.streaming.runner import run_stream, upsert_stream
 LANDED_CHUNKS = "landed_chunks"
 LIVE_PANEL = "live_panel"
 _FILE_SCHEMA = "file_id bigint, feed string, release_date date"
-_CHUNK_SCHEMA = f"{_FILE_SCHEMA}, lines_before int"
+_CHUNK_SCHEMA = f"{_FILE_SCHEMA}, lines_before int, landed_in bigint"
 
 
 def landed_table(feed: Feed) -> str:
@@ -29,20 +31,21 @@ def stream_export_landing(
 ) -> DataFrame:
     """Land export files as they arrive, each exactly once, and total what has landed per release and feed."""
     warehouse = Warehouse(spark, target)
+    ledger = KeyedTable(warehouse, LANDED_CHUNKS, archive.CHUNK_KEY, StructType.fromDDL(_CHUNK_SCHEMA))
 
     def land(batch: DataFrame, number: int) -> None:
         # The list of landed chunks is the stream's only memory. A repeated batch must not find itself in it.
-        earlier = warehouse.read_appended(LANDED_CHUNKS, _CHUNK_SCHEMA, before=number)
+        earlier = ledger.read().where(F.col("landed_in") < number)
         delivered = archive.distinct_chunks(archive.export_chunks(batch))
         new = warehouse.hold_batch(LANDED_CHUNKS, delivered.join(earlier, archive.CHUNK_KEY, "left_anti"))
         tables = {landed_table(feed): deliveries.landed_rows(new, feed, settings) for feed in FEEDS}
-        tables[LANDED_CHUNKS] = new.select(*archive.CHUNK_KEY)
-        run_together(spark, [partial(warehouse.append_once, *table, number) for table in tables.items()])
+        writes = [partial(warehouse.append_once, *table, number) for table in tables.items()]
+        run_together(spark, [*writes, partial(ledger.merge, new.withColumn("landed_in", F.lit(number).cast("long")))])
 
     arrivals = Warehouse(spark, source).stream(EXPORT_FILES, settings.files_per_batch)
     with archive.large_rows(spark):
         run_stream(arrivals, warehouse, LANDED_CHUNKS, land, settings)
-    files = warehouse.read_appended(LANDED_CHUNKS, _CHUNK_SCHEMA).where(F.col("lines_before") == 0)
+    files = ledger.read().where(F.col("lines_before") == 0)
     landed = [warehouse.read_appended(landed_table(feed), f"{_FILE_SCHEMA}, {feed.schema}") for feed in FEEDS]
     return deliveries.landing_totals(files, landed)
 

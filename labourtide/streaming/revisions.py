@@ -15,7 +15,7 @@ from labourtide.streaming.runner import first_deliveries, run_stream, upsert_str
 
 LATEST_REVISIONS = "latest_revisions"
 ACTIVITY = "revision_activity"
-ACTIVITY_BY_BATCH = "revision_activity_parts"
+ACTIVITY_BY_BATCH = "revision_activity_so_far"
 ALERTS = "revision_alerts"
 SECTOR_FLOORS = "sector_floors"
 _ALERT_SCHEMA = "revision_id bigint, year int, region string, total_employed bigint, reason string"
@@ -87,10 +87,10 @@ def stream_revision_activity(
     days = KeyedTable(warehouse, ACTIVITY, ["published_on"], revisions.daily_counts(unseen).schema)
 
     def count(batch: DataFrame, number: int) -> None:
-        # Adding to the table would count a repeated batch twice, so each batch's counts are kept and summed.
-        warehouse.append_once(ACTIVITY_BY_BATCH, revisions.daily_counts(batch), number)
-        parts = warehouse.read_appended(ACTIVITY_BY_BATCH, days.schema)
-        days.merge(parts.groupBy("published_on").sum().toDF(*parts.columns))
+        # Adding to the table would count a repeated batch twice, so each batch adds to its predecessor's totals.
+        parts = revisions.daily_counts(batch).union(warehouse.read_appended(ACTIVITY_BY_BATCH, days.schema, number - 1))
+        warehouse.append_once(ACTIVITY_BY_BATCH, parts.groupBy("published_on").sum().toDF(*parts.columns), number)
+        days.merge(warehouse.read_appended(ACTIVITY_BY_BATCH, days.schema, number))
 
     run_stream(unseen, warehouse, ACTIVITY, count, settings)
     return days.read()

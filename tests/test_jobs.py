@@ -20,6 +20,7 @@ from labourtide.sources.schemas import (
     REVISIONS,
     SCORES,
     SECTOR,
+    TOTAL,
 )
 from tests.sample_tables import (
     HEALTH,
@@ -29,6 +30,7 @@ from tests.sample_tables import (
     odd_revisions,
     odd_tables,
     release_files,
+    revision,
     sector,
     write_tables,
 )
@@ -214,6 +216,21 @@ def test_revisions_in_any_batches_with_stops_and_repeats(spark, odd_dir, tmp_pat
         assert_matches_definition(job(spark, source, tmp_path / "out"), odd_dir, job.__name__)
 
 
+def test_reused_target_follows_a_reload_and_keeps_its_revisions(spark, tmp_path):
+    source = write_tables(tmp_path / "in", {**GOOD_RELEASE.tables(), REVISIONS: [revision(1, 1, 2023, "Vale", 220.0)]})
+    inputs, target = Warehouse(spark, source), tmp_path / "out"
+    for _ in range(2):
+        assert revisions.rescore_after_revisions(spark, source, target).first().recovery_score == 120
+    assert len(list(target.glob(f"{revisions.TOTALS}/*-snapshot"))) == 1
+
+    raw = Warehouse(spark).store(TOTAL.table, inputs.read(TOTAL.table))
+    inputs.replace(TOTAL.table, raw.withColumn("thousands", raw.thousands * 2))
+    inputs.replace(REVISIONS, Warehouse(spark).store(REVISIONS, inputs.read(REVISIONS).limit(0)))
+    totals = revisions.merge_revisions(spark, source, target).select("year", "total_employed")
+    assert rows_of(totals) == [(2019, 200_000), (2020, 202_000), (2023, 220_000)]
+    assert revisions.rescore_after_revisions(spark, source, target).first().recovery_score == 10
+
+
 def test_unusable_revisions_are_quarantined_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         revisions.merge_revisions(spark, odd_dir, tmp_path)

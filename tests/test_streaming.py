@@ -10,7 +10,7 @@ from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import EXPORT_FILES, FEEDS, REQUESTS, REVISIONS
 from labourtide.streaming import feeds, requests, revisions
 from labourtide.streaming.runner import STATE_CONFIG, first_deliveries, run_stream
-from tests.sample_tables import add_file, odd_tables, write_tables
+from tests.sample_tables import add_file, odd_tables, revision, write_tables
 from tests.support import assert_matches_definition, configured, stopping
 
 FILE_BY_FILE = Settings(files_per_batch=1)
@@ -63,6 +63,21 @@ def test_stream_before_its_first_file_has_an_empty_table(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).isEmpty()
 
 
+def test_activity_reads_only_the_batch_before(spark, tmp_path, monkeypatch):
+    source = write_tables(tmp_path / "in", {REVISIONS: [revision(0, 0, 2019, "Vale", 1.0)]})
+    for number in range(1, 4):
+        add_file(source, REVISIONS, [revision(number, 0, 2019, "Vale", 1.0)])
+    append_once, folders_read = Warehouse.append_once, []
+
+    def note_folders(self, table, rows, batch):
+        folders_read.append(len({file.rpartition("/")[0] for file in rows.inputFiles()}))
+        append_once(self, table, rows, batch)
+
+    monkeypatch.setattr(Warehouse, "append_once", note_folders)
+    assert revisions.stream_revision_activity(spark, source, settings=FILE_BY_FILE).first().n_revisions == 4
+    assert folders_read == [0, 1, 1, 1]
+
+
 def test_stream_of_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         revisions.stream_latest_revisions(spark, str(tmp_path))
