@@ -17,7 +17,7 @@ CELL = ["year", "region"]
 SECTOR_COUNTS = {"manufacturing": "manufacturing_employed", "healthcare": "healthcare_employed"}
 AGE_COUNTS = {"under_15": "pop_under_15", "working_age": "pop_working_age", "over_65": "pop_over_65"}
 
-# How `tally` merges the rows of a cell. Every other column is summed.
+# How `tally` merges the rows of a cell. Every other column is summed, to null if that overflows 64 bits.
 _MERGES = {"total_employed": "max", "in_sector": "bool_or", "in_age": "bool_or"}
 
 
@@ -83,7 +83,7 @@ def tally(*parts: DataFrame) -> DataFrame:
     region to a row per year before anything is sent.
     """
     rows = stack(parts)
-    merged = (f"{_MERGES.get(name, 'sum')}({name}) AS {name}" for name in rows.columns if name not in CELL)
+    merged = (f"{_MERGES.get(name, 'try_sum')}({name}) AS {name}" for name in rows.columns if name not in CELL)
     return rows.groupBy(*CELL).agg(*map(F.expr, merged))
 
 
@@ -94,7 +94,7 @@ def sector_classes(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules =
     """
     classes = rules.sectors.classes
     rows = rules.sectors.classify(conform(raw, settings, rules), "sector_label", "category")
-    sums = (f"sum(if(category = '{name}', persons, NULL)) AS {name}_employed" for name in classes)
+    sums = (f"try_sum(if(category = '{name}', persons, NULL)) AS {name}_employed" for name in classes)
     sightings = (f"bool_or(category = '{name}') AS {name}" for name in classes)
     wide = materialize(rows.where("region_label IS NOT NULL").groupBy(*CELL).agg(*map(F.expr, [*sums, *sightings])))
     seen = wide.agg(*map(F.bool_or, classes)).first()
