@@ -63,8 +63,8 @@ def forecast_answers(requests: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def _sections(forecast: DataFrame) -> DataFrame:
-    """Each region's forecast rows in two lists by year. One row per region and year bounds the lists."""
+def _sections(forecast: DataFrame, key: str, *also: Column) -> DataFrame:
+    """The forecast rows of each ``key`` in two lists, by year and region. A key has a row per spelling and year."""
 
     def rows_where(wanted: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct(*forecasts.COLUMNS))))
@@ -72,23 +72,35 @@ def _sections(forecast: DataFrame) -> DataFrame:
     is_forecast = F.col("is_forecast")
     return (
         forecasts.in_whole_persons(forecast)
-        .groupBy("region")
-        .agg(rows_where(~is_forecast).alias("historical"), rows_where(is_forecast).alias("forecast"))
+        .groupBy(key)
+        .agg(rows_where(~is_forecast).alias("historical"), rows_where(is_forecast).alias("forecast"), *also)
     )
 
 
+def _with_body(answered: DataFrame, found: Column) -> DataFrame:
+    missing = as_json(F.format_string(NOT_FOUND_DETAIL, F.coalesce("region_name", F.lit(""))).alias("detail"))
+    body = F.when(F.col("status_code") == FOUND, found).otherwise(missing)
+    return answered.select("request_id", "region_name", "status_code", "region", body.alias("body"))
+
+
 def forecast_responses(requests: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Each forecast request with a JSON ``body`` per region that it names, in the caller's own spelling."""
-    answered = _answer(requests, "forecast", with_name_key(_sections(forecast), "region"))
+    """Each forecast request with one JSON ``body``: the caller's own spelling and the rows of all regions it names.
+
+    ``region`` is the first of those regions.
+    """
+    sections = _sections(with_name_key(forecast, "region"), "name_key", F.min("region").alias("region"))
     found = as_json(F.col("region_name").alias("region"), "historical", "forecast")
-    missing = as_json(F.format_string(NOT_FOUND_DETAIL, "region_name").alias("detail"))
-    body = F.when(F.col("status_code") == FOUND, found).otherwise(missing)
-    return answered.select("request_id", "status_code", "region", body.alias("body"))
+    return _with_body(_answer(requests, "forecast", sections), found)
+
+
+def recovery_responses(requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each recovery request with one JSON ``body``: the score record that it names, in the stored spelling."""
+    return _with_body(recovery_answers(requests, recovery_index(scores)), as_json(*scores.columns))
 
 
 def documents(scores: DataFrame, forecast: DataFrame) -> DataFrame:
     """Every region's two JSON documents: its score record, and its forecast split into past and future."""
-    return scores.join(_sections(forecast), "region").select(
+    return scores.join(_sections(forecast, "region"), "region").select(
         "region",
         F.size("historical").alias("n_historical"),
         F.size("forecast").alias("n_forecast"),
