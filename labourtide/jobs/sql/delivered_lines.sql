@@ -21,7 +21,7 @@ WITH files AS (
            CASE feed WHEN 'sector' THEN 6 ELSE 5 END AS figure
     FROM lines
 )
-SELECT kind, file_id, feed, release_date, line_no, line,
+SELECT kind, file_id, feed, release_date, line_no, line, fields,
        fields[1] AS unit, fields[2] AS year_text, fields[3] AS region_label,
        CASE WHEN feed <> 'age' THEN fields[4] END AS labour_status,
        CASE WHEN feed <> 'total' THEN fields[figure - 1] END AS category_label,

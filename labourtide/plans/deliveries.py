@@ -12,7 +12,7 @@ from labourtide.operators.reshape import stack
 from labourtide.plans import staging
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources import archive, delimited
-from labourtide.sources.delimited import EXPORT
+from labourtide.sources.delimited import DUMP, EXPORT
 from labourtide.sources.schemas import FEEDS, Feed, RawFeeds
 
 FILE = ["file_id", "feed", "release_date"]
@@ -44,7 +44,11 @@ def landing_totals(files: DataFrame, landed: Sequence[DataFrame]) -> DataFrame:
     return (
         stack([files.withColumn("is_file", F.lit(True)), *rows])
         .groupBy("release_date", "feed")
-        .agg(F.count("is_file").alias("n_files"), F.count("is_row").alias("n_rows"), F.sum("persons").alias("persons"))
+        .agg(
+            F.count("is_file").alias("n_files"),
+            F.count("is_row").alias("n_rows"),
+            F.try_sum("persons").alias("persons"),
+        )
     )
 
 
@@ -89,6 +93,33 @@ def file_audit(ledger: DataFrame) -> DataFrame:
     )
 
 
+def header_audit(exports: DataFrame, dumps: DataFrame) -> DataFrame:
+    """For each archived file, how its header departs from its feed's. Only the headers are shuffled.
+
+    Empty fields and a spreadsheet's ``Unnamed:`` ones are no names, but they do move those after them.
+    """
+    headers = stack(
+        archive.of_known_feeds(files).select(
+            F.lit(origin).alias("origin"),
+            F.col(key).alias("file_id"),
+            "feed",
+            delimited.header_fields(F.col("content"), layout).alias("fields"),
+        )
+        for files, origin, key, layout in ((exports, "export", "file_id", EXPORT), (dumps, "dump", "dump_id", DUMP))
+    )
+    expected = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(feed.header)) for feed in FEEDS))
+    names = F.filter("fields", lambda field: (field != "") & ~field.startswith("Unnamed:"))
+    n_present = F.size(F.array_intersect(expected, names))
+    n_in_place = F.size(F.filter(expected, lambda name, place: name == F.get("fields", place)))
+    faults = {
+        "n_missing": F.size(expected) - n_present,
+        "n_moved": n_present - n_in_place,
+        "n_extra": F.size(names) - n_present,
+    }
+    audited = headers.distinct().withColumns({"header_names": names, **faults})
+    return audited.drop("fields").withColumn("passed", F.greatest(*faults) == 0)
+
+
 def release_changes(lines: DataFrame, releases: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """The figures that each of the ordered ``releases`` added, removed or revised against the one before.
 
@@ -99,7 +130,7 @@ def release_changes(lines: DataFrame, releases: Sequence[date], settings: Settin
     earlier, later = (F.lit(list(dates)).cast("array<date>") for dates in (releases[:-1], releases[1:]))
     release, is_new, persons = F.col("release_date"), F.col("is_new"), F.col("persons")
     compared_in = F.when(is_new, release).otherwise(F.try_element_at(F.map_from_arrays(earlier, later), release))
-    old, new = F.sum(F.when(~is_new, persons)), F.sum(F.when(is_new, persons))
+    old, new = F.try_sum(F.when(~is_new, persons)), F.try_sum(F.when(is_new, persons))
     kind = (
         F.when(F.bool_and(is_new), "added")
         .when(~F.bool_or(is_new), "removed")
