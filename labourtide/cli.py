@@ -11,13 +11,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from labourtide.jobs import forecasts, ingest, marts, quality, refresh, serving, study
+from labourtide.jobs import forecasts, ingest, marts, quality, rebuild, refresh, serving, study
 from labourtide.plans.serving import as_json, rows_named
 from labourtide.registry import all_jobs, parameters
 from labourtide.session import create_session
 from labourtide.settings import Settings
 from labourtide.sources import files
-from labourtide.sources.database import Database
+from labourtide.sources.database import Database, DatabaseTables
 from labourtide.sources.delimited import DUMP, EXPORT, feed_folder
 from labourtide.sources.schemas import FEEDS, FORECAST, PANEL, SCORES
 from labourtide.sources.warehouse import Warehouse
@@ -42,15 +42,17 @@ def _marts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace, settings: Settings) -> bool:
-    """Check the stored marts, panel or forecast."""
+    """Check the stored marts, panel or forecast, or the headers of the archived files."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.subject == "marts":
         verdict = quality.check_marts(warehouse)
     elif args.subject == "panel":
         verdict = quality.check_panel(Warehouse(spark, args.source or args.warehouse), warehouse, settings)
+    elif args.subject == "headers":
+        verdict = quality.check_headers(warehouse)
     else:
         verdict = quality.check_forecast(warehouse, settings)
-    verdict.results.show(100, truncate=False)
+    verdict.results.orderBy("passed").show(100, truncate=False)
     return verdict.passed
 
 
@@ -74,7 +76,16 @@ def _study(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _publish(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Copy stored tables to the database that spark.labourtide.jdbc.url names."""
-    serving.copy_to_database(Warehouse(spark, args.warehouse), Database.of_session(spark), args.tables)
+    database = Database.of_session(spark, allow_throwaway=False)
+    serving.copy_to_database(Warehouse(spark, args.warehouse), database, args.tables)
+
+
+def _rebuild(spark: SparkSession, args: Namespace, settings: Settings) -> bool:
+    """Build and check the marts and the forecast in that database, from its raw tables and SOURCE's regions."""
+    tables = DatabaseTables(spark, Database.of_session(spark, allow_throwaway=False))
+    verdict = rebuild.rebuild_tables(tables, Warehouse(spark, args.source), settings)
+    verdict.results.orderBy("passed").show(100, truncate=False)
+    return verdict.passed
 
 
 def _answer(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -123,12 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_land, "files", "warehouse").add_argument("--layout", choices=LAYOUTS, default="export")
     add(_marts, "warehouse")
     check = add(_check, "warehouse")
-    check.add_argument("subject", choices=["marts", "panel", "forecast"])
+    check.add_argument("subject", choices=["marts", "panel", "forecast", "headers"])
     check.add_argument("--source", help="folder of the table known_regions, if not the warehouse")
     add(_forecast, "warehouse")
     add(_refresh, "files", "warehouse")
     add(_study, "warehouse")
     add(_publish, "warehouse").add_argument("--tables", nargs="+", default=[PANEL, SCORES, FORECAST])
+    add(_rebuild, "source")
     add(_answer, "source", "warehouse")
     lookup = add(_lookup, "warehouse")
     lookup.add_argument("table", choices=[SCORES, FORECAST])

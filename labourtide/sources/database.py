@@ -1,21 +1,32 @@
-"""Tables in the relational database that serves the read requests."""
+"""Tables in a relational database: the one that serves the read requests, or one that holds the raw feeds."""
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labourtide.session import runs_in_one_process
+from labourtide.session import materialize, runs_in_one_process, run_together
+from labourtide.sources.schemas import FEEDS, FORECAST, PANEL, SCORES, RawFeeds
 from labourtide.sources.warehouse import Written
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.labourtide.jdbc.url"
 
-# Counts are mostly multiples of 100. Their remainders by a prime are spread evenly all the same.
-_SPREADING_PRIME = 1009
+# The numeric column by whose ranges each table is read in parallel.
+SPLIT_COLUMNS = {
+    **{feed.table: "thousands" for feed in FEEDS},
+    PANEL: "total_employed",
+    SCORES: "recovery_score",
+    FORECAST: "yhat",
+}
 
 
 @dataclass(frozen=True)
@@ -33,16 +44,16 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession, allow_throwaway: bool = True) -> "Database":
         """The database named by ``spark.labourtide.jdbc.url``.
 
-        A local session without that setting gets a throwaway Derby database inside its own process. No
+        A local session without that setting may get a throwaway Derby database inside its own process. No
         other process can see it, so it is good for trial runs only.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(url)
-        if not runs_in_one_process(spark):
+        if not (allow_throwaway and runs_in_one_process(spark)):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         log.warning("%s is not set; using a throwaway database that ends with this process", URL_SETTING)
         return cls(f"jdbc:derby:memory:labourtide-{uuid.uuid4().hex};create=true")
@@ -51,25 +62,85 @@ class Database:
         """Replace a table's rows and schema with stored ``rows``, in batched inserts over parallel connections.
 
         A task whose executor is lost just after its commit runs again and inserts its rows twice. The table
-        is therefore counted afterwards, and replaced anew if it holds other than the rows sent.
+        is therefore counted afterwards, and replaced anew if it holds other than the rows sent. A table of
+        ``SPLIT_COLUMNS`` gets an index on that column.
         """
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         written = Written(table, rows.count(), len(rows.columns))
         for _ in range(attempts):
             rows.write.jdbc(self.url, table, "overwrite", options)
             if self.count(rows.sparkSession, table) == written.n_rows:
+                if (split_on := SPLIT_COLUMNS.get(table)) in rows.columns:
+                    self._execute(rows.sparkSession, f'CREATE INDEX {table}_split ON {table} ("{split_on}")')
                 log.info("Replaced database table %s: %d rows, %d columns", *written)
                 return written
         raise RuntimeError(f"Table {table} does not hold the rows written to it, after {attempts} attempts")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """A table's number of rows, counted by the database."""
-        query = f"(SELECT CAST(COUNT(*) AS DECIMAL(19)) AS n_rows FROM {table}) counted"
-        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
+        return int(self._query(spark, f"SELECT CAST(COUNT(*) AS DECIMAL(19)) AS n_rows FROM {table}").first()[0])
 
-    def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """A table's rows, shared among parallel connections by the whole-number column ``split_on``."""
-        share = f'MOD(ABS(MOD(COALESCE("{split_on}", 0), {_SPREADING_PRIME})), {self.connections})'
-        predicates = [f"{share} = {number}" for number in range(self.connections)]
+    def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
+        """A table's rows, shared among parallel connections by ranges of a numeric column.
+
+        The ranges end at the column's quantiles and together cover every value, null included. With an index on
+        the column, each connection reads only its own rows. By default it is that of ``SPLIT_COLUMNS``.
+        """
+        column, size = f'"{split_on or SPLIT_COLUMNS[table]}"', self.count(spark, table)
+        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        quantiles = " UNION ALL ".join(
+            f"SELECT * FROM ({ordered} OFFSET {size * part // self.connections} ROWS FETCH FIRST 1 ROWS ONLY) cut"
+            for part in range(self.connections)
+        )
+        cuts = sorted({cut for (cut,) in self._query(spark, quantiles).collect() if math.isfinite(cut)})[1:] or [0]
+        cuts = [f"{cut:.16E}" if isinstance(cut, float) else cut for cut in cuts]
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        predicates = [f"{column} IS NULL", f"{column} < {cuts[0]}", *ranges, f"{column} >= {cuts[-1]}"]
         options = {"fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+
+    def _query(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties))
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+
+class DatabaseTables:
+    """A database's raw tables and marts, for the steps that otherwise read and store them in a ``Warehouse``.
+
+    Each table is fetched once and kept in the shared folder. That spares the database repeated scans, and gives
+    retried tasks the same rows in the same order. ``written`` holds the shape of every table replaced.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database) -> None:
+        self.spark = spark
+        self.database = database
+        self.written: dict[str, Written] = {}
+        self._fetched: dict[str, DataFrame] = {}
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows."""
+        if table not in self._fetched:
+            self._fetched[table] = materialize(self.database.read(self.spark, table))
+        return self._fetched[table]
+
+    def feeds(self) -> RawFeeds:
+        """The three raw tables."""
+        return RawFeeds(*run_together(self.spark, [partial(self.read, feed.table) for feed in FEEDS]))
+
+    def replace(self, table: str, rows: DataFrame) -> Written:
+        """Replace a table with stored rows. NaN and infinity, which not every database has, become null."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        finite = rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+        self._fetched.pop(table, None)
+        self.written[table] = self.database.replace(table, finite)
+        return self.written[table]
+
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return its rows as the database gives them back."""
+        self.replace(table, materialize(rows))
+        return self.read(table)

@@ -48,6 +48,12 @@ def test_steps_one_by_one(spark, command, odd_dir, tmp_path, capsys):
     assert database.count(spark, FORECAST) == 16
 
 
+@pytest.mark.parametrize(("step", "folder"), [("publish", "--warehouse"), ("rebuild", "--source")])
+def test_database_commands_need_a_real_database(command, tmp_path, step, folder):
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        command(step, folder, tmp_path)
+
+
 def test_refresh_fails_while_the_newest_release_is_blocked(command, tmp_path):
     refresh = ("refresh", "--files", tmp_path / "files", "--warehouse", tmp_path / "warehouse")
     deliver(tmp_path / "files", 1, {2019: 1.0})
@@ -68,6 +74,7 @@ def test_run_saves_a_result_and_reports_failed_checks(spark, command, odd_dir, t
     assert command("run", "label_audit", "--save-as", "labels", *folders) == 0
     assert_matches_definition(Warehouse(spark, tmp_path).read("labels"), odd_dir, "label_audit")
     assert command("run", "mart_schema_tests", *folders) == 1
+    assert command("check", "headers", "--warehouse", odd_dir) == 1
 
 
 def test_jobs_are_listed_with_their_purpose(command, capsys):

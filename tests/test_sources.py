@@ -1,5 +1,6 @@
 """Reading CSV files, and writing tables to folders and to a database."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -49,15 +50,18 @@ def test_feed_without_files_is_empty_but_a_missing_folder_is_an_error(spark, tmp
         delimited.read_feed(spark, str(tmp_path / "mistyped"), AGE, delimited.EXPORT)
 
 
-def test_oversized_file_gives_the_same_lines_from_many_blocks(spark, tmp_path):
-    lines = [csv_line(total(2019, f"Dörf\r{number}", 1.0)) for number in range(2000)]
+@pytest.mark.parametrize("block_size", ["4k", "128m"])
+def test_small_large_long_headed_and_compressed_files_give_their_data_lines(spark, tmp_path, block_size):
+    lines = [csv_line(total(2019, f"Dörf\r{number}", 1.0)) for number in range(600)]
     write_export(tmp_path, export_content(lines, "\r\n"))
     write_export(tmp_path, export_content(lines[:3]), "small.csv")
-    folder = str(tmp_path / "feed=total")
-    whole = rows_of(delimited.read_lines(spark, folder, delimited.EXPORT))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert rows_of(delimited.read_lines(spark, folder, delimited.EXPORT, whole_file_bytes=4096)) == whole
-    assert len(whole) == 2003 + 2 * 2
+    write_export(tmp_path, export_content(lines[:100]).replace(b"Remark", b"Remark" * 700), "long heading.csv")
+    write_export(tmp_path, gzip.compress(export_content(lines)), "packed.csv.gz")
+    write_export(tmp_path, b"", "empty.csv")
+    footers = ["", '"(x)","withheld, too few answers"'] * 4
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        found = delimited.read_lines(spark, str(tmp_path / "feed=total"), delimited.EXPORT).collect()
+    assert sorted(row.line for row in found) == sorted(lines * 2 + lines[:3] + lines[:100] + footers)
 
 
 def test_chunk_size_does_not_change_line_numbers(spark, odd_dir):
@@ -135,6 +139,17 @@ def test_keyed_table_is_rewritten_only_once_its_changes_are_large(spark, tmp_pat
     assert [kind for kind in kinds if kind != "changes"] == ["snapshot", "folded", "folded", "snapshot"]
 
 
+def test_batch_of_one_region_reads_only_its_bucket(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id % 4 AS year", "string(id div 4) AS region")
+    warehouse = Warehouse(spark, tmp_path)
+    KeyedTable(warehouse, "t", ["year", "region"], rows.schema, buckets=8).create(rows)
+    found = KeyedTable(warehouse, "t", ["year", "region"]).read_for(rows.where("region = '7'"), ["region"])
+    assert rows_of(found.select("year", "region")) == [(year, "7") for year in range(4)]
+    assert len(found.inputFiles()) == 1 and len(list(tmp_path.glob("t/*/bucket*"))) == 8
+    KeyedTable(warehouse, "none", ["region"], rows.schema, buckets=8).create(rows.limit(0))
+    assert KeyedTable(warehouse, "none", ["region"]).read_for(rows, ["region"]).isEmpty()
+
+
 def test_failed_merge_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(Warehouse(spark, tmp_path), "t", ["id"], spark.range(1).schema)
     table.create(spark.range(2))
@@ -154,6 +169,15 @@ def test_database_table_survives_the_round_trip_and_a_rerun(spark):
     assert rows_of(database.read(spark, "regions", "size")) == rows_of(rows)
 
 
+def test_raw_table_is_read_in_even_ranges_of_its_figures(spark):
+    database = Database.of_session(spark)
+    rows = spark.range(900).selectExpr("string(id) AS note", "if(id < 100, NULL, exp(id / 10) / 7) AS thousands")
+    database.replace(TOTAL.table, rows)
+    stored = database.read(spark, TOTAL.table)
+    assert rows_of(stored) == rows_of(rows)
+    assert max(size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()) < 120
+
+
 def test_database_table_is_replaced_again_after_a_task_inserted_twice(spark, monkeypatch):
     database, rows = Database.of_session(spark), spark.range(4)
     count, repeats = Database.count, [spark.range(2)]
