@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labourtide.functions.labels import year_among
 from labourtide.jobs.marts import publish_panel, unique_panel
 from labourtide.jobs.recovery import rebound_scores
-from labourtide.plans import panel, profile, robustness, scores, segments, study
+from labourtide.plans import event_study, panel, profile, robustness, scores, segments, study
 from labourtide.session import materialize, run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.schemas import KNOWN_REGIONS, PANEL
@@ -17,13 +17,13 @@ FINDINGS = "study_findings"
 def publish_study(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Step: from the stored panel, write the data behind each chart and the findings, which are returned."""
     stored = warehouse.read(PANEL)
-    unique = panel.deduplicate(stored)
+    baseline = materialize(panel.deduplicate(stored.where(year_among([settings.baseline_year]))))
     rebounds, medians, *_ = run_together(
         warehouse.spark,
         [
             lambda: warehouse.store("study_scores", scores.rebound_scores(stored, settings)),
-            lambda: study.baseline_medians(unique, settings),
-            lambda: warehouse.replace("study_sector_mix", study.sector_mix(unique, settings)),
+            lambda: study.baseline_medians(baseline, settings),
+            lambda: warehouse.replace("study_sector_mix", study.sector_mix(baseline, settings)),
             lambda: warehouse.replace("study_trajectories", profile.trajectory_points(stored)),
         ],
     )
@@ -121,6 +121,15 @@ def ageing_slope_interval(spark: SparkSession, source: str, settings: Settings =
     return robustness.ageing_slope_interval(rebound_scores(spark, source, settings), settings)
 
 
+def ageing_event_study(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Year by year, how far older regions' employment has departed from younger ones' since the baseline.
+
+    Effects that start only with the shock point to a slower recovery. Effects that drift through the years before
+    it point to a gap that was opening anyway.
+    """
+    return event_study.ageing_effects(unique_panel(spark, source, settings), settings)
+
+
 def recovery_regression(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One model of the rebound on ageing, sector mix and their interaction."""
     return robustness.recovery_regression(rebound_scores(spark, source, settings))

@@ -61,6 +61,19 @@ def test_regression_matches_numpy(spark, folder):
     assert {row.n_regions for row in found} == {len(y)}
 
 
+def test_event_study_matches_a_regression_with_a_dummy_per_region(spark, odd_dir):
+    rows = table(odd_dir, "unique_panel").query("total_employed > 0")
+    exposure = rows[rows.year == 2019].set_index("region")[RATIOS[0]].dropna().rename("exposure")
+    rows = rows.join(exposure, "region", "inner").groupby("year").filter(lambda year: year.exposure.nunique() > 1)
+    years = sorted(set(rows.year) - {2019})
+    in_year, in_region = rows.year.values[:, None] == years, rows.region.values[:, None] == exposure.index.values
+    design = np.hstack([in_year * rows.exposure.to_numpy()[:, None], in_year, in_region])
+    solver, y = np.linalg.pinv(design), 100 * np.log(rows.total_employed.to_numpy())
+    influence = solver @ (in_region * (y - design @ solver @ y)[:, None])
+    expected = np.column_stack([years, in_year.sum(0), *np.array([solver @ y, np.hypot.reduce(influence, 1)])[:, :12]])
+    assert np.array(sorted(study.ageing_event_study(spark, odd_dir).collect())) == pytest.approx(expected, rel=1e-6)
+
+
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -156,6 +169,7 @@ def test_sample_follows_the_seed(spark, data_dir):
     [
         (study.robust_ageing_fit, [(0, None, None)]),
         (study.ageing_slope_interval, [(0, None, None, None)]),
+        (study.ageing_event_study, []),
         (study.non_recovery_risk, []),
         (study.region_clusters, []),
         (audits.approx_panel_quantiles, []),
