@@ -13,14 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import bounds_of, limit_batches, lists, utf8
 from labourtide.llm.identity import KEY_TYPE, NO_ID, attach, document_key
 from labourtide.llm.prefix_signatures import signatures
-from labourtide.llm.shingles import level_of, levels_in, shared_shingles, shingle_sets, take_census
+from labourtide.llm.shingles import Lanes, level_of, levels_in, shared_shingles, shingle_sets, take_census
 from labourtide.llm.storage import Keep, scratch_tables, store
 from labourtide.operators.components import connected_components
 from labourtide.operators.joins import join_lookup, join_lookups, unused_name
@@ -83,7 +82,6 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key().alias("key"), utf8().alias("text"))
     with scratch_tables(spark) as keep:
         members, lanes = take_census(texts, similarity.width, keep)
-        lanes = spark.sparkContext.broadcast(lanes)
         distinct = keep(members.where("size > 0").groupBy("digest", "size").agg(F.min("key").alias("key")))
         shared = shared_shingles(texts, similarity.width, lanes)
         contenders = distinct.join(shared, F.expr("key.text_hash & 4294967295 = owner"))
@@ -99,7 +97,7 @@ def _root_or_key() -> Column:
     return F.coalesce("root", "key").alias("root")
 
 
-def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lanes: Broadcast) -> DataFrame:
+def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lanes: Lanes) -> DataFrame:
     """Each contender's ``shared`` shingles, their ``sketch``, its ``signatures`` and their ``reaches``.
 
     ``typicality`` is the mean level of its shingles, which in a group of near copies is highest for the original.
@@ -107,7 +105,7 @@ def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lane
     width, percent, limits = similarity.width, similarity.percent, level_of(np.array(similarity.class_limits))
 
     def describe(shingles: np.ndarray, entries: pa.ListScalar) -> tuple:
-        levels = levels_in(shingles, entries.values.to_numpy(), lanes.value)
+        levels = levels_in(shingles, entries.values.to_numpy(), lanes)
         rarest_first = np.argsort(levels, kind="stable")[np.count_nonzero(levels == 0) :]
         shared, arities = shingles[rarest_first], 1 + np.searchsorted(limits, levels[rarest_first])
         reaches = signatures(shared.tolist(), arities.tolist(), len(shingles) - len(shared), percent)

@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,22 +82,21 @@ def take_census(texts: DataFrame, width: int, keep: Keep) -> tuple[DataFrame, La
     return members, Lanes(total // _LANE_SIZE + 1, np.sort(hot), levels[np.argsort(hot)])
 
 
-def shared_shingles(texts: DataFrame, width: int, lanes: Broadcast) -> DataFrame:
+def shared_shingles(texts: DataFrame, width: int, lanes: Lanes) -> DataFrame:
     """Count all shingles, and tell each text which of its own another one has too.
 
     The rows are by ``owner``, the low 32 bits of a text's hash: ``entries`` for ``levels_in``, and ``n_shared``.
     Hashes are shortened on the way. That can only raise a count, and raises it alike for all texts, so it never
     makes a shared shingle look unshared.
     """
-    n_lanes = lanes.value.count
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle in bundles(_occurrences(batches, width), _LANE_SIZE):
             shingles, owners = np.concatenate(bundle).T
             # A hot shingle needs no counting. It goes to any lane as shingle 0, just to add to its text's n_shared.
-            is_hot = _places(lanes.value.hot, shingles) >= 0
+            is_hot = _places(lanes.hot, shingles) >= 0
             shingles[is_hot] = scramble(shingles[is_hot] ^ owners[is_hot]) << 32
-            yield _deal(shingles << 32 | owners, (shingles >> 32) % n_lanes)
+            yield _deal(shingles << 32 | owners, (shingles >> 32) % lanes.count)
 
     def count(blocks: pa.Table) -> pa.Table:
         cells = np.sort(_unpack(blocks, np.uint64))
@@ -109,7 +107,7 @@ def shared_shingles(texts: DataFrame, width: int, lanes: Broadcast) -> DataFrame
         cells, counts = cells[distinct[:-1]], counts[distinct[:-1]]
         entries = (blocks["lane"][0].as_py() << 32 | cells >> 32) << 8 | level_of(counts)
         replies = np.rec.fromarrays([cells & _LOW_HALF, np.diff(distinct), entries], _REPLY)
-        return pa.table(_deal(replies, replies["owner"] % n_lanes))
+        return pa.table(_deal(replies, replies["owner"] % lanes.count))
 
     def gather(blocks: pa.Table) -> pa.Table:
         replies = _unpack(blocks, _REPLY)
