@@ -42,12 +42,12 @@ class Bootstrap:
 
     Its confidence is the summed score of its values of one kind, over the number of all its distinct values plus
     ``doubt``, so a few lucky seeds aren't enough. Seeds score 1, and other values the confidence of their best
-    trusted pattern. ``rounds`` is how many steps trust may spread from a seed, which keeps it from drifting.
+    trusted pattern. ``steps`` is how far trust may spread from a seed, which keeps it from drifting.
     """
 
     min_confidence: float = 0.7
     doubt: float = 4.0
-    rounds: int = 3
+    steps: int = 3
 
 
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -141,7 +141,7 @@ def _trusted_patterns(mentions: DataFrame, seeds: DataFrame | None, settings: Bo
     edges = edges.drop("kind")
     sizes = edges.groupBy("pattern").count()
     confidence = F.round(F.col("support") / (F.col("count") + settings.doubt), 9)
-    for _ in range(max(settings.rounds, 1)):
+    for _ in range(max(settings.steps, 1)):
         support = join_lookup(edges, scores, ["value"]).groupBy("pattern", "kind").agg(F.sum("score").alias("support"))
         rated = support.join(sizes, "pattern").select("pattern", "kind", confidence.alias("confidence"))
         trusted = keep(rated.where(F.col("confidence") >= settings.min_confidence))

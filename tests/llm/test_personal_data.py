@@ -74,7 +74,7 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers(spark):
     texts += [f"Order no {n}0042 is late." for n in range(30)] + ["Order no 10.0.0.1 is late."] * 100
     docs = documents(spark, texts)
     first_hand = {f"fox_{n}" for n in range(40)} | {"ann [at] example [dot] org"}
-    assert discoveries(find_personal_data(docs, settings=Bootstrap(rounds=1))) == first_hand
+    assert discoveries(find_personal_data(docs, settings=Bootstrap(steps=1))) == first_hand
     assert discoveries(find_personal_data(docs)) == first_hand | {"owl_77"}
 
 
@@ -82,7 +82,7 @@ def test_given_seeds_teach_a_kind_without_a_rule(spark):
     docs = documents(spark, [f"Patient code: PX-{n:04}" for n in range(32)])
     known = [(f"PX-{n:04}", "patient") for n in range(27)]
     seeds = small_frame(spark, [*known, (None, None)], "value string, kind string")
-    assert trusted_patterns(docs, seeds, Bootstrap(rounds=1)).collect() == [("code : _", "patient", 0.75)]
+    assert trusted_patterns(docs, seeds, Bootstrap(steps=1)).collect() == [("code : _", "patient", 0.75)]
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
