@@ -4,6 +4,7 @@ Adaptive execution alone is not enough for that. It goes by compressed bytes, so
 are copies, and it cannot split a join with a side that was just aggregated by the same keys.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 from labourtide.session import estimated_bytes, small_frame
 
 _SAMPLE_FRACTION = 0.02
-# A key is hot if it would fill more than this part of an average partition, and is cut into pieces of that size.
-_PIECE_SHARE = 0.5
 # Fewer sampled rows than this say nothing about a key.
 _LEAST_SAMPLED = 5
 
@@ -78,11 +77,12 @@ def _is_small(frame: DataFrame) -> bool:
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each hot key and the number of pieces to cut it into.
 
-    Each holds over half a partition's rows, so there are at most twice as many as partitions. The sample only
-    steers the plan; no row of the result depends on it.
+    A key is hot if it has over half of an average partition's rows, so there can't be twice as many as partitions.
+    The sample only steers the plan; no row of the result depends on it.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    piece = counts.agg(F.greatest(F.sum("count") * _PIECE_SHARE / partitions, F.lit(_LEAST_SAMPLED))).scalar()
-    sized = counts.select("key", F.ceil(F.col("count") / piece).alias("pieces"))
-    return [tuple(row) for row in sized.where("pieces > 1").collect()]
+    sample = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
+    counts = sample.rollup("key").count().where(F.col("count") > _LEAST_SAMPLED)
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
+    piece = max(largest.pop(None, 0) / (2 * partitions), _LEAST_SAMPLED)
+    return [(key, math.ceil(count / piece)) for key, count in largest.items() if count > piece]
