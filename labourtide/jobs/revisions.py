@@ -8,12 +8,12 @@ already applied, and whatever was derived from them is rebuilt.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourtide.plans import panel, revisions
 from labourtide.plans.staging import CELL
-from labourtide.session import run_together
+from labourtide.session import estimated_bytes, run_together
 from labourtide.settings import DEFAULTS, Settings
 from labourtide.sources.keyed_table import KeyedTable
 from labourtide.sources.schemas import AGE, REVISIONS, SECTOR, TOTAL
@@ -27,23 +27,25 @@ REVISED_FORECAST = "revised_forecast"
 HISTORY = "revision_history"
 
 
-def _open_cells(
-    warehouse: Warehouse, name: str, rows: DataFrame, origin: str, settings: Settings, keeping: Column | None = None
-) -> KeyedTable:
-    table = KeyedTable(warehouse, name, CELL, rows.schema, buckets=settings.region_buckets)
-    table.create(rows, origin, keeping)
-    return table
+def _cell_table(inputs: Warehouse, warehouse: Warehouse, name: str, rows: DataFrame, settings: Settings) -> KeyedTable:
+    """A table with a row per year and region, as the total feed has, in buckets by region."""
+    buckets = estimated_bytes(inputs.read(TOTAL.table)) // settings.bucket_bytes + 1
+    return KeyedTable(warehouse, name, CELL, rows.schema, buckets=buckets)
 
 
 def open_totals(inputs: Warehouse, warehouse: Warehouse, settings: Settings = DEFAULTS) -> KeyedTable:
     """The stored totals: those of the raw feed now in ``inputs``, wherever no revision has been applied."""
     base = revisions.base_totals(inputs.read(TOTAL.table), settings)
-    return _open_cells(warehouse, TOTALS, base, inputs.fingerprint(TOTAL.table), settings, F.isnotnull("revision_id"))
+    table = _cell_table(inputs, warehouse, TOTALS, base, settings)
+    table.create(base, inputs.fingerprint(TOTAL.table), keeping=F.isnotnull("revision_id"))
+    return table
 
 
 def _open_breakdowns(inputs: Warehouse, warehouse: Warehouse, settings: Settings) -> KeyedTable:
-    origin = inputs.fingerprint(SECTOR.table, AGE.table)
-    return _open_cells(warehouse, BREAKDOWNS, panel.breakdowns(inputs.feeds(), settings), origin, settings)
+    rows = panel.breakdowns(inputs.feeds(), settings)
+    table = _cell_table(inputs, warehouse, BREAKDOWNS, rows, settings)
+    table.create(rows, inputs.fingerprint(SECTOR.table, AGE.table))
+    return table
 
 
 def apply_winners(totals: KeyedTable, batch: DataFrame) -> None:

@@ -19,7 +19,7 @@ class Settings:
         outlier: Region whose weight in the cohort contrast is shown, usually the capital.
         seed: Seed for sampling and for the bootstrap.
         plausible_growth: How far, in logarithms, a year's growth can be from its region's usual before it is doubted.
-        region_buckets: Parts in which revised tables are stored. A batch reads only the parts of its regions.
+        bucket_bytes: Bytes of raw feed per bucket of a revised table. A batch reads only the buckets of its regions.
         files_per_batch: Most input files that a stream reads in one micro-batch.
         poll_seconds: How often a stream looks for new files; with 0 it stops once it has caught up.
     """
@@ -35,7 +35,7 @@ class Settings:
     outlier: str = "Ombrevia"
     seed: int = 0
     plausible_growth: float = 0.25
-    region_buckets: int = 8
+    bucket_bytes: int = 256 << 20
     files_per_batch: int = 1000
     poll_seconds: int = 0
 
@@ -44,8 +44,8 @@ class Settings:
             raise ValueError("first_year must not be after last_year")
         if not self.baseline_year < self.shock_year < self.recovery_year:
             raise ValueError("baseline_year, shock_year and recovery_year must be in ascending order")
-        if min(self.horizon, self.cohort_size, self.region_buckets, self.files_per_batch) < 1:
-            raise ValueError("horizon, cohort_size, region_buckets and files_per_batch must be at least 1")
+        if min(self.horizon, self.cohort_size, self.bucket_bytes, self.files_per_batch) < 1:
+            raise ValueError("horizon, cohort_size, bucket_bytes and files_per_batch must be at least 1")
 
     @property
     def years(self) -> list[int]:

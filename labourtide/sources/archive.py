@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourtide.session import default_config, small_tasks
+from labourtide.session import default_config, estimated_bytes, small_tasks
 from labourtide.sources import delimited, files
 from labourtide.sources.schemas import FEEDS
 from labourtide.sources.warehouse import Warehouse
 
 CHUNK_KEY = ["file_id", "feed", "release_date", "lines_before"]
 CHUNK_LINES = 5000
+_ONE_TASK_BYTES = 128 << 20
 
 
 @contextmanager
@@ -46,6 +47,9 @@ def unpacked(archive: DataFrame, file_key: str | None, folders: Sequence[str]) -
     with files.scratch_folder(spark) as folder:
         with files.scratch_folder(spark) as notes, large_rows(spark):
             distinct = each_file_once(archive, file_key, Warehouse(spark, notes)) if file_key else archive
+            if estimated_bytes(archive) <= _ONE_TASK_BYTES:
+                # A single task would read all of it, and then create the files one by one.
+                distinct = distinct.repartition(spark.sparkContext.defaultParallelism)
             writer = distinct.select(*folders, text.alias("text")).write.mode("append")
             writer.option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
         yield folder

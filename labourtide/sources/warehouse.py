@@ -77,7 +77,10 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a table's rows and schema."""
-        rows.write.parquet(self.path(table), "overwrite", PARTITIONED_BY.get(table))
+        folders = PARTITIONED_BY.get(table)
+        # Otherwise every task would write a small file into every folder.
+        arranged = rows.hint("rebalance", folders) if folders else rows
+        arranged.write.parquet(self.path(table), "overwrite", folders)
         return self._report(table, rows.schema)
 
     def replace_in_catalog(self, table: str, rows: DataFrame) -> Written:

@@ -53,6 +53,12 @@ def test_worked_example(spark, tmp_path):
     assert rows_of(rebound_scores(spark, source)) == [(*totals, 30.0, 16.04, 11.33, -3.47, 3.4)]
 
 
+def test_sum_beyond_64_bits_is_null_instead_of_an_error(spark, tmp_path):
+    rows = FeedRows().add("Vale", {2019: 1.0}, older=5e15).add("Vale", {2019: 1.0}, older=5e15)
+    staged = marts.stage_age(spark, write_tables(tmp_path, rows.tables()))
+    assert rows_of(staged) == [(2019, "Vale", 60_000, 260_000, None)]
+
+
 def test_years_are_settings(spark, tmp_path):
     source = write_tables(tmp_path, FeedRows().add("Vale", {2008: 100.0, 2009: 90.0, 2011: 95.0}).tables())
     crisis = Settings(first_year=2005, last_year=2012, baseline_year=2008, shock_year=2009, recovery_year=2011)
@@ -216,6 +222,12 @@ def test_revisions_in_any_batches_with_stops_and_repeats(spark, odd_dir, tmp_pat
         assert_matches_definition(job(spark, source, tmp_path / "out"), odd_dir, job.__name__)
 
 
+def test_rescoring_from_buckets_equals_a_full_rebuild(spark, odd_dir, tmp_path):
+    scores = revisions.rescore_after_revisions(spark, odd_dir, tmp_path, Settings(bucket_bytes=8000))
+    assert len(list(tmp_path.glob(f"{revisions.TOTALS}/*-snapshot/bucket*"))) > 3
+    assert_matches_definition(scores, odd_dir, "rescore_after_revisions")
+
+
 def test_reused_target_follows_a_reload_and_keeps_its_revisions(spark, tmp_path):
     source = write_tables(tmp_path / "in", {**GOOD_RELEASE.tables(), REVISIONS: [revision(1, 1, 2023, "Vale", 220.0)]})
     inputs, target = Warehouse(spark, source), tmp_path / "out"
