@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text again."""
-    vocabulary = BytePairs(byte_ranks())
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary).select(
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode(texts, BytePairs(byte_ranks()), and_decode=True).select(
         "doc_id",
         "lang",
         "source",

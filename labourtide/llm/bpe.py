@@ -24,13 +24,16 @@ _LOOKAHEAD = 4
 _SPLIT = "sizes array<int>, head array<int>, tail array<int>"
 
 
-def encode(docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, overlap: int = 256, and_decode: bool = False
+) -> DataFrame:
     """Add ``token_ids``: every whole ``text`` encoded as tiktoken's ``encode_ordinary`` would.
 
     The split pattern's matches must cover any text, and it must not look back. A text that fills only one chunk
     has nothing to stitch and is encoded where it lies. The chunks of longer texts are spread over the cluster.
     If two chunks share no boundary, because a pre-token is longer than ``overlap``, the rest of that text is
-    split in one go. Neither size changes a result.
+    split in one go. Neither size changes a result. ``and_decode`` adds what ``decode`` would, but spares each task
+    a second Python worker.
 
     Null and empty texts get no ids, and invalid UTF-8 is read as U+FFFD. Every row is answered on its own,
     repeated ones too. Other columns pass through, except that an earlier ``token_ids`` is replaced.
@@ -42,7 +45,7 @@ def encode(docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, ov
     split_chunks = batch_function(spark, partial(_split, vocabulary.pattern.findall, chunk_chars, overlap), _SPLIT)
 
     whole = F.struct(text.alias("text"), F.lit(None).cast("array<int>").alias("sizes"))
-    short = docs.where(F.length(text) <= chunk_chars).withColumn("token_ids", encode_pieces(whole))
+    short = docs.where(F.length(text) <= chunk_chars)
 
     row, ids = unused_name("row", docs), unused_name("ids", docs)
     long = store(docs.where(F.length(text) > chunk_chars).withColumn(row, F.monotonically_increasing_id()))
@@ -50,7 +53,13 @@ def encode(docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, ov
     segments = _stitch(_spread(chunks).withColumn("split", split_chunks("text")), chunk_chars)
     encoded = _spread(segments).select("row", "chunk", encode_pieces(F.struct("text", "sizes")).alias("ids"))
     joined_up = encoded.groupBy(F.col("row").alias(row)).agg(F.flatten(_in_chunk_order("ids")).alias(ids))
-    return short.unionByName(long.join(joined_up, row).withColumn("token_ids", F.col(ids)).drop(row, ids))
+    long = long.join(joined_up, row).withColumn("token_ids", F.col(ids)).drop(row, ids)
+
+    if not and_decode:
+        return short.withColumn("token_ids", encode_pieces(whole)).unionByName(long)
+    both = batch_function(spark, partial(_round_trip, vocabulary), "token_ids array<int>, decoded binary")(whole)
+    short = short.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+    return short.unionByName(decode(long, vocabulary))
 
 
 def decode(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
@@ -139,3 +148,8 @@ def _encode_segments(vocabulary: BytePairs, segments: pa.StructArray) -> pa.Arra
         return [text[start:end] for start, end in pairwise([0, *accumulate(sizes)])]
 
     return vocabulary.encode(pre_tokens(**segment.as_py()) for segment in segments)
+
+
+def _round_trip(vocabulary: BytePairs, segments: pa.StructArray) -> pa.StructArray:
+    ids = _encode_segments(vocabulary, segments)
+    return pa.StructArray.from_arrays([ids, concatenate(ids, vocabulary.tokens)], ["token_ids", "decoded"])

@@ -31,9 +31,9 @@ def test_any_chunking_gives_the_ids_of_the_whole_text(spark, vocabulary, library
     rng = random.Random(chunk_chars)
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 12_000), f"{prose(2, 30)}{' ' * 300}{prose(3, 30)}", "z" * 70_000]
     texts += ["".join(rng.choices(AWKWARD, k=size)) for size in range(150)]
-    encoded = bpe.encode(documents(spark, texts), vocabulary, chunk_chars=chunk_chars, overlap=overlap)
+    encoded = bpe.encode(documents(spark, texts), vocabulary, chunk_chars, overlap, and_decode=True)
     expected = [(library_encoder.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
-    assert by_id(bpe.decode(encoded, vocabulary), "token_ids", "decoded") == expected
+    assert by_id(encoded, "token_ids", "decoded") == expected
 
 
 def test_a_batch_of_empty_texts(vocabulary):
