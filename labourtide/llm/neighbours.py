@@ -10,7 +10,8 @@ shuffles nothing but each task's best results.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,11 +26,13 @@ from labourtide.llm.words import ranges
 from labourtide.session import new_run_folder, small_frame
 
 _SHARD = "ids array<bigint>, vectors array<double>, bounds array<bigint>, rows array<int>, places array<smallint>"
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND = "query_id bigint, vec_id bigint, score double, depth double"
+_SETTINGS = "pivots array<array<double>>, probed int, rerank_share double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 # Shards are rows of several megabytes, so Parquet must look at a row group's size after each one.
 _WIDE_ROWS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
 _LEAST_CANDIDATES_PER_RESULT = 12
+_FEWEST_PIVOTS, _MOST_PIVOTS = 1024, 8192
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,14 @@ class PermutationIndex:
     Rows take no part, as queries either, if their ``vec_id`` is null, or their ``embedding`` is null, zero, holds
     null or non-finite components, or hasn't the most common length. Rows with the same id are one item, which is
     as near as the nearest of them. Other columns are ignored.
+
+    A search reads the postings of a query's ``probed`` nearest pivots, and measures the best ``rerank_share`` of
+    each shard by footrule.
     """
 
     pivots: np.ndarray
+    probed: int
+    rerank_share: float
     shards: DataFrame
 
     @classmethod
@@ -49,67 +57,82 @@ class PermutationIndex:
         cls,
         vectors: DataFrame,
         folder: str | None = None,
-        n_pivots: int = 1024,
         posted: int = 64,
+        probed: int = 128,
         shard_size: int = 8192,
+        target_recall: float = 0.98,
+        trial_queries: int = 100,
     ) -> "PermutationIndex":
         """Index every row under its ``posted`` nearest pivots, in a new folder.
 
-        The pivots are distinct vectors from a sample of at most four times ``n_pivots`` rows, chosen by id hash.
+        There are 4√n pivots, but from 1,024 to 8,192, so that a larger index has shorter postings. They are the
+        distinct vectors of a sample twice that size, chosen by id hash. ``trial_queries`` rows of the sample are then
+        searched by brute force, and ``rerank_share`` is set to what finds ``target_recall`` of their ten nearest.
         """
         spark, usable = vectors.sparkSession, _usable(vectors)
         folder = folder or new_run_folder(spark)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         usable = usable.where(F.size("embedding") == dimension)
-        sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(4 * n_pivots).collect()
-        pivots = list(dict.fromkeys(tuple(row.embedding) for row in sample))[:n_pivots]
+        n_pivots = min(max(4 * math.isqrt(count), _FEWEST_PIVOTS), _MOST_PIVOTS)
+        sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(2 * n_pivots).toArrow()
+        sampled = _matrix(sample, dimension)
+        pivots = sampled[np.sort(np.unique(sampled, axis=0, return_index=True)[1])[:n_pivots]]
 
         shard = F.pmod(F.hash("vec_id"), F.lit(count // shard_size + 1))
-        post = partial(_inverted_files, np.array(pivots), posted)
-        shards = usable.groupBy(shard).applyInArrow(lambda rows: post(rows), _SHARD)
+        shards = usable.groupBy(shard).applyInArrow(lambda rows: _inverted_files(pivots, posted, rows), _SHARD)
         with releasing_shuffles(spark):
             shards.write.options(**_WIDE_ROWS).parquet(f"{folder}/shards")
-        store(small_frame(spark, enumerate(pivots), "pivot int, embedding array<double>"), f"{folder}/pivots")
-        return cls.open(spark, folder)
+
+        exact = cls(pivots, probed, 1.0, _read_shards(spark, folder))
+        with exact._searching(sample[-trial_queries:], k=10) as found:
+            depths = [row.depth for row in found.collect()]
+        index = replace(exact, rerank_share=float(np.quantile(depths or [1], target_recall, method="higher")))
+        store(small_frame(spark, [(list(pivots), probed, index.rerank_share)], _SETTINGS), f"{folder}/settings")
+        return index
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
         """An index that was built earlier."""
-        pivots = [embedding for _, embedding in sorted(spark.read.parquet(f"{folder}/pivots").collect())]
-        return cls(np.array(pivots, ndmin=2), spark.read.schema(_SHARD).parquet(f"{folder}/shards"))
+        pivots, probed, rerank_share = spark.read.parquet(f"{folder}/settings").first()
+        return cls(np.array(pivots, ndmin=2), probed, rerank_share, _read_shards(spark, folder))
 
-    def search(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        probed: int = 128,
-        rerank_share: float = 0.15,
-        block_bytes: int = 32 << 20,
-    ) -> DataFrame:
+    def exact(self) -> "PermutationIndex":
+        """The same index, but measuring every vector."""
+        return replace(self, rerank_share=1.0)
+
+    def search(self, queries: DataFrame, k: int = 10, block_bytes: int = 32 << 20) -> DataFrame:
         """Each query's ``k`` nearest other items found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        ``score`` is the exact Euclidean distance, and ties go to the smaller id. The postings of the ``probed``
-        nearest pivots are read, and the best ``rerank_share`` of each shard by footrule is measured; 1 is exact.
-        The default suits even vectors without any clusters. Queries are broadcast in blocks of about
-        ``block_bytes``, each of which takes one scan of the index.
+        ``score`` is the exact Euclidean distance, and ties go to the smaller id. Queries are broadcast in blocks of
+        about ``block_bytes``, each of which takes one scan of the index.
         """
         spark, dimension = queries.sparkSession, self.pivots.shape[1]
-        limit_batches(spark)
         queries = store(_usable(queries).where(F.size("embedding") == dimension).distinct())
-        n_blocks = queries.count() * (8 * dimension + 2 * probed) // block_bytes + 1
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        n_blocks = queries.count() * (8 * dimension + 4 * self.probed) // block_bytes + 1
         folder = new_run_folder(spark)
         for number in range(n_blocks):
-            rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == number).toArrow()
-            block = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), _matrix(rows, dimension), self.pivots))
-            found = self.shards.mapInArrow(partial(_search_shards, block, k, probed, rerank_share), _FOUND)
-            nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-            ranked = nearest.select("query_id", rank.alias("rank"), "vec_id", "score")
-            store(ranked.where(F.col("rank") <= k), f"{folder}/{number}")
-            block.destroy()
+            block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == number)
+            with self._searching(block.toArrow(), k) as found:
+                store(found.drop("depth"), f"{folder}/{number}")
         return spark.read.schema(_RESULT).parquet(folder, recursiveFileLookup=True)
 
+    @contextmanager
+    def _searching(self, queries: pa.Table, k: int) -> Iterator[DataFrame]:
+        """The ranked results for one block of queries, whose broadcast lasts until the end of the ``with``."""
+        spark = self.shards.sparkSession
+        limit_batches(spark)
+        ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries, self.pivots.shape[1])
+        block = spark.sparkContext.broadcast((ids, vectors, self.pivots))
+        found = self.shards.mapInArrow(partial(_search_shards, block, k, self.probed, self.rerank_share), _FOUND)
+        items = found.repartition("query_id").groupBy("query_id", "vec_id")
+        nearest = items.agg(F.min("score").alias("score"), F.min("depth").alias("depth"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        try:
+            yield nearest.withColumn("rank", rank).where(F.col("rank") <= k)
+        finally:
+            block.destroy()
+
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the results of an exact search that another search has found too. It is 1 if there are none."""
@@ -117,6 +140,10 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
 
 
+def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SHARD).parquet(f"{folder}/shards")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     not_zero = F.exists("embedding", lambda component: component != 0)
@@ -156,10 +183,10 @@ def _inverted_files(pivots: np.ndarray, posted: int, rows: pa.Table) -> pa.Table
 def _search_shards(
     block: Broadcast, k: int, probed: int, rerank_share: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best ``k`` over all the shards of a task."""
+    """Each query's best ``k`` over all the shards of a task. ``depth`` is the share of its shard that it took."""
     query_ids, queries, pivots = block.value
     permutations = None
-    best = [(np.empty(0, np.int64), np.empty(0))] * len(query_ids)
+    best = [(np.empty(0, np.int64), np.empty(0), np.empty(0))] * len(query_ids)
     for row in (row for batch in batches for row in batch.to_struct_array()):
         shard = {name: values.values.to_numpy() for name, values in row.items()}
         ids, vectors = shard["ids"], shard["vectors"].reshape(-1, queries.shape[1])
@@ -169,12 +196,12 @@ def _search_shards(
         for number, (query_id, query, permutation) in enumerate(zip(query_ids, queries, permutations)):
             others = np.flatnonzero(ids != query_id)
             candidates = np.sort(_footrules(shard, permutation)[others] * len(ids) + others)[:n_candidates] % len(ids)
-            measured = ids[candidates], np.linalg.norm(vectors[candidates] - query, axis=1)
+            depths = np.arange(1, len(candidates) + 1) / len(ids)
+            measured = ids[candidates], np.linalg.norm(vectors[candidates] - query, axis=1), depths
             best[number] = _nearest(*map(np.append, best[number], measured), k)
     if best:
-        found, scores = zip(*best)
-        columns = [np.repeat(query_ids, list(map(len, found))), np.concatenate(found), np.concatenate(scores)]
-        yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+        columns = [np.repeat(query_ids, [len(ids) for ids, *_ in best]), *map(np.concatenate, zip(*best))]
+        yield pa.record_batch(columns, names=["query_id", "vec_id", "score", "depth"])
 
 
 def _footrules(shard: dict[str, np.ndarray], permutation: np.ndarray) -> np.ndarray:
@@ -191,12 +218,12 @@ def _footrules(shard: dict[str, np.ndarray], permutation: np.ndarray) -> np.ndar
     return -2 * np.bincount(shard["rows"][postings], beyond - later_place, n_rows).astype(np.int64)
 
 
-def _nearest(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` distinct ids with the smallest scores, and those scores."""
+def _nearest(ids: np.ndarray, scores: np.ndarray, depths: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` distinct ids with the smallest scores, with those scores and their depths."""
     places: dict[int, int] = {}
     for place in np.lexsort((ids, scores)):
         if len(places) == k:
             break
         places.setdefault(ids[place], place)
     chosen = list(places.values())
-    return ids[chosen], scores[chosen]
+    return ids[chosen], scores[chosen], depths[chosen]

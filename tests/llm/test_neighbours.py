@@ -43,9 +43,10 @@ def test_recall_over_several_shards_and_query_blocks(spark, tmp_path):
     rows = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
     PermutationIndex.build(rows, f"{tmp_path}/index", shard_size=2500)
     index, queries = PermutationIndex.open(spark, f"{tmp_path}/index"), rows.where("vec_id % 100 = 0")
-    exact = index.search(queries, rerank_share=1)
+    exact = index.exact().search(queries)
     assert sorted(map(tuple, exact.collect())) == exact_results(vectors.tolist(), range(0, 6000, 100))
     assert recall(index.search(queries, block_bytes=20_000), exact) >= 0.9
+    assert index.rerank_share < 0.2
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
