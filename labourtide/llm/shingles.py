@@ -21,6 +21,8 @@ from labourtide.llm.words import find_words, hash_windows, hash_words, in_range,
 
 # The occurrences that a task handles at once: in a lane, or before it sends its blocks.
 _LANE_SIZE = 1 << 20
+# An entry has 24 bits for its lane. Beyond this many, the lanes grow instead.
+_MAX_LANES = 1 << 24
 # A shingle is hot if it has this many occurrences and at least one in _MAX_HOT of all, which bounds their number.
 _LEAST_HOT = 256
 _MAX_HOT = 1 << 20
@@ -79,7 +81,7 @@ def take_census(texts: DataFrame, width: int, keep: Keep) -> tuple[DataFrame, La
     rows = counts.where(F.col("count") >= max(_LEAST_HOT, total / _MAX_HOT)).toArrow()
     hot, levels = rows["shingle"].to_numpy().view(np.uint64), level_of(rows["count"].to_numpy())
     members = census.where("size is not null").select("key", "size", "digest")
-    return members, Lanes(total // _LANE_SIZE + 1, np.sort(hot), levels[np.argsort(hot)])
+    return members, Lanes(min(total // _LANE_SIZE + 1, _MAX_LANES), np.sort(hot), levels[np.argsort(hot)])
 
 
 def shared_shingles(texts: DataFrame, width: int, lanes: Lanes) -> DataFrame:
