@@ -19,6 +19,10 @@ _STARTUP_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more than the hundred classes that Spark keeps by default, and its steps use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one user per application, a class loader per session only slows down every generated class.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _SQL_DEFAULTS = {
     # The feeds compress so well that their file sizes would otherwise talk Spark into large broadcasts.
