@@ -5,7 +5,7 @@ distinct words into a trie, and works out the forward score of a node once for a
 """
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ _COST_UNITS = 1_000_000
 _UNKNOWN_PENALTY = 10
 _NO_PIECE = 1 << 60
 _CODE_POINT_BITS = 21
+# Longer prefixes are hardly ever shared, so their scores aren't kept.
+_DEEPEST = 256
 
 
 def ending_costs(scores: Mapping[str, float]) -> dict[str, int]:
@@ -50,15 +52,24 @@ class PrefixTrie:
         if len(self._costs) > self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for character in pre_token:
+        for character in pre_token[:_DEEPEST]:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(pre_token, path)
             path.append(node)
-        return self._counts[node]
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
+        return self._counts[node] if len(pre_token) <= _DEEPEST else self._count_on(pre_token, array("q", path))
+
+    def _count_on(self, pre_token: str, path: array) -> int:
+        """Carry the forward scores on to the end of a very long pre-token, in nodes that are dropped again."""
+        kept = len(self._costs)
+        while len(path) <= len(pre_token):
+            path.append(self._add_node(pre_token, path))
+        count = self._counts[-1]
+        del self._costs[kept:], self._counts[kept:]
+        return count
+
+    def _add_node(self, pre_token: str, path: Sequence[int]) -> int:
         """One forward step: the best of all pieces that end here, each added to the ancestor where it starts."""
         costs, counts, endings, end = self._costs, self._counts, self._endings, len(path)
         best = costs[path[-1]] + self._unknown_cost
