@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labourtide.llm import bpe, jaccard, mixing, personal_data, quality
 from labourtide.llm.batches import utf8
 from labourtide.llm.byte_pairs import BytePairs
-from labourtide.llm.jobs import TRAINING_MIX, byte_ranks
+from labourtide.llm.jobs import TRAINING_MIX, byte_ranks, line_model
 from labourtide.llm.storage import scratch_tables, store
 from labourtide.sources.warehouse import Warehouse
 
@@ -23,8 +23,7 @@ SINGLE_PASS_MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject. The line model is fitted to ``labels``."""
-    model = quality.train_line_model(docs, Warehouse(spark, sf_dir).read("labels"))
-    return quality.judge_documents(_packed(docs, "text"), model).where("kept").select("row.*")
+    return quality.judge_documents(_packed(docs, "text"), line_model(docs, sf_dir)).where("kept").select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

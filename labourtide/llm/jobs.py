@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from labourtide.llm import bpe, jaccard, mixing, personal_data, quality, repeats, token_counts
 from labourtide.llm.batches import batch_function, utf8
 from labourtide.llm.byte_pairs import BytePairs
+from labourtide.llm.crf import ChainModel
 from labourtide.llm.identifier_rules import RULES
 from labourtide.llm.line_features import TEXT_COUNTS
 from labourtide.llm.neighbours import PermutationIndex
 from labourtide.llm.vocabularies import read_piece_scores, read_ranks, tokenizer_file
+from labourtide.sources import files
 from labourtide.sources.warehouse import Warehouse
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -38,6 +40,14 @@ def byte_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
     return read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizers))
 
 
+def line_model(docs: DataFrame, source: str) -> ChainModel:
+    """The line model fitted to a folder's ``labels``. A corpus without that table gets the untrained one."""
+    tables = Warehouse(docs.sparkSession, source)
+    if not files.exists(tables.spark, tables.path("labels")):
+        return quality.UNTRAINED
+    return quality.train_line_model(docs, tables.read("labels"))
+
+
 def document_token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The words and unigram tokens of each document, for sizing a training run."""
     scores = read_piece_scores(tokenizer_file(PIECE_VOCABULARY, tokenizers))
@@ -88,9 +98,8 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, by a line model fitted to ``labels``."""
-    tables = Warehouse(spark, source)
-    docs = tables.read("documents")
-    judged = quality.judge_documents(docs, quality.train_line_model(docs, tables.read("labels")))
+    docs = Warehouse(spark, source).read("documents")
+    judged = quality.judge_documents(docs, line_model(docs, source))
     return judged.select("doc_id", *TEXT_COUNTS, "base_failed", "kept", "content_share")
 
 

@@ -34,7 +34,7 @@ def test_stage_keeps_the_columns_of_odd_rows(spark, tmp_path, name, stage):
     rows = [*[(1, f"{prose(1, 40)} 1.2.3.4", None, None, 5)] * 2, (None, None, "en", "s", None), (2, "", "en", "s", 0)]
     clashing = ["row", "kept", "n_words", "pii_spans", "epoch", "domain", "key"]
     docs = small_frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(clashing, F.lit("mine")))
-    result = stage(spark, docs, tables(spark, tmp_path, []))
+    result = stage(spark, docs, str(tmp_path))
     assert result.dtypes == docs.dtypes
     kept = result.collect()
     assert {row[5:] for row in kept} == {("mine",) * len(clashing)}
