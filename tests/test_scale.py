@@ -99,7 +99,7 @@ def test_small_stored_batch_spares_the_table_its_shuffle(spark):
 
 def test_unique_panel_is_one_shuffle_over_narrow_scans(spark, data_dir):
     plan = executed_plan(marts.unique_panel(spark, data_dir))
-    assert shuffles(plan) == 1 and "Join" not in plan and "partial_sum" in plan
+    assert shuffles(plan) == 1 and "Join" not in plan and "partial_try_sum" in plan
     assert "note#" not in plan and "unit#" not in plan
     assert plan.count("PushedFilters: [IsNotNull(region_label)]") == plan.count("substring_index") == 3
 
