@@ -2,28 +2,30 @@
 
 The suffix index finds the sampled suffixes that share their first bytes with another. In suffix order, neighbours
 with equal stretches are long matches as a whole. Where equal heads have different stretches, a match may end
-within them. Only those are cut out of their texts and compared window by window.
+within them. Only those are cut out of their texts and compared window by window. A head that has too many for
+one task, such as the start of a common line, is first split up by what lies around it.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import batch_function, bundles, utf8
 from labourtide.llm.identity import KEY_TYPE, attach, document_key
 from labourtide.llm.storage import Keep, scratch_tables, store
-from labourtide.llm.suffix_index import SUFFIX_COLUMNS, SuffixIndex, starts_run
+from labourtide.llm.suffix_index import SuffixIndex, starts_run
 from labourtide.operators.joins import join_lookup
 from labourtide.sources.files import scratch_folder
 
-# A head with more different stretches than this is crowded: its windows are spread over all tasks.
+# A head with more different stretches than this is crowded.
 _CROWD = 256
 _BOUNDS = {"start": pa.int32(), "end": pa.int32()}
 _SPAN_ROWS = pa.schema({"key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}), **_BOUNDS})
@@ -84,7 +86,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def _scan_neighbours(matches: DataFrame) -> DataFrame:
+def _scan_neighbours(stretches: DataFrame) -> DataFrame:
     """Mark the stretches that repeat as a ``whole``, and of each different stretch of a head one to ``compare``.
 
     The sort is by range, so a head of any size is cut into parts. A head at the edge of a batch may have such
@@ -99,31 +101,63 @@ def _scan_neighbours(matches: DataFrame) -> DataFrame:
             variants = np.bincount(head[new_stretch])[head]
             crowded = (variants > _CROWD) | (head == 0) | (head == head[-1])
             whole, compare = np.bincount(stretch)[stretch] > 1, new_stretch & (crowded | (variants > 1))
-            names = [*SUFFIX_COLUMNS, "whole", "compare", "crowded"]
+            names = [*batch.schema.names, "whole", "compare", "crowded"]
             yield pa.record_batch([*batch.columns, whole, compare, crowded], names=names).filter(whole | compare)
 
-    marked = f"{matches.schema.toDDL()}, whole boolean, compare boolean, crowded boolean"
-    return matches.repartitionByRange(*SUFFIX_COLUMNS).sortWithinPartitions("head", "digest").mapInArrow(scan, marked)
+    marked = f"{stretches.schema.toDDL()}, whole boolean, compare boolean, crowded boolean"
+    in_order = stretches.repartitionByRange("head", "digest", "key", "start").sortWithinPartitions("head", "digest")
+    return in_order.mapInArrow(scan, marked)
 
 
 def _resolve(stretches: DataFrame, docs: DataFrame, length: int, keep: Keep) -> DataFrame:
-    wanted = F.struct(F.xxhash64("head").alias("head"), "start", "end", "crowded")
-    wanted = stretches.where("compare").groupBy("key").agg(F.collect_set(wanted).alias("wanted"))
+    """Store each document's spans: its whole stretches, and what comparing the others finds."""
+    wanted = F.collect_set(F.struct("head", "digest", "start", "end", "crowded"))
+    wanted = stretches.where("compare").groupBy("key").agg(wanted.alias("wanted"))
     texts = join_lookup(docs.select(document_key().alias("key"), utf8().alias("text")), wanted, ["key"])
     cut_out = F.transform(
         "wanted", lambda piece: piece.withField("bytes", F.substring("text", piece.start + 1, piece.end - piece.start))
     )
-    pieces = keep(texts.select("key", F.inline(cut_out)))
-
-    by_head = pieces.where("not crowded").repartition("head").sortWithinPartitions("head")
-    spans = (
-        by_head.mapInArrow(partial(_compare_by_head, length=length), f"key {KEY_TYPE}, start int, end int")
-        .union(_compare_by_window(pieces.where("crowded"), length, keep))
-        .union(stretches.where("whole").select("key", "start", "end"))
-    )
+    # An earlier occurrence of the head in a stretch would have been the anchor. Latin-1 makes a byte a character.
+    anchor = F.expr("start + instr(decode(bytes, 'ISO-8859-1'), decode(head, 'ISO-8859-1')) - 1")
+    pieces = keep(texts.select("key", F.inline(cut_out)).withColumn("anchor", anchor))
+
+    whole, comparable = [stretches.where("whole")], []
+    for width in sorted({max(length // parts, 1) for parts in (3, 24, length)}, reverse=True):
+        comparable.append(pieces.where("not crowded"))
+        crowded = pieces.where("crowded").drop("crowded")
+        finer = crowded.mapInArrow(partial(_subdivide, length=length, width=width), crowded.schema)
+        finer = keep(_scan_neighbours(finer))
+        whole.append(finer.where("whole"))
+        pieces = finer.where("compare").select(pieces.columns)
+
+    by_head = reduce(DataFrame.union, [*comparable, pieces]).select("head", "key", "start", "bytes")
+    by_head = by_head.repartition("head").sortWithinPartitions("head")
+    compared = by_head.mapInArrow(partial(_compare_by_head, length=length), f"key {KEY_TYPE}, start int, end int")
+    spans = reduce(DataFrame.union, (found.select(compared.columns) for found in (compared, *whole)))
     return store(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
+def _subdivide(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Cut pieces into runs of ``width`` windows, each with a digest of all that those have in common as its head.
+
+    Runs are counted from the anchor, so equal windows still get equal heads. The fewer the windows, the longer
+    what they share, and the fewer different pieces share it. With one window, a head's pieces are all the same.
+    """
+
+    def parts(piece: dict) -> list[dict]:
+        data, found = piece["bytes"], []
+        for first in range(-((piece["start"] - piece["anchor"]) % width), len(data) - length + 1, width):
+            start, part = piece["start"] + max(first, 0), data[max(first, 0) : first + width - 1 + length]
+            head = xxhash.xxh3_128_digest(data[first + width - 1 : first + length])
+            digest = xxhash.xxh3_64_intdigest(part) - (1 << 63)
+            found.append(dict(piece, head=head, digest=digest, start=start, end=start + len(part), bytes=part))
+        return found
+
+    for batch in batches:
+        for bundle in bundles(map(parts, batch.to_pylist()), 10_000):
+            yield pa.RecordBatch.from_pylist([part for found in bundle for part in found], batch.schema)
+
+
 def _compare_by_head(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that occur twice among the pieces of one head, compared byte for byte."""
 
@@ -140,13 +174,3 @@ def _compare_by_head(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     heads = groupby((piece for batch in batches for piece in batch.to_pylist()), itemgetter("head"))
     for bundle in bundles((spans_of(list(pieces)) for _, pieces in heads), 10_000):
         yield pa.RecordBatch.from_pylist([span for spans in bundle for span in spans], _SPAN_ROWS)
-
-
-def _compare_by_window(pieces: DataFrame, length: int, keep: Keep) -> DataFrame:
-    """The same for crowded heads. Each window becomes a row with a 128-bit digest, so no task gets a whole head."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length))
-    digest = F.unhex(F.md5(F.substring("bytes", F.col("offset") + 1, length)))
-    windows = pieces.withColumn("offset", offsets)
-    windows = keep(windows.select("key", F.expr("start + offset").alias("start"), digest.alias("digest")))
-    repeated = windows.groupBy("digest").count().where("count > 1")
-    return join_lookup(windows, repeated, ["digest"]).select("key", "start", (F.col("start") + length).alias("end"))
