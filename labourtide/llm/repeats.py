@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourtide.llm.batches import batch_function, bundles, utf8
+from labourtide.llm.batches import batch_function, bounds_of, bundles, lists, utf8
 from labourtide.llm.identity import KEY_TYPE, attach, document_key
 from labourtide.llm.storage import Keep, scratch_tables, store
 from labourtide.llm.suffix_index import SuffixIndex, starts_run
@@ -27,9 +27,8 @@ from labourtide.sources.files import scratch_folder
 
 # A head with more different stretches than this is crowded.
 _CROWD = 256
-_BOUNDS = {"start": pa.int32(), "end": pa.int32()}
-_SPAN_ROWS = pa.schema({"key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}), **_BOUNDS})
-_CUT = pa.struct({"removed_spans": pa.list_(pa.struct(_BOUNDS)), "kept_bytes": pa.binary()})
+_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
+_SPAN_ROWS = pa.schema({"key": _KEY, "start": pa.int32(), "end": pa.int32()})
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -53,26 +52,36 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
 
 
 def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
-    """The stored ``key`` and repeated byte ``spans`` of each document that has any. ``docs`` are all those indexed."""
+    """The stored ``key`` and repeated ``spans`` of each document that has any. ``docs`` are all those indexed.
+
+    A span is one number, with its first byte's offset in the high half and its end in the low. Spans may overlap.
+    """
     with scratch_tables(docs.sparkSession) as keep:
         return _resolve(keep(_scan_neighbours(index.matches())), docs, index.length, keep)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add the maximal runs of ``repeated_spans`` as ``removed_spans``, and what is left as ``kept_bytes``."""
-
-    def cut(text: bytes, spans: list[dict] | None) -> tuple[list, bytes]:
-        runs = _merged(sorted((span["start"], span["end"]) for span in spans or ()))
-        ends = [0, *(bound for run in runs for bound in run), len(text)]
-        return runs, b"".join(text[start:end] for start, end in zip(ends[::2], ends[1::2]))
-
-    def cut_batch(rows: pa.StructArray) -> pa.Array:
-        return pa.array([cut(**row) for row in rows.to_pylist()], _CUT)
-
     result = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
-    given = F.struct(utf8().alias("text"), F.col("removed_spans").alias("spans"))
-    done = batch_function(docs.sparkSession, cut_batch, result)(given)
-    return attach(docs, spans, "removed_spans").withColumns({field.name: done[field.name] for field in _CUT})
+    given = F.struct(utf8().alias("text"), F.coalesce("removed_spans", F.array()).alias("spans"))
+    done = batch_function(docs.sparkSession, _cut, result)(given)
+    outputs = {name: done[name] for name in ("removed_spans", "kept_bytes")}
+    return attach(docs, spans, "removed_spans").withColumns(outputs)
+
+
+def _cut(rows: pa.StructArray) -> pa.StructArray:
+    all_runs, kept = [], []
+    for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans")):
+        starts, ends = np.divmod(np.sort(spans.values.to_numpy()), 1 << 32)
+        ends = np.maximum.accumulate(ends)
+        gaps = np.flatnonzero(starts[1:] > ends[:-1])
+        edges = np.sort(np.concatenate([starts[:1], ends[gaps], starts[gaps + 1], ends[-1:]]))
+        bounds = [0, *edges.tolist(), len(text)]
+        kept.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
+        all_runs.append(edges.reshape(-1, 2))
+    runs = pa.StructArray.from_arrays(np.vstack(all_runs).T.astype(np.int32), ["start", "end"])
+    fields = [lists(runs, bounds_of(list(map(len, all_runs)))), pa.array(kept, pa.binary())]
+    return pa.StructArray.from_arrays(fields, ["removed_spans", "kept_bytes"])
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -134,7 +143,7 @@ def _resolve(stretches: DataFrame, docs: DataFrame, length: int, keep: Keep) ->
     by_head = by_head.repartition("head").sortWithinPartitions("head")
     compared = by_head.mapInArrow(partial(_compare_by_head, length=length), f"key {KEY_TYPE}, start int, end int")
     spans = reduce(DataFrame.union, (found.select(compared.columns) for found in (compared, *whole)))
-    return store(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return store(spans.groupBy("key").agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end) AS spans")))
 
 
 def _subdivide(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
