@@ -23,10 +23,12 @@ from labourtide.llm.identity import KEY_TYPE, attach, document_key
 from labourtide.llm.storage import Keep, scratch_tables, store
 from labourtide.llm.suffix_index import SuffixIndex, starts_run
 from labourtide.operators.joins import join_lookup
+from labourtide.session import estimated_bytes
 from labourtide.sources.files import scratch_folder
 
 # A head with more different stretches than this is crowded.
 _CROWD = 256
+_BUCKET_BYTES = 32 << 20
 _KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _SPAN_ROWS = pa.schema({"key": _KEY, "start": pa.int32(), "end": pa.int32()})
 
@@ -42,9 +44,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     repeated. Other columns pass through, except that those named like the new ones are replaced.
     """
     spark = docs.sparkSession
+    buckets = min(estimated_bytes(docs) // _BUCKET_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with scratch_tables(spark) as keep:
         with scratch_folder(spark) as folder:
-            index = SuffixIndex(spark, folder, length)
+            index = SuffixIndex(spark, folder, length, buckets)
             for batch in range(batches):
                 index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
             stretches = keep(_scan_neighbours(index.matches()))
