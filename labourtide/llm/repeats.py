@@ -138,7 +138,8 @@ def _resolve(stretches: DataFrame, docs: DataFrame, length: int, keep: Keep) ->
         comparable.append(pieces.where("not crowded"))
         crowded = pieces.where("crowded").drop("crowded")
         finer = crowded.mapInArrow(partial(_subdivide, length=length, width=width), crowded.schema)
-        finer = keep(_scan_neighbours(finer))
+        # A range sort reads its input again to sample it.
+        finer = keep(_scan_neighbours(keep(finer)))
         whole.append(finer.where("whole"))
         pieces = finer.where("compare").select(pieces.columns)
 
