@@ -10,6 +10,9 @@ from labourtide.operators.joins import join_lookup, unused_name
 NO_ID = 2**63 - 1
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+_BITS_PER_KEY = 32
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def document_key() -> Column:
     """A document's id and a hash of its text. Only rows that repeat both share a key."""
@@ -22,3 +25,24 @@ def attach(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
     key = unused_name("document", docs)
     keyed = docs.drop(into).withColumn(key, document_key())
     return join_lookup(keyed, findings.toDF(key, into), [key], "left").drop(key)
+
+
+def attach_few(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
+    """``attach`` for stored findings about a small part of the documents. Most others are spared the join's shuffle.
+
+    They are told apart by a broadcast bitmap of the keys' hashes, of at most 16 MB. If that fills up, more
+    documents take the join, with the same result.
+    """
+    n_words = min(findings.count() * _BITS_PER_KEY // 64 + 1, _MAX_FILTER_WORDS)
+    word, bits = unused_name("word", docs), unused_name("bits", docs)
+
+    def word_and_bit(key: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+        return F.pmod(F.xxhash64(key), F.lit(n_words)), bit
+
+    place, bit = word_and_bit(findings[0])
+    bitmap = findings.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    place, bit = word_and_bit(document_key())
+    might_have = (F.col(word) == place) & (F.col(bits).bitwiseAND(bit) != 0)
+    maybe, others = (docs.join(F.broadcast(bitmap), might_have, how) for how in ("left_semi", "left_anti"))
+    return attach(maybe, findings, into).union(others.drop(into).withColumn(into, F.lit(None)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import bounds_of, limit_batches, lists, utf8
-from labourtide.llm.identity import KEY_TYPE, NO_ID, attach, document_key
+from labourtide.llm.identity import KEY_TYPE, NO_ID, attach_few, document_key
 from labourtide.llm.prefix_signatures import signatures
 from labourtide.llm.shingles import Lanes, level_of, levels_in, shared_shingles, shingle_sets, take_census
 from labourtide.llm.storage import Keep, scratch_tables, store
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     fates = _classify(docs, similarity).groupBy("key", "root").count().where("key != root or count > 1")
     fates, stays = store(fates.selectExpr("key", "key = root AS stays")), unused_name("stays", docs)
-    marked = attach(docs, fates, stays)
+    marked = attach_few(docs, fates, stays)
     single = marked.where(F.col(stays).isNull()).drop(stays)
     if fates.where("stays").isEmpty():
         return single
