@@ -28,21 +28,26 @@ def attach(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
 
 
 def attach_few(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
-    """``attach`` for stored findings about a small part of the documents. Most others are spared the join's shuffle.
+    """``attach`` for stored findings about a small part of the documents. Most others are spared the join's shuffle."""
+    maybe, others = screen(docs, document_key(), findings)
+    return attach(maybe, findings, into).union(others.drop(into).withColumn(into, F.lit(None)))
+
 
-    They are told apart by a broadcast bitmap of the keys' hashes, of at most 16 MB. If that fills up, more
-    documents take the join, with the same result.
+def screen(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the first column of the stored frame ``wanted``, and those whose key isn't.
+
+    They are told apart without a shuffle, by a broadcast bitmap of the wanted keys' hashes, of at most 16 MB. About
+    one unwanted row in 32 passes for wanted, and more once the bitmap fills up. A wanted row always passes.
     """
-    n_words = min(findings.count() * _BITS_PER_KEY // 64 + 1, _MAX_FILTER_WORDS)
-    word, bits = unused_name("word", docs), unused_name("bits", docs)
-
-    def word_and_bit(key: Column) -> tuple[Column, Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
-        return F.pmod(F.xxhash64(key), F.lit(n_words)), bit
-
-    place, bit = word_and_bit(findings[0])
-    bitmap = findings.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
-    place, bit = word_and_bit(document_key())
-    might_have = (F.col(word) == place) & (F.col(bits).bitwiseAND(bit) != 0)
-    maybe, others = (docs.join(F.broadcast(bitmap), might_have, how) for how in ("left_semi", "left_anti"))
-    return attach(maybe, findings, into).union(others.drop(into).withColumn(into, F.lit(None)))
+    n_words = min(wanted.count() * _BITS_PER_KEY // 64 + 1, _MAX_FILTER_WORDS)
+    word, bits = unused_name("word", rows), unused_name("bits", rows)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), F.lit(64)))
+        return F.pmod(F.xxhash64(value), F.lit(n_words)), bit
+
+    place, bit = word_and_bit(wanted[0])
+    bitmap = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    place, bit = word_and_bit(key)
+    is_set = (F.col(word) == place) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import bounds_of, limit_batches, lists, utf8
-from labourtide.llm.identity import KEY_TYPE, NO_ID, attach_few, document_key
+from labourtide.llm.identity import KEY_TYPE, NO_ID, attach_few, document_key, screen
 from labourtide.llm.prefix_signatures import signatures
 from labourtide.llm.shingles import Lanes, level_of, levels_in, shared_shingles, shingle_sets, take_census
 from labourtide.llm.storage import Keep, scratch_tables, store
@@ -121,7 +121,8 @@ def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lane
 
     names = ["key", "size", "typicality", "shared", "sketch", "signatures", "reaches"]
     schema = f"key {KEY_TYPE}, size bigint, typicality double, " + ", ".join(f"{n} array<bigint>" for n in names[3:])
-    sets = join_lookup(texts, contenders, ["key"]).dropDuplicates(["key"]).mapInArrow(describe_batches, schema)
+    likely, _ = screen(texts, F.col("key"), contenders)
+    sets = join_lookup(likely, contenders, ["key"]).dropDuplicates(["key"]).mapInArrow(describe_batches, schema)
     return sets.withColumn("n_shared", F.size("shared"))
 
 
