@@ -9,13 +9,13 @@ import hashlib
 import re
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,7 +56,8 @@ def format_conversations(
     It has the formatted ``text``, its ``token_ids``, the byte offsets of their ends as ``token_ends``, and a
     ``loss_mask`` that is true for the tokens of the texts of ``trained`` roles. A conversation whose turn numbers
     pass a multiple of ``part_turns`` goes on in a row with the next ``part``, so that no task holds an endless one.
-    Laid end to end, the parts have the text, ids and mask of the whole.
+    Laid end to end, the parts have the text, ids and mask of the whole. ``is_whole`` marks a part 0 that is the
+    only part of its conversation.
 
     Turns are ordered by number, null last, then by role and text. Repeated rows are repeated turns. Null roles
     and texts are empty, and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
@@ -65,30 +66,49 @@ def format_conversations(
     said = (F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text"))
     turn = F.struct(number.isNull(), number, *said)
     part = F.coalesce(F.floor(number / part_turns), F.lit(_LAST_PART))
-    gathered = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    placed = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+    # A row without a turn tells part 0 that there are other parts. Such rows are counted before the shuffle.
+    notices = placed.where("part != 0").select("conv_id", F.lit(0).alias("part"))
+    parts = placed.unionByName(notices, allowMissingColumns=True).groupBy("conv_id", "part")
+    is_whole = F.expr("part = 0 and count(turn) = count(*)").alias("is_whole")
+    gathered = parts.agg(is_whole, F.sort_array(F.collect_list("turn")).alias("turns")).where("size(turns) > 0")
+
     render = partial(_format_batch, BytePairs(ranks, specials=MARKERS), frozenset(trained))
     spoken = F.struct(F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
     sequence = batch_function(turns.sparkSession, render, _SEQUENCE)(spoken)
-    return gathered.select("conv_id", "part", sequence.alias("sequence")).select("conv_id", "part", "sequence.*")
+    return gathered.withColumn("sequence", sequence).select("conv_id", "part", "is_whole", "sequence.*")
 
 
 def read_back(formatted: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """An audit of ``format_conversations`` from its ids and masks alone, with a row per conversation.
 
     ``turns_sha256`` digests each turn's role and text, each followed by a line end. ``loss_chars`` and
-    ``loss_sha256`` cover all text under the mask, unescaped. The parts of a conversation are read as a stream.
+    ``loss_sha256`` cover all text under the mask, unescaped. A whole conversation is digested where it lies. Only
+    the others' ids are shuffled, and their parts are read as a stream.
     """
     tokens = BytePairs(ranks, specials=MARKERS).tokens
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)]).toNullable()
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((part for batch in batches for part in _decode_parts(batch, tokens)), itemgetter(0))
-        for rows in bundles(((conv_id, *_digests(parts)) for conv_id, parts in conversations), 30_000):
+    def digest_each(sequences: pa.StructArray) -> pa.Array:
+        return pa.array([_digests([texts]) for texts in _decode(sequences, tokens)], pa.struct(list(row_type)[1:]))
+
+    def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = chain.from_iterable(
+            zip(batch["conv_id"].to_pylist(), batch["digests"].to_pylist(), _decode(batch["sequence"], tokens))
+            for batch in batches
+        )
+        for (conv_id, known), group in groupby(parts, itemgetter(0, 1)):
+            yield conv_id, *(known.values() if known else _digests(map(itemgetter(2), group)))
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bundles(conversations(batches), 30_000):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    parts = formatted.select("conv_id", "part", "token_ids", "loss_mask")
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_batches, schema)
+    is_whole = F.col("is_whole")
+    digests = F.when(is_whole, batch_function(formatted.sparkSession, digest_each, _DIGESTS)(_sequence_if(is_whole)))
+    parts = formatted.select("conv_id", "part", digests.alias("digests"), _sequence_if(~is_whole).alias("sequence"))
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_rest, schema)
 
 
 def _format_batch(vocabulary: BytePairs, trained: Collection[str], conversations: pa.StructArray) -> pa.StructArray:
@@ -120,18 +140,23 @@ def _pre_tokens(text: str, vocabulary: BytePairs) -> list[str]:
     return [piece for part in _MARKER.split(text) for piece in ([part] if part in MARKERS else split(part))]
 
 
-def _decode_parts(batch: pa.RecordBatch, tokens: pa.Array) -> Iterator[tuple[object, str, str]]:
-    """Each part's conversation, its whole text, and the text under its mask."""
-    ids, mask = batch["token_ids"], batch["loss_mask"].values.to_numpy(zero_copy_only=False)
+def _sequence_if(wanted: Column) -> Column:
+    """A row's ids and mask, which are empty unless the row is wanted."""
+    names = ("token_ids", "loss_mask")
+    return F.struct(*(F.when(wanted, F.col(name)).otherwise(F.array()).alias(name) for name in names))
+
+
+def _decode(sequences: pa.StructArray, tokens: pa.Array) -> Iterator[tuple[str, str]]:
+    """Each sequence's whole text, and the text under its mask."""
+    ids, mask = sequences.field("token_ids"), sequences.field("loss_mask").values.to_numpy(zero_copy_only=False)
     masked = lists(pc.filter(ids.values, mask), bounds_of(mask)[ids.offsets.to_numpy()])
-    whole, trained = (concatenate(chosen, tokens).cast(pa.string()).to_pylist() for chosen in (ids, masked))
-    return zip(batch["conv_id"].to_pylist(), whole, trained)
+    return zip(*(concatenate(chosen, tokens).cast(pa.string()).to_pylist() for chosen in (ids, masked)))
 
 
-def _digests(parts: Iterable[tuple[object, str, str]]) -> tuple[int, str, int, str, int]:
+def _digests(parts: Iterable[tuple[str, str]]) -> tuple[int, str, int, str, int]:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, whole, masked in parts:
+    for whole, masked in parts:
         turns, trained = parse(whole), unescape(masked)
         turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_digest.update(trained.encode())

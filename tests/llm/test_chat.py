@@ -71,5 +71,20 @@ def test_reading_back_gives_the_turns_however_they_are_parted(turns, ranks, part
     assert {row.conv_id: row[1:5] for row in found} == {conv_id: audit(conv_id) for conv_id in (1, 2, 3, None)}
 
 
+def test_only_a_lone_first_part_is_whole(spark, ranks):
+    numbers = {1: [0, 1], 2: [0, 2], 3: [5], 4: [-1, 0], None: [1, 3]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = chat.format_conversations(small_frame(spark, rows, SCHEMA), ranks, part_turns=2).collect()
+    assert {(row.conv_id, row.part) for row in formatted} == {(conv_id, turn // 2) for conv_id, turn, *_ in rows}
+    assert [row.conv_id for row in formatted if row.is_whole] == [1]
+
+
+def test_reading_back_encodes_only_once(turns, ranks, capsys):
+    chat.read_back(chat.format_conversations(turns, ranks), ranks).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("struct(roles") == 1
+
+
 def test_empty_table(spark, ranks):
     assert chat.read_back(chat.format_conversations(small_frame(spark, [], SCHEMA), ranks), ranks).collect() == []
