@@ -6,10 +6,13 @@
 4. Each set is verified against the most typical set of its buckets. That settles a group of near copies in
    linear time.
 5. Pairs of a bucket that this left unconnected are screened by size, position and sketch, and verified too.
+
+Steps 4 and 5 find just enough links for the classes. ``similarity_join``, which lists every link, skips step 4.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,54 @@ class Similarity:
             raise ValueError("width must be at least 1, and percent from 1 to 100")
 
 
+class Links(NamedTuple):
+    """The result of ``similarity_join``. Documents with equal sets are represented by the smallest of their ids.
+
+    Attributes:
+        pairs: Each link between two representatives once: ``id_a``, the larger ``id_b``, their ``n_common``
+            shingles and their ``jaccard`` similarity.
+        members: For every row: ``doc_id``, ``n_shingles``, ``representative_id``, and as ``n_links`` the number of
+            other rows that it links with, its own copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+class _Corpus(NamedTuple):
+    """Stored tables with a row for each document, for each different set, and for each set that may have a partner."""
+
+    members: DataFrame
+    distinct: DataFrame
+    sets: DataFrame
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between different sets with its similarity, and which documents have each set.
+
+    Exact copies are never expanded into pairs. Different texts that all resemble each other are, so for removing
+    duplicates take ``similarity_classes``, whose docstring also holds here for words, nulls, repeats and empty tables.
+    """
+    percent = similarity.percent
+    with scratch_tables(docs.sparkSession) as keep:
+        members, distinct, sets = _prepare(docs, similarity, keep)
+        unconnected = _in_reach(_led_postings(sets, keep), percent).selectExpr("signature", "a", "a.rank AS label")
+        links = _verified(_unconnected_pairs(unconnected, percent, keep), sets, percent, keep)
+        pairs = links.select(
+            _id_in(F.least("a.key", "b.key")).alias("id_a"),
+            _id_in(F.greatest("a.key", "b.key")).alias("id_b"),
+            "n_common",
+            F.expr("n_common / (both_sizes - n_common)").alias("jaccard"),
+        )
+        counted = join_lookup(members, keep(_link_counts(distinct, links)), ["digest"], "left").select(
+            _id_in(F.col("key")).alias("doc_id"),
+            F.col("size").alias("n_shingles"),
+            _id_in(_root_or_key()).alias("representative_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+        return Links(store(pairs), store(counted))
+
+
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id reachable by links.
 
@@ -56,7 +107,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classify(docs, similarity)
-    doc_id, component_id = (F.nullif(F.col(key)["doc_id"], F.lit(NO_ID)) for key in ("key", "root"))
+    doc_id, component_id = _id_in(F.col("key")), _id_in(F.col("root"))
     return classes.select(doc_id.alias("doc_id"), F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
 
@@ -75,28 +126,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
+def _prepare(docs: DataFrame, similarity: Similarity, keep: Keep) -> _Corpus:
+    """Collapse the copies, count the shingles and index the sets that may have a partner."""
+    limit_batches(docs.sparkSession)
+    texts = docs.select(document_key().alias("key"), utf8().alias("text"))
+    members, lanes = take_census(texts, similarity.width, keep)
+    equal_sets = members.where("size > 0").groupBy("digest", "size")
+    distinct = keep(equal_sets.agg(F.min("key").alias("key"), F.count("*").alias("n_copies")))
+    shared = shared_shingles(texts, similarity.width, lanes)
+    contenders = distinct.join(shared, F.expr("key.text_hash & 4294967295 = owner"))
+    contenders = keep(contenders.where(f"100 * n_shared >= {similarity.percent} * size").select("key", "entries"))
+    return _Corpus(members, distinct, keep(_index(texts, contenders, similarity, lanes)))
+
+
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored ``key`` and set ``size`` of every row, with the smallest key of its class as ``root``."""
-    spark = docs.sparkSession
-    limit_batches(spark)
-    texts = docs.select(document_key().alias("key"), utf8().alias("text"))
-    with scratch_tables(spark) as keep:
-        members, lanes = take_census(texts, similarity.width, keep)
-        distinct = keep(members.where("size > 0").groupBy("digest", "size").agg(F.min("key").alias("key")))
-        shared = shared_shingles(texts, similarity.width, lanes)
-        contenders = distinct.join(shared, F.expr("key.text_hash & 4294967295 = owner"))
-        contenders = keep(contenders.where(f"100 * n_shared >= {similarity.percent} * size").select("key", "entries"))
-        sets = keep(_index(texts, contenders, similarity, lanes))
+    with scratch_tables(docs.sparkSession) as keep:
+        members, distinct, sets = _prepare(docs, similarity, keep)
         roots = connected_components(_spanning_links(sets, similarity.percent, keep))
         classes = distinct.join(roots, F.col("key") == F.col("node"), "left")
         classified = join_lookup(members, classes.select("digest", _root_or_key()), ["digest"], "left")
         return store(classified.select("key", "size", _root_or_key()))
 
 
+def _link_counts(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """For each set's ``digest``: its representative as ``root``, and the ``n_links`` of a row that has the set."""
+    ends = links.selectExpr("stack(2, a.key, b.key, b.key, a.key) AS (own, key)")
+    partners = join_lookup(ends, distinct.select("key", "n_copies"), ["key"]).groupBy(F.col("own").alias("key"))
+    counted = distinct.join(partners.agg(F.sum("n_copies").alias("n_near")), "key", "left")
+    return counted.selectExpr("digest", "key AS root", "n_copies - 1 + zeroifnull(n_near) AS n_links")
+
+
 def _root_or_key() -> Column:
     return F.coalesce("root", "key").alias("root")
 
 
+def _id_in(key: Column) -> Column:
+    return F.nullif(key["doc_id"], F.lit(NO_ID))
+
+
 def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lanes: Lanes) -> DataFrame:
     """Each contender's ``shared`` shingles, their ``sketch``, its ``signatures`` and their ``reaches``.
 
@@ -126,22 +194,30 @@ def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lane
     return sets.withColumn("n_shared", F.size("shared"))
 
 
-def _spanning_links(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Verified links, enough of them to connect all sets that any links would."""
+def _led_postings(sets: DataFrame, keep: Keep) -> DataFrame:
+    """Each set ``a`` of every bucket that has several, with its most typical set ``b`` and its ``least`` size."""
     postings = sets.select("*", F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach"))
     member = F.struct(F.struct("typicality", "key").alias("rank"), "size", "n_shared", "sketch", "reach")
     postings = postings.select("signature", member.alias("a"))
-
     buckets = postings.groupBy("signature").agg(
         F.max("a").alias("b"), F.min("a.size").alias("least"), F.count("*").alias("n")
     )
-    led = keep(join_lookup(postings, buckets.where("n > 1"), ["signature"]))
+    return keep(join_lookup(postings, buckets.where("n > 1"), ["signature"]))
+
+
+def _in_reach(led: DataFrame, percent: int) -> DataFrame:
+    """The postings that leave enough of their set to overlap even the smallest of the bucket."""
+    return led.where(_suffices(F.col("a.reach"), F.col("a.size") + F.col("least"), percent))
+
+
+def _spanning_links(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Verified links, enough of them to connect all sets that any links would."""
+    led = _led_postings(sets, keep)
     stars = _verified(led.where(F.expr("a.rank != b.rank") & _sketches_allow(percent)), sets, percent, keep)
 
     # Sets with the same label are connected already: it is the most typical leader that they are linked with.
     labels = stars.groupBy(F.col("a").alias("rank")).agg(F.max("b").alias("label"))
-    in_reach = led.where(_suffices(F.col("a.reach"), F.col("a.size") + F.col("least"), percent))
-    labelled = in_reach.join(labels, F.col("a.rank") == F.col("rank"), "left")
+    labelled = _in_reach(led, percent).join(labels, F.col("a.rank") == F.col("rank"), "left")
     labelled = keep(labelled.select("signature", "a", F.coalesce("label", "a.rank").alias("label")))
     rest = _verified(_unconnected_pairs(labelled, percent, keep), sets, percent, keep)
     return stars.union(rest).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
@@ -167,12 +243,15 @@ def _unconnected_pairs(labelled: DataFrame, percent: int, keep: Keep) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The ranks ``a`` and ``b`` of those pairs whose sets really are similar enough."""
+    """The ranks ``a`` and ``b``, ``n_common`` and ``both_sizes`` of the pairs whose sets really are similar enough."""
     distinct = keep(pairs.select(F.col("a.rank").alias("a"), F.col("b.rank").alias("b")).distinct())
     contents = sets.select(F.struct("typicality", "key"), "size", "shared")
     lookups = [(contents.toDF(side, f"size_{side}", f"shared_{side}"), [side]) for side in "ab"]
-    similar = _suffices(F.size(F.array_intersect("shared_a", "shared_b")), F.expr("size_a + size_b"), percent)
-    return keep(join_lookups(distinct, lookups, "inner").where(similar).select("a", "b"))
+    # Behind a generator, the filter can't make Spark intersect the sets a second time.
+    n_common = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))).alias("n_common")
+    both_sizes = F.expr("size_a + size_b AS both_sizes")
+    measured = join_lookups(distinct, lookups, "inner").select("a", "b", n_common, both_sizes)
+    return keep(measured.where(_suffices(F.col("n_common"), F.col("both_sizes"), percent)))
 
 
 def _suffices(overlap: Column, both_sizes: Column, percent: int) -> Column:

@@ -5,8 +5,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from labourtide.llm import jobs, shingles
-from labourtide.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from labourtide.llm import jaccard, jobs, shingles
+from labourtide.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes, similarity_join
 from labourtide.llm.prefix_signatures import signatures
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents, words_of
 from tests.support import configured
@@ -80,6 +80,36 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert found == classes_by_all_pairs(texts, similarity.width, similarity.percent)
 
 
+def test_join_lists_and_counts_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 8)
+    rng = random.Random(0)
+    texts = [*ODD_TEXTS, "ONE", *(edited(rng, prose(1, 100), rng.randint(0, 5)) for _ in range(80))]
+    for seed in range(2, 12):
+        texts.append(prose(seed, rng.randint(20, 200)))
+        texts += [edited(rng, texts[-1], rng.randint(0, 4)) for _ in range(4)]
+    rng.shuffle(texts)
+    sets = [shingle_set(text, 3) for text in texts]
+    first = [sets.index(own) if own else place for place, own in enumerate(sets)]
+
+    links = similarity_join(documents(spark, texts), Similarity(3, 80, class_limits=(2, 20)))
+    assert sorted(map(tuple, links.pairs.collect())) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(first)), 2)
+        if are_similar(sets[a], sets[b], 80)
+    ]
+    assert by_id(links.members, "n_shingles", "representative_id", "n_links") == [
+        (len(own), representative, sum(are_similar(own, other, 80) for other in sets if other is not own))
+        for own, representative in zip(sets, first)
+    ]
+
+
+def test_join_counts_repeated_rows_and_null_ids_as_documents(spark):
+    text = prose(1, 104)
+    links = similarity_join(rows_as_documents(spark, [(4, text), (4, text), (None, text + " more"), (9, None)]))
+    assert [tuple(row) for row in links.pairs.collect()] == [(4, None, 100, 100 / 101)]
+    assert by_id(links.members, "representative_id", "n_links") == [(4, 2), (4, 2), (9, 0), (None, 2)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, first), (3, first + " more"), (None, first), *[(3, second)] * 2, (None, third), (7, None), (8, "")]
@@ -92,6 +122,7 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
 
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+    assert [part.collect() for part in similarity_join(documents(spark, []))] == [[], []]
 
 
 def test_job_classifies_every_document(spark, data_dir, shared_texts):
