@@ -47,8 +47,22 @@ RULES = (
     Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, r"\+[0-9]"),
 )
 
+# A credential has no telling form. It is known by the name that it is assigned to.
+_CREDENTIAL_NAME = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|secret)[ _-]?key)["']? ?[:=] ?["']?\z"""
+_SHORTEST_CREDENTIAL = 8
+
 
 def kind_of(value: Column) -> Column:
     """The first kind of which the whole value is a valid example, or null."""
     fitting = (F.when(value.rlike(rf"\A(?:{rule.pattern})\z") & rule.is_valid(value), rule.kind) for rule in RULES)
     return F.coalesce(*fitting)
+
+
+def has_ruled_form(value: Column) -> Column:
+    """Whether the whole value matches a rule's pattern, be it valid or not."""
+    return value.rlike(rf"\A(?:{'|'.join(rule.pattern for rule in RULES)})\z")
+
+
+def is_credential(value: Column, before: Column) -> Column:
+    """Whether the text before a value assigns it to a name such as ``token`` or ``password``."""
+    return (F.length(value) >= _SHORTEST_CREDENTIAL) & before.rlike(_CREDENTIAL_NAME)

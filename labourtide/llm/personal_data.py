@@ -1,9 +1,10 @@
 """Finding personal data by rules, and more of it by the company that it keeps. No Python runs in the tasks.
 
-The rules' valid matches are the seeds of a bootstrap (Agichtein and Gravano, 2000). The words around every token
-that could be an identifier are its *patterns*. Patterns and values form a graph, in which a pattern is as good as
-the values that it holds, and a value as good as its best pattern. Patterns that end up trusted, such as "write
-to", then mark values that no rule knows, such as a handle or a disguised address.
+The rules' valid matches, and values that are named as credentials, are the seeds of a bootstrap (Agichtein and
+Gravano, 2000). The *patterns* of a token that could be an identifier are the words around it, and its shape
+(Collins and Singer, 1999). Patterns and values form a graph, in which a pattern is as good as the values that it
+holds, and a value as good as its best pattern. Patterns that end up trusted, such as "write to _" or "like a@a.a",
+then mark what no rule finds: a handle, a disguised address, or a phone number that runs into the next number.
 """
 
 from dataclasses import dataclass
@@ -12,26 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.llm.batches import text_of
-from labourtide.llm.identifier_rules import RULES, Rule, kind_of
+from labourtide.llm.identifier_rules import RULES, Rule, has_ruled_form, is_credential, kind_of
 from labourtide.llm.identity import attach, document_key
-from labourtide.llm.spans import find_matches, let, replace_spans
+from labourtide.llm.spans import find_matches, let, replace_spans, running
 from labourtide.llm.storage import Keep, scratch_tables, store
-from labourtide.operators.joins import join_lookup
+from labourtide.operators.joins import join_lookup, unused_name
 
 DISCOVERED = "identifier"
+CREDENTIAL = "credential"
 KINDS = [*(rule.kind for rule in RULES), DISCOVERED]
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _LETTER = r"\p{L}\p{N}_"
 _TOKEN = rf"[{_LETTER}]++(?:[.%+@-]++[{_LETTER}]++)*+"
+# The start of a card number or an IP address, which is no mere group of the digits beside it.
+_WHOLE_NUMBER = r"(?:[0-9]{12}|(?:[0-9]{1,3}+\.){3}[0-9])"
 # What could be an identifier: a spelt-out address, groups of digits, or a token with a digit, @ or underscore.
 _CANDIDATE = (
     rf"(?<![{_LETTER}.%+@-])(?:"
     rf"{_TOKEN} ?[\[(]at[\])] ?{_TOKEN}(?: ?[\[(]dot[\])] ?{_TOKEN})*+"
-    r"|[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++(?![\p{L}_@]))++"
+    rf"|[+(]?(?!{_WHOLE_NUMBER})[0-9]++(?:(?! {_WHOLE_NUMBER})[ ().-]{{1,2}}[0-9]++(?![\p{{L}}_@]))++"
     rf"|(?=[\p{{L}}.%+-]*+[0-9_@])[+@]?{_TOKEN})"
 )
 _CANDIDATE_SIGN = r"[0-9_@\[(]"
+# Across such a gap the rules take two numbers for one, and then reject it.
+_DIGIT_GAP = r"\A[ ().-]*+\z"
 _SHORTEST_VALUE = 5
 _CONTEXT_CHARS = 48
 
@@ -54,8 +60,9 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     """Add ``pii_spans``: the ``kind``, ``start`` and ``end`` of all personal data in every whole ``text``.
 
     Spans are in code points and in order of start, then of ``KINDS``. Each rule takes its leftmost matches that
-    don't overlap each other, and drops the invalid ones. Spans that only the bootstrap finds have the kind
-    ``identifier``. ``seeds`` may name further known identifiers by ``value`` and ``kind``, such as account numbers.
+    don't overlap each other, and drops the invalid ones. The bootstrap adds spans of the kind
+    ``identifier``, unless they lie within a rule's. ``seeds`` may name further known identifiers by ``value`` and
+    ``kind``, such as account numbers.
 
     Null and empty texts have no spans. Copies of a text add no evidence, since values count once per pattern.
     Repeated rows get equal results, and ids may be null. Other columns pass through; ``pii_spans`` is replaced.
@@ -63,17 +70,14 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     with scratch_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(docs))
         trusted = _trusted_patterns(mentions, seeds, settings, keep).select("pattern").distinct()
-        marked = join_lookup(mentions.where("kind is null"), trusted, ["pattern"])
+        marked = join_lookup(mentions.where("not is_ruled"), trusted, ["pattern"])
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discovered = store(marked.groupBy("key").agg(F.collect_set(span).alias("spans")))
 
-    def with_discovered(ruled: Column) -> Column:
-        def is_new(span: Column) -> Column:
-            return ~F.exists(ruled, lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
-
-        return _in_order(F.concat(ruled, F.filter(F.coalesce("pii_spans", F.array().cast(_SPANS)), is_new)))
-
-    return attach(docs, discovered, "pii_spans").withColumn("pii_spans", let(ruled_spans(text_of()), with_discovered))
+    # The rules run before the join, so that texts stay out of its shuffle unless the caller needs them.
+    ruled = unused_name("ruled", docs)
+    found = attach(docs.withColumn(ruled, ruled_spans(text_of())), discovered, "pii_spans")
+    return found.withColumn("pii_spans", _combined(F.col(ruled), F.col("pii_spans"))).drop(ruled)
 
 
 def trusted_patterns(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -105,20 +109,57 @@ def _in_order(spans: Column) -> Column:
     return F.sort_array(F.transform(spans, sortable))["span"]
 
 
+def _combined(ruled: Column, discovered: Column) -> Column:
+    """Both lists of spans in order, without the discovered ones that reach no further than an earlier span."""
+
+    def without_covered(spans: Column) -> Column:
+        def reaching_beyond(reached: Column) -> Column:
+            return F.filter(
+                spans, lambda span, at: (span.kind != DISCOVERED) | (span.end > F.zeroifnull(F.get(reached, at - 1)))
+            )
+
+        return let(running(spans["end"], F.greatest), reaching_beyond)
+
+    both = let(_in_order(F.concat(ruled, discovered)), without_covered)
+    return F.when(discovered.isNull(), _in_order(ruled)).otherwise(both)
+
+
+def _candidates(text: Column) -> Column:
+    """The matches that could be identifiers, with a little context. ``lead`` also takes in the previous match."""
+
+    def with_context(matches: Column) -> Column:
+        def describe(match: Column, at: Column) -> Column:
+            reach = F.lit(_CONTEXT_CHARS)
+            before, after = F.right(match["before"], reach), F.left(match["after"], reach)
+            lead = F.right(F.concat_ws("", F.get(matches, at - 1)["value"], before), reach)
+            return match.withField("lead", lead).withField("before", before).withField("after", after)
+
+        return F.transform(matches, describe)
+
+    return F.when(text.rlike(_CANDIDATE_SIGN), let(find_matches(text, _CANDIDATE), with_context))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
-    """A row for each pattern of each candidate: ``key``, ``start``, ``end``, ``value``, and a seed's ``kind``."""
+    """A row for each pattern of each candidate: ``key``, ``start``, ``end``, ``value``, and a seed's ``kind``.
 
-    def describe(match: Column) -> Column:
-        before, after = F.right(match["before"], F.lit(_CONTEXT_CHARS)), F.left(match["after"], F.lit(_CONTEXT_CHARS))
-        return match.withField("before", before).withField("after", after)
+    ``is_ruled`` marks those that the rules find on their own. A value that a rule rejects, such as a card number with
+    a wrong check digit, has no shape among its patterns, so only its context can speak for it.
+    """
 
     def tokens(context: str) -> Column:
         return F.regexp_extract_all(F.lower(context), F.lit(rf"[{_LETTER}]++|\S"), 0)
 
-    candidates = F.when(text_of().rlike(_CANDIDATE_SIGN), F.transform(find_matches(text_of(), _CANDIDATE), describe))
-    mentions = docs.select(document_key().alias("key"), "text").select("key", F.inline(candidates))
-    mentions = mentions.where(F.length("value") >= _SHORTEST_VALUE).withColumns(
-        {"before": tokens("before"), "after": tokens("after"), "kind": kind_of(F.col("value"))}
+    value, kind = F.col("value"), F.col("kind")
+    mentions = docs.select(document_key().alias("key"), "text").select("key", F.inline(_candidates(text_of())))
+    mentions = mentions.where(F.length(value) >= _SHORTEST_VALUE).withColumn("kind", kind_of(value))
+    mentions = mentions.withColumns(
+        {
+            "is_ruled": kind.isNotNull() & ~F.col("before").rlike(_DIGIT_GAP) & ~F.col("after").rlike(_DIGIT_GAP),
+            "shape": F.when(kind.isNotNull() | ~has_ruled_form(value), _shape(value)),
+            "kind": F.coalesce(kind, F.when(is_credential(value, F.col("lead")), CREDENTIAL)),
+            "before": tokens("before"),
+            "after": tokens("after"),
+        }
     )
     far, near = (F.try_element_at("before", F.lit(-back)) for back in (2, 1))
     slot, following = F.lit(" _"), F.get("after", 0)
@@ -126,9 +167,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
         F.when(near.rlike(r"\p{L}"), F.concat(near, slot)),
         F.concat(far, F.lit(" "), near, slot),
         F.concat(near, slot, F.lit(" "), following),
+        F.concat(F.lit("like "), "shape"),
     )
     pattern = F.explode(F.array_compact(patterns))
-    return mentions.select("key", "start", "end", "value", "kind", pattern.alias("pattern"))
+    return mentions.select("key", "start", "end", "value", "kind", "is_ruled", pattern.alias("pattern"))
+
+
+def _shape(value: Column) -> Column:
+    """The value with ``A`` for each run of capitals, ``a`` for each run of other letters and ``9`` for each digit."""
+    for characters, sign in ((r"[\p{L}&&\P{Lu}]++", "a"), (r"\p{Lu}++", "A"), ("[0-9]", "9")):
+        value = F.regexp_replace(value, characters, sign)
+    return value
 
 
 def _trusted_patterns(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap, keep: Keep) -> DataFrame:

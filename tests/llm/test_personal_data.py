@@ -1,4 +1,4 @@
-"""All addresses, numbers and handles here are made up."""
+"""All addresses, numbers, handles and credentials here are made up."""
 
 import random
 import re
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from labourtide.llm import jobs
 from labourtide.llm.personal_data import KINDS, Bootstrap, find_personal_data, redacted_text, trusted_patterns
 from labourtide.session import small_frame
-from tests.llm.support import ODD_TEXTS, by_id, documents, rows_as_documents
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents
 from tests.support import executed_plan
 
 
@@ -82,7 +82,32 @@ def test_given_seeds_teach_a_kind_without_a_rule(spark):
     docs = documents(spark, [f"Patient code: PX-{n:04}" for n in range(32)])
     known = [(f"PX-{n:04}", "patient") for n in range(27)]
     seeds = small_frame(spark, [*known, (None, None)], "value string, kind string")
-    assert trusted_patterns(docs, seeds, Bootstrap(steps=1)).collect() == [("code : _", "patient", 0.75)]
+    learnt = sorted(trusted_patterns(docs, seeds, Bootstrap(steps=1)).collect())
+    assert learnt == [("code : _", "patient", 0.75), ("like A-9999", "patient", 0.75)]
+
+
+def test_shapes_find_what_the_rules_miss_but_not_what_they_reject(spark):
+    cards = [card for card in map(str, range(4 * 10**15, 4 * 10**15 + 310)) if is_card(card)]
+    seeds = [f"{'k' * (n + 1)}@example.org or +1 (555) 555-01{n:02} or {cards[n]}" for n in range(30)]
+    missed = ["josé@example.org", "müller@example.org", f"+1 (555) 555-0199 {cards[30]}", "+1 (555) 555-0198 10.20.3.4"]
+    untouched = ["4000000000000001", "part A-12345 of 2024-01-31"]
+    texts = [f"{prose(seed, 3)} {text} {prose(-seed, 3)}" for seed, text in enumerate(missed + untouched + seeds)]
+    found = find_personal_data(documents(spark, texts))
+    redacted = by_id(found.withColumn("redacted", redacted_text()), "redacted")
+    expected = [*["[IDENTIFIER]"] * 2, "[IDENTIFIER] [IDENTIFIER]", "[IDENTIFIER] [IP]", *untouched]
+    assert [" ".join(text.split()[3:-3]) for text in redacted] == expected + ["[EMAIL] or [PHONE] or [CARD]"] * 30
+
+
+def test_named_credentials_teach_where_others_stand(spark):
+    secrets = [sha256(bytes(n)).hexdigest()[:24] for n in range(21)]
+    texts = [f'{name} = "{secret}"' for name, secret in zip(["token", "API_KEY"] * 10 + ["auth"], secrets)]
+    texts += [f"See commit {sha256(b'other').hexdigest()}.", "The token is worth 12345678 points."]
+    assert discoveries(find_personal_data(documents(spark, texts))) == set(secrets)
+
+
+def test_long_list_of_numbers_gets_each_span_once(spark):
+    text = " ".join(f"10.0.{n // 200}.{n % 200}" for n in range(20_000))
+    assert by_id(find_personal_data(documents(spark, [text])), "pii_spans") == [plain_spans(text)]
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
@@ -94,11 +119,16 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
 
 
 def test_job_reports_every_document_natively(spark, data_dir, shared_texts):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+
     def line(text):
         spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        credentials = {match.span() for match in re.finditer('(?i)(?<=")[0-9a-f]{40}(?=")', text)}
+        cards = {match.span() for match in re.finditer("[0-9]+", text) if is_card(match[0])}
+        further = [("identifier", *span) for span in (credentials | cards) - {span[1:] for span in spans}]
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
-        return *counts, sha256(listed.encode()).hexdigest(), listed
+        return *counts, sha256(listed(spans).encode()).hexdigest(), listed(spans + further)
 
     report = jobs.personal_data_report(spark, data_dir)
     assert by_id(report, *report.columns[1:]) == [line(text) for _, text in sorted(shared_texts.items())]
