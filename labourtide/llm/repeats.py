@@ -22,6 +22,7 @@ from labourtide.llm.batches import batch_function, bounds_of, bundles, lists, ut
 from labourtide.llm.identity import KEY_TYPE, attach, document_key
 from labourtide.llm.storage import Keep, scratch_tables, store
 from labourtide.llm.suffix_index import SuffixIndex, starts_run
+from labourtide.llm.suffix_sampling import is_periodic
 from labourtide.operators.joins import join_lookup
 from labourtide.session import estimated_bytes
 from labourtide.sources.files import scratch_folder
@@ -112,7 +113,9 @@ def _scan_neighbours(stretches: DataFrame) -> DataFrame:
             head, stretch = np.cumsum(new_head) - 1, np.cumsum(new_stretch) - 1
             variants = np.bincount(head[new_stretch])[head]
             crowded = (variants > _CROWD) | (head == 0) | (head == head[-1])
-            whole, compare = np.bincount(stretch)[stretch] > 1, new_stretch & (crowded | (variants > 1))
+            periodic = is_periodic(batch["head"])
+            whole = periodic | (np.bincount(stretch)[stretch] > 1)
+            compare = ~periodic & new_stretch & (crowded | (variants > 1))
             names = [*batch.schema.names, "whole", "compare", "crowded"]
             yield pa.record_batch([*batch.columns, whole, compare, crowded], names=names).filter(whole | compare)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from labourtide.llm.batches import bundles, limit_batches, utf8
 from labourtide.llm.identity import KEY_TYPE, document_key
 from labourtide.llm.storage import releasing_shuffles, scratch_tables
-from labourtide.llm.suffix_sampling import head_bytes, sample_suffixes
+from labourtide.llm.suffix_sampling import head_bytes, is_periodic, sample_suffixes
 from labourtide.session import small_frame
 from labourtide.sources import files
 
@@ -83,7 +83,7 @@ class SuffixIndex:
         return [Level(sum(sizes[:place]), size) for place, size in enumerate(sizes)]
 
     def matches(self) -> DataFrame:
-        """All sampled suffixes whose head occurs more than once, each of them once."""
+        """All sampled suffixes whose head occurs more than once, and all periodic passages, each of them once."""
         paths = [self._matches_path(batch) for batch in range(self.n_batches)]
         return self.spark.read.schema(_SUFFIXES).parquet(*paths) if paths else small_frame(self.spark, [], _SUFFIXES)
 
@@ -140,7 +140,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for bundle in bundles(sampled, _RUN_SUFFIXES):
         run = pa.concat_batches(bundle).sort_by("head")
         leads = starts_run(run["head"])
-        shared = ~(leads & np.append(leads[1:], True))
+        shared = ~(leads & np.append(leads[1:], True)) | is_periodic(run["head"])
         yield run.append_column("leads", pa.array(leads)).append_column("shared", pa.array(shared))
 
 

@@ -3,12 +3,16 @@
 Every window of ``length`` bytes picks one suffix that starts in it, its *anchor*, by its content alone. Equal
 windows therefore have anchors with equal first bytes, their *head*, and a sparse array misses no long match.
 Consecutive windows mostly pick the same anchor. Together they make up that anchor's *stretch*.
+
+Periodic text, such as padding or a rule of dashes, would have an anchor in every period, even at every byte. Of
+equal stretches in a row only the first is therefore sampled, and the whole row is noted once as repeating itself.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -30,7 +34,7 @@ def head_bytes(length: int) -> int:
 def sample_suffixes(keys: pa.Array, texts: pa.Array, length: int) -> Iterator[pa.RecordBatch]:
     """The anchors of texts: ``head``, a ``digest`` of the stretch, the text's ``key`` and the stretch's bounds.
 
-    Each window lies in exactly one stretch. A long text is worked through block by block.
+    Each window lies in a stretch, or in a row of them that ``is_periodic``. Long texts are read block by block.
     """
     data, bounds = flat_bytes(texts)
     depth, view = head_bytes(length), memoryview(data)
@@ -43,20 +47,31 @@ def sample_suffixes(keys: pa.Array, texts: pa.Array, length: int) -> Iterator[pa
         text = np.searchsorted(bounds, starts, "right") - 1
         inside = ends <= bounds[text + 1]
         starts, ends, text = starts[inside], ends[inside], text[inside]
-        heads = sliding_window_view(data, depth)[anchors[starts - first] + first]
-        heads = pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(heads.tobytes())])
         digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = np.array(digests, np.uint64).view(np.int64)
+
+        rows = run_bounds(np.rec.fromarrays([text, digests]))
+        sampled, periodic = rows[:-1], np.flatnonzero(np.diff(rows) > 1)
+        heads = sliding_window_view(data, depth)[anchors[starts[sampled] - first] + first]
+        heads = pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(heads.tobytes())])
+        opening, closing = np.append(sampled, rows[periodic]), np.append(sampled, rows[periodic + 1] - 1)
+        text = text[opening]
         yield pa.record_batch(
             {
-                "head": heads.cast(pa.binary()),
-                "digest": np.array(digests, np.uint64).view(np.int64),
+                "head": pa.concat_arrays([heads.cast(pa.binary()), pa.repeat(b"", len(periodic))]),
+                "digest": digests[opening],
                 "key": keys.take(text),
-                "start": (starts - bounds[text]).astype(np.int32),
-                "end": (ends - bounds[text]).astype(np.int32),
+                "start": (starts[opening] - bounds[text]).astype(np.int32),
+                "end": (ends[closing] - bounds[text]).astype(np.int32),
             }
         )
 
 
+def is_periodic(heads: pa.Array) -> np.ndarray:
+    """Which entries stand for equal stretches in a row. They need no comparing, so their head is empty."""
+    return pc.binary_length(heads).to_numpy() == 0
+
+
 def _anchors(data: np.ndarray, length: int, depth: int) -> np.ndarray:
     """For each window, the leftmost position with the smallest hash among those that leave room for a head."""
     count, choices = len(data) - depth + 1, length - depth + 1

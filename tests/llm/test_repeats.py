@@ -4,11 +4,13 @@ from collections import Counter
 from hashlib import sha256
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labourtide.llm import jobs, repeats, suffix_index
 from labourtide.llm.suffix_index import Level, SuffixIndex
+from labourtide.llm.suffix_sampling import sample_suffixes
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents
 from tests.support import Stopped, executed_plan, many_slices, stopping
 
@@ -47,6 +49,24 @@ def test_exactly_the_repeated_windows_go(spark, length, batches):
     assert found == cut_by_counting_windows(texts, length)
 
 
+def test_periodic_passages_go_and_still_match_other_texts(spark):
+    rng, texts = random.Random(0), ["-" * 200_000]
+    for seed in range(150):
+        unit = "".join(rng.choices("abc é", k=rng.choice([1, 2, 3, 7, 40, 160, 250])))
+        endless = unit * (1000 // len(unit))
+        for _ in range(rng.randint(1, 2)):
+            start = rng.randrange(len(unit))
+            texts.append(prose(rng.random(), 5) + endless[start : start + rng.randint(170, 500)] + prose(seed, 5))
+    with many_slices(spark):
+        found = cuts(repeats.remove_repeats(documents(spark, texts), batches=3))
+    assert found == cut_by_counting_windows(texts, 200)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"ab", b"buy now "])
+def test_periodic_text_takes_few_entries(unit):
+    assert sum(map(len, sample_suffixes(pa.array([0]), pa.array([unit * 250_000]), 200))) < 200
+
+
 def test_index_grows_across_runs_and_merges_equal_levels(spark, tmp_path):
     texts = [f"{prose(seed, 40)} {prose(100 + seed % 7, 60)} {prose(200 + seed // 2, 50)}" for seed in range(15)]
     docs = documents(spark, texts)
@@ -69,10 +89,11 @@ def test_index_grows_across_runs_and_merges_equal_levels(spark, tmp_path):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (3, prose(3, 80)), (None, prose(3, 80) + " end")]
+    rows.insert(0, (0, "only here " + "=" * 201))
     docs = rows_as_documents(spark, rows).withColumns(dict.fromkeys(["key", "removed_spans", "_document"], F.lit(7)))
     cleaned = repeats.remove_repeats(docs, batches=1)
     assert cuts(cleaned) == cut_by_counting_windows([text for _, text in rows], 200)
-    assert by_id(cleaned, "key", "_document") == [(7, 7)] * 5
+    assert by_id(cleaned, "key", "_document") == [(7, 7)] * 6
 
 
 def test_empty_table(spark):
