@@ -133,9 +133,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, keep: Keep) -> _Corpus:
     members, lanes = take_census(texts, similarity.width, keep)
     equal_sets = members.where("size > 0").groupBy("digest", "size")
     distinct = keep(equal_sets.agg(F.min("key").alias("key"), F.count("*").alias("n_copies")))
-    shared = shared_shingles(texts, similarity.width, lanes)
-    contenders = distinct.join(shared, F.expr("key.text_hash & 4294967295 = owner"))
-    contenders = keep(contenders.where(f"100 * n_shared >= {similarity.percent} * size").select("key", "entries"))
+    shared = shared_shingles(texts, distinct, similarity.width, lanes)
+    contenders = keep(shared.where(f"100 * n_shared >= {similarity.percent} * size").select("key", "entries"))
     return _Corpus(members, distinct, keep(_index(texts, contenders, similarity, lanes)))
 
 

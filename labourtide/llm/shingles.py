@@ -84,10 +84,11 @@ def take_census(texts: DataFrame, width: int, keep: Keep) -> tuple[DataFrame, La
     return members, Lanes(min(total // _LANE_SIZE + 1, _MAX_LANES), np.sort(hot), levels[np.argsort(hot)])
 
 
-def shared_shingles(texts: DataFrame, width: int, lanes: Lanes) -> DataFrame:
-    """Count all shingles, and tell each text which of its own another one has too.
+def shared_shingles(texts: DataFrame, sets: DataFrame, width: int, lanes: Lanes) -> DataFrame:
+    """Count all shingles, and tell each of ``sets``, a ``key`` and a ``size``, which of its own another text has.
 
-    The rows are by ``owner``, the low 32 bits of a text's hash: ``entries`` for ``levels_in``, and ``n_shared``.
+    A set that shares any gets ``entries`` for ``levels_in``, and ``n_shared``. The counts find it by its *owner*, the
+    low 32 bits of its text's hash. It is sent to the lane where they arrive, so they need no further shuffle.
     Hashes are shortened on the way. That can only raise a count, and raises it alike for all texts, so it never
     makes a shared shingle look unshared.
     """
@@ -111,16 +112,22 @@ def shared_shingles(texts: DataFrame, width: int, lanes: Lanes) -> DataFrame:
         replies = np.rec.fromarrays([cells & _LOW_HALF, np.diff(distinct), entries], _REPLY)
         return pa.table(_deal(replies, replies["owner"] % lanes.count))
 
-    def gather(blocks: pa.Table) -> pa.Table:
+    def gather(blocks: pa.Table, asking: pa.Table) -> pa.Table:
         replies = _unpack(blocks, _REPLY)
         replies = replies[np.argsort(replies["owner"])]
         bounds = run_bounds(replies["owner"])
-        owners, n_shared = replies["owner"][bounds[:-1]].astype(np.int64), sums_between(replies["times"], bounds)
-        return pa.table({"owner": owners, "n_shared": n_shared, "entries": lists(replies["entry"].view("<i8"), bounds)})
+        places = _places(replies["owner"][bounds[:-1]], asking["owner"].to_numpy())
+        answered, found = asking.select(["key", "size"]).filter(places >= 0), places[places >= 0]
+        n_shared, entries = sums_between(replies["times"], bounds), lists(replies["entry"].view("<i8"), bounds)
+        answered = answered.append_column("n_shared", pa.array(n_shared[found]))
+        return answered.append_column("entries", entries.take(found))
 
     blocks = "lane bigint, block binary"
     counted = texts.mapInArrow(send, blocks).groupBy("lane").applyInArrow(count, blocks)
-    return counted.groupBy("lane").applyInArrow(gather, "owner bigint, n_shared bigint, entries array<bigint>")
+    owner = F.col("key.text_hash").bitwiseAND(_LOW_HALF)
+    asking = sets.select("key", "size", owner.alias("owner"), (owner % lanes.count).alias("lane"))
+    answers = f"key {KEY_TYPE}, size bigint, n_shared bigint, entries array<bigint>"
+    return counted.groupBy("lane").cogroup(asking.groupBy("lane")).applyInArrow(gather, answers)
 
 
 def levels_in(shingles: np.ndarray, entries: np.ndarray, lanes: Lanes) -> np.ndarray:

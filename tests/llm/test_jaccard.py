@@ -120,6 +120,10 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_texts_that_share_nothing_stay_apart(spark):
+    assert by_id(similarity_classes(documents(spark, ["a b", "c d"])), "component_id") == [0, 1]
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
     assert [part.collect() for part in similarity_join(documents(spark, []))] == [[], []]
