@@ -62,7 +62,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     Spans are in code points and in order of start, then of ``KINDS``. Each rule takes its leftmost matches that
     don't overlap each other, and drops the invalid ones. The bootstrap adds spans of the kind
     ``identifier``, unless they lie within a rule's. ``seeds`` may name further known identifiers by ``value`` and
-    ``kind``, such as account numbers.
+    ``kind``, such as account numbers. A candidate with one of these values, or with one that any text names as a
+    credential, always gets a span. Only other values need a trusted pattern.
 
     Null and empty texts have no spans. Copies of a text add no evidence, since values count once per pattern.
     Repeated rows get equal results, and ids may be null. Other columns pass through; ``pii_spans`` is replaced.
@@ -70,7 +71,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     with scratch_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(docs))
         trusted = _trusted_patterns(mentions, seeds, settings, keep).select("pattern").distinct()
-        marked = join_lookup(mentions.where("not is_ruled"), trusted, ["pattern"])
+        unruled, known = mentions.where("not is_ruled"), keep(_known_values(mentions, seeds))
+        marked = join_lookup(unruled, trusted, ["pattern"]).unionByName(join_lookup(unruled, known, ["value"]))
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discovered = store(marked.groupBy("key").agg(F.collect_set(span).alias("spans")))
 
@@ -143,7 +145,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     """A row for each pattern of each candidate: ``key``, ``start``, ``end``, ``value``, and a seed's ``kind``.
 
     ``is_ruled`` marks those that the rules find on their own. A value that a rule rejects, such as a card number with
-    a wrong check digit, has no shape among its patterns, so only its context can speak for it.
+    a wrong check digit, has no shape among its patterns, so only its context can speak for it. A candidate without
+    any pattern has one row, with a null. ``is_named`` marks credentials, even those with the form of another kind.
     """
 
     def tokens(context: str) -> Column:
@@ -152,11 +155,12 @@ def _mentions(docs: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("kind")
     mentions = docs.select(document_key().alias("key"), "text").select("key", F.inline(_candidates(text_of())))
     mentions = mentions.where(F.length(value) >= _SHORTEST_VALUE).withColumn("kind", kind_of(value))
+    mentions = mentions.withColumn("is_named", is_credential(value, F.col("lead")))
     mentions = mentions.withColumns(
         {
             "is_ruled": kind.isNotNull() & ~F.col("before").rlike(_DIGIT_GAP) & ~F.col("after").rlike(_DIGIT_GAP),
             "shape": F.when(kind.isNotNull() | ~has_ruled_form(value), _shape(value)),
-            "kind": F.coalesce(kind, F.when(is_credential(value, F.col("lead")), CREDENTIAL)),
+            "kind": F.coalesce(kind, F.when(F.col("is_named"), CREDENTIAL)),
             "before": tokens("before"),
             "after": tokens("after"),
         }
@@ -169,8 +173,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
         F.concat(near, slot, F.lit(" "), following),
         F.concat(F.lit("like "), "shape"),
     )
-    pattern = F.explode(F.array_compact(patterns))
-    return mentions.select("key", "start", "end", "value", "kind", "is_ruled", pattern.alias("pattern"))
+    pattern = F.explode_outer(F.array_compact(patterns))
+    return mentions.select("key", "start", "end", "value", "kind", "is_ruled", "is_named", pattern.alias("pattern"))
 
 
 def _shape(value: Column) -> Column:
@@ -180,9 +184,17 @@ def _shape(value: Column) -> Column:
     return value
 
 
+def _known_values(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Each ``value`` that needs no pattern to speak for it: the named credentials and the given seeds."""
+    known = mentions.where("is_named").select("value")
+    if seeds is not None:
+        known = known.union(seeds.select(F.col("value").cast("string")).dropna())
+    return known.distinct()
+
+
 def _trusted_patterns(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap, keep: Keep) -> DataFrame:
     """Score patterns from values and values from patterns in turn."""
-    edges = keep(mentions.select("pattern", "value", "kind").distinct())
+    edges = keep(mentions.where("pattern is not null").select("pattern", "value", "kind").distinct())
     known = edges.where("kind is not null").select("value", "kind")
     if seeds is not None:
         known = known.union(seeds.select("value", "kind").dropna())

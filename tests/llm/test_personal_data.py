@@ -105,6 +105,28 @@ def test_named_credentials_teach_where_others_stand(spark):
     assert discoveries(find_personal_data(documents(spark, texts))) == set(secrets)
 
 
+def test_single_credential_is_redacted_wherever_it_stands(spark):
+    secret = "made-up-0123"  # Made up for the test.
+    texts = [f'token = "{secret}"', f"Send {secret} with order A-12345."]
+    found = find_personal_data(documents(spark, texts)).withColumn("redacted", redacted_text())
+    assert by_id(found, "redacted") == [text.replace(secret, "[IDENTIFIER]") for text in texts]
+
+
+def test_credentials_are_found_among_many_other_quoted_values(spark):
+    # The secrets and checksums are made up for the test.
+    values = [sha256(bytes(n)).hexdigest()[:24] for n in range(220)]
+    texts = [f'{name} = "{value}"' for name, value in zip(["token"] * 20 + ["checksum"] * 200, values)]
+    assert discoveries(find_personal_data(documents(spark, texts))) == set(values[:20])
+
+
+def test_given_seeds_are_marked_without_a_trusted_pattern(spark):
+    # Made up for the test. The account number fails the card rule and stands alone, so it has no pattern at all.
+    known = [("PX-0001", "patient"), ("PX-0001", "member"), ("4000000000000001", "account"), (None, None)]
+    docs = documents(spark, ["Code PX-0001 or PX-0002", "4000000000000001", "4000000000000003"])
+    found = find_personal_data(docs, small_frame(spark, known, "value string, kind string"))
+    assert by_id(found, "pii_spans") == [[("identifier", 5, 12)], [("identifier", 0, 16)], []]
+
+
 def test_long_list_of_numbers_gets_each_span_once(spark):
     text = " ".join(f"10.0.{n // 200}.{n % 200}" for n in range(20_000))
     assert by_id(find_personal_data(documents(spark, [text])), "pii_spans") == [plain_spans(text)]
