@@ -21,11 +21,18 @@ from labourtide.session import small_frame
 UNKNOWN = "unknown"
 OUTPUTS = ["licence", "score", "origin", "licence_path"]
 
-# A line is part of a notice if it holds one of these.
+# A line that holds one of these is a legal line. Such lines locate a header, which may have others too.
 _CUES = (
     *("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc0"),
     *("permission", "distribut", "warrant", "liab", "merchantab", "software", "disclaim", "endorse"),
 )
+_HEADER_GAP = 4
+_LINE_BREAK = r"[ \t\r]*+\n[^\p{L}\p{N}\n]*+"
+_BREAKS_IN_CUES = "|".join(f"(?<={cue.split()[0]}){_LINE_BREAK}(?={cue.split()[1]})" for cue in _CUES if " " in cue)
+# A run of comment lines, or a delimiter that opens or closes a comment of several lines.
+_COMMENT = r"""(?md)(?:^[ \t]*+(?:#|//|--|;|%|/?\*).*+\n?)++|^[ \t]*+(?:<!--|"{3})|(?:\*/|-->|"{3})[ \t\r]*+$"""
+_PARAGRAPH_END = r"\n\s*\n"
+_SENTENCE_END = r"""[.!?]["')*/ \t\r]*+\n|\n[^\p{L}\p{N}\n]*+\n"""
 _LICENCE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][a-z0-9-]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
 
 
@@ -36,7 +43,9 @@ def scan_licences(
 
     ``licence`` is the one with the most similar wording in ``templates``, and ``score`` that cosine. ``origin``
     is ``header``, ``licence_file``, ``inherited`` or ``none``, and ``licence_path`` the file that says so. Paths
-    must begin with their repository's name. A header is any block of legal lines, wherever it stands in the text.
+    must begin with their repository's name. Any block of legal lines locates a header, wherever it stands in the text.
+    Its whole comment block or paragraphs are scored, and so are the legal lines, alone and with those that continue
+    them. Alone they may lack the version or variant, so they never overrule the licence that they match when continued.
     A licence file counts as a whole and by its title. If it matches nothing, it and its heirs are ``unknown``.
     Among several licences of a file or directory the best match wins, and among equals the last by name.
 
@@ -45,10 +54,12 @@ def scan_licences(
     """
     with scratch_tables(files.sparkSession) as keep:
         scanned = keep(_scan(files))
-        notices = scanned.select("file", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
+        places = scanned.select("file", F.posexplode("notices").alias("place", "readings"))
+        notices = places.select("file", "place", F.posexplode("readings").alias("reading", "text"))
+        notices = notices.withColumn("notice", F.md5("text"))
         matches = _best_templates(notices.select("notice", "text").distinct(), templates, keep)
         matched = join_lookup(notices.drop("text"), keep(matches.where(F.col("match.score") >= min_score)), ["notice"])
-        own = keep(matched.groupBy("file").agg(F.max("match").alias("own")))
+        own = keep(_own_matches(matched))
         judged = keep(scanned.drop("notices").join(own, "file", "left"))
         heirs = join_lookup(judged, keep(_inherited(judged, keep)), ["directory"], "left")
 
@@ -61,28 +72,65 @@ def scan_licences(
 
 
 def _scan(files: DataFrame) -> DataFrame:
-    """The one pass over the texts: each ``file`` with its ``row``, ``directory`` and ``notices``."""
+    """The one pass over the texts: each ``file`` with its ``row``, ``directory`` and readings of ``notices``."""
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_licence_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
     title = F.split(F.regexp_replace(text_of(), r"\A\s+", ""), r"\n[ \t\r]*\n", 2)[0]
-    headers = let(F.lower(text_of()), _headers)
+    headers = let(F.regexp_replace(F.lower(text_of()), rf"(?=\s)(?:{_BREAKS_IN_CUES})", " "), _headers)
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         F.struct("*").dropFields("text", *OUTPUTS).alias("row"),
         F.when(F.size(steps) > 0, F.array_join(F.slice(steps, 1, F.size(steps) - 1), "/")).alias("directory"),
         is_licence_file.alias("is_licence_file"),
-        F.when(is_licence_file, F.array(text_of(), title)).otherwise(headers).alias("notices"),
+        F.when(is_licence_file, F.array(F.array(text_of()), F.array(title))).otherwise(headers).alias("notices"),
     )
 
 
+def _has_cue(text: Column) -> Column:
+    return reduce(or_, (text.contains(cue) for cue in _CUES))
+
+
 def _headers(text: Column) -> Column:
-    """The legal lines of a lower-cased text, in blocks that at least four other lines part."""
+    """The readings of each block of legal lines in a lower-cased text, and each whole passage as a single reading."""
+    blocks = F.transform(let(F.split(text, "\n"), _surroundings), _readings)
+    return F.when(_has_cue(text), F.concat(blocks, F.transform(_passages(text), lambda passage: F.array(passage))))
+
+
+def _passages(text: Column) -> Column:
+    """The whole comment blocks and paragraphs that have a legal line, in runs that at least two others part."""
+    legal = F.transform(_parts(text, _PARAGRAPH_END), lambda part: F.when(_has_cue(part), part).otherwise(""))
+    return F.filter(F.split(F.array_join(legal, "\n"), "\n{3,}"), _has_cue)
+
+
+def _parts(text: Column, end: str) -> Column:
+    """A text split at ``end``, after blank lines have been put around its comments."""
+    return F.split(F.regexp_replace(text, _COMMENT, "\n$0\n"), end)
+
+
+def _surroundings(lines: Column) -> Column:
+    """Each block of legal lines with all lines up to the blocks beside it. ``_HEADER_GAP`` other lines part two."""
+
+    def around(legal: Column) -> Column:
+        lasts = F.filter(legal, lambda number, at: F.get(legal, at + 1) - number > _HEADER_GAP)
+        firsts = F.filter(legal, lambda number, at: number - F.get(legal, at - 1) > _HEADER_GAP)
+        bounds = F.array_prepend(lasts, 0), F.array_append(firsts, F.size(lines) + 1)
+        return F.zip_with(*bounds, lambda above, below: F.slice(lines, above + 1, below - above - 1))
+
+    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(_has_cue(line), at + 1))), around)
+
+
+def _readings(lines: Column) -> Column:
+    """The legal lines alone, each with the next line that has words, and with all lines of their sentences.
+
+    These find a notice that the rest of a long paragraph would drown out.
+    """
 
-    def has_cue(line: Column) -> Column:
-        return reduce(or_, (line.contains(cue) for cue in _CUES))
+    def with_next(worded: Column) -> Column:
+        return F.filter(worded, lambda line, at: _has_cue(line) | _has_cue(F.get(worded, at - 1)))
 
-    legal = F.transform(F.split(text, "\n"), lambda line: F.when(has_cue(line), line).otherwise(""))
-    return F.when(has_cue(text), F.filter(F.split(F.array_join(legal, "\n"), "\n{5,}"), has_cue))
+    continued = let(F.filter(lines, lambda line: line.rlike(r"[\p{L}\p{N}]")), with_next)
+    sentences = F.filter(_parts(F.array_join(lines, "\n"), _SENTENCE_END), _has_cue)
+    return F.array(*(F.array_join(reading, "\n") for reading in (F.filter(lines, _has_cue), continued, sentences)))
 
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
@@ -117,8 +165,18 @@ def _best_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]],
     products = terms.withColumn("own_unit", own_unit).select("notice", "own_unit", F.inline("postings"))
     cosine = F.round(F.sum(F.col("own_unit") * F.col("unit")), 6)
     cosines = products.groupBy("notice", "licence", "wording").agg(cosine.alias("score"))
-    best = cosines.groupBy("notice", (F.col("licence") != PROPRIETARY).alias("grants"))
-    return best.agg(F.max(F.struct(F.col("licence") != PROPRIETARY, "score", "licence")).alias("match")).drop("grants")
+    grants = (F.col("licence") != PROPRIETARY).alias("grants")
+    best = cosines.groupBy("notice", grants)
+    return best.agg(F.max(F.struct(grants, "score", "licence")).alias("match")).drop("grants")
+
+
+def _own_matches(matched: DataFrame) -> DataFrame:
+    """Each file's ``own`` best match. In one place, the first reading names the licence only if no fuller one does."""
+    fuller = F.max(F.when(F.col("reading") > 0, F.col("match.score"))).alias("fuller")
+    licences = matched.repartition("file").groupBy("file", "place", "match.licence")
+    places = licences.agg(F.max("match").alias("match"), fuller).groupBy("file", "place")
+    chosen = places.agg(F.max_by("match", F.struct("match.grants", "fuller", "match")).alias("match"))
+    return chosen.groupBy("file").agg(F.max("match").alias("own"))
 
 
 def _verdict() -> Column:

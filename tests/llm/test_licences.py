@@ -1,6 +1,7 @@
 """The files and copyright holders here are made up."""
 
 import math
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,39 @@ def test_headers_are_recognised_wherever_they_stand(spark):
     assert by_id(scanned, "licence") == [licence for _, licence in cases]
 
 
+def test_wrapped_notices_keep_their_version_and_variant(spark):
+    notices = {
+        "Licensed under the GNU General Public License,\nversion 2.": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "GPL-2.0",
+        "Licensed under the GNU Lesser General Public License,\nversion 2.1.": "LGPL-2.1",
+        "This work is licensed under Creative Commons\nAttribution-NonCommercial 4.0 International.": "CC-BY-NC-4.0",
+        "Released under the GNU Affero General Public\nLicense,\nversion\n3.": "AGPL-3.0",
+        f"Licensed under the GNU General Public License,\nversion 2, {prose(1, 40)}": "GPL-2.0",
+    }
+    code = "total = add(total, 3)\n" * 200
+
+    def placed(notice):
+        yield notice
+        yield f"{prose(2, 300)}\n{notice}\n{prose(3, 300)}"
+        yield f"{code}{textwrap.indent(notice, '# ')}\n{code}".replace("\n", "\r\n")
+        yield f"All rights reserved.\n{code}/*\n{textwrap.indent(notice, ' * ')}\n */\n{code}// Our software."
+
+    cases = [(text, licence) for notice, licence in notices.items() for text in placed(notice)]
+    scanned = scan_licences(files(spark, [("r/LICENSE", "MIT License"), *(("r/file", text) for text, _ in cases)]))
+    assert by_id(scanned, "licence", "origin")[1:] == [(licence, "header") for _, licence in cases]
+
+
+def test_wrapping_changes_no_score(spark):
+    cases = [
+        (textwrap.indent(textwrap.fill(text, width, break_long_words=False), "// ") + f"\n{prose(1, 200)}", licence)
+        for licence, texts in TEMPLATES.items()
+        for text in texts
+        for width in (1, 30, 72)
+    ]
+    scanned = scan_licences(files(spark, [("repo/file", text) for text, _ in cases]))
+    assert by_id(scanned, "licence", "score") == [(licence, 1.0) for _, licence in cases]
+
+
 def test_files_inherit_from_the_nearest_ancestor(spark):
     mit, apache = "a/LICENSE", "a/vendor/lib/COPYING.txt"
     titled = f"\n  Apache License\n  Version 2.0, January 2004\n\n{prose(1, 900)}"
