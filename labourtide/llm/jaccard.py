@@ -1,15 +1,16 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are represented by one of them.
-2. All shingles are counted (``shingles``). A set with too many that no other has can have no partner.
+2. Their shingles are counted (``shingles``). A set with too many that no other has can have no partner.
 3. The other sets are indexed by their prefixes (``prefix_signatures``). Sets with a common signature form a bucket.
 4. Each set is verified against the most typical set of its buckets. That settles a group of near copies in
-   linear time.
+   linear time. Where an outsider led a large group's buckets, the group gets leaders of its own.
 5. Pairs of a bucket that this left unconnected are screened by size, position and sketch, and verified too.
 
 Steps 4 and 5 find just enough links for the classes. ``similarity_join``, which lists every link, skips step 4.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from labourtide.operators.joins import join_lookup, join_lookups, unused_name
 _SKETCH_WORDS = 4
 # A large bucket is compared in blocks of about this many sets, each in a task of its own.
 _BLOCK_SETS = 256
+# New leaders are tried for as long as they leave less than this share of the strays of crowded buckets.
+_STRAYS_LEFT = 0.75
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> L
     with scratch_tables(docs.sparkSession) as keep:
         members, distinct, sets = _prepare(docs, similarity, keep)
         unconnected = _in_reach(_led_postings(sets, keep), percent).selectExpr("signature", "a", "a.rank AS label")
-        links = _verified(_unconnected_pairs(unconnected, percent, keep), sets, percent, keep)
+        links = _verified(_unconnected_pairs(_mixed_buckets(unconnected, keep), percent), sets, percent, keep)
         pairs = links.select(
             _id_in(F.least("a.key", "b.key")).alias("id_a"),
             _id_in(F.greatest("a.key", "b.key")).alias("id_b"),
@@ -133,16 +136,26 @@ def _prepare(docs: DataFrame, similarity: Similarity, keep: Keep) -> _Corpus:
     members, lanes = take_census(texts, similarity.width, keep)
     equal_sets = members.where("size > 0").groupBy("digest", "size")
     distinct = keep(equal_sets.agg(F.min("key").alias("key"), F.count("*").alias("n_copies")))
-    shared = shared_shingles(texts, distinct, similarity.width, lanes)
+    shared = shared_shingles(_without_copies(texts, members, distinct, keep), distinct, similarity.width, lanes)
     contenders = keep(shared.where(f"100 * n_shared >= {similarity.percent} * size").select("key", "entries"))
     return _Corpus(members, distinct, keep(_index(texts, contenders, similarity, lanes)))
 
 
+def _without_copies(texts: DataFrame, members: DataFrame, distinct: DataFrame, keep: Keep) -> DataFrame:
+    """The texts that no other represents. Counting a copy would make every shingle of its set look shared."""
+    repeated = distinct.where("n_copies > 1").selectExpr("digest", "key AS root")
+    copies = keep(join_lookup(members, repeated, ["digest"]).where("key != root").select("key"))
+    if copies.isEmpty():
+        return texts
+    likely, others = screen(texts, F.col("key"), copies)
+    return others.union(likely.join(copies, "key", "left_anti"))
+
+
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored ``key`` and set ``size`` of every row, with the smallest key of its class as ``root``."""
     with scratch_tables(docs.sparkSession) as keep:
         members, distinct, sets = _prepare(docs, similarity, keep)
-        roots = connected_components(_spanning_links(sets, similarity.percent, keep))
+        roots = _class_roots(sets, similarity.percent, keep)
         classes = distinct.join(roots, F.col("key") == F.col("node"), "left")
         classified = join_lookup(members, classes.select("digest", _root_or_key()), ["digest"], "left")
         return store(classified.select("key", "size", _root_or_key()))
@@ -209,36 +222,67 @@ def _in_reach(led: DataFrame, percent: int) -> DataFrame:
     return led.where(_suffices(F.col("a.reach"), F.col("a.size") + F.col("least"), percent))
 
 
-def _spanning_links(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Verified links, enough of them to connect all sets that any links would."""
-    led = _led_postings(sets, keep)
-    stars = _verified(led.where(F.expr("a.rank != b.rank") & _sketches_allow(percent)), sets, percent, keep)
+def _class_roots(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Each linked set's key as ``node``, with the smallest key of its class as ``root``. Roots get no row."""
+
+    def links_to_leaders(led: DataFrame) -> DataFrame:
+        return _verified(led.where(F.expr("a.rank != b.rank") & _sketches_allow(percent)), sets, percent, keep)
 
-    # Sets with the same label are connected already: it is the most typical leader that they are linked with.
-    labels = stars.groupBy(F.col("a").alias("rank")).agg(F.max("b").alias("label"))
-    labelled = _in_reach(led, percent).join(labels, F.col("a.rank") == F.col("rank"), "left")
-    labelled = keep(labelled.select("signature", "a", F.coalesce("label", "a.rank").alias("label")))
-    rest = _verified(_unconnected_pairs(labelled, percent, keep), sets, percent, keep)
-    return stars.union(rest).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+    led = _led_postings(sets, keep)
+    roots = connected_components(_ends_of(links_to_leaders(led)))
+    postings, most = _in_reach(led, percent), math.inf
+    while True:
+        mixed = _mixed_buckets(keep(_labelled(postings, roots)), keep)
+        crowded = mixed.where(f"label != commonest and n_strays > {_BLOCK_SETS}")
+        n_crowded = crowded.count()
+        if not 0 < n_crowded < most:
+            return _with_links(roots, _verified(_unconnected_pairs(mixed, percent), sets, percent, keep))
+        # A stray drawn by lot most likely belongs to the largest group among them.
+        lot = F.xxhash64("a.rank", F.lit(n_crowded))
+        leaders = crowded.groupBy("signature").agg(F.max_by("a", lot).alias("b"))
+        roots = _with_links(roots, links_to_leaders(join_lookup(crowded, leaders, ["signature"])))
+        postings, most = mixed, n_crowded * _STRAYS_LEFT
+
+
+def _ends_of(links: DataFrame) -> DataFrame:
+    return links.selectExpr("a.key AS a", "b.key AS b")
+
+
+def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return roots if links.isEmpty() else connected_components(roots.union(_ends_of(links)))
+
+
+def _labelled(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """The postings with a ``label`` that is the same for sets that are connected already."""
+    rooted = postings.join(roots, F.col("a.rank.key") == F.col("node"), "left")
+    return rooted.select("signature", "a", F.coalesce("root", "a.rank.key").alias("label"))
+
+
+def _mixed_buckets(labelled: DataFrame, keep: Keep) -> DataFrame:
+    """The postings of buckets with several labels. Those without their bucket's ``commonest`` are its *strays*."""
+    groups = labelled.groupBy("signature", "label").count()
+    buckets = groups.groupBy("signature").agg(
+        F.max(F.struct("count", "label"))["label"].alias("commonest"),
+        (F.sum("count") - F.max("count")).alias("n_strays"),
+        F.ceil(F.sum("count") / _BLOCK_SETS).cast("int").alias("blocks"),
+    )
+    return keep(join_lookup(labelled, buckets.where("n_strays > 0"), ["signature"]))
 
 
-def _unconnected_pairs(labelled: DataFrame, percent: int, keep: Keep) -> DataFrame:
+def _unconnected_pairs(mixed: DataFrame, percent: int) -> DataFrame:
     """The pairs of a bucket that have different labels and pass all filters.
 
-    The sets with a bucket's highest label are never set against each other, and the filters are part of the join.
+    The sets with a bucket's commonest label are never set against each other, and the filters are part of the join.
     """
-    blocks = F.ceil(F.count("*") / _BLOCK_SETS).cast("int")
-    buckets = labelled.groupBy("signature").agg(
-        F.min("label").alias("lowest"), F.max("label").alias("highest"), blocks.alias("blocks")
-    )
-    mixed = keep(join_lookup(labelled, buckets.where("lowest != highest").drop("lowest"), ["signature"]))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strays = mixed.where("label != highest").select("signature", every_block.alias("block"), "a", "label")
+    strays = mixed.where("label != commonest").select("signature", every_block.alias("block"), "a", "label")
     own_block = F.pmod(F.hash("a.rank"), "blocks")
-    others = mixed.select("signature", own_block.alias("block"), F.col("a").alias("b"), F.col("label").alias("other"))
+    others = mixed.withColumn("block", own_block).selectExpr(
+        "signature", "block", "a AS b", "label AS other", "label = commonest AS is_settled"
+    )
     reaches_allow = _suffices(F.least("a.reach", "b.reach"), F.expr("a.size + b.size"), percent)
     pairs = strays.join(others, ["signature", "block"])
-    return pairs.where(reaches_allow & F.expr("label < other") & _sketches_allow(percent))
+    return pairs.where(reaches_allow & F.expr("is_settled or label < other") & _sketches_allow(percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labourtide.llm import jaccard, jobs, shingles
 from labourtide.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes, similarity_join
 from labourtide.llm.prefix_signatures import signatures
+from labourtide.llm.storage import scratch_tables
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents, words_of
 from tests.support import configured
 
@@ -120,6 +121,37 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_exact_copies_in_different_tasks_are_not_indexed(spark):
+    texts = [prose(seed, 60) for seed in range(10)]
+    docs = documents(spark, texts).union(rows_as_documents(spark, enumerate([*texts, texts[0] + " more"], 10)))
+    with scratch_tables(spark) as keep:
+        sets = jaccard._prepare(docs, Similarity(), keep).sets
+        assert sorted(row.key.doc_id for row in sets.collect()) == [0, 20]
+
+
+def test_outsider_in_its_buckets_does_not_set_a_large_group_against_itself(spark, monkeypatch):
+    def rows_dealt_to_blocks(plan):
+        own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+        return own + sum(rows_dealt_to_blocks(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    def watched(*args):
+        pairs = unconnected_pairs(*args)
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            counted = pairs.groupBy().count()
+            counted.collect()
+            dealt.append(rows_dealt_to_blocks(counted._jdf.queryExecution().executedPlan()))
+        return pairs
+
+    unconnected_pairs, dealt = jaccard._unconnected_pairs, []
+    monkeypatch.setattr(jaccard, "_unconnected_pairs", watched)
+    first, second, footer = prose(1, 100), prose(2, 100), prose(3, 60)
+    texts = [f"{text} copy{number}" for text in (first, second) for number in range(300)]
+    texts += [" ".join(first.split()[:70]), f"{second} {footer}", *(f"{footer} copy{n}" for n in range(1500))]
+    found = by_id(similarity_classes(documents(spark, texts)), "component_id")
+    assert found == [0] * 300 + [300] * 300 + [600, 601] + [602] * 1500
+    assert sum(dealt) < 1000
+
+
 def test_texts_that_share_nothing_stay_apart(spark):
     assert by_id(similarity_classes(documents(spark, ["a b", "c d"])), "component_id") == [0, 1]
 
