@@ -3,6 +3,7 @@
 1. Documents with equal sets are represented by one of them.
 2. Their shingles are counted (``shingles``). A set with too many that no other has can have no partner.
 3. The other sets are indexed by their prefixes (``prefix_signatures``). Sets with a common signature form a bucket.
+   Near copies meet in many buckets, of which those with the same members count as one.
 4. Each set is verified against the most typical set of its buckets. That settles a group of near copies in
    linear time. Where an outsider led a large group's buckets, the group gets leaders of its own.
 5. Pairs of a bucket that this left unconnected are screened by size, position and sketch, and verified too.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labourtide.llm.batches import bounds_of, limit_batches, lists, utf8
 from labourtide.llm.identity import KEY_TYPE, NO_ID, attach_few, document_key, screen
-from labourtide.llm.prefix_signatures import signatures
+from labourtide.llm.prefix_signatures import signature_arrays
 from labourtide.llm.shingles import Lanes, level_of, levels_in, shared_shingles, shingle_sets, take_census
 from labourtide.llm.storage import Keep, scratch_tables, store
 from labourtide.operators.components import connected_components
@@ -188,9 +189,8 @@ def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lane
         levels = levels_in(shingles, entries.values.to_numpy(), lanes)
         rarest_first = np.argsort(levels, kind="stable")[np.count_nonzero(levels == 0) :]
         shared, arities = shingles[rarest_first], 1 + np.searchsorted(limits, levels[rarest_first])
-        reaches = signatures(shared.tolist(), arities.tolist(), len(shingles) - len(shared), percent)
+        indexed = signature_arrays(shared, arities, len(shingles) - len(shared), percent)
         parities = np.bincount((shared % (64 * _SKETCH_WORDS)).astype(int), minlength=64 * _SKETCH_WORDS) % 2
-        indexed = (np.fromiter(values, np.int64) for values in (reaches, reaches.values()))
         return len(shingles), levels.mean(), shared.view(np.int64), np.packbits(parities).view(np.int64), *indexed
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,19 +202,39 @@ def _index(texts: DataFrame, contenders: DataFrame, similarity: Similarity, lane
     names = ["key", "size", "typicality", "shared", "sketch", "signatures", "reaches"]
     schema = f"key {KEY_TYPE}, size bigint, typicality double, " + ", ".join(f"{n} array<bigint>" for n in names[3:])
     likely, _ = screen(texts, F.col("key"), contenders)
-    sets = join_lookup(likely, contenders, ["key"]).dropDuplicates(["key"]).mapInArrow(describe_batches, schema)
-    return sets.withColumn("n_shared", F.size("shared"))
+    # On the fields of the key, unlike on the whole struct, dropping repeats reuses the shuffle of the join.
+    fields = ["doc_id", "text_hash"]
+    found = join_lookup(likely.select("key.*", "text"), contenders.select("key.*", "entries"), fields)
+    once = found.dropDuplicates(fields).select(F.struct(*fields).alias("key"), "text", "entries")
+    return once.mapInArrow(describe_batches, schema).withColumn("n_shared", F.size("shared"))
 
 
-def _led_postings(sets: DataFrame, keep: Keep) -> DataFrame:
-    """Each set ``a`` of every bucket that has several, with its most typical set ``b`` and its ``least`` size."""
-    postings = sets.select("*", F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach"))
-    member = F.struct(F.struct("typicality", "key").alias("rank"), "size", "n_shared", "sketch", "reach")
-    postings = postings.select("signature", member.alias("a"))
+def _different_buckets(postings: DataFrame) -> DataFrame:
+    """One ``signature`` for all buckets that have the same two or more sets, as told by the hashes of their keys.
+
+    If it stands for several buckets, ``widest`` is the largest reach in any of them, so that no pair is lost.
+    """
+    member = F.xxhash64("key")
+    members = {"n": F.count("*"), "lowest": F.min(member), "parity": F.bit_xor(member)}
     buckets = postings.groupBy("signature").agg(
-        F.max("a").alias("b"), F.min("a.size").alias("least"), F.count("*").alias("n")
+        F.max("reach").alias("reach"), *(column.alias(name) for name, column in members.items())
     )
-    return keep(join_lookup(postings, buckets.where("n > 1"), ["signature"]))
+    widest = F.when(F.count("*") > 1, F.max("reach"))
+    merged = buckets.where("n > 1").groupBy(*members).agg(F.min("signature").alias("signature"), widest.alias("widest"))
+    return merged.select("signature", "widest")
+
+
+def _led_postings(sets: DataFrame, keep: Keep) -> DataFrame:
+    """Each set ``a`` of every bucket that has several, with its most typical set ``b`` and its ``least`` size."""
+    posting = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
+    postings = sets.select("key", "typicality", "size", "n_shared", "sketch", posting)
+    different = keep(_different_buckets(postings))
+    likely, _ = screen(postings, F.col("signature"), different)
+    reach = F.least(F.coalesce("widest", "reach"), "n_shared").alias("reach")
+    member = F.struct(F.struct("typicality", "key").alias("rank"), "size", "n_shared", "sketch", reach)
+    postings = keep(join_lookup(likely, different, ["signature"]).select("signature", member.alias("a")))
+    buckets = postings.groupBy("signature").agg(F.max("a").alias("b"), F.min("a.size").alias("least"))
+    return keep(join_lookup(postings, buckets, ["signature"]))
 
 
 def _in_reach(led: DataFrame, percent: int) -> DataFrame:

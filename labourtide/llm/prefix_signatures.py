@@ -13,6 +13,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+
 _SIGNATURE_RANGE = 1 << 63
 
 
@@ -40,6 +42,18 @@ def signatures(tokens: Sequence[int], arities: Sequence[int], n_unshared: int, p
     return reaches
 
 
+def signature_arrays(
+    tokens: np.ndarray, arities: np.ndarray, n_unshared: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``signatures`` and their reaches as arrays. The usual prefix, of rare tokens only, needs no combining."""
+    size = n_unshared + len(tokens)
+    coverage = np.arange(n_unshared, slack_of(size, percent) + 1)
+    if (arities[: len(coverage)] == 1).all():
+        return (tokens[: len(coverage)] % _SIGNATURE_RANGE).view(np.int64), size - coverage
+    reaches = signatures(tokens.tolist(), arities.tolist(), n_unshared, percent)
+    return np.fromiter(reaches, np.int64), np.fromiter(reaches.values(), np.int64)
+
+
 def _extended_prefix(
     tokens: Sequence[int], arities: Sequence[int], n_unshared: int, slack: int, n_groups: int
 ) -> Iterator[tuple[int, int]]:

@@ -2,12 +2,13 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from labourtide.llm import jaccard, jobs, shingles
 from labourtide.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes, similarity_join
-from labourtide.llm.prefix_signatures import signatures
+from labourtide.llm.prefix_signatures import signature_arrays, signatures
 from labourtide.llm.storage import scratch_tables
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents, words_of
 from tests.support import configured
@@ -55,6 +56,15 @@ def test_similar_sets_share_a_signature_within_reach(percent):
             assert max(min(one[key], other[key]) for key in one.keys() & other) >= len(set(sets[0]) & set(sets[1]))
 
 
+def test_signature_arrays_hold_the_same_signatures():
+    rng = random.Random(0)
+    for size in range(300):
+        tokens, n_unshared = [rng.getrandbits(64) for _ in range(size % 60)], rng.randint(1, 12)
+        arities = sorted(rng.choices([1, 2, 3], [rng.random(), 1, 1], k=len(tokens)))
+        found = signature_arrays(np.array(tokens, np.uint64), np.array(arities), n_unshared, 80)
+        assert list(zip(*found)) == list(signatures(tokens, arities, n_unshared, 80).items())
+
+
 def test_frequent_tokens_are_indexed_only_in_combinations():
     rng = random.Random(0)
     tokens = [rng.getrandbits(60) for _ in range(5000)]
@@ -152,6 +162,13 @@ def test_outsider_in_its_buckets_does_not_set_a_large_group_against_itself(spark
     assert sum(dealt) < 1000
 
 
+def test_near_copies_meet_in_one_bucket_however_long_they_are(spark):
+    texts = [f"{prose(seed, 2000)} copy{number}" for seed in range(4) for number in range(3)]
+    with scratch_tables(spark) as keep:
+        led = jaccard._led_postings(jaccard._prepare(documents(spark, texts), Similarity(4, 85), keep).sets, keep)
+        assert sorted(row.a.rank.key.doc_id for row in led.collect()) == list(range(12))
+
+
 def test_texts_that_share_nothing_stay_apart(spark):
     assert by_id(similarity_classes(documents(spark, ["a b", "c d"])), "component_id") == [0, 1]
 
