@@ -6,16 +6,17 @@ boundary that a chunk shares with its predecessor, it agrees with a split of the
 stitched there, and then their pieces are encoded.
 """
 
-from collections.abc import Callable
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourtide.llm.batches import batch_function, text_of
+from labourtide.llm.batches import batch_function, bounds_of, flat_bytes, text_of
 from labourtide.llm.byte_pairs import BytePairs, concatenate
+from labourtide.llm.pre_tokens import starts_character
 from labourtide.llm.storage import store
 from labourtide.operators.joins import unused_name
 
@@ -25,7 +26,12 @@ _SPLIT = "sizes array<int>, head array<int>, tail array<int>"
 
 
 def encode(
-    docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = 32_768, overlap: int = 256, and_decode: bool = False
+    docs: DataFrame,
+    vocabulary: BytePairs,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    and_decode: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``: every whole ``text`` encoded as tiktoken's ``encode_ordinary`` would.
 
@@ -33,7 +39,8 @@ def encode(
     has nothing to stitch and is encoded where it lies. The chunks of longer texts are spread over the cluster.
     If two chunks share no boundary, because a pre-token is longer than ``overlap``, the rest of that text is
     split in one go. Neither size changes a result. ``and_decode`` adds what ``decode`` would, but spares each task
-    a second Python worker.
+    a second Python worker. ``packed`` gives the ids as in a binary token file, four little-endian bytes each,
+    which Spark moves much faster than a list.
 
     Null and empty texts get no ids, and invalid UTF-8 is read as U+FFFD. Every row is answered on its own,
     repeated ones too. Other columns pass through, except that an earlier ``token_ids`` is replaced.
@@ -42,24 +49,29 @@ def encode(
         raise ValueError(f"overlap must be over {_LOOKAHEAD} and at most chunk_chars")
     spark, text = docs.sparkSession, F.make_valid_utf8(text_of())
     encode_pieces = batch_function(spark, partial(_encode_segments, vocabulary), "array<int>")
-    split_chunks = batch_function(spark, partial(_split, vocabulary.pattern.findall, chunk_chars, overlap), _SPLIT)
+    split_chunks = batch_function(spark, partial(_split, vocabulary, chunk_chars, overlap), _SPLIT)
 
     whole = F.struct(text.alias("text"), F.lit(None).cast("array<int>").alias("sizes"))
-    short = docs.where(F.length(text) <= chunk_chars)
+    # Counting bytes is free, and spares most texts the counting of characters.
+    is_long = (F.octet_length(text_of()) > chunk_chars) & (F.length(text) > chunk_chars)
+    short = docs.where(~is_long)
 
     row, ids = unused_name("row", docs), unused_name("ids", docs)
-    long = store(docs.where(F.length(text) > chunk_chars).withColumn(row, F.monotonically_increasing_id()))
+    long = store(docs.where(is_long).withColumn(row, F.monotonically_increasing_id()))
     chunks = _cut(long.select(F.col(row).alias("row"), text.alias("text")), chunk_chars, overlap)
     segments = _stitch(_spread(chunks).withColumn("split", split_chunks("text")), chunk_chars)
     encoded = _spread(segments).select("row", "chunk", encode_pieces(F.struct("text", "sizes")).alias("ids"))
     joined_up = encoded.groupBy(F.col("row").alias(row)).agg(F.flatten(_in_chunk_order("ids")).alias(ids))
     long = long.join(joined_up, row).withColumn("token_ids", F.col(ids)).drop(row, ids)
 
-    if not and_decode:
+    if not (and_decode or packed):
         return short.withColumn("token_ids", encode_pieces(whole)).unionByName(long)
-    both = batch_function(spark, partial(_round_trip, vocabulary), "token_ids array<int>, decoded binary")(whole)
-    short = short.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
-    return short.unionByName(decode(long, vocabulary))
+    outputs = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded": "binary"} if and_decode else {})
+    schema, finish = ", ".join(map(" ".join, outputs.items())), partial(_finish, vocabulary, and_decode, packed)
+    of_text = batch_function(spark, lambda segments: finish(_encode_segments(vocabulary, segments)), schema)(whole)
+    of_ids = batch_function(spark, finish, schema)("token_ids")
+    short = short.withColumns({name: of_text[name] for name in outputs})
+    return short.unionByName(long.withColumns({name: of_ids[name] for name in outputs}))
 
 
 def decode(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
@@ -88,20 +100,21 @@ def _in_chunk_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
 
 
-def _split(pre_tokens: Callable[[str], list[str]], chunk_chars: int, overlap: int, chunks: pa.Array) -> pa.Array:
+def _split(vocabulary: BytePairs, chunk_chars: int, overlap: int, chunks: pa.Array) -> pa.Array:
     """For each chunk, the ``sizes`` of its pre-tokens, and their boundaries within its two overlaps.
 
     ``head`` has the first boundaries. ``tail`` has the last ones, counted from where the next chunk starts.
     """
 
-    def split(text: str) -> tuple[list[int], list[int], list[int]]:
-        sizes = list(map(len, pre_tokens(text)))
-        bounds = [0, *accumulate(sizes)]
-        head = [bound for bound in bounds[:overlap] if bound <= overlap - _LOOKAHEAD]
-        return sizes, head, [bound - chunk_chars for bound in bounds[-overlap - 1 :] if bound >= chunk_chars]
+    def describe(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.diff(bounds), bounds[bounds <= overlap - _LOOKAHEAD], bounds[bounds >= chunk_chars] - chunk_chars
 
+    data, text_bounds = flat_bytes(chunks)
+    in_bytes = vocabulary.split(data, text_bounds)
+    in_chars, places = bounds_of(starts_character(data))[in_bytes], np.searchsorted(in_bytes, text_bounds)
+    own_bounds = ((in_chars[first : last + 1] - in_chars[first]).astype(np.int32) for first, last in pairwise(places))
     kind = pa.struct({name: pa.list_(pa.int32()) for name in ("sizes", "head", "tail")})
-    return pa.array(map(split, chunks.to_pylist()), kind)
+    return pa.array(map(describe, own_bounds), kind)
 
 
 def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
@@ -141,15 +154,23 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
 
 def _encode_segments(vocabulary: BytePairs, segments: pa.StructArray) -> pa.Array:
     """The ids of segments that have a ``text`` and, if it has been split already, the ``sizes`` of its pre-tokens."""
-
-    def pre_tokens(text: str, sizes: list[int] | None) -> list[str]:
-        if sizes is None:
-            return vocabulary.pattern.findall(text)
-        return [text[start:end] for start, end in pairwise([0, *accumulate(sizes)])]
-
-    return vocabulary.encode(pre_tokens(**segment.as_py()) for segment in segments)
-
-
-def _round_trip(vocabulary: BytePairs, segments: pa.StructArray) -> pa.StructArray:
-    ids = _encode_segments(vocabulary, segments)
-    return pa.StructArray.from_arrays([ids, concatenate(ids, vocabulary.tokens)], ["token_ids", "decoded"])
+    sizes = segments.field("sizes")
+    split_first = np.argsort(sizes.is_null().to_numpy(zero_copy_only=False), kind="stable")
+    data, text_bounds = flat_bytes(segments.field("text").take(split_first))
+    unsplit = text_bounds[len(sizes) - sizes.null_count :]
+    given = np.flatnonzero(starts_character(data[: unsplit[0]]))[bounds_of(sizes.flatten().to_numpy())[:-1]]
+    found = unsplit[0] + vocabulary.split(data[unsplit[0] :], unsplit - unsplit[0])
+    return vocabulary.encode_bytes(data, text_bounds, np.append(given, found)).take(np.argsort(split_first))
+
+
+def _finish(vocabulary: BytePairs, and_decode: bool, packed: bool, ids: pa.ListArray) -> pa.StructArray:
+    outputs = {"token_ids": _pack(ids) if packed else ids}
+    if and_decode:
+        outputs["decoded"] = concatenate(ids, vocabulary.tokens)
+    return pa.StructArray.from_arrays(list(outputs.values()), list(outputs))
+
+
+def _pack(ids: pa.ListArray) -> pa.Array:
+    bounds, values = 4 * ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy().astype("<u4")
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())

@@ -2,6 +2,8 @@
 
 import heapq
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +11,12 @@ import pyarrow.compute as pc
 import regex
 
 from labourtide.llm.batches import bounds_of, flat_bytes, lists
-
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from labourtide.llm.pre_tokens import SPLIT_PATTERN, pre_token_bounds
+from labourtide.llm.words import ODD_MULTIPLIER
 
 _NO_MERGE = np.iinfo(np.int32).max
 _SHORT_PIECE = 48
+_SLOT_BITS = 20
 
 
 class BytePairs:
@@ -35,12 +37,28 @@ class BytePairs:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._byte_merges = self._merge_of(self._byte_ids[:, None], self._byte_ids)
 
+    def split(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The byte bounds of the pre-tokens of texts that lie end to end, as ``flat_bytes`` gives them."""
+        if self.pattern.pattern == SPLIT_PATTERN:
+            return pre_token_bounds(data, text_bounds)
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(text_bounds))
+        return bounds_of([len(piece.encode()) for text in texts for piece in self.pattern.findall(text) if piece])
+
     def encode(self, pre_tokens: Iterable[list[str]]) -> pa.ListArray:
         """The ids of one or more texts, each given as its pre-tokens. Every distinct pre-token is merged once."""
         texts = [pa.array(pieces, pa.string()) for pieces in pre_tokens]
-        pieces = pa.concat_arrays(texts).cast(pa.binary()).dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        return lists(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, texts)))])
+        return self._encode_pieces(pa.concat_arrays(texts), bounds_of(list(map(len, texts))))
+
+    def encode_bytes(self, data: np.ndarray, text_bounds: np.ndarray, piece_bounds: np.ndarray) -> pa.ListArray:
+        """``encode`` for texts that lie end to end, with the bounds that ``split`` gives."""
+        buffers = [None, pa.py_buffer(piece_bounds), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(piece_bounds) - 1, buffers)
+        return self._encode_pieces(pieces, np.searchsorted(piece_bounds, text_bounds))
+
+    def _encode_pieces(self, pieces: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+        coded = pieces.cast(pa.binary()).dictionary_encode()
+        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[bounds])
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(pieces)
@@ -84,15 +102,29 @@ class BytePairs:
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self._pairs[:-1], pairs)
+        places = self._slots[_slot_of(pairs)]
+        is_shared = places < 0
+        places[is_shared] = np.searchsorted(self._pairs[:-1], pairs[is_shared])
         return np.where(self._pairs[places] == pairs, self._merged[places], _NO_MERGE).astype(np.int32)
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """By its hash, the only place where a pair can stand among those that merge, or -1 if there are several."""
+        taken = _slot_of(self._pairs[:-1])
+        slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        slots[taken] = np.where(np.bincount(taken)[taken] > 1, -1, np.arange(len(taken)))
+        return slots
+
 
 def concatenate(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """For each list of ids, the bytes of its tokens end to end."""
     return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=ids.is_null()), b"")
 
 
+def _slot_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * ODD_MULTIPLIER >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same merges for one piece. They wait in a heap, so a million bytes take no quadratic time."""
     size, rank_of = len(piece), ranks.get

@@ -3,15 +3,11 @@
 Each job returns a compact report, with digests in place of bulky outputs, so that runs can be compared.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourtide.llm import bpe, jaccard, mixing, personal_data, quality, repeats, token_counts
-from labourtide.llm.batches import batch_function, utf8
+from labourtide.llm.batches import utf8
 from labourtide.llm.byte_pairs import BytePairs
 from labourtide.llm.crf import ChainModel
 from labourtide.llm.identifier_rules import RULES
@@ -107,11 +103,10 @@ def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
     vocabulary = BytePairs(byte_ranks(tokenizers))
     docs = Warehouse(spark, source).read("documents").select("doc_id", "text")
-    ids_digest = batch_function(spark, _digest_ids, "string")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, and_decode=True, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -120,9 +115,3 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The ten nearest neighbours among all ``embeddings`` of every hundredth one, as a probe of the embedding."""
     vectors = Warehouse(spark, source).read("embeddings")
     return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
-
-
-def _digest_ids(ids: pa.ListArray) -> pa.Array:
-    values = ids.values.to_numpy().astype("<u4")
-    digests = [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(ids.offsets.to_pylist())]
-    return pa.array(digests, pa.string())

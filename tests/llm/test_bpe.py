@@ -1,14 +1,18 @@
 import random
 import struct
 from hashlib import sha256
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labourtide.llm import bpe, jobs
-from labourtide.llm.byte_pairs import BytePairs
+from labourtide.llm.batches import flat_bytes
+from labourtide.llm.byte_pairs import SPLIT_PATTERN, BytePairs
 from labourtide.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, rows_as_documents
+from tests.support import executed_plan
 
 AWKWARD = ["'s", "'ll", "'", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "!", "12", "é", "梦", "🙂", "the"]
 
@@ -36,6 +40,30 @@ def test_any_chunking_gives_the_ids_of_the_whole_text(spark, vocabulary, library
     assert by_id(encoded, "token_ids", "decoded") == expected
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{N}{1,3}|\P{N}+"])
+def test_splitting_many_texts_at_once_finds_the_matches_of_each(ranks, pattern):
+    rng, vocabulary = random.Random(0), BytePairs(ranks, pattern)
+    parts = [*AWKWARD, *"'''strevmldS\t\u2028\u3000\u0301½\x00"]
+    texts = ["".join(rng.choices(parts, k=size % 12)) for size in range(30_000)]
+    texts.append("a".join(chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000))
+    sizes = (len(piece.encode()) for text in texts for piece in vocabulary.pattern.findall(text))
+    assert vocabulary.split(*flat_bytes(pa.array(texts))).tolist() == [0, *accumulate(sizes)]
+    assert vocabulary.split(*flat_bytes(pa.array(["", ""]))).tolist() == [0]
+
+
+def test_packed_ids_are_four_little_endian_bytes_each(spark, vocabulary, library_encoder):
+    texts = [*ODD_TEXTS, prose(1, 200)]
+    encoded = bpe.encode(documents(spark, texts), vocabulary, chunk_chars=64, overlap=32, packed=True)
+    expected = [library_encoder.encode_ordinary(text or "") for text in texts]
+    assert by_id(encoded, "token_ids") == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+
+
+def test_job_hands_a_short_text_to_python_only_once(spark, tmp_path):
+    documents(spark, [prose(1, 20)]).write.parquet(str(tmp_path / "documents.parquet"))
+    short_branch, _, _ = executed_plan(jobs.token_round_trip(spark, str(tmp_path))).partition("FileScan")
+    assert short_branch.count("ArrowEvalPython") == 1 and "Exchange" not in short_branch
+
+
 def test_a_batch_of_empty_texts(vocabulary):
     assert vocabulary.encode([[], []]).to_pylist() == [[], []]
 
