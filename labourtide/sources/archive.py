@@ -15,6 +15,8 @@ from labourtide.sources.warehouse import Warehouse
 CHUNK_KEY = ["file_id", "feed", "release_date", "lines_before"]
 CHUNK_LINES = 5000
 _ONE_TASK_BYTES = 128 << 20
+# The bytes of delivered text that one task sorts, parses and totals.
+_TASK_TEXT_BYTES = 32 << 20
 
 
 @contextmanager
@@ -66,15 +68,20 @@ def export_chunks(exports: DataFrame, size: int = CHUNK_LINES) -> DataFrame:
     """Cut each delivery into chunks of ``lines``; an empty file gives one empty chunk.
 
     Repeated deliveries are then dropped by ``CHUNK_KEY``, and that one shuffle also spreads the parsing of
-    a huge file over many tasks.
+    a huge file over many tasks. Exports compress so well that Spark, which goes by compressed bytes, would give a
+    task far too many lines. So a first scan adds up their real size, and the number of tasks follows that.
     """
+    spark, known = exports.sparkSession, of_known_feeds(exports)
+    with large_rows(spark):
+        n_bytes = known.agg(F.sum(F.length("content"))).first()[0] or 0
+    n_tasks = max(n_bytes // _TASK_TEXT_BYTES + 1, spark.sparkContext.defaultParallelism)
     lines = delimited.split_lines(F.col("content"), delimited.EXPORT)
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(size))
     return (
-        of_known_feeds(exports)
-        .withColumn("lines", lines)
+        known.withColumn("lines", lines)
         .withColumn("lines_before", F.explode(starts))
         .select(*CHUNK_KEY, F.slice("lines", F.col("lines_before") + 1, size).alias("lines"))
+        .repartition(n_tasks, "file_id", "lines_before")
     )
 
 

@@ -146,6 +146,18 @@ def test_only_repeated_deliveries_have_their_content_shuffled(spark, odd_dir):
     assert shuffles(plan) == 1 and plan.index("LeftAnti") < plan.index(" Exchange ") < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize("n_files", [400, 1600])
+def test_a_task_gets_no_more_lines_from_a_larger_archive(spark, monkeypatch, n_files):
+    monkeypatch.setattr(archive, "_TASK_TEXT_BYTES", 20_000, raising=False)
+    exports = spark.range(n_files).selectExpr(
+        "id AS file_id", "'age' AS feed", "DATE '2026-01-01' AS release_date", r"binary(repeat('x\n', 500)) AS content"
+    )
+    chunks = archive.distinct_chunks(archive.export_chunks(exports))
+    assert largest_share(chunks) * n_files <= 40
+    plan = executed_plan(chunks)
+    assert shuffles(plan) == 1 and "Sort" not in plan.partition("Exchange")[2]
+
+
 def test_stored_panel_is_pruned_by_year_and_checked_in_two_scans(spark, odd_dir):
     stored = marts.labour_panel(spark, odd_dir)
     assert re.search(r"PartitionFilters: \[year#\d+ IN \(2019,2020,2023", executed_plan(scores.rebound_scores(stored)))
