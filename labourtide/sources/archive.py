@@ -1,9 +1,14 @@
 """Archives of delivered files: tables with one row per delivery and the file's bytes in ``content``."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,23 +45,51 @@ def release_dates(exports: DataFrame) -> list[date]:
 def unpacked(archive: DataFrame, file_key: str | None, folders: Sequence[str]) -> Iterator[str]:
     """A shared scratch folder that holds each distinct file, under a level of subfolders per column named.
 
-    The bytes pass through Spark's text writer undecoded, so the files are committed like any other output,
-    on any file system. The only change is a line feed at the end of a file that had none. ``file_key`` names the
-    column by which a delivery can repeat an earlier one, if it can.
+    The bytes are not decoded. The only change is a line feed at the end of a file that had none. ``file_key`` names
+    the column by which a delivery can repeat an earlier one, if it can.
     """
     spark = archive.sparkSession
-    text = delimited.without_final_newline(F.col("content")).cast("string")
     with files.scratch_folder(spark) as folder:
         with files.scratch_folder(spark) as notes, large_rows(spark):
             distinct = each_file_once(archive, file_key, Warehouse(spark, notes)) if file_key else archive
-            if estimated_bytes(archive) <= _ONE_TASK_BYTES:
-                # A single task would read all of it, and then create the files one by one.
-                distinct = distinct.repartition(spark.sparkContext.defaultParallelism)
-            writer = distinct.select(*folders, text.alias("text")).write.mode("append")
-            writer.option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
+            bodies = distinct.select(*folders, delimited.without_final_newline(F.col("content")).alias("body"))
+            if mounted := files.mounted_path(spark, folder):
+                _write_mounted(bodies, folders, mounted)
+            else:
+                if estimated_bytes(archive) <= _ONE_TASK_BYTES:
+                    # A single task would read all of it, and then create the files one by one.
+                    bodies = bodies.repartition(spark.sparkContext.defaultParallelism)
+                writer = bodies.withColumn("body", F.col("body").cast("string")).write.mode("append")
+                writer.option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
         yield folder
 
 
+def _write_mounted(bodies: DataFrame, folders: Sequence[str], root: str) -> None:
+    """Have the tasks write each ``body`` and a line feed as a file, in a folder that all machines have mounted.
+
+    There Spark's writer adds a checksum file and up to two ``chmod`` processes for each file, and moves them all
+    into place from one thread. Here a file appears whole under a name that a retried task gives it again.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft_name, times, made = f".{uuid.uuid4().hex}", Counter(), {}
+        for batch in batches:
+            for name, values, body in zip(batch["name"].to_pylist(), batch["values"].to_pylist(), batch["body"]):
+                if (values := tuple(values)) not in made:
+                    escaped = (quote(value or "__HIVE_DEFAULT_PARTITION__", safe="") for value in values)
+                    made[values] = Path(root, *map("=".join, zip(folders, escaped)))
+                    made[values].mkdir(parents=True, exist_ok=True)
+                times[name] += 1
+                draft = made[values] / draft_name
+                draft.write_bytes((body.as_py() or b"") + b"\n")
+                draft.replace(made[values] / f"{name}-{times[name]}.txt")
+        yield pa.record_batch({"n_files": [times.total()]})
+
+    name = F.format_string("part-%05d-%016x", F.spark_partition_id(), F.xxhash64(*folders, "body"))
+    values = F.array(*(F.col(column).cast("string") for column in folders))
+    bodies.select(name.alias("name"), values.alias("values"), "body").mapInArrow(write, "n_files bigint").collect()
+
+
 def each_file_once(archive: DataFrame, file_key: str, scratch: Warehouse) -> DataFrame:
     """Drop repeated deliveries. They are found from the ids alone, and while they are few only they are shuffled."""
     repeated = scratch.hold_batch("repeated", archive.groupBy(file_key).count().where("count > 1").select(file_key))

@@ -97,8 +97,12 @@ def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, how files are cut into tasks doesn't follow the number of live executors."""
-    return default_config(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    """Within this block, how files are cut into tasks doesn't follow the number of live executors.
+
+    Small files also share their tasks. Spark would count 4 MB for opening each, and start a task for every 32.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_config(spark, {"spark.sql.files.minPartitionNum": tasks, "spark.sql.files.openCostInBytes": "64k"})
 
 
 def split_lines(content: Column, layout: Layout) -> Column:

@@ -79,6 +79,27 @@ def test_unpacking_keeps_the_bytes_and_cleans_up(spark):
     assert not Path(folder).exists() and Path(folder).parent.exists()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_unpacking_gives_the_same_files_in_any_store(spark, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(archive.files, "mounted_path", lambda *_: None)
+    rows = [("age", b"same\n"), ("age", b"same\n"), ("age", b""), ("age", None), ("../up", b"\xd6"), (None, b"x")]
+    with archive.unpacked(small_frame(spark, rows, "feed string, content binary").coalesce(1), None, ["feed"]) as root:
+        found = sorted((path.parent.name, path.read_bytes()) for path in Path(root).glob("*/part-*"))
+        n_entries = len(list(Path(root).glob("*/*")))
+    odd = [("feed=..%2Fup", b"\xd6\n"), ("feed=__HIVE_DEFAULT_PARTITION__", b"x\n")]
+    assert found == odd + [("feed=age", b"\n")] * 2 + [("feed=age", b"same\n")] * 2
+    assert not is_mounted or n_entries == len(rows)
+
+
+def test_many_small_exports_share_their_tasks(spark, tmp_path):
+    for number in range(300):
+        write_export(tmp_path, export_content(['"u","2019","Vale"']), f"{number}.csv")
+    with configured(spark, {"spark.sql.files.minPartitionNum": "2"}), delimited.fixed_splits(spark):
+        rows = delimited.read_feed(spark, str(tmp_path), TOTAL, delimited.EXPORT)
+        assert [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()] == [150, 150]
+
+
 def test_dump_keeps_a_record_with_line_breaks_on_one_line(spark, tmp_path):
     rows = small_frame(spark, [("u", "2019", "A", None, 1.25e8, "two\nlines", None)], TOTAL.schema)
     delimited.write_dump(rows, str(tmp_path), TOTAL)
