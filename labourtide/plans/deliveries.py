release_changes: compare releases in one row per series

Symptom: release_changes wrote and read 281 MB of shuffle for a 0.03 GB archive of exports.
Evidence: 186 MB of that was the comparison, which sent 6,199,033 rows: each figure with its feed, region and label, once as new and again as old.
Fix: Total all years of a series into one row per release before the shuffle, set it beside the previous release with a window, and split it into years last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 488 s, shuffle 3.62 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 2830 -> 1894 s, shuffle 21.83 -> 9.68 GB, spill 4.99 -> 5.57 GB, read 3.49 -> 3.49 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 974 -> 906 MB; with hot keys, at 1 GB of input CPU 617 -> 647 s, shuffle 3.62 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import region_name
@@ -17,6 +17,7 @@ from labourtide.sources.schemas import FEEDS, Feed, RawFeeds
 
 FILE = ["file_id", "feed", "release_date"]
 _FIGURE_KEY = ["feed", *staging.CELL, "category_label"]
+_SERIES_KEY = ["feed", "region", "category_label"]
 
 
 def stack_feeds(feeds: RawFeeds) -> DataFrame:
@@ -123,30 +124,65 @@ def header_audit(exports: DataFrame, dumps: DataFrame) -> DataFrame:
 def release_changes(lines: DataFrame, releases: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """The figures that each of the ordered ``releases`` added, removed or revised against the one before.
 
-    A landed line counts as new in its own release and as old in the next, so a single aggregation sets all
-    releases against each other.
+    Names and labels far outweigh the figures. All years of a series therefore share one row until the releases
+    have been lined up, and only then part again.
     """
     landed = staging.conform(_with_category(lines.where(F.col("verdict") == "landed")), settings)
-    earlier, later = (F.lit(list(dates)).cast("array<date>") for dates in (releases[:-1], releases[1:]))
-    release, is_new, persons = F.col("release_date"), F.col("is_new"), F.col("persons")
-    compared_in = F.when(is_new, release).otherwise(F.try_element_at(F.map_from_arrays(earlier, later), release))
-    old, new = F.try_sum(F.when(~is_new, persons)), F.try_sum(F.when(is_new, persons))
+    pairs = _beside_previous(_series(landed.dropna(subset=["region"]), settings), releases)
+    year = F.col("year")
+    old, new = (F.try_element_at(side, year) for side in ("old", "new"))
+    was_listed, is_listed = (F.map_contains_key(side, year).eqNullSafe(True) for side in ("old", "new"))
     kind = (
-        F.when(F.bool_and(is_new), "added")
-        .when(~F.bool_or(is_new), "removed")
+        F.when(is_listed & ~was_listed, "added")
+        .when(was_listed & ~is_listed, "removed")
         .when(~old.eqNullSafe(new), "revised")
     )
+    change = [kind.alias("change_kind"), old.alias("old_persons"), new.alias("new_persons")]
     return (
-        landed.dropna(subset=["region"])
-        .withColumn("is_new", F.explode(F.lit([True, False])))
-        .withColumn("release_date", compared_in)
-        .where(F.array_contains(later, release))
-        .groupBy("release_date", *_FIGURE_KEY)
-        .agg(kind.alias("change_kind"), old.alias("old_persons"), new.alias("new_persons"))
+        pairs.withColumn("year", F.explode(F.lit(settings.years)))
+        .select("release_date", *_FIGURE_KEY, *change)
         .dropna(subset=["change_kind"])
     )
 
 
+def _series(landed: DataFrame, settings: Settings) -> DataFrame:
+    """One row per release and series, whose ``figures`` map each year that it lists to its persons.
+
+    The partial aggregate shrinks a hot series to one row per task before anything is sent.
+    """
+
+    def entry(year: int) -> Column:
+        in_year = F.col("year") == year
+        return F.when(F.bool_or(in_year), F.struct(F.lit(year), F.try_sum(F.when(in_year, F.col("persons")))))
+
+    figures = F.map_from_entries(F.array_compact(F.array(*map(entry, settings.years))))
+    return landed.groupBy("release_date", *_SERIES_KEY).agg(figures.alias("figures"))
+
+
+def _beside_previous(series: DataFrame, releases: Sequence[date]) -> DataFrame:
+    """For each release but the first, a series' ``new`` figures and the ``old`` ones of the release before.
+
+    Either is null if that release lacks the series.
+    """
+    dates, place, figures = F.lit(list(releases)).cast("array<date>"), F.col("place"), F.col("figures")
+    history = Window.partitionBy(*_SERIES_KEY).orderBy(place)
+    neighbours = {
+        "old": F.when(F.lag(place).over(history) == place - 1, F.lag(figures).over(history)),
+        "goes_on": F.lead(place).over(history).eqNullSafe(place + 1),
+    }
+    listed = F.struct(place, "old", figures.alias("new"))
+    # A series that the next release drops has no row there, so this one stands in for it.
+    dropped = F.struct((place + 1).alias("place"), figures.alias("old"), F.lit(None).alias("new"))
+    return (
+        series.withColumn("place", F.array_position(dates, F.col("release_date")))
+        .where(place > 0)
+        .withColumns(neighbours)
+        .select(*_SERIES_KEY, F.inline(F.array(listed, F.when(~F.col("goes_on"), dropped))))
+        .where(place.between(2, len(releases)))
+        .select(F.element_at(dates, place.cast("int")).alias("release_date"), *_SERIES_KEY, "old", "new")
+    )
+
+
 def sample_regions(feeds: RawFeeds, fraction: float, seed: int) -> RawFeeds:
     """All raw rows of a random share of the regions.
 

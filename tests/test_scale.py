@@ -12,11 +12,11 @@ from labourtide.jobs import forecasts, marts, recovery, study
 from labourtide.operators import joins
 from labourtide.operators.joins import join_lookup, narrowed_to
 from labourtide.operators.ranking import number_rows, running_total
-from labourtide.plans import panel, quality, scores
+from labourtide.plans import deliveries, panel, quality, scores
 from labourtide.session import materialize, new_run_folder
 from labourtide.sources import archive, delimited
 from labourtide.sources.schemas import EXPORT_FILES, KNOWN_REGIONS, TOTAL, RawFeeds
-from tests.sample_tables import export_content
+from tests.sample_tables import YEARS, FeedRows, export_content, release_files, total, write_tables
 from tests.support import configured, executed_plan
 
 # Nothing is small enough to broadcast, and adaptive execution gives no help with skew.
@@ -37,6 +37,17 @@ def shuffles(plan):
     return len(re.findall(r"(?<![A-Za-z])Exchange ", plan))
 
 
+def shuffled_rows(frame):
+    """Run a frame, which adaptive execution must not plan, and return how many rows each shuffle sent."""
+    frame.collect()
+    nodes, counts = [frame._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 @pytest.fixture(scope="module")
 def skewed_feeds(spark):
     """Feeds of 150,000 rows in a single file, a third of them copies of one row."""
@@ -158,6 +169,17 @@ def test_a_task_gets_no_more_lines_from_a_larger_archive(spark, monkeypatch, n_f
     assert shuffles(plan) == 1 and "Sort" not in plan.partition("Exchange")[2]
 
 
+def test_releases_are_compared_in_a_row_per_series_even_if_a_cell_is_hot(spark, tmp_path):
+    rows = FeedRows()
+    rows.total += [total(year, f"Vale {number}", 1.0) for year in YEARS for number in range(20)]
+    rows.total += [total(2019, "Vale 0", 1.0)] * 1000
+    files = [file for month in (1, 2, 3) for file in release_files(month, rows)]
+    exports = Warehouse(spark, write_tables(tmp_path, {EXPORT_FILES: files})).read(EXPORT_FILES)
+    lines = materialize(deliveries.screened_lines(archive.export_chunks(exports)))
+    with configured(spark, AS_IF_LARGE):
+        assert shuffled_rows(deliveries.release_changes(lines, archive.release_dates(exports))) == [3 * 20] * 2
+
+
 def test_stored_panel_is_pruned_by_year_and_checked_in_two_scans(spark, odd_dir):
     stored = marts.labour_panel(spark, odd_dir)
     assert re.search(r"PartitionFilters: \[year#\d+ IN \(2019,2020,2023", executed_plan(scores.rebound_scores(stored)))

@@ -262,6 +262,36 @@ def test_release_changes_and_revision_history(spark, tmp_path):
     )
 
 
+def test_release_changes_with_gaps_nulls_and_repeats(spark, tmp_path):
+    january, february, march, april = releases = [FeedRows() for _ in range(4)]
+    january.total += [total(2019, "Gap", 1.0), total(2019, "Blank", None), total(2019, None, 5.0)]
+    february.total += [total(2019, "Blank", None), total(2020, "Blank", None), total(2012, "Early", 1.0)]
+    march.total += [total(2019, "Gap", 1.0), total(2019, "Blank", 0.0)]
+    january.sector += [sector(2019, "Vale", None, 2.0), sector(2019, "Vast", HEALTH, 1.0)]
+    february.sector += [sector(2019, "Vale", None, 1.0), sector(2019, "Vast", HEALTH, 9e15)] * 2
+    march.sector += [sector(2019, "Vale", None, 3.0), sector(2019, "Vale", None, None)]
+    files = [file for month, rows in enumerate(releases, 1) for file in release_files(month, rows)]
+    source = write_tables(tmp_path / "all", {EXPORT_FILES: files + release_files(2, february)})
+    changes = [(row.release_date.month, *row[1:]) for row in ingest.release_changes(spark, source).collect()]
+    expected = [
+        (2, "total", 2019, "Gap", None, "removed", 1000, None),
+        (2, "total", 2020, "Blank", None, "added", None, None),
+        (2, "sector", 2019, "Vast", HEALTH, "revised", 1000, None),
+        (3, "total", 2019, "Gap", None, "added", None, 1000),
+        (3, "total", 2019, "Blank", None, "revised", None, 0),
+        (3, "total", 2020, "Blank", None, "removed", None, None),
+        (3, "sector", 2019, "Vale", None, "revised", 2000, 3000),
+        (3, "sector", 2019, "Vast", HEALTH, "removed", None, None),
+        (4, "total", 2019, "Gap", None, "removed", 1000, None),
+        (4, "total", 2019, "Blank", None, "removed", 0, None),
+        (4, "sector", 2019, "Vale", None, "removed", 3000, None),
+    ]
+    assert_same_rows(changes, expected)
+    for name, rows in (("full", march), ("bare", april)):
+        alone = write_tables(tmp_path / name, {EXPORT_FILES: release_files(1, rows)})
+        assert ingest.release_changes(spark, alone).isEmpty()
+
+
 def test_dump_lands_every_line_as_it_is(spark, tmp_path):
     dump = 'header\r\nu,2019p,"Łęż, ""Old""",65+,-,,\r\n\r\nu,, Vale,,1.5,late'.encode()
     landed = ingest.ingest_table_dumps(spark, write_tables(tmp_path, {TABLE_DUMPS: [(1, "a.csv", "age", dump)]}))
