forecast_backtest: join the panel by region

Symptom: forecast_backtest wrote and read 109 MB of shuffle for 0.05 GB of feeds.
Evidence: The sector and age feeds sent 2,633,566 rows (45 MB), one per region and year, and the joined panel was shuffled again (37 MB) to bring each region's years together.
Fix: Tally those feeds into one row per region with columns per year, join the totals on the region, and build each region's points where its rows already lie. Hot regions are still salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 641 s, shuffle 1.13 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 671 -> 281 MB; at 6 GB of input CPU 2702 -> 2351 s, shuffle 6.86 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 37 -> 52 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 720 -> 619 s, shuffle 1.13 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 671 -> 281 MB.

@@ -22,8 +22,8 @@ def publish_linear_forecast(inputs: Warehouse, warehouse: Warehouse, settings: S
     return warehouse.store(FORECAST, forecasts.linear_forecast(rows, settings))
 
 
-def _panel(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    return panel.labour_panel(Warehouse(spark, source).feeds(), settings)
+def _panel(spark: SparkSession, source: str, settings: Settings, by_region: bool = False) -> DataFrame:
+    return panel.labour_panel(Warehouse(spark, source).feeds(), settings, by_region=by_region)
 
 
 def _stored_totals(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
@@ -74,7 +74,8 @@ def employment_outlook(spark: SparkSession, source: str, settings: Settings = DE
 
 def forecast_backtest(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How accurate the straight forecast and its bounds would have been in past years."""
-    return backtests.accuracy(backtests.straight_hindcasts(_panel(spark, source, settings), settings), settings)
+    rows = _panel(spark, source, settings, by_region=True)
+    return backtests.accuracy(backtests.straight_hindcasts(rows, settings, by_region=True), settings)
 
 
 def forecast_model_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

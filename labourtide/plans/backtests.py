@@ -17,11 +17,14 @@ def cutoff_years(settings: Settings = DEFAULTS) -> list[int]:
     return list(range(latest - CUTOFFS + 1, latest + 1))
 
 
-def straight_hindcasts(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What the straight forecast would have said at each cutoff and ``horizon``, beside the ``actual``."""
+def straight_hindcasts(panel: DataFrame, settings: Settings = DEFAULTS, by_region: bool = False) -> DataFrame:
+    """What the straight forecast would have said at each cutoff and ``horizon``, beside the ``actual``.
+
+    ``by_region`` says that ``labour_panel`` built the panel that way, with the same settings.
+    """
     actual = F.expr("get(filter(points, point -> point.year = cutoff_year + horizon), 0).largest")
     return (
-        yearly_points(panel, "region", "total_employed")
+        yearly_points(panel, "region", "total_employed", settings.years if by_region else ())
         .withColumn("cutoff_year", F.explode(F.lit(cutoff_years(settings))))
         .withColumn("line", fit_line("filter(points, point -> point.year <= cutoff_year)"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(settings.horizon))))

@@ -21,6 +21,7 @@ RATIOS = [DEPENDENCY, *SHARES]
 COUNTS = ["total_employed", *SECTOR_COUNTS.values(), *AGE_COUNTS.values()]
 MEASURES = ["total_employed", *SECTOR_COUNTS.values(), *SHARES, *AGE_COUNTS.values(), DEPENDENCY]
 COLUMNS = [*CELL, *MEASURES]
+_BREAKDOWN_PARTS = [*SECTOR_COUNTS.values(), *AGE_COUNTS.values(), "in_sector", "in_age"]
 
 
 def with_ratios(counts: DataFrame, rules: Rules = SCHEDULED) -> DataFrame:
@@ -43,19 +44,40 @@ def _named(feeds: RawFeeds, rules: Rules) -> tuple[RawFeeds, Rules]:
     return labelled, replace(rules, region=lambda label: rules.region(f"coalesce({label}, '')"))
 
 
-def breakdowns(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
-    """Sector and age counts of the region-years that both those feeds cover."""
-    feeds, rules = _named(feeds, rules)
-    cells = staging.tally(
-        staging.sector_parts(feeds.sector, settings, rules), staging.age_parts(feeds.age, settings, rules)
-    )
+def _in_both(cells: DataFrame) -> DataFrame:
     return cells.where("in_sector AND in_age").drop("in_sector", "in_age")
 
 
-def labour_panel(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:
-    """The panel of the region-years that all three feeds cover. One with several totals stays repeated."""
-    totals = staging.stage_total(feeds.total, settings, rules)
-    return with_ratios(join_lookup(totals, breakdowns(feeds, settings, rules), CELL), rules).select(*COLUMNS)
+def breakdowns(
+    feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED, by_region: bool = False
+) -> DataFrame:
+    """Sector and age counts of the region-years that both those feeds cover.
+
+    With ``by_region`` there is a row per region instead, which has all years and marks those that each feed covers.
+    """
+    feeds, rules = _named(feeds, rules)
+    parts = staging.sector_parts(feeds.sector, settings, rules), staging.age_parts(feeds.age, settings, rules)
+    if not by_region:
+        return _in_both(staging.tally(*parts))
+    if not rules.covered_years_only:
+        raise ValueError("by_region needs rules that keep only the covered years")
+    return staging.tally(*parts, years=settings.years)
+
+
+def labour_panel(
+    feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED, by_region: bool = False
+) -> DataFrame:
+    """The panel of the region-years that all three feeds cover. One with several totals stays repeated.
+
+    ``by_region`` gives the same rows from a join on the region alone, after which grouping by region needs no
+    shuffle unless one was hot. The lookup then has every count once per year, so this suits callers that use few.
+    """
+    totals, lookup = staging.stage_total(feeds.total, settings, rules), breakdowns(feeds, settings, rules, by_region)
+    rows = join_lookup(totals, lookup, ["region"] if by_region else CELL)
+    if by_region:
+        own_year = {name: staging.of_own_year(name, settings.years) for name in _BREAKDOWN_PARTS}
+        rows = _in_both(rows.withColumns(own_year))
+    return with_ratios(rows, rules).select(*COLUMNS)
 
 
 def all_cells(feeds: RawFeeds, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:

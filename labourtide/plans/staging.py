@@ -1,8 +1,9 @@
 """From raw feed rows to figures per year and region. All but ``sector_classes`` also work on streams."""
 
+from collections.abc import Sequence
 from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourtide.functions.labels import parse_year, year_among
@@ -76,15 +77,26 @@ def _spread(rows: DataFrame, counts: dict[str, str], marker: str) -> DataFrame:
     return rows.selectExpr(*CELL, *parts, f"true AS {marker}")
 
 
-def tally(*parts: DataFrame) -> DataFrame:
+def tally(*parts: DataFrame, years: Sequence[int] = ()) -> DataFrame:
     """Merge the parts of any feeds into one row per year and region; a feed that lacks it leaves nulls.
 
     Stacking the feeds lines them up with one shuffle and no join, and the partial aggregate shrinks a hot
     region to a row per year before anything is sent.
+
+    Given the parts' ``years``, a region gets a single row, with a set of columns per year for ``of_own_year``.
     """
     rows = stack(parts)
-    merged = (f"{_MERGES.get(name, 'try_sum')}({name}) AS {name}" for name in rows.columns if name not in CELL)
-    return rows.groupBy(*CELL).agg(*map(F.expr, merged))
+    merges = {name: f"{_MERGES.get(name, 'try_sum')}({name})" for name in rows.columns if name not in CELL}
+    keys = CELL
+    if years:
+        keys = ["region"]
+        merges = {f"{name}_{year}": f"{merges[name]} FILTER (WHERE year = {year})" for name in merges for year in years}
+    return rows.groupBy(*keys).agg(*(F.expr(f"{merge} AS {name}") for name, merge in merges.items()))
+
+
+def of_own_year(name: str, years: Sequence[int]) -> Column:
+    """Of a figure's columns in a ``tally`` with ``years``, the one that belongs to the row's ``year``."""
+    return F.expr(f"CASE year {' '.join(f'WHEN {year} THEN {name}_{year}' for year in years)} END")
 
 
 def sector_classes(raw: DataFrame, settings: Settings = DEFAULTS, rules: Rules = SCHEDULED) -> DataFrame:

@@ -13,9 +13,11 @@ from labourtide.jobs import forecasts as jobs
 from labourtide.jobs.recovery import survey_break_adjustment
 from labourtide.jobs.serving import forecast_responses
 from labourtide.operators.changepoint_trend import student_t_95
-from labourtide.plans import forecasts, growth
+from labourtide.operators.straight_trend import yearly_points
+from labourtide.plans import forecasts, growth, panel
+from labourtide.plans.rules import SCRIPT
 from labourtide.session import small_frame
-from labourtide.sources.schemas import FORECAST
+from labourtide.sources.schemas import FORECAST, RawFeeds
 from tests.sample_tables import YEARS
 from tests.support import assert_same_rows, defined, rows_of
 
@@ -162,6 +164,22 @@ def test_changepoint_model_covers_held_out_years_and_is_as_accurate_as_the_line(
     assert_same_rows(straight.itertuples(index=False), jobs.forecast_backtest(spark, data_dir).collect())
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_panel_by_region_is_the_same_panel(spark, request, folder):
+    twice = RawFeeds(*(raw.union(raw) for raw in Warehouse(spark, request.getfixturevalue(folder)).feeds()))
+    settings = Settings(first_year=2017, last_year=2024)
+    assert rows_of(panel.labour_panel(twice, settings, by_region=True)) == rows_of(panel.labour_panel(twice, settings))
+    with pytest.raises(ValueError, match="covered years"):
+        panel.labour_panel(twice, rules=SCRIPT, by_region=True)
+
+
+def test_known_years_give_the_same_points(spark):
+    repeats = [(2020, 5), (2013, 1), (2020, 9), (2020, None), (2025, None)]
+    totals = totals_frame(spark, {"Repeats": repeats, "Blank": [(2019, None)], None: [(2019, 3)] * 2})
+    known, found = (yearly_points(totals, "region", "total_employed", years) for years in (YEARS, ()))
+    assert rows_of(known) == rows_of(found)
+
+
 def test_forecast_responses_echo_the_caller_and_hold_the_stored_rows(spark, odd_dir, tmp_path):
     responses = forecast_responses(spark, odd_dir, tmp_path).collect()
     stored = Warehouse(spark, tmp_path).read(FORECAST).where("lower(region) = 'twin'").orderBy("year", "region")

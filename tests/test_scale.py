@@ -68,6 +68,13 @@ def test_panel_splits_copies_that_make_up_a_third_of_the_totals(spark, skewed_fe
         assert largest_share(rows) < 0.1
 
 
+def test_panel_by_region_splits_a_hot_region(spark, skewed_feeds):
+    with configured(spark, AS_IF_LARGE):
+        rows = panel.labour_panel(skewed_feeds, by_region=True).select("region", "total_employed")
+        assert rows.count() == 150_000
+        assert largest_share(rows) < 0.1
+
+
 def test_salted_join_survives_losing_its_shuffle_half_way(spark, skewed_feeds):
     context = spark.sparkContext
     environment = context._jsc.sc().env()
@@ -121,6 +128,16 @@ def test_rebound_scores_drop_other_years_before_the_shuffle(spark, data_dir):
     assert plan.rpartition("Exchange")[2].count("IN (2019,2020,2023)") == 3
 
 
+def test_backtest_shuffles_the_totals_once_and_a_row_per_region_of_the_other_feeds(spark, tmp_path):
+    rows = FeedRows()
+    for number in range(20):
+        rows.add(f"Vale {number}", dict.fromkeys(YEARS, 100.0))
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "2"}):
+        counts = shuffled_rows(forecasts.forecast_backtest(spark, write_tables(tmp_path, rows.tables())))
+    *summaries, breakdowns, totals = sorted(counts)
+    assert (breakdowns, totals) == (2 * 20, len(rows.total)) and max(summaries) <= 2 * 15
+
+
 def test_country_cohorts_are_cut_down_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(study.country_study(spark, data_dir)))
 
