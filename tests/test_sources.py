@@ -12,7 +12,7 @@ from labourtide.session import small_frame
 from labourtide.sources import archive, delimited
 from labourtide.sources.database import URL_SETTING, Database
 from labourtide.sources.keyed_table import KeyedTable
-from labourtide.sources.schemas import AGE, EXPORT_FILES, TOTAL
+from labourtide.sources.schemas import AGE, EXPORT_FILES, PANEL, TOTAL
 from tests.sample_tables import csv_line, export_content, total
 from tests.support import configured, rows_of
 
@@ -116,6 +116,20 @@ def test_replace_changes_rows_and_schema_and_leaves_neighbours(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_replace_counts_the_rows_without_reading_them_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "read", lambda *_: pytest.fail("The table was read back"))
+    assert Warehouse(spark, tmp_path).replace("t", spark.range(5)) == ("t", 5, 1)
+
+
+@pytest.mark.parametrize("table", ["t", PANEL])
+def test_replace_counts_null_repeated_sorted_and_no_rows(spark, tmp_path, table):
+    rows = small_frame(spark, [(2019, "Vale"), (2019, "Vale"), (2020, None), (None, None)], "year int, region string")
+    found_empty = rows.join(rows.groupBy("year").count().where("count > 9"), "year", "left_semi")
+    warehouse = Warehouse(spark, tmp_path)
+    for frame, size in [(rows, 4), (rows.orderBy("region"), 4), (rows.limit(0), 0), (found_empty, 0)]:
+        assert warehouse.replace(table, frame).n_rows == warehouse.read(table).count() == size
+
+
 def test_batch_appended_twice_counts_once(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.read_appended("t", "id bigint").isEmpty()
